@@ -17,7 +17,6 @@ def week_start(time: Column, weekday: str = MONDAY) -> Column:
     return F.next_day(F.date_sub(time.cast("date"), 7), weekday)
 
 
-def dates_between(first: Column, last: Column, step_days: int) -> Column:
-    """Return every ``step_days``-th date from ``first`` through ``last``; NULL if ``last`` is earlier."""
-    days = F.sequence(F.unix_date(first), F.unix_date(last), F.lit(step_days))
-    return F.when(first <= last, F.transform(days, F.date_from_unix_date))
+def day_numbers(first: Column, last: Column, step: int) -> Column:
+    """Return every ``step``-th date from ``first`` through ``last`` as days since 1970; NULL if there is none."""
+    return F.when(first <= last, F.sequence(F.unix_date(first), F.unix_date(last), F.lit(step)))

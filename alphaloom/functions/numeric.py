@@ -9,9 +9,14 @@ from alphaloom.functions.columns import quoted
 RANKING_DECIMALS = 9
 
 
+def is_finite_sql(name: str) -> str:
+    """Return the SQL test that column ``name`` holds a finite number. In Spark NaN is above infinity."""
+    return f"abs({quoted(name)}) < double('inf')"
+
+
 def finite(name: str) -> Column:
     """Return the column ``name`` with NaN and the infinities turned into NULL."""
-    return F.expr(f"if(abs({quoted(name)}) < double('inf'), {quoted(name)}, NULL)")
+    return F.expr(f"if({is_finite_sql(name)}, {quoted(name)}, NULL)")
 
 
 def relative_change(value: Column, base: Column) -> Column:

@@ -14,7 +14,7 @@ from alphaloom.operators.ranking import rank_within
 
 
 def signal_performance(forecasts: DataFrame, series: Series) -> DataFrame:
-    """Judge buying on a positive forecast and selling otherwise. Gains are summed, without costs or compounding."""
+    """Assess buying on a positive forecast and selling otherwise. Gains are summed, without costs or compounding."""
     side, gain, running = F.col("side"), F.col("gain"), F.col("running")
     weeks = (
         forecasts.withColumn("side", F.when(F.col("prediction") > 0, 1).otherwise(-1))

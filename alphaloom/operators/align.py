@@ -6,10 +6,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from alphaloom.functions.columns import named, quoted_all, require_columns
+from alphaloom.functions.columns import named, quoted, quoted_all, require_columns
 from alphaloom.functions.windows import Series
 from alphaloom.operators.crowded import CROWDED_ROWS
 from alphaloom.operators.windowed import forward_fill
+from alphaloom.session import spread_by
 from alphaloom.sources.storage import materialize
 
 ASSET = "symbol"
@@ -34,6 +35,10 @@ def linked_series(
     """
     (key,) = series.keys
     require_columns(assets, links, "assets")
+    if list(links) == [ASSET]:
+        own = [f"{quoted(source)} AS {quoted(name)}" for name, source in {ASSET: key, **links[ASSET]}.items()]
+        return table.selectExpr(quoted(series.time), *own).join(assets, ASSET, "left_semi")
+
     pairs = [F.struct(F.lit(link).alias("_link"), named(link).alias("_series")) for link in links]
     follows = assets.select(F.col(ASSET).alias("_asset"), F.inline(F.array(*pairs))).where("_series IS NOT NULL")
     copies = follows.groupBy("_series").agg(F.ceil(F.count("*") / followers_per_copy).alias("_copies"))
@@ -54,16 +59,21 @@ def linked_series(
     )
 
 
+def stack(tables: Sequence[DataFrame]) -> DataFrame:
+    """Return the rows of all ``tables`` under the union of their columns."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
+
+
 def align_outer(tables: Sequence[DataFrame], series: Series) -> DataFrame:
     """Put the value columns of dated tables side by side on the union of their dates, keeping all gaps.
 
     Each column may have one value per series and date. This is a full outer join of any number of tables in
     one shuffle, and it leaves the rows partitioned as windows along the series need them.
     """
-    stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
-    values = [F.max(named(name)).alias(name) for name in series.values(stacked)]
+    stacked = stack(tables)
+    values = [F.expr(f"max({name}) AS {name}") for name in quoted_all(series.values(stacked))]
     if series.keys and series.is_dated(stacked):
-        stacked = stacked.repartition(*quoted_all(series.keys))
+        stacked = spread_by(stacked, series.keys)
     return stacked.groupBy(*quoted_all(series.columns)).agg(*values)
 
 

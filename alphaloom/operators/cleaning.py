@@ -7,26 +7,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from alphaloom.functions.columns import named, quoted, quoted_all, require_columns
-from alphaloom.functions.numeric import finite
+from alphaloom.functions.numeric import is_finite_sql
 from alphaloom.functions.windows import Series
 
 _FLOATING = ("double", "float")
 
+# Up to this many columns, one hash aggregate per column is faster than a sorted aggregate of whole rows.
+_NARROW_COLUMNS = 8
+
 
 def null_non_finite(df: DataFrame) -> DataFrame:
     """Turn NaN and the infinities into NULL in every floating-point column."""
-    return df.withColumns({name: finite(name) for name, kind in df.dtypes if kind in _FLOATING})
+    return df.selectExpr(
+        *[
+            f"if({is_finite_sql(name)}, {quoted(name)}, NULL) AS {quoted(name)}" if kind in _FLOATING else quoted(name)
+            for name, kind in df.dtypes
+        ]
+    )
 
 
 def latest_versions(df: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
     """Keep, per key, the row with the greatest ``version``. Rows of equal key and version must be copies.
 
     Each task reduces its own rows before the shuffle, so a key that is delivered again and again costs
-    one row per task. Taking each column by itself, not as a struct, keeps numeric rows in a hash aggregate.
+    one row per task.
     """
     others = quoted_all(name for name in df.columns if name not in (*keys, version))
-    latest = [F.expr(f"max_by({name}, {quoted(version)}) AS {name}") for name in others]
-    reduced = df.groupBy(*quoted_all(keys)).agg(F.max(named(version)).alias(version), *latest)
+    groups, newest = df.groupBy(*quoted_all(keys)), F.max(named(version)).alias(version)
+    if len(others) <= _NARROW_COLUMNS:
+        reduced = groups.agg(newest, *[F.expr(f"max_by({name}, {quoted(version)}) AS {name}") for name in others])
+    else:
+        row = F.expr(f"max_by(struct({', '.join(others)}), {quoted(version)}) AS _row")
+        reduced = groups.agg(newest, row).selectExpr("*", "_row.*")
     return reduced.selectExpr(*quoted_all(df.columns))
 
 
@@ -50,7 +62,7 @@ def drop_incomplete(df: DataFrame, columns: Sequence[str] | None = None) -> Data
     """
     require_columns(df, columns or (), "the table to drop rows from")
     tests = [
-        f"abs({quoted(name)}) < double('inf')" if kind in _FLOATING else f"{quoted(name)} IS NOT NULL"
+        is_finite_sql(name) if kind in _FLOATING else f"{quoted(name)} IS NOT NULL"
         for name, kind in df.dtypes
         if columns is None or name in columns
     ]

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from alphaloom.functions.calendar import dates_between
+from alphaloom.functions.calendar import day_numbers
 from alphaloom.functions.windows import Series, lag
 from alphaloom.operators.cleaning import latest_versions, null_non_finite
 from alphaloom.operators.resample import WEEK, add_empty_weeks, weekly_last
@@ -32,13 +32,14 @@ def add_published_readings(df: DataFrame, day: str, releases: DataFrame, codes:
     periods = _publication_periods(releases.where(F.col("series_code").isin(list(codes.values()))))
     last_day = df.agg(F.max(day)).scalar()
     bounded = periods.withColumn("known_until", F.least("known_until", last_day))
-    days = bounded.withColumn(day, F.explode(dates_between(F.col("known_from"), F.col("known_until"), 1)))
+    days = bounded.withColumn(day, F.explode(day_numbers(F.col("known_from"), F.col("known_until"), 1)))
     newest = [
         F.max_by("reading", F.when(F.col("series_code") == code, F.col("obs_date"))).alias(name)
         for name, code in codes.items()
     ]
     # One row per calendar day, whatever the size of either input.
-    return df.join(F.broadcast(days.groupBy(day).agg(*newest)), day, "left").select(*df.columns, *codes)
+    calendar = F.broadcast(days.groupBy(F.date_from_unix_date(day).alias(day)).agg(*newest))
+    return df.join(calendar, day, "left").select(*df.columns, *codes)
 
 
 def _publication_periods(releases: DataFrame) -> DataFrame:

@@ -1,23 +1,25 @@
 """The weekly panel: every asset's price, macro, search and liquidity series side by side."""
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from alphaloom.functions.columns import named, quoted_all, require_columns
-from alphaloom.functions.windows import Series
-from alphaloom.operators.align import ASSET, align_outer, linked_series
+from alphaloom.functions.windows import Series, carried
+from alphaloom.operators.align import ASSET, linked_series, stack
 from alphaloom.operators.cleaning import drop_incomplete
 from alphaloom.operators.diagnostics import missing_columns
-from alphaloom.operators.resample import WEEK, weekly_last, weekly_mean
-from alphaloom.operators.windowed import forward_fill
+from alphaloom.operators.resample import METHODS, WEEK, aggregate_weeks, latest_known
+from alphaloom.session import spread_by
 from alphaloom.sources.raw_series import RAW_SOURCES
 
 PANEL = Series((ASSET,), WEEK)
-METHODS = ("last", "mean", "ffill")
+
+_DATED = Series(("_key",), "_date")
+_HAS_ROW = "_has_row"
 
 
 @dataclass(frozen=True)
@@ -95,51 +97,67 @@ def _panel_columns(sources: Sequence[PanelSource]) -> list[str]:
 def _side_by_side(own: DataFrame, shared: DataFrame | None, sources: Sequence[PanelSource]) -> DataFrame:
     # The shared side has one row per Monday, however many assets there are.
     joined = own if shared is None else own.join(F.broadcast(shared), WEEK, "left")
-    return joined.select(*quoted_all([*PANEL.columns, *_panel_columns(sources)]))
+    return joined.selectExpr(*quoted_all([*PANEL.columns, *_panel_columns(sources)]))
 
 
 def _asset_weeks(assets: DataFrame, collected: Mapping[str, DataFrame], sources: Sequence[PanelSource]) -> DataFrame:
-    """Return the columns that differ between assets, on the union of their weeks."""
+    """Return the columns that differ between assets, on the union of their weeks, in one shuffle."""
+    linked = [source for source in sources if not source.series]
+    if not linked:
+        raise ValueError("a panel needs at least one source that is linked to the assets")
     parts = []
-    for (table, method), group in _by_table_and_method([source for source in sources if not source.series]).items():
+    for table, group in _by_table(collected, linked):
         links = defaultdict(dict)
         for source in group:
-            links[source.link] |= source.columns
-        series = RAW_SOURCES[table].series
-        parts.append(linked_series(assets, _weekly(collected[table], series, group, method), series.on(WEEK), links))
-    if not parts:
-        raise ValueError("a panel needs at least one source that is linked to the assets")
-    return align_outer(parts, PANEL)
+            links[source.link] |= _wanted(source)
+        parts.append(linked_series(assets, table, _DATED, links))
+    return _weekly(spread_by(stack(parts), PANEL.keys), PANEL, linked)
 
 
 def _shared_weeks(collected: Mapping[str, DataFrame], sources: Sequence[PanelSource]) -> DataFrame | None:
     """Return the columns that all assets share, if any, with one row per week."""
+    shared, key = [source for source in sources if source.series], F.col(_DATED.keys[0])
     parts = []
-    for (table, method), group in _by_table_and_method([source for source in sources if source.series]).items():
-        key, series = F.col(RAW_SOURCES[table].key), RAW_SOURCES[table].series
-        wanted = collected[table].where(key.isin([source.series for source in group]))
+    for table, group in _by_table(collected, shared):
         values = [
             F.when(key == source.series, named(column)).alias(name)
             for source in group
-            for name, column in source.columns.items()
+            for name, column in _wanted(source).items()
         ]
-        parts.append(_weekly(wanted, series, group, method).select(WEEK, *values))
-    return align_outer(parts, Series((), WEEK)) if parts else None
-
-
-def _by_table_and_method(sources: Sequence[PanelSource]) -> dict[tuple[str, str], list[PanelSource]]:
-    """Group the sources that can share one pass over their table."""
-    groups = defaultdict(list)
-    for source in sources:
-        groups[source.source, source.method].append(source)
-    return groups
-
-
-def _weekly(table: DataFrame, series: Series, sources: Sequence[PanelSource], method: str) -> DataFrame:
-    needed = list(dict.fromkeys(column for source in sources for column in source.columns.values()))
-    require_columns(table, needed, sources[0].source)
-    values = table.select(*series.columns, *[named(name).cast("double").alias(name) for name in needed])
-    if method == "mean":
-        return weekly_mean(values, series)
-    weeks = weekly_last(values, series)
-    return forward_fill(weeks, series.on(WEEK)) if method == "ffill" else weeks
+        parts.append(table.where(key.isin([source.series for source in group])).select(_DATED.time, *values))
+    return _weekly(stack(parts), Series((), WEEK), shared) if shared else None
+
+
+def _by_table(
+    collected: Mapping[str, DataFrame], sources: Sequence[PanelSource]
+) -> Iterator[tuple[DataFrame, list[PanelSource]]]:
+    """Yield each table that ``sources`` use, in the common layout, with the sources that share one pass over it."""
+    for name in dict.fromkeys(source.source for source in sources):
+        raw, group = RAW_SOURCES[name], [source for source in sources if source.source == name]
+        needed = dict.fromkeys(column for source in group for column in source.columns.values())
+        require_columns(collected[name], needed, name)
+        values = [f"CAST({column} AS double) AS {column}" for column in quoted_all(needed)]
+        identity = [f"{own} AS {common}" for own, common in zip(raw.series.columns, _DATED.columns)]
+        yield collected[name].selectExpr(*identity, *values, f"true AS {_HAS_ROW}"), group
+
+
+def _wanted(source: PanelSource) -> dict[str, str]:
+    """Return the source's columns and, for those to be filled, markers of the weeks in which it has rows."""
+    markers = {f"{_HAS_ROW}_{name}": _HAS_ROW for name in source.columns if source.method == "ffill"}
+    return {**source.columns, **markers}
+
+
+def _weekly(stacked: DataFrame, weekly: Series, sources: Sequence[PanelSource]) -> DataFrame:
+    """Resample and align in one aggregate: each stacked row has values only in its own source's columns."""
+    dated = weekly.on(_DATED.time)
+    aggregates = {
+        name: F.avg(named(name)) if source.method == "mean" else latest_known(name, dated)
+        for source in sources
+        for name in _wanted(source)
+    }
+    filled = {
+        name: F.when(named(f"{_HAS_ROW}_{name}"), carried(named(name), weekly))
+        for name in _panel_columns([source for source in sources if source.method == "ffill"])
+    }
+    weeks = aggregate_weeks(stacked, dated, aggregates).withColumns(filled)
+    return weeks.selectExpr(*quoted_all([*weekly.columns, *_panel_columns(sources)]))

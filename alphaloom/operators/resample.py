@@ -9,21 +9,24 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from alphaloom.functions.calendar import MONDAY, dates_between, week_end
-from alphaloom.functions.columns import named, quoted_all
+from alphaloom.functions.calendar import MONDAY, day_numbers, week_end
+from alphaloom.functions.columns import named, quoted, quoted_all
 from alphaloom.functions.windows import Series, lag
 
 WEEK = "week_end"
 
+# The ways in which a configured source can be prepared; the first is the default.
+METHODS = ("last", "mean", "ffill")
+
 
 def earliest_known(name: str, series: Series) -> Column:
     """Aggregate: the column's non-null value with the least time."""
-    return F.min_by(named(name), F.when(named(name).isNotNull(), named(series.time)))
+    return _by_time("min_by", quoted(name), series)
 
 
 def latest_known(name: str, series: Series) -> Column:
     """Aggregate: the column's non-null value with the greatest time."""
-    return F.max_by(named(name), F.when(named(name).isNotNull(), named(series.time)))
+    return _by_time("max_by", quoted(name), series)
 
 
 def aggregate_weeks(
@@ -65,7 +68,13 @@ def spread_over_weeks(df: DataFrame, series: Series) -> DataFrame:
     return spread.select(*quoted_all(series.keys), F.col("_week").alias(WEEK), *quoted_all(series.values(df)))
 
 
+def _by_time(function: str, value: str, series: Series) -> Column:
+    """These functions skip rows without a time, but not rows without a value, so such rows lose their time."""
+    return F.expr(f"{function}({value}, if({value} IS NULL, NULL, {quoted(series.time)}))")
+
+
 def _repeat_weekly(df: DataFrame, series: Series, first: Column) -> DataFrame:
     """Repeat each row every 7 days from ``first`` until before the next row's date; the last row comes once."""
     last = F.coalesce(F.date_sub(lag(named(series.time), series, -1), 1), first)
-    return df.withColumn("_until", last).withColumn("_week", F.explode(dates_between(first, F.col("_until"), 7)))
+    days = df.withColumn("_until", last).withColumn("_week", F.explode(day_numbers(first, F.col("_until"), 7)))
+    return days.withColumn("_week", F.date_from_unix_date("_week"))

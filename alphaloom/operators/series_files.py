@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from alphaloom.functions.windows import Series, carried
 from alphaloom.operators.cleaning import latest_versions
-from alphaloom.operators.panel import METHODS
-from alphaloom.operators.resample import WEEK, add_empty_weeks, aggregate_weeks, latest_known
+from alphaloom.operators.resample import METHODS, WEEK, add_empty_weeks, aggregate_weeks, latest_known
 from alphaloom.sources.series_csv import series_readings
 
 READINGS = Series(("file_id", "column_no", "series_name", "prep_method"), "obs_ts")

@@ -1,6 +1,7 @@
 """Adding window columns to series of any length."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from alphaloom.functions.columns import named, quoted_all
 from alphaloom.functions.windows import Series, carried
 from alphaloom.operators.crowded import CROWDED_ROWS, SLICE, slice_in_order, split_crowded
+from alphaloom.sources.storage import materialize
 
 
 @dataclass(frozen=True)
@@ -35,7 +37,7 @@ class WindowColumn:
 def add_window_columns(
     df: DataFrame,
     series: Series,
-    columns: Iterable[WindowColumn],
+    columns: Sequence[WindowColumn],
     sized_by: DataFrame | None = None,
     max_rows: int = CROWDED_ROWS,
 ) -> DataFrame:
@@ -44,16 +46,17 @@ def add_window_columns(
     Dated series need one shuffle in all. Timestamped series are counted first, in ``sized_by`` if given, and
     those longer than ``max_rows`` are spread over many tasks, with the same result.
     """
-    steps = list(_independent_steps(columns, df.columns))
+    steps = _independent_steps(columns, df.columns)
+    names = quoted_all(dict.fromkeys([*df.columns, *(column.name for column in columns)]))
     short, long = (df, None) if series.is_dated(df) else split_crowded(df, series.keys, max_rows, sized_by)
     for step in steps:
         short = _add_step(short, series, step)
     if long is None:
-        return short
+        return short.selectExpr(*names)
     sliced = slice_in_order(long, series.columns)
     for number, step in enumerate(steps):
         sliced = _add_step_by_slice(materialize(sliced) if number else sliced, series, step)
-    return short.unionByName(sliced.drop(SLICE))
+    return short.unionByName(sliced.drop(SLICE)).selectExpr(*names)
 
 
 def forward_fill(
@@ -68,20 +71,21 @@ def forward_fill(
     return add_window_columns(df, series, fills, sized_by, max_rows)
 
 
-def _independent_steps(columns: Iterable[WindowColumn], inputs: Sequence[str]) -> Iterator[list[WindowColumn]]:
-    """Cut ``columns`` into runs in which none reads another, so that each run is one projection."""
-    known = set(inputs)
-    step: list[WindowColumn] = []
+def _independent_steps(columns: Sequence[WindowColumn], inputs: Sequence[str]) -> list[list[WindowColumn]]:
+    """Group ``columns`` into as few projections as give the same result as adding them one by one.
+
+    A column comes after the step that makes its source, and not before any step that uses the name it overwrites.
+    """
+    made_in, used_in = dict.fromkeys(inputs, -1), defaultdict(int)
+    steps = defaultdict(list)
     for column in columns:
-        if column.source not in known:
+        if column.source not in made_in:
             raise ValueError(f"{column.name} reads the unknown column {column.source}")
-        if any(earlier.name == column.source for earlier in step):
-            yield step
-            step = []
-        step.append(column)
-        known.add(column.name)
-    if step:
-        yield step
+        step = max(made_in[column.source] + 1, used_in[column.name])
+        steps[step].append(column)
+        used_in[column.source] = max(used_in[column.source], step)
+        made_in[column.name] = used_in[column.name] = step
+    return [steps[step] for step in sorted(steps)]
 
 
 def _add_step(df: DataFrame, series: Series, step: Sequence[WindowColumn]) -> DataFrame:

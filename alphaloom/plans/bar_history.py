@@ -17,7 +17,8 @@ def screen_bars(deliveries: DataFrame, target: Location) -> tuple[DataFrame, Dat
     verdict = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
     write_table(judge_bars(deliveries).withColumn("verdict", verdict), target, folder_per="verdict")
     stored = open_table(target)
-    return stored.where("verdict = 'clean'").drop("verdict", "reason"), stored.where("verdict <> 'clean'").drop("verdict")
+    clean, quarantine = (stored.where(F.col("verdict") == kind).drop("verdict") for kind in ("clean", "quarantine"))
+    return clean.drop("reason"), quarantine
 
 
 class DailyBarHistory:

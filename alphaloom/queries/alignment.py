@@ -47,7 +47,7 @@ def weekly_close_panel(spark: SparkSession, data_dir: str, symbols: Sequence[str
     deliveries = WEEKLY_PRICES.load(spark, data_dir)
     if symbols is None:
         most_fetched = deliveries.groupBy("symbol").count().orderBy(F.desc("count"), "symbol")
-        symbols = [row.symbol for row in most_fetched.take(WATCH_LIST_SIZE)]
+        symbols = sorted(row.symbol for row in most_fetched.take(WATCH_LIST_SIZE))
     return pivot_series(WEEKLY_PRICES.current(deliveries), PRICES, "adj_close", symbols)
 
 

@@ -100,7 +100,7 @@ def forward_feature_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def signal_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge each symbol's out-of-sample buy and sell signals by hit rate, gain, drawdown and turnover."""
+    """Assess each symbol's out-of-sample buy and sell signals by hit rate, gain, drawdown and turnover."""
     return backtest.signal_performance(walk_forward_predict(spark, data_dir), DESIGN.series)
 
 

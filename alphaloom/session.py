@@ -1,10 +1,12 @@
-"""Starting a Spark session, and running independent jobs on it side by side."""
+"""Starting a Spark session, and keeping its cores busy."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from alphaloom.functions.columns import quoted_all
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -12,6 +14,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even where the step after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A stage with many window frames generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression slows down the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -26,6 +30,17 @@ def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("alphaloom").config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def spread_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition ``df`` by ``keys`` into the session's full number of shuffle partitions.
+
+    Adaptive execution merges partitions by their bytes. This keeps them apart, for steps whose cost lies
+    elsewhere: in long window frames, or in opening a file per key.
+    """
+    conf = df.sparkSession.conf
+    tasks = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return df.repartition(int(tasks or conf.get("spark.sql.shuffle.partitions")), *quoted_all(keys))
+
+
 def run_together[T](spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:
     """Submit independent jobs at once, so that one's last tasks don't leave the cluster idle.
 

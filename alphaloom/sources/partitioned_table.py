@@ -41,7 +41,9 @@ class PartitionedTable:
         """Return the rows of all or some partitions as they are now; later updates don't affect the result."""
         _, folders = self._current()
         wanted = [folder for part, folder in folders.items() if partitions is None or part in partitions]
-        return self.location.spark.read.schema(self.schema).parquet(*[(self.location / f).path for f in wanted])
+        rows = self.location.spark.read.schema(self.schema).parquet(*[(self.location / f).path for f in wanted])
+        # A table that is known to be empty drops out of the plans that use it.
+        return rows if wanted else rows.limit(0)
 
     def partitions(self) -> set[int]:
         """Return the partitions that hold rows."""

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from alphaloom.functions.windows import Series
+from alphaloom.session import spread_by
 from alphaloom.sources.storage import Location, open_table, write_table
 
 _FOLDER = "series"
@@ -32,9 +33,7 @@ class RawSource:
         if not self.folder_per_series:
             write_table(rows.sortWithinPartitions(self.key, self.time), target, "csv")
             return
-        # The cost lies in opening files, not in their bytes, so the tasks must not be merged by size.
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        filed = rows.repartition(tasks, self.key).withColumn(_FOLDER, _folder_name(F.col(self.key)))
+        filed = spread_by(rows, [self.key]).withColumn(_FOLDER, _folder_name(F.col(self.key)))
         write_table(filed.sortWithinPartitions(_FOLDER, self.time), target, "csv", folder_per=_FOLDER)
 
     def read(self, raw_folder: Location) -> DataFrame:
