@@ -20,14 +20,15 @@ def text_lines(text: Column) -> Column:
 
 
 def csv_cells(line: Column) -> Column:
-    """Return the unquoted cells of a CSV line. A cell with stray quotes is taken as it stands."""
+    """Return the cells of a CSV line, still quoted. A cell with stray quotes ends at its first comma."""
+    cells = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_QUOTED_CELL}|[^,]*+),"))
+    return F.when(line.contains('"'), cells).otherwise(F.split(line, ","))
 
-    def unquoted(cell: Column) -> Column:
-        inside = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
-        return F.when(matches(cell, _QUOTED_CELL), inside).otherwise(cell)
 
-    cells = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_QUOTED_CELL}|[^,]*+),"))
-    return F.when(line.contains('"'), F.transform(cells, unquoted)).otherwise(F.split(line, ","))
+def unquoted(cell: Column) -> Column:
+    """Return the content of a quoted CSV cell, and any other cell as it stands."""
+    inside = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
+    return F.when(cell.startswith('"') & matches(cell, _QUOTED_CELL), inside).otherwise(cell)
 
 
 def parse_month(text: Column) -> Column:

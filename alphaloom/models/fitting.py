@@ -33,8 +33,7 @@ def fit_final(rows: DataFrame, design: Design, *models: LinearModel, min_rows: i
     def fit(_: np.ndarray, values: np.ndarray) -> Arrays | None:
         if len(values) < min_rows:
             return None
-        moments = Moments.of(values, [slice(None)])
-        fits = Fit(*map(np.concatenate, zip(*[model.fit(moments) for model in models])))
+        fits = Fit(*map(np.concatenate, zip(*[model.fit_rows(values) for model in models])))
         return {"model_no": np.arange(len(models)), **fits._asdict()}
 
     fitted = map_series(rows, design.series, design.variables, fit, f"model_no int, {FIT_SCHEMA}")

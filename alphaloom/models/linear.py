@@ -97,6 +97,11 @@ class LinearModel:
         if not self.penalty >= 0:
             raise ValueError(f"the penalty must be 0 or more, not {self.penalty}")
 
+    @property
+    def is_penalised(self) -> bool:
+        """Whether this is anything other than plain least squares."""
+        return self.kind != "linear" and self.penalty > 0
+
     def fit(self, moments: Moments) -> Fit:
         """Fit one model per summary."""
         mean, scale = scaler(moments)
@@ -104,7 +109,7 @@ class LinearModel:
         gram = covariance[..., :-1, :-1] / scale[..., :, None] / scale[..., None, :]
         cross = covariance[..., :-1, -1] / scale
 
-        if self.kind == "linear" or self.penalty == 0:
+        if not self.is_penalised:
             coefficient = _least_squares(gram, cross)
         elif self.kind == "ridge":
             coefficient = _solve(gram, cross, self.penalty / moments.n[..., None])
@@ -117,6 +122,18 @@ class LinearModel:
         train_mse = np.maximum(covariance[..., -1, -1] - explained, 0) + (label_mean - intercept) ** 2
         return Fit(moments.n, mean, scale, coefficient + 0.0, intercept, train_mse)
 
+    def fit_rows(self, values: np.ndarray) -> Fit:
+        """Fit one model on all rows of ``values``, whose last column is the target.
+
+        Without a penalty, nearly equal inputs cost a summary digits. Fitting the residuals once more restores them.
+        """
+        fit, inputs = self.fit(Moments.of(values, [slice(None)])), values[:, :-1]
+        if self.is_penalised:
+            return fit
+        residuals = values[:, -1] - fit.predict(inputs[None])[0]
+        correction = self.fit(Moments.of(np.column_stack([inputs, residuals]), [slice(None)]))
+        return fit._replace(coefficient=fit.coefficient + correction.coefficient)
+
 
 def _solve(gram: np.ndarray, cross: np.ndarray, diagonal: np.ndarray) -> np.ndarray:
     """Solve the system after adding ``diagonal`` to the matrix's diagonal."""

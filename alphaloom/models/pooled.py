@@ -22,7 +22,7 @@ from alphaloom.models.fitting import FIT_SCHEMA
 from alphaloom.models.folds import Folds, assign_folds
 from alphaloom.models.linear import LinearModel, Moments
 from alphaloom.models.metrics import error_metrics
-from alphaloom.models.scoring import PARAMETERS, linear_prediction, score
+from alphaloom.models.scoring import linear_prediction, score
 from alphaloom.operators.per_series import as_vector, to_matrix, to_table
 
 _MOMENTS_SCHEMA = "day date, n bigint, mean array<double>, scatter array<double>"
@@ -50,9 +50,12 @@ class PooledModel:
     def add_linear_score(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the intercept plus the weighted standardised features, which are matched by name."""
         require_columns(rows, self.features, "model input")
-        parameters = F.struct(*[F.lit(getattr(self, parameter)).alias(parameter) for parameter in PARAMETERS])
-        scored = rows.withColumn("_model", parameters).withColumn(name, linear_prediction("_model", self.features))
-        return scored.drop("_model")
+        parameters = {
+            "_weight": F.lit(np.divide(self.coefficient, self.train_scale)),
+            "_mean": F.lit(np.array(self.train_mean)),
+            "_intercept": F.lit(self.intercept),
+        }
+        return rows.withColumns(parameters).withColumn(name, linear_prediction(self.features)).drop(*parameters)
 
 
 def pooled_moments(rows: DataFrame, design: Design) -> Moments | None:
@@ -64,7 +67,8 @@ def pooled_moments(rows: DataFrame, design: Design) -> Moments | None:
 def fit_pooled(moments: Moments, design: Design, model: LinearModel) -> PooledModel:
     """Fit one linear model from ``pooled_moments``."""
     fit = model.fit(moments)
-    return PooledModel(list(design.features), *[getattr(fit, name)[0].tolist() for name in PARAMETERS])
+    parameters = (fit.train_mean, fit.train_scale, fit.coefficient, fit.intercept)
+    return PooledModel(list(design.features), *[values[0].tolist() for values in parameters])
 
 
 def pooled_folds(rows: DataFrame, design: Design, model: LinearModel, folds: Folds) -> DataFrame:

@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from alphaloom.functions.columns import quoted_all, require_columns
 
-PARAMETERS = ("train_mean", "train_scale", "coefficient", "intercept")
-
 
 def score(
     rows: DataFrame,
@@ -25,8 +23,9 @@ def score(
     if features is None:
         features = model_features(models)
     require_columns(rows, features, "model input")
-    matched = rows.join(models.select(*on, F.struct(*PARAMETERS).alias("_model")), list(on))
-    return matched.select(*quoted_all(rows.columns), linear_prediction("_model", features).alias(name))
+    weights = F.expr("zip_with(coefficient, train_scale, (coefficient, scale) -> coefficient / scale)")
+    parameters = models.select(*on, weights, "train_mean", "intercept").toDF(*on, "_weight", "_mean", "_intercept")
+    return rows.join(parameters, list(on)).select(*quoted_all(rows.columns), linear_prediction(features).alias(name))
 
 
 def model_features(models: DataFrame) -> list[str]:
@@ -37,13 +36,10 @@ def model_features(models: DataFrame) -> list[str]:
     return lists[0].features if lists else []
 
 
-def linear_prediction(model: str, features: Sequence[str]) -> Column:
-    """Return the prediction from ``features`` by the parameters in the struct column ``model``."""
-    terms = [
-        f"({name} - {model}.train_mean[{i}]) / {model}.train_scale[{i}] * {model}.coefficient[{i}]"
-        for i, name in enumerate(quoted_all(features))
-    ]
-    return F.expr(" + ".join([f"{model}.intercept", *terms]))
+def linear_prediction(features: Sequence[str]) -> Column:
+    """Return the column ``_intercept`` plus ``features``, centred by the array ``_mean``, times ``_weight``."""
+    terms = [f"({name} - get(_mean, {i})) * get(_weight, {i})" for i, name in enumerate(quoted_all(features))]
+    return F.expr(" + ".join(["_intercept", *terms]))
 
 
 def trade_signal(prediction: Column) -> Column:

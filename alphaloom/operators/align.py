@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from alphaloom.functions.columns import named, quoted, quoted_all, require_columns
 from alphaloom.functions.windows import Series
+from alphaloom.operators.cleaning import drop_incomplete
 from alphaloom.operators.crowded import CROWDED_ROWS
 from alphaloom.operators.windowed import forward_fill
 from alphaloom.session import spread_by
@@ -102,7 +103,7 @@ def asof_join(
     """
     identity = quoted_all(series.columns)
     match = F.struct(named(series.time).alias(matched_at), *quoted_all(series.values(right)))
-    asked = left.select(*identity).distinct().withColumn("_asked", F.lit(True))
+    asked = drop_incomplete(left.select(*identity)).distinct().withColumn("_asked", F.lit(True))
     timeline = materialize(asked.join(right.select(*identity, match.alias("_match")), series.columns, "full"))
     answers = forward_fill(timeline, series, ["_match"], max_rows=max_rows).where("_asked")
     return left.join(materialize(answers.select(*identity, "_match.*")), series.columns, "left")

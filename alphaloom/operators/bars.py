@@ -8,6 +8,7 @@ from alphaloom.functions.columns import require_columns
 from alphaloom.functions.numeric import finite
 from alphaloom.functions.windows import Series, rolling_volatility, trailing_return
 from alphaloom.operators.resample import WEEK, add_empty_weeks, aggregate_weeks, earliest_known, latest_known
+from alphaloom.sources.storage import materialize
 
 BARS = Series(("symbol",), "bar_ts")
 PRICES = ("open_px", "high_px", "low_px", "close_px")
@@ -53,11 +54,11 @@ def weekly_closes(bars: DataFrame, series: Series = BARS) -> DataFrame:
     )
 
 
-def judge_bars(deliveries: DataFrame, series: Series = BARS) -> DataFrame:
+def flag_bars(deliveries: DataFrame, series: Series = BARS) -> DataFrame:
     """Return each distinct delivery unchanged, with the first ``reason`` to distrust it, or NULL if it is clean."""
     require_columns(deliveries, ["bar_id", *series.columns, *OHLCV], "bars")
-    # Few bars are ever corrected, so joining only those keeps this side small.
-    corrected = (
+    # Few bars are ever corrected. Stored, their size is known, and usually spares the join a shuffle and sort.
+    corrected = materialize(
         deliveries.groupBy(*series.columns)
         .agg(F.min("bar_id").alias("_first_id"), F.max("bar_id").alias("_last_id"))
         .where("_first_id < _last_id")

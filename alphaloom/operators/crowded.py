@@ -6,40 +6,52 @@ receives the little that it needs to know about the others. All other keys take
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from alphaloom.functions.columns import quoted_all
+from alphaloom.functions.columns import named, quoted_all
+from alphaloom.session import shuffle_tasks
 from alphaloom.sources.storage import materialize
 
 # More rows than a century of daily values, so only intraday series and wide cross-sections are sliced.
 CROWDED_ROWS = 50_000
 SLICE = "_slice"
 
+# Up to this many crowded keys are told apart by a filter that reaches the scan. With more, all rows are sliced.
+_MAX_LISTED_KEYS = 1000
+
 
 def split_crowded(
     df: DataFrame, keys: Sequence[str], max_rows: int = CROWDED_ROWS, sized_by: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame | None]:
-    """Return the rows of keys with up to ``max_rows`` rows, and those of all other keys if there are any.
+    """Split ``df`` into whole groups known to have at most ``max_rows`` rows, and the rest, if any.
 
     Rows are counted in ``sized_by`` if given: a cheaper table with about the same key sizes, such as the feed
-    from which ``df`` derives. The counts only choose a route, so they cannot change a result.
+    from which ``df`` derives. The counts only choose between two exact routes, so they cannot change a result.
     """
     sizes = (df if sized_by is None else sized_by).groupBy(*quoted_all(keys)).agg(F.count("*").alias("_rows"))
-    crowded = materialize(sizes.where(F.col("_rows") > max_rows))
-    if crowded.isEmpty():
+    crowded = sizes.where(F.col("_rows") > max_rows).take(_MAX_LISTED_KEYS + 1)
+    if not crowded:
         return df, None
-    if not keys:
+    if not keys or len(crowded) > _MAX_LISTED_KEYS or any(None in tuple(group) for group in crowded):
         return df.limit(0), df
-    columns = quoted_all(df.columns)
-    return tuple(df.join(crowded, list(keys), how).select(*columns) for how in ("left_anti", "left_semi"))
+    listed = reduce(and_, [named(key).isNotNull() & named(key).isin({row[key] for row in crowded}) for key in keys])
+    return df.where(~listed), df.where(listed)
 
 
 def slice_in_order(df: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add ``SLICE``, which rises with ``order`` and cuts the rows into parts of about equal size.
+    """Add ``SLICE``, which rises with ``order`` and cuts the rows into one part per shuffle partition.
 
     The cuts come from a sample, so they follow bursts in the data but differ between evaluations. The result
     is stored so that all its readers, and any retried task, see the same slices.
     """
-    return materialize(df.repartitionByRange(*quoted_all(order)).withColumn(SLICE, F.spark_partition_id()))
+    ranges = df.repartitionByRange(shuffle_tasks(df.sparkSession), *quoted_all(order))
+    return materialize(ranges.withColumn(SLICE, F.spark_partition_id()))
+
+
+def task_per_slice(sliced: DataFrame) -> DataFrame:
+    """Give each slice a task of its own, where hashing would put several into one and leave others idle."""
+    return sliced.repartitionById(shuffle_tasks(sliced.sparkSession), SLICE)

@@ -17,14 +17,13 @@ def prepare_series(files: DataFrame) -> DataFrame:
     ``last``, the default, and ``mean`` give a row for every Monday-ending week in a series' span. ``ffill``
     keeps the times and fills gaps. Files with another method give no rows; see ``files_with_unknown_method``.
 
-    A series is no longer than the one row that holds its file. So the files are shuffled once, as compact
-    text, and every later step finds a series in one place.
+    A series is no longer than the one row that holds its file, so a plain window can take it.
     """
     method = F.col("prep_method")
     configured = files.select("file_id", F.coalesce(method, F.lit("last")).alias("prep_method"), "csv_text")
 
     def readings(*methods: str) -> DataFrame:
-        parsed = series_readings(configured.where(method.isin(*methods)).repartition("file_id"))
+        parsed = series_readings(configured.where(method.isin(*methods)))
         return latest_versions(parsed, READINGS.columns, "line_no")
 
     reduced = F.when(method == "mean", F.avg("reading")).otherwise(latest_known("reading", READINGS))

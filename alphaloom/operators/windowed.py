@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from alphaloom.functions.columns import named, quoted_all
 from alphaloom.functions.windows import Series, carried
-from alphaloom.operators.crowded import CROWDED_ROWS, SLICE, slice_in_order, split_crowded
+from alphaloom.operators.crowded import CROWDED_ROWS, SLICE, slice_in_order, split_crowded, task_per_slice
 from alphaloom.sources.storage import materialize
 
 
@@ -100,7 +100,8 @@ def _add_step_by_slice(sliced: DataFrame, series: Series, step: Sequence[WindowC
     if min(reaches) < 0:
         padding = padding.union(_borrowed_rows(sliced, series, sources, -min(reaches), named(series.time).desc()))
     padded = sliced.withColumn("_own", F.lit(True)).unionByName(padding, allowMissingColumns=True)
-    return _add_step(padded, Series((*series.keys, SLICE), series.time), step).where("_own").drop("_own")
+    each_slice = Series((*series.keys, SLICE), series.time)
+    return _add_step(task_per_slice(padded), each_slice, step).where("_own").drop("_own")
 
 
 def _borrowed_rows(sliced: DataFrame, series: Series, sources: Sequence[str], rows: int, order: Column) -> DataFrame:
@@ -112,7 +113,7 @@ def _borrowed_rows(sliced: DataFrame, series: Series, sources: Sequence[str], ro
     in_slice, in_series = Window.partitionBy(*keys, SLICE).orderBy(order), series.whole.orderBy(order)
 
     known = [F.last(named(name), True).over(in_slice.rowsBetween(Window.unboundedPreceding, 0)) for name in sources]
-    edges = sliced.select(
+    edges = task_per_slice(sliced).select(
         *keys,
         SLICE,
         time,

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from alphaloom.operators.bars import OHLCV, daily_bars, judge_bars
+from alphaloom.operators.bars import OHLCV, daily_bars, flag_bars
 from alphaloom.operators.cleaning import keep_last
 from alphaloom.sources.partitioned_table import PartitionedTable, by_period
 from alphaloom.sources.storage import Location, open_table, write_table
@@ -15,7 +15,7 @@ def screen_bars(deliveries: DataFrame, target: Location) -> tuple[DataFrame, Dat
     One write makes both, so the two can never disagree.
     """
     verdict = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
-    write_table(judge_bars(deliveries).withColumn("verdict", verdict), target, folder_per="verdict")
+    write_table(flag_bars(deliveries).withColumn("verdict", verdict), target, folder_per="verdict")
     stored = open_table(target)
     clean, quarantine = (stored.where(F.col("verdict") == kind).drop("verdict") for kind in ("clean", "quarantine"))
     return clean.drop("reason"), quarantine

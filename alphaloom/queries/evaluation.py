@@ -57,7 +57,7 @@ def resume_walk_forward(spark: SparkSession, data_dir: str, since: date = date(2
     """Store the fold models as they stood before ``since``, update them, and show which had to be refitted."""
     deliveries = SIGNAL_ROWS.load(spark, data_dir)
     earlier, current = (
-        materialize(DESIGN.rows(SIGNAL_ROWS.current(known), "row_id"))
+        materialize(DESIGN.rows(SIGNAL_ROWS.latest(known), "row_id"))
         for known in (SIGNAL_ROWS.arrived_before(deliveries, since), deliveries)
     )
     store = FoldModelStore(new_workspace(spark, "fold-models"), DESIGN, RIDGE, FOLDS)

@@ -28,12 +28,12 @@ SIGNAL_GROUPS = {
 
 def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the current signal rows that have all signals and a label."""
-    return DESIGN.rows(SIGNAL_ROWS.load_current(spark, data_dir))
+    return DESIGN.rows(SIGNAL_ROWS.latest(SIGNAL_ROWS.load(spark, data_dir)))
 
 
 def deploy_models(deliveries: DataFrame, folder: Location, name: str = "") -> DataFrame:
     """Fit each symbol's ridge model on ``deliveries``, save them as a snapshot and return the saved table."""
     snapshots = Snapshots(folder)
-    rows = DESIGN.rows(SIGNAL_ROWS.current(deliveries))
+    rows = DESIGN.rows(SIGNAL_ROWS.latest(deliveries))
     snapshots.save(fit_final(rows, DESIGN, RIDGE, min_rows=MIN_ROWS), "models", name)
     return snapshots.read("models", name)

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from alphaloom.functions.numeric import finite
 from alphaloom.models import fitting, logistic, nonlinear
 from alphaloom.models.folds import Folds, assign_folds, fold_ranges
 from alphaloom.models.linear import LinearModel
@@ -69,7 +70,7 @@ def coefficient_stability(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Issue and store buy or sell signals, from the saved models, for the weeks whose outcome isn't known."""
     deliveries, folder = SIGNAL_ROWS.load(spark, data_dir), new_workspace(spark, "signals")
-    open_weeks = drop_incomplete(SIGNAL_ROWS.current(deliveries), DESIGN.features).where(F.col(DESIGN.target).isNull())
+    open_weeks = drop_incomplete(SIGNAL_ROWS.latest_where(deliveries, finite(DESIGN.target).isNull()), DESIGN.features)
     scored = score(open_weeks, deploy_models(deliveries, folder), DESIGN.series.keys)
     signal = trade_signal(F.col("prediction")).alias("trade_signal")
     return open_table(Snapshots(folder).save(scored.select(*DESIGN.series.columns, "prediction", signal), "signals"))

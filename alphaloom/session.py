@@ -1,7 +1,9 @@
 """Starting a Spark session, and keeping its cores busy."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import RLock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +22,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SETTING_LOCK = RLock()
+
 
 def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the library's preferred settings; ``settings`` take precedence.
@@ -30,15 +34,33 @@ def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("alphaloom").config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
+    """Apply a tuning setting inside the block, unless the session has a value of its own."""
+    with _SETTING_LOCK:
+        if spark.conf.get(key, None) is not None:
+            yield
+            return
+        spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            spark.conf.unset(key)
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    """Return the number of partitions with which the session starts a shuffle."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Partition ``df`` by ``keys`` into the session's full number of shuffle partitions.
 
     Adaptive execution merges partitions by their bytes. This keeps them apart, for steps whose cost lies
-    elsewhere: in long window frames, or in opening a file per key.
+    elsewhere: in long window frames, in parsing text, or in opening a file per key.
     """
-    conf = df.sparkSession.conf
-    tasks = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return df.repartition(int(tasks or conf.get("spark.sql.shuffle.partitions")), *quoted_all(keys))
+    return df.repartition(shuffle_tasks(df.sparkSession), *quoted_all(keys))
 
 
 def run_together[T](spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from alphaloom.functions.windows import Series
-from alphaloom.session import spread_by
+from alphaloom.session import setting, spread_by
 from alphaloom.sources.storage import Location, open_table, write_table
 
 _FOLDER = "series"
@@ -38,7 +38,10 @@ class RawSource:
 
     def read(self, raw_folder: Location) -> DataFrame:
         """Return the stored rows with the types that they were written with."""
-        return open_table(raw_folder / self.name).drop(_FOLDER)
+        # By default Spark starts a task for each folder to list, which takes longer than the listing.
+        cores = raw_folder.spark.sparkContext.defaultParallelism
+        with setting(raw_folder.spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores):
+            return open_table(raw_folder / self.name).drop(_FOLDER)
 
     def describe(self, raw_folder: Location) -> DataFrame:
         """Return the size, gaps and date range of each stored series."""

@@ -7,8 +7,9 @@ row ``(file_id, csv_text)`` and split with column expressions.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alphaloom.functions.numeric import finite
-from alphaloom.functions.text import csv_cells, parse_number, parse_time, text_lines
+from alphaloom.functions.text import csv_cells, parse_number, parse_time, text_lines, unquoted
+from alphaloom.operators.cleaning import null_non_finite
+from alphaloom.session import spread_by
 
 
 def read_text_files(spark: SparkSession, path: str) -> DataFrame:
@@ -26,15 +27,10 @@ def series_readings(files: DataFrame) -> DataFrame:
     The first column is the time whatever its header says. Cells that are absent or no finite number give
     NULL readings, and cells beyond the header are ignored. Other columns of ``files`` are passed on.
     """
-    lines = _body_lines(files).where(F.col("obs_ts").isNotNull())
-    cells = lines.select("*", F.posexplode("header").alias("column_no", "series_name"))
-    return (
-        cells.where(F.col("column_no") > 0)
-        .withColumn("reading", parse_number(F.get("cells", "column_no")))
-        .select(
-            *_labels(files), "line_no", "column_no", "series_name", "obs_ts", finite("reading").alias("reading")
-        )
-    )
+    lines = _body_lines(files).where(F.col("obs_ts").isNotNull()).withColumn("cells", csv_cells(F.col("line")))
+    cells = lines.select("*", F.posexplode_outer("header").alias("column_no", "series_name")).where("column_no > 0")
+    readings = cells.withColumn("reading", parse_number(unquoted(F.get("cells", "column_no"))))
+    return null_non_finite(readings.select(*_labels(files), "line_no", "column_no", "series_name", "obs_ts", "reading"))
 
 
 def skipped_lines(files: DataFrame) -> DataFrame:
@@ -48,11 +44,14 @@ def _labels(files: DataFrame) -> list[str]:
 
 
 def _body_lines(files: DataFrame) -> DataFrame:
-    """Return the lines after the header, numbered from 2, with their cells, time and file's header."""
+    """Return the lines after the header, numbered from 2, with their time and their file's header.
+
+    The files are shuffled first, while they are still compact text. That spreads the parsing evenly and
+    leaves each series in one place for whatever follows.
+    """
     labels = _labels(files)
-    split = files.select(*labels, text_lines(F.col("csv_text")).alias("lines"))
-    headed = split.withColumn("header", csv_cells(F.get("lines", 0)))
-    lines = headed.select(*labels, "header", F.posexplode("lines").alias("index", "line")).where("index > 0")
-    # Behind a generator the cells are split once; a plain alias would be copied into each filter on it.
-    lines = lines.select("*", F.explode(F.array(csv_cells(F.col("line")))).alias("cells"))
-    return lines.withColumns({"line_no": F.col("index") + 1, "obs_ts": parse_time(F.get("cells", 0))})
+    split = spread_by(files, ["file_id"]).select(*labels, text_lines(F.col("csv_text")).alias("lines"))
+    headed = split.withColumn("header", F.transform(csv_cells(F.get("lines", 0)), unquoted))
+    lines = headed.select(*labels, "header", F.posexplode_outer("lines").alias("index", "line")).where("index > 0")
+    time = parse_time(unquoted(F.substring_index("line", ",", 1)))
+    return lines.withColumns({"line_no": F.col("index") + 1, "obs_ts": time})

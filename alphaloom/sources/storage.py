@@ -16,17 +16,12 @@ from pyspark.sql.types import StructType
 DESCRIPTION = "_table.json"
 REPLACED = "_replaced"
 
-_CSV = {
-    "header": "true",
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-}
-_WRITE_OPTIONS = {"parquet": {}, "csv": _CSV, "json": {"ignoreNullFields": "false"}}
+# Spark's default text formats stop at milliseconds.
+_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+_CSV = {**_TIMES, "header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_WRITE_OPTIONS = {"parquet": {}, "csv": _CSV, "json": {**_TIMES, "ignoreNullFields": False}}
 # With a null marker that no text holds, a bare empty cell reads as NULL and a quoted one as ''.
-_READ_OPTIONS = {"parquet": {}, "csv": {**_CSV, "multiLine": "true", "nullValue": "\0\0"}, "json": {}}
+_READ_OPTIONS = {"parquet": {}, "csv": {**_CSV, "multiLine": True, "nullValue": "\0\0"}, "json": _TIMES}
 
 
 @dataclass(frozen=True)

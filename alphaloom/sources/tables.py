@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -41,9 +41,18 @@ class Feed(Table):
     delivery_id: str
     arrival: str = "received_at"
 
+    def latest(self, deliveries: DataFrame) -> DataFrame:
+        """Return the latest delivery for each series and time, as delivered."""
+        return latest_versions(deliveries, self.series.columns, self.delivery_id)
+
+    def latest_where(self, deliveries: DataFrame, rare: Column) -> DataFrame:
+        """Return the latest deliveries that meet a ``rare`` condition. Of all others only the keys are shuffled."""
+        identity = [*self.series.columns, self.delivery_id]
+        return self.latest(deliveries.where(rare)).join(self.latest(deliveries.select(identity)), identity, "left_semi")
+
     def current(self, deliveries: DataFrame) -> DataFrame:
-        """Return the latest delivery for each series and time, with non-finite values as NULL."""
-        return null_non_finite(latest_versions(deliveries, self.series.columns, self.delivery_id))
+        """Return the latest deliveries with non-finite values as NULL."""
+        return null_non_finite(self.latest(deliveries))
 
     def load_current(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Return the current rows of the stored feed."""

@@ -10,6 +10,15 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+# The zone has skipped midnights, so any dependence of a date on the session's zone shows up.
+LOCAL_SETTINGS = {
+    "spark.master": "local[*]",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.session.timeZone": "America/Sao_Paulo",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.ui.retainedExecutions": "10",
+}
+
 FIRST_MONDAY = date(2024, 1, 1)
 NAN, INF = float("nan"), float("inf")
 
