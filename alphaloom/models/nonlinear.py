@@ -22,6 +22,8 @@ DEFAULT_PENALTY = 1000.0
 def fit_nonlinear(rows: DataFrame, design: Design, moments: Moments, penalty: float = DEFAULT_PENALTY) -> PooledModel:
     """Fit the model on ``rows``, whose ``pooled_moments`` are given. It has one coefficient per term."""
     (mean,), (scale,) = scaler(moments)
+    scale = _steadied(scale)
+    mean = np.round(mean / scale, 6) * scale
 
     def products(values: np.ndarray) -> np.ndarray:
         table = np.column_stack([np.ones(len(values)), _terms((values[:, :-1] - mean) / scale), values[:, -1]])
@@ -35,8 +37,8 @@ def fit_nonlinear(rows: DataFrame, design: Design, moments: Moments, penalty: fl
     fit = LinearModel("ridge", penalty).fit(Moments(np.array(n), sums / n, scatter))
 
     weights = fit.coefficient / fit.train_scale
-    intercept = float(fit.intercept - weights @ fit.train_mean)
-    return PooledModel(list(design.features), mean.tolist(), scale.tolist(), weights.tolist(), intercept)
+    parameters = (mean, scale, _steadied(weights), _steadied(fit.intercept - weights @ fit.train_mean))
+    return PooledModel(list(design.features), *[values.tolist() for values in parameters])
 
 
 def add_nonlinear_prediction(rows: DataFrame, model: PooledModel, name: str = "prediction") -> DataFrame:
@@ -45,11 +47,17 @@ def add_nonlinear_prediction(rows: DataFrame, model: PooledModel, name: str = "p
 
     def predict(inputs: pa.Array) -> pa.Array:
         terms = _terms((to_matrix(inputs) - model.train_mean) / model.train_scale)
-        return pa.array(model.intercept + terms @ model.coefficient, from_pandas=True)
+        return pa.array(model.intercept + (terms * model.coefficient).sum(axis=1), from_pandas=True)
 
     return rows.withColumn(name, F.arrow_udf(predict, "double")(as_vector(model.features)))
 
 
+def _steadied(values: np.ndarray) -> np.ndarray:
+    """Keep about six digits, which drops those that depend on the order in which tasks were summed."""
+    digits, exponent = np.frexp(values)
+    return np.ldexp(digits.round(6), exponent)
+
+
 def _terms(standardised: np.ndarray) -> np.ndarray:
     """Return each input as a slope, a step and a V, and the product of every two. No outlier can exceed 4."""
     squashed = 2 * np.tanh(standardised / 2)

@@ -93,17 +93,24 @@ def pivot_series(table: DataFrame, series: Series, value: str, symbols: Sequence
 
 
 def asof_join(
-    left: DataFrame, right: DataFrame, series: Series, matched_at: str, max_rows: int = CROWDED_ROWS
+    left: DataFrame,
+    right: DataFrame,
+    series: Series,
+    matched_at: str,
+    times_from: DataFrame | None = None,
+    max_rows: int = CROWDED_ROWS,
 ) -> DataFrame:
     """Give each row of ``left`` the latest row of ``right`` with its keys and a time at or before its own.
 
     The match brings its values, NULLs included, and its time as ``matched_at``. ``right`` has one row per key
     and time; ``left`` may have any number. Each distinct key and time of ``left`` is looked up once, in a
-    merged timeline that is sliced where it is long, and the answers are joined back.
+    merged timeline that is sliced where it is long, and the answers are joined back. ``times_from`` may be a
+    cheaper table that has all those keys and times.
     """
     identity = quoted_all(series.columns)
     match = F.struct(named(series.time).alias(matched_at), *quoted_all(series.values(right)))
-    asked = drop_incomplete(left.select(*identity)).distinct().withColumn("_asked", F.lit(True))
+    times = (left if times_from is None else times_from).select(*identity)
+    asked = drop_incomplete(times).distinct().withColumn("_asked", F.lit(True))
     timeline = materialize(asked.join(right.select(*identity, match.alias("_match")), series.columns, "full"))
     answers = forward_fill(timeline, series, ["_match"], max_rows=max_rows).where("_asked")
     return left.join(materialize(answers.select(*identity, "_match.*")), series.columns, "left")

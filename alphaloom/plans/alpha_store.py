@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from alphaloom.functions.windows import lag
 from alphaloom.operators.alpha import BETA_WINDOW, PRICES, asset_alpha
 from alphaloom.sources.partitioned_table import PartitionedTable, by_period
-from alphaloom.sources.storage import Location, materialize
+from alphaloom.sources.storage import Location, temporary
 from alphaloom.sources.tables import WEEKLY_PRICES
 
 _PRICE_SCHEMA = "symbol string, price_date date, price_id bigint, adj_close double"
@@ -35,10 +35,13 @@ class AlphaStore:
         only from that date on. Prices are stored last, so a rerun finds the same changes.
         """
         stored = self._prices.read()
-        news = materialize(_newer_prices(WEEKLY_PRICES.current(deliveries), stored))
-        prices = stored.join(news, PRICES.columns, "left_anti").unionByName(news.drop("changed"))
-        self._recompute(materialize(self._affected_assets(news.where("changed"))), prices)
-        self._prices.replace(news.select(*PRICES.columns), news.drop("changed"))
+        with temporary(_newer_prices(WEEKLY_PRICES.current(deliveries), stored)) as news:
+            periods = self._prices.partitions_of(news)
+            prices = stored.join(news, PRICES.columns, "left_anti").unionByName(news.drop("changed"))
+            with temporary(self._affected_assets(news.where("changed"))) as affected:
+                if not affected.isEmpty():
+                    self._recompute(affected, prices)
+            self._prices.replace(news.select(*PRICES.columns), news.drop("changed"), periods)
 
     def read(self) -> DataFrame:
         """Return the table as it is now; later refreshes don't affect the result."""
@@ -55,17 +58,14 @@ class AlphaStore:
         alpha = asset_alpha(affected, prices, self._window).join(affected.select("symbol", "since"), "symbol")
         # The last row before a change is replaced too, because its label is the next row's alpha.
         reached = F.coalesce(lag(day, PRICES, -1) >= F.col("since"), F.lit(True))
-        fresh = materialize(alpha.withColumn("reached", reached).where("reached").drop("reached", "since"))
-
-        starts = fresh.select(*PRICES.columns).union(affected.select("symbol", "since"))
-        first_period = min(self._alpha.partitions_of(starts), default=None)
-        if first_period is None:
-            return
-        periods = {period for period in self._alpha.partitions() if period >= first_period}
-        stale = starts.groupBy("symbol").agg(F.min(day).alias("stale_from"))
-        kept = self._alpha.read(periods).join(stale, "symbol", "left")
-        kept = kept.where(F.col("stale_from").isNull() | (day < F.col("stale_from"))).drop("stale_from")
-        self._alpha.overwrite(periods, kept.unionByName(fresh))
+        with temporary(alpha.withColumn("reached", reached).where("reached").drop("reached", "since")) as fresh:
+            starts = fresh.select(*PRICES.columns).union(affected.select("symbol", "since"))
+            first_period = min(self._alpha.partitions_of(starts))
+            periods = {period for period in self._alpha.partitions() if period >= first_period}
+            stale = starts.groupBy("symbol").agg(F.min(day).alias("stale_from"))
+            kept = self._alpha.read(periods).join(stale, "symbol", "left")
+            kept = kept.where(F.col("stale_from").isNull() | (day < F.col("stale_from"))).drop("stale_from")
+            self._alpha.overwrite(periods, kept.unionByName(fresh))
 
 
 def _newer_prices(arrived: DataFrame, stored: DataFrame) -> DataFrame:

@@ -5,25 +5,28 @@ from collections.abc import Callable, Iterable
 from dataclasses import replace
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from alphaloom.functions.windows import Series
 from alphaloom.operators.bars import microstructure
-from alphaloom.operators.cleaning import select_range
+from alphaloom.operators.cleaning import keep_last, select_range
 from alphaloom.operators.macro import weekly_macro
-from alphaloom.plans.config import CollectConfig
 from alphaloom.plans.run import Run
 from alphaloom.session import run_together
-from alphaloom.sources.raw_series import RAW_MACRO, RAW_MICROSTRUCTURE, RAW_PRICES, RAW_SEARCH, RawSource
+from alphaloom.sources import raw_series, tables
+from alphaloom.sources.raw_series import RawSource
 from alphaloom.sources.search_exports import newest_exports, weekly_interest
-from alphaloom.sources.tables import MACRO_OBSERVATIONS, MACRO_SERIES, PRICE_BARS, SEARCH_EXPORTS, WEEKLY_PRICES, Feed
+from alphaloom.sources.series_csv import read_text_files, series_readings
 
 logger = logging.getLogger(__name__)
 
 
 def run_collect(run: Run) -> list[RawSource]:
     """Collect all configured sources side by side, and return them."""
-    sources = configured_sources(run.config.collect)
+    sources = [source for source in _COLLECTORS if run.config.collect.origins[source.name]]
+    for source in _COLLECTORS:
+        if source not in (*sources, raw_series.RAW_FILES):
+            logger.warning("No %s source is configured, so it is not collected.", source.name)
     run_together(run.spark, *[partial(collect_source, run, source) for source in sources])
     return sources
 
@@ -35,49 +38,59 @@ def collect_source(run: Run, source: RawSource) -> None:
 
 def source_rows(run: Run, source: RawSource) -> DataFrame:
     """Return the series that collecting ``source`` would write."""
-    return _COLLECTORS[source](run.spark, run.data_dir, run.config.collect)
-
-
-def configured_sources(config: CollectConfig) -> list[RawSource]:
-    """Return the sources to collect. Macro series are optional."""
-    if config.macro_catalog:
-        return list(_COLLECTORS)
-    logger.warning("No macro catalog is configured, so no macro series are collected.")
-    return [source for source in _COLLECTORS if source != RAW_MACRO]
+    origin = run.config.collect.origins[source.name]
+    if not origin:
+        raise ValueError(f"no {source.name} source is configured")
+    return _COLLECTORS[source](run, origin)
 
 
 def raw_listing(run: Run, sources: Iterable[RawSource]) -> DataFrame:
     """Describe every series of ``sources`` from its files in the raw folder."""
-    listings = run_together(run.spark, *[partial(source.describe, run.raw_folder) for source in sources])
-    return reduce(DataFrame.unionByName, listings)
+    return reduce(DataFrame.unionByName, [source.describe(run.raw_folder) for source in sources])
 
 
-def _in_range(spark: SparkSession, data_dir: str, feed: Feed, config: CollectConfig) -> DataFrame:
-    return feed.current(select_range(feed.load(spark, data_dir), feed.series, config.symbols, config.start, config.end))
+def _prices(run: Run, origin: str) -> DataFrame:
+    return _current(run, tables.WEEKLY_PRICES, origin).select("symbol", "price_date", "adj_close")
 
 
-def _prices(spark: SparkSession, data_dir: str, config: CollectConfig) -> DataFrame:
-    return _in_range(spark, data_dir, WEEKLY_PRICES, config).select("symbol", "price_date", "adj_close")
+def _macro(run: Run, origin: str) -> DataFrame:
+    """The origin is the table that lists and names the series."""
+    observations = _current(run, tables.MACRO_OBSERVATIONS, tables.MACRO_OBSERVATIONS.name)
+    return weekly_macro(_load(run, tables.MACRO_SERIES, origin), observations)
 
 
-def _macro(spark: SparkSession, data_dir: str, config: CollectConfig) -> DataFrame:
-    catalog = replace(MACRO_SERIES, name=config.macro_catalog).load(spark, data_dir)
-    return weekly_macro(catalog, _in_range(spark, data_dir, MACRO_OBSERVATIONS, replace(config, symbols=None)))
+def _search(run: Run, origin: str) -> DataFrame:
+    """An export is taken whole, whatever the configured dates."""
+    exports = _load(run, tables.SEARCH_EXPORTS, origin)
+    wanted = select_range(exports, Series(("symbol",), "received_at"), run.config.collect.symbols)
+    return weekly_interest(newest_exports(wanted)).drop("export_id")
 
 
-def _search(spark: SparkSession, data_dir: str, config: CollectConfig) -> DataFrame:
-    """An export is taken whole, whatever the configured dates."""
-    exports = select_range(SEARCH_EXPORTS.load(spark, data_dir), Series(("symbol",), "received_at"), config.symbols)
-    return weekly_interest(newest_exports(exports)).drop("export_id")
+def _microstructure(run: Run, origin: str) -> DataFrame:
+    return microstructure(_current(run, tables.PRICE_BARS, origin))
+
+
+def _files(run: Run, origin: str) -> DataFrame:
+    """The origin is a pattern of CSV files. Each value column is taken whole, as the series its header names."""
+    readings = series_readings(read_text_files(run.spark, f"{run.data_dir}/{origin}"))
+    identity = raw_series.RAW_FILES.series.columns
+    return keep_last(readings, identity, ["file_id", "line_no", "column_no"]).select(*identity, "reading")
+
+
+def _load(run: Run, table: tables.Table, name: str) -> DataFrame:
+    return replace(table, name=name).load(run.spark, run.data_dir)
 
 
-def _microstructure(spark: SparkSession, data_dir: str, config: CollectConfig) -> DataFrame:
-    return microstructure(_in_range(spark, data_dir, PRICE_BARS, config))
+def _current(run: Run, feed: tables.Feed, name: str) -> DataFrame:
+    config = run.config.collect
+    symbols = config.symbols if "symbol" in feed.series.keys else None
+    return feed.current(select_range(_load(run, feed, name), feed.series, symbols, config.start, config.end))
 
 
-_COLLECTORS: dict[RawSource, Callable[[SparkSession, str, CollectConfig], DataFrame]] = {
-    RAW_PRICES: _prices,
-    RAW_MACRO: _macro,
-    RAW_SEARCH: _search,
-    RAW_MICROSTRUCTURE: _microstructure,
+_COLLECTORS: dict[RawSource, Callable[[Run, str], DataFrame]] = {
+    raw_series.RAW_PRICES: _prices,
+    raw_series.RAW_MACRO: _macro,
+    raw_series.RAW_SEARCH: _search,
+    raw_series.RAW_MICROSTRUCTURE: _microstructure,
+    raw_series.RAW_FILES: _files,
 }

@@ -1,7 +1,8 @@
 """The settings of a run: one section per stage, with defaults in ``defaults.json``.
 
-Every ``input`` and ``output`` setting is a snapshot name. Left empty, an input is the latest run's snapshot and
-an output is saved under the run's stamp. Settings are checked on loading, before any job starts.
+Every ``input`` and ``output`` setting is a snapshot name. Left empty, an output is saved under the run's stamp,
+and an input is what the stage before is set to write: its named output, or else its latest run. Settings are
+checked on loading, before any job starts.
 """
 
 import json
@@ -25,20 +26,22 @@ Settings = Mapping[str, Mapping[str, Any]]
 class CollectConfig:
     """Which ``symbols`` and dates to collect; ``None`` sets no limit and ``end`` is exclusive.
 
-    ``macro_catalog`` names the table that lists the macro series. Without it, none are collected.
+    ``origins`` gives the input table of each source, or for ``files`` a pattern of CSV files beside the tables.
+    A source without an origin is not collected.
     """
 
     symbols: Sequence[str] | None
     start: date | None
     end: date | None
-    macro_catalog: str | None
+    origins: Mapping[str, str | None]
 
 
 @dataclass(frozen=True)
 class PreprocessingConfig:
-    """The ``sources`` of the panel's columns, in column order."""
+    """The ``sources`` of the panel's columns, in column order. Listed ``assets`` stand in for the asset table."""
 
     output: str
+    assets: Sequence[Mapping[str, str]] | None
     sources: Sequence[PanelSource]
 
 
@@ -107,13 +110,13 @@ def load_config(overrides: Settings | None = None) -> Config:
     )
 
 
-def _collect(start: str | None, end: str | None, **others: Any) -> CollectConfig:
+def _collect(symbols: Sequence[str] | None, start: str | None, end: str | None, **origins: str | None) -> CollectConfig:
     first, stop = (date.fromisoformat(day) if day else None for day in (start, end))
-    return CollectConfig(start=first, end=stop, **others)
+    return CollectConfig(symbols, first, stop, origins)
 
 
-def _preprocessing(output: str, sources: Sequence[Mapping[str, Any]]) -> PreprocessingConfig:
-    return PreprocessingConfig(output, [_panel_source(**source) for source in sources])
+def _preprocessing(sources: Sequence[Mapping[str, Any]], **others: Any) -> PreprocessingConfig:
+    return PreprocessingConfig(sources=[_panel_source(**source) for source in sources], **others)
 
 
 def _panel_source(columns: Mapping[str, str] | Sequence[str], **others: str) -> PanelSource:

@@ -10,7 +10,7 @@ from alphaloom.models.folds import Folds, fold_ranges, tested_rows
 from alphaloom.models.linear import LinearModel
 from alphaloom.models.scoring import score
 from alphaloom.sources.partitioned_table import PartitionedTable, by_hash
-from alphaloom.sources.storage import Location, materialize
+from alphaloom.sources.storage import Location, temporary
 
 
 class FoldModelStore:
@@ -37,11 +37,10 @@ class FoldModelStore:
         wanted = fold_ranges(rows, self._design.series, self._folds, fingerprint=self._fingerprint())
         stored = self._table.read().select(*self._fold, F.col("fingerprint").alias("stored"))
         differing = wanted.join(stored, self._fold, "full").where("NOT fingerprint <=> stored")
-        outdated = materialize(differing.select(*self._fold, "train_end", "fingerprint"))
-
-        to_fit = outdated.where(F.col("fingerprint").isNotNull())
-        fitted = fit_folds(rows, self._design, self._model, self._folds, only=to_fit).join(to_fit, self._fold)
-        self._table.replace(outdated.select(*self._fold), fitted.withColumn("fitted_by", F.lit(label)))
+        with temporary(differing.select(*self._fold, "train_end", "fingerprint")) as outdated:
+            to_fit = outdated.where(F.col("fingerprint").isNotNull())
+            fitted = fit_folds(rows, self._design, self._model, self._folds, only=to_fit).join(to_fit, self._fold)
+            self._table.replace(outdated.select(*self._fold), fitted.withColumn("fitted_by", F.lit(label)))
 
     def read(self) -> DataFrame:
         """Return the model table."""

@@ -11,7 +11,7 @@ from alphaloom.operators import windowed
 from alphaloom.operators.align import asof_join, pivot_series
 from alphaloom.operators.alpha import PRICES, linked_prices
 from alphaloom.operators.bars import BARS, OHLCV, weekly_closes
-from alphaloom.operators.cleaning import keep_last, latest_versions, null_non_finite, select_range
+from alphaloom.operators.cleaning import keep_last, null_non_finite, select_range
 from alphaloom.operators.macro import add_published_readings
 from alphaloom.operators.resample import add_empty_weeks, weekly_last, weekly_mean
 from alphaloom.sources.tables import ASSETS, MACRO_OBSERVATIONS, PRICE_BARS, WEEKLY_PRICES
@@ -75,12 +75,16 @@ def forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def asof_benchmark_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every bar of an asset the latest bar that its benchmark had at that time."""
-    deliveries = PRICE_BARS.load(spark, data_dir).select("bar_id", *BARS.columns, "close_px")
-    assets = ASSETS.load(spark, data_dir).select("symbol", "benchmark")
-    own = latest_versions(deliveries.join(assets, "symbol"), ["benchmark", *BARS.columns], "bar_id")
-    benchmarks = select_range(PRICE_BARS.current(deliveries), BARS, assets.select("benchmark"))
-    market = benchmarks.selectExpr("symbol AS benchmark", "bar_ts", "close_px AS bench_close")
-    matched = asof_join(null_non_finite(own), market, Series(("benchmark",), "bar_ts"), matched_at="bench_ts")
+    deliveries, assets = PRICE_BARS.load(spark, data_dir), ASSETS.load(spark, data_dir)
+    bars = PRICE_BARS.current(deliveries)
+    benchmarks = select_range(bars, BARS, assets.select("benchmark"))
+    matched = asof_join(
+        bars.join(assets, "symbol"),
+        benchmarks.selectExpr("symbol AS benchmark", "bar_ts", "close_px AS bench_close"),
+        Series(("benchmark",), "bar_ts"),
+        matched_at="bench_ts",
+        times_from=deliveries.join(assets, "symbol"),
+    )
     return matched.select(*BARS.columns, "close_px", "bench_ts", "bench_close")
 
 

@@ -6,12 +6,11 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alphaloom.models import backtest, selection
+from alphaloom.models import backtest, pooled, selection
 from alphaloom.models.folds import Folds, evaluation_span
 from alphaloom.models.linear import LinearModel
 from alphaloom.models.metrics import forecast_metrics
 from alphaloom.models.neighbours import NearestNeighbours
-from alphaloom.models.pooled import pooled_folds
 from alphaloom.models.walk_forward import Estimator, Trial, compare_trials, walk_forward, walk_forward_estimator
 from alphaloom.plans.fold_store import FoldModelStore
 from alphaloom.queries.signal_setup import DESIGN, FOLDS, RIDGE, SIGNAL_GROUPS, training_rows
@@ -47,12 +46,19 @@ def walk_forward_custom(spark: SparkSession, data_dir: str, estimator: Estimator
 
 def pooled_walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test one ridge model shared by all symbols, which also serves those with short histories."""
-    folds = pooled_folds(training_rows(spark, data_dir), DESIGN, RIDGE, FOLDS)
+    folds = pooled.pooled_folds(training_rows(spark, data_dir), DESIGN, RIDGE, FOLDS)
     return folds.selectExpr(
         "fold", "test_days[0] AS test_start", "n_rows AS n_train", "n_oos", "rmse_oos", "r2_oos", "zero_rmse"
     )
 
 
+def pooled_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return that shared model's out-of-sample forecast for every symbol and tested week."""
+    rows = materialize(training_rows(spark, data_dir))
+    scored = pooled.pooled_forecasts(rows, DESIGN, pooled.pooled_folds(rows, DESIGN, RIDGE, FOLDS))
+    return scored.select(*DESIGN.series.columns, F.col(DESIGN.target).alias("truth"), "prediction")
+
+
 def resume_walk_forward(spark: SparkSession, data_dir: str, since: date = date(2025, 7, 1)) -> DataFrame:
     """Store the fold models as they stood before ``since``, update them, and show which had to be refitted."""
     deliveries = SIGNAL_ROWS.load(spark, data_dir)

@@ -12,7 +12,7 @@ from alphaloom.models import robust
 from alphaloom.operators import alpha
 from alphaloom.operators.alpha import PRICES
 from alphaloom.operators.bars import BARS
-from alphaloom.operators.features import apply_features, latest_move
+from alphaloom.operators.features import apply_features, lags_and_means, latest_move
 from alphaloom.operators.windowed import WindowColumn, add_window_columns
 from alphaloom.plans.alpha_store import AlphaStore
 from alphaloom.sources.storage import new_workspace
@@ -74,6 +74,12 @@ def residual_alpha(spark: SparkSession, data_dir: str) -> DataFrame:
     return alpha.asset_alpha(ASSETS.load(spark, data_dir), _prices(spark, data_dir))
 
 
+def lagged_alpha(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Derive lags and moving averages of alpha from prices alone, also for assets whose panel is incomplete."""
+    history = residual_alpha(spark, data_dir).select(*PRICES.columns, "alpha")
+    return add_window_columns(history, PRICES, lags_and_means("alpha"))
+
+
 def refresh_residual_alpha(spark: SparkSession, data_dir: str, since: date = date(2025, 7, 1)) -> DataFrame:
     """Store the alpha table as it stood before ``since``, bring it up to date, and mark the rows that are new."""
     deliveries = WEEKLY_PRICES.load(spark, data_dir)

@@ -89,6 +89,12 @@ SELECT *, asset_ret_fwd_1 - bench_ret_fwd_1 AS excess_ret_fwd_1 FROM (
 
 RESIDUAL_ALPHA = _alpha(CURRENT_PRICES)
 
+LAGGED_ALPHA = f"""
+SELECT symbol, price_date, alpha, {", ".join(f"lag(alpha, {rows}) OVER w AS alpha_lag{rows}" for rows in (1, 2, 4, 8))},
+    {mean("alpha", 4)} AS alpha_ma4, {mean("alpha", 12)} AS alpha_ma12
+FROM ({RESIDUAL_ALPHA}) {BY_PRICE_DATE}
+"""
+
 REFRESH_RESIDUAL_ALPHA = f"""
 SELECT later.*, earlier.symbol IS NULL AS is_new
 FROM ({RESIDUAL_ALPHA}) later LEFT JOIN ({_alpha(MIDYEAR_PRICES)}) earlier USING (symbol, price_date)

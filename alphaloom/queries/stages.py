@@ -13,7 +13,6 @@ from alphaloom.plans.run import Run
 from alphaloom.plans.stages import latest_run_stamp, run_stages
 from alphaloom.sources.raw_series import RAW_MACRO, RAW_MICROSTRUCTURE, RAW_PRICES, RAW_SEARCH, RawSource
 from alphaloom.sources.storage import new_workspace
-from alphaloom.sources.tables import ASSETS
 
 
 def collect_weekly_prices(
@@ -60,7 +59,7 @@ def panel_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain short panels: show which column starts late, ends early or alone costs an asset weeks."""
     run = _new_run(spark, data_dir)
     series = preprocessing.series_from_tables(run)
-    return panel.panel_coverage(ASSETS.load(spark, data_dir), series, run.config.preprocessing.sources)
+    return panel.panel_coverage(preprocessing.panel_assets(run), series, run.config.preprocessing.sources)
 
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:

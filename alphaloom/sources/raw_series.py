@@ -49,8 +49,8 @@ class RawSource:
         return rows.groupBy(F.lit(self.name).alias("source_name"), F.col(self.key).alias("series_key")).agg(
             F.count("*").alias("n_rows"),
             F.count_if(F.col(self.main_value).isNull()).alias("n_missing"),
-            F.min(self.time).alias("first_date"),
-            F.max(self.time).alias("last_date"),
+            F.min(self.time).cast("date").alias("first_date"),
+            F.max(self.time).cast("date").alias("last_date"),
         )
 
 
@@ -63,5 +63,6 @@ RAW_PRICES = RawSource("prices", "symbol", "price_date", "adj_close")
 RAW_MACRO = RawSource("macro", "series_code", "week_end", "reading")
 RAW_SEARCH = RawSource("search", "symbol", "week_end", "interest")
 RAW_MICROSTRUCTURE = RawSource("microstructure", "symbol", "week_end", "close_px", folder_per_series=False)
+RAW_FILES = RawSource("files", "series_name", "obs_ts", "reading")
 
-RAW_SOURCES = {source.name: source for source in (RAW_PRICES, RAW_MACRO, RAW_SEARCH, RAW_MICROSTRUCTURE)}
+RAW_SOURCES = {source.name: source for source in (RAW_PRICES, RAW_MACRO, RAW_SEARCH, RAW_MICROSTRUCTURE, RAW_FILES)}

@@ -1,10 +1,13 @@
 """Folders on any file system that Spark can reach, and self-describing tables stored in them.
 
-Nothing here deletes earlier output: a table that is replaced is kept beside its successor.
+Only scratch copies are ever deleted, by the run that made them. A replaced table is kept beside its successor.
 """
 
 import json
+import logging
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 from uuid import uuid4
@@ -12,6 +15,8 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+logger = logging.getLogger(__name__)
+
 # Written last, so its presence marks a table as finished. It holds the format and the schema.
 DESCRIPTION = "_table.json"
 REPLACED = "_replaced"
@@ -124,11 +129,26 @@ def materialize(df: DataFrame) -> DataFrame:
     The copy outlives any executor. Unlike a checkpoint it is columnar, and its size is known, so Spark
     broadcasts it in joins only while it is under ``spark.sql.autoBroadcastJoinThreshold``.
     """
-    copy = new_workspace(df.sparkSession, "scratch")
-    df.write.parquet(copy.path)
-    file_system, path = copy._resolve()
+    return _store_copy(df, new_workspace(df.sparkSession, "scratch"))
+
+
+@contextmanager
+def temporary(df: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, but the copy is removed after the block, as jobs that run for months need."""
+    place = new_workspace(df.sparkSession, "scratch")
+    try:
+        yield _store_copy(df, place)
+    finally:
+        file_system, path = place._resolve()
+        file_system.delete(path, True)
+        file_system.cancelDeleteOnExit(path)
+
+
+def _store_copy(df: DataFrame, place: Location) -> DataFrame:
+    df.write.parquet(place.path)
+    file_system, path = place._resolve()
     file_system.deleteOnExit(path)
-    return df.sparkSession.read.schema(df.schema).parquet(copy.path)
+    return df.sparkSession.read.schema(df.schema).parquet(place.path)
 
 
 def write_table(df: DataFrame, target: Location, file_format: str = "parquet", folder_per: str = "") -> None:
@@ -151,6 +171,7 @@ def write_table(df: DataFrame, target: Location, file_format: str = "parquet", f
     else:
         writer.save(target.path)
     (target / DESCRIPTION).write_json({"format": file_format, "schema": df.schema.jsonValue()})
+    logger.info("Wrote %s", target.path)
 
 
 def is_finished(table: Location) -> bool:

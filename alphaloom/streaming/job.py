@@ -3,27 +3,32 @@
 from abc import ABC, abstractmethod
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from alphaloom.operators.cleaning import latest_versions
-from alphaloom.session import run_together
+from alphaloom.session import run_together, setting
 from alphaloom.sources.partitioned_table import PART, PartitionedTable
-from alphaloom.sources.storage import Location, materialize
+from alphaloom.sources.storage import Location, temporary
 from alphaloom.sources.tables import Table
 
+MAX_BYTES_PER_BATCH = 16 * 2**30
 
-def read_inbox(table: Table, inbox: Location, max_bytes_per_batch: int | None = None) -> DataFrame:
+# State that no watermark trims belongs on disk, not on the executors' heaps.
+_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def read_inbox(table: Table, inbox: Location, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH) -> DataFrame:
     """Return the Parquet files that land anywhere under ``inbox`` as a stream with ``table``'s declared schema."""
-    reader = inbox.spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
-    if max_bytes_per_batch:
-        reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
-    return reader.parquet(inbox.path)
+    reader = inbox.spark.readStream.schema(table.schema)
+    return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=max_bytes_per_batch).parquet(inbox.path)
 
 
 class StreamJob(ABC):
-    """A job that reads the streams of its ``inputs`` and keeps its table and progress under ``folder``."""
+    """A job that reads the streams of its ``inputs`` and keeps its progress and a table of ``schema`` in ``folder``."""
 
     inputs: tuple[Table, ...]
+    schema: str
 
     def __init__(self, folder: Location) -> None:
         self.folder = folder
@@ -31,7 +36,8 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, every: str = "") -> StreamingQuery:
         """Continue where the job last stopped: at an interval such as ``"1 minute"``, or until it has caught up."""
         writer = self.writer(*streams).option("checkpointLocation", (self.folder / "checkpoint").path)
-        return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+        with setting(self.folder.spark, "spark.sql.streaming.stateStore.providerClass", _STATE_STORE):
+            return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
     @abstractmethod
     def writer(self, *streams: DataFrame) -> DataStreamWriter:
@@ -53,7 +59,7 @@ class AppendingJob(StreamJob):
         return self.transform(*streams).writeStream.format("parquet").option("path", (self.folder / "table").path)
 
     def read(self) -> DataFrame:
-        return self.folder.spark.read.parquet((self.folder / "table").path)
+        return self.folder.spark.read.schema(self.schema).parquet((self.folder / "table").path)
 
 
 class RevisingJob(StreamJob):
@@ -68,7 +74,6 @@ class RevisingJob(StreamJob):
     scope: tuple[str, ...]
     entry: tuple[str, ...]
     delivery_id: str
-    schema: str
 
     def __init__(self, folder: Location, partition: Column) -> None:
         super().__init__(folder)
@@ -88,17 +93,21 @@ class RevisingJob(StreamJob):
     def read(self) -> DataFrame:
         return self._table.read()
 
+    def relevant(self, batch: DataFrame, logged: DataFrame, stored: DataFrame) -> DataFrame:
+        """Return the entries to recompute from. Override this where the ``stored`` rows make most of the log moot."""
+        return logged
+
     def apply(self, batch: DataFrame) -> None:
         """Log one batch of entries and revise the scopes that it touches."""
-        log = (self.folder / "log").path
-        placed = batch.withColumn(PART, self._table.partition)
-        _, touched = run_together(
-            batch.sparkSession,
-            lambda: placed.hint("rebalance", PART).write.partitionBy(PART).mode("append").parquet(log),
-            lambda: materialize(batch.select(*self.scope).distinct()),
-        )
-        partitions = self._table.partitions_of(touched)
-        logged = self.folder.spark.read.schema(placed.schema).parquet(log)
-        nearby = logged.where(logged[PART].isin(partitions)).drop(PART)
-        current = latest_versions(nearby, [*self.scope, *self.entry], self.delivery_id)
-        self._table.replace(touched, self.compute(current.join(touched, list(self.scope), "left_semi")), partitions)
+        log, table = (self.folder / "log").path, self._table
+        placed = batch.withColumn(PART, table.partition)
+        with temporary(batch.select(*self.scope).distinct()) as touched:
+            _, partitions = run_together(
+                batch.sparkSession,
+                lambda: placed.hint("rebalance", PART).write.partitionBy(PART).mode("append").parquet(log),
+                lambda: table.partitions_of(touched),
+            )
+            logged = self.folder.spark.read.schema(placed.schema).parquet(log).where(F.col(PART).isin(partitions))
+            entries = self.relevant(batch, logged.drop(PART), table.read(partitions))
+            current = latest_versions(entries, [*self.scope, *self.entry], self.delivery_id)
+            table.replace(touched, self.compute(current.join(touched, list(self.scope), "left_semi")), partitions)

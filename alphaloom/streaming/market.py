@@ -14,7 +14,7 @@ from alphaloom.operators.resample import WEEK, aggregate_weeks, latest_known
 from alphaloom.plans.alpha_store import AlphaStore
 from alphaloom.sources.partitioned_table import PartitionedTable, by_hash, by_period
 from alphaloom.sources.search_exports import newest_exports, weekly_interest
-from alphaloom.sources.storage import Location, materialize
+from alphaloom.sources.storage import Location, temporary
 from alphaloom.sources.tables import PRICE_BARS, SEARCH_EXPORTS, WEEKLY_PRICES
 from alphaloom.streaming.job import AppendingJob, RevisingJob, StreamJob
 
@@ -22,10 +22,11 @@ from alphaloom.streaming.job import AppendingJob, RevisingJob, StreamJob
 class BarIngest(AppendingJob):
     """Lands every bar delivery once, corrections beside what they correct, with how many days late it came.
 
-    A repeat can come at any time, so the state holds every id. For a large feed use the RocksDB state store.
+    A repeat can come at any time, so the state holds every id.
     """
 
     inputs = (PRICE_BARS,)
+    schema = f"{PRICE_BARS.schema}, days_late int"
 
     def transform(self, bars: DataFrame) -> DataFrame:
         days_late = F.datediff(F.col("received_at").cast("date"), F.col("bar_ts").cast("date"))
@@ -81,13 +82,17 @@ class AlignedSources(RevisingJob):
 
 
 class PriceBoard(RevisingJob):
-    """Keeps each symbol's two newest known weekly prices and the return between them."""
+    """Keeps each symbol's two newest known weekly prices and the return between them.
+
+    A stored row also carries ``recent``, the symbol's deliveries from the older of the two dates on. Those and
+    the batch decide the next row. Only when one of them is withdrawn must the log supply older prices.
+    """
 
     inputs = (WEEKLY_PRICES,)
     scope, entry, delivery_id = ("symbol",), ("price_date",), "price_id"
     schema = (
         "symbol string, price_date date, adj_close double, previous_date date, previous_close double, "
-        "last_return double"
+        "last_return double, recent array<struct<price_date date, price_id bigint, adj_close double>>"
     )
 
     def __init__(self, folder: Location, buckets: int = 8) -> None:
@@ -96,17 +101,29 @@ class PriceBoard(RevisingJob):
     def entries(self, prices: DataFrame) -> DataFrame:
         return null_non_finite(prices).drop("received_at")
 
+    def relevant(self, batch: DataFrame, logged: DataFrame, stored: DataFrame) -> DataFrame:
+        recent = stored.select("symbol", F.inline("recent"))
+        withdrawn = recent.dropna().join(batch.where("adj_close IS NULL"), PRICES.columns, "left_semi")
+        return batch.unionByName(recent).unionByName(logged.join(withdrawn, "symbol", "left_semi"))
+
     def compute(self, current: DataFrame) -> DataFrame:
-        newest_first = PRICES.whole.orderBy(F.desc("price_date"))
-        known = current.where(F.col("adj_close").isNotNull()).select(
-            *PRICES.columns,
-            "adj_close",
-            F.lead("price_date").over(newest_first).alias("previous_date"),
-            F.lead("adj_close").over(newest_first).alias("previous_close"),
-            F.row_number().over(newest_first).alias("recency"),
+        # One entry per date, so the calendar bounds the list.
+        newest_first = F.sort_array(F.collect_list(F.struct("price_date", "price_id", "adj_close")), asc=False)
+        listed = current.groupBy("symbol").agg(newest_first.alias("entries"))
+        known = listed.withColumn("known", F.filter("entries", lambda entry: entry.adj_close.isNotNull()))
+        newest, previous = F.get("known", 0), F.get("known", 1)
+        return known.select(
+            "symbol",
+            newest.price_date.alias("price_date"),
+            newest.adj_close.alias("adj_close"),
+            previous.price_date.alias("previous_date"),
+            previous.adj_close.alias("previous_close"),
+            relative_change(newest.adj_close, previous.adj_close).alias("last_return"),
+            F.filter("entries", lambda entry: previous.isNull() | (entry >= previous)).alias("recent"),
         )
-        newest = known.where("recency = 1").drop("recency")
-        return newest.withColumn("last_return", relative_change(F.col("adj_close"), F.col("previous_close")))
+
+    def read(self) -> DataFrame:
+        return super().read().where(F.col("price_date").isNotNull()).drop("recent")
 
 
 class LiveAlpha(StreamJob):
@@ -143,5 +160,5 @@ class LiveSearchInterest(StreamJob):
 
     def apply(self, batch: DataFrame) -> None:
         """Replace all weeks of the symbols in a batch of newest exports."""
-        exports = materialize(batch)
-        self._table.replace(exports.select("symbol"), weekly_interest(exports))
+        with temporary(batch) as exports:
+            self._table.replace(exports.select("symbol"), weekly_interest(exports))

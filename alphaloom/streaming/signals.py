@@ -18,6 +18,7 @@ class SignalScoring(AppendingJob):
     """Issues one buy or sell signal for every complete delivery that arrives from ``since`` on and has a model."""
 
     inputs = (SIGNAL_ROWS,)
+    schema = "row_id bigint, symbol string, week_end date, prediction double, trade_signal string"
 
     def __init__(self, folder: Location, models: DataFrame, since: date) -> None:
         super().__init__(folder)

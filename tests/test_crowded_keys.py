@@ -83,7 +83,7 @@ def test_asof_join_takes_the_latest_row_even_if_it_is_null(ticks, max_rows):
     left = left.withColumn("key", F.nullif("key", F.lit("warm")))
     known = right.toPandas().assign(at=lambda own: own.time)[["key", "time", "at", "x"]].sort_values("time")
     expected = pd.merge_asof(left.toPandas().sort_values("time"), known, on="time", by="key")
-    assert_same(asof_join(left, right, TICKS, "at", max_rows), expected)
+    assert_same(asof_join(left, right, TICKS, "at", max_rows=max_rows), expected)
 
 
 @pytest.mark.parametrize("max_rows", [20, 1000])

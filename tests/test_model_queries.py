@@ -187,14 +187,16 @@ def test_collinear_pruning(run, complete):
 
 
 def test_pooled_walk_forward(run, complete):
-    weeks, expected = sorted(set(complete.week_end)), []
+    weeks, expected, tested = sorted(set(complete.week_end)), [], []
     for fold, first in enumerate(range(228, len(weeks) - 3, 4)):
         train = complete[complete.week_end.isin(weeks[first - 228 : first])]
         test = complete[complete.week_end.isin(weeks[first : first + 4])]
-        row = slow.errors(slow.forecasts([("all", fold, train, test)])).iloc[0]
+        tested.append(test.assign(fold=fold, truth=test.fwd_alpha, prediction=Model(train).predict(test)))
+        row = slow.errors(tested[-1], "fold").iloc[0]
         expected.append((fold, weeks[first], len(train), len(test), row.rmse_oos, row.r2_oos, row.zero_rmse))
     columns = "fold test_start n_train n_oos rmse_oos r2_oos zero_rmse"
     assert_same(run(evaluation.pooled_walk_forward), table(expected, columns))
+    assert_same(run(evaluation.pooled_forecasts), pd.concat(tested)[["symbol", "week_end", "truth", "prediction"]])
 
 
 def test_resumed_folds_equal_a_fresh_run(run, awkward_tables, splits):

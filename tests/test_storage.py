@@ -160,7 +160,10 @@ def test_downloads_are_read_by_column_name(spark):
         (2, "A", date(2025, 10, 6), None, None, None, None, None),
         (2, "A", date(2026, 2, 2), None, None, None, None, 7),
     ]
-    assert rows(rejected_tickers(downloads)) == [(1, "a", "Open,High,Low,Volume"), (3, "A", "Open,High,Low,Close,Volume")]
+    assert rows(rejected_tickers(downloads)) == [
+        (1, "a", "Open,High,Low,Volume"),
+        (3, "A", "Open,High,Low,Close,Volume"),
+    ]
 
 
 def test_search_exports_with_repeated_unreadable_and_absent_months(spark):
