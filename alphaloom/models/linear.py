@@ -28,15 +28,31 @@ class Moments(NamedTuple):
 
     @classmethod
     def of(cls, values: np.ndarray, ranges: Sequence[slice]) -> "Moments":
-        """Summarise each range of rows. Measuring from its first row gives a constant column exactly no scatter."""
+        """Summarise each of ``ranges``, whose starts and stops never decrease, in time linear in the rows."""
+        starts, stops = np.array([rows.indices(len(values))[:2] for rows in ranges]).T
         summaries = []
-        for rows in ranges:
-            origin = values[rows][0]
-            deviations = values[rows] - origin
-            shift = deviations.mean(axis=0)
-            deviations -= shift
-            summaries.append((len(deviations), origin + shift, deviations.T @ deviations))
-        return cls(*map(np.array, zip(*summaries)))
+        while len(starts):
+            overlapping = np.searchsorted(starts, stops[0])
+            summaries.append(cls._of_overlapping(values, starts[:overlapping], stops[:overlapping]))
+            starts, stops = starts[overlapping:], stops[overlapping:]
+        return cls(*map(np.concatenate, zip(*summaries)))
+
+    @classmethod
+    def _of_overlapping(cls, values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> "Moments":
+        """Sum outwards from the rows that all ranges share.
+
+        No row is ever subtracted, so an outlier cannot spoil a range that lacks it. Measuring from the shared
+        rows' mean keeps the sums small, and gives a constant column exactly no scatter.
+        """
+        shared = values[starts[-1] : stops[0]]
+        origin = shared[0] + (shared - shared[0]).mean(axis=0)
+        rows = np.insert(values[starts[0] : stops[-1]] - origin, 0, 1, axis=1)
+        pieces = np.split(rows, np.append(starts[1:], [starts[-1], *stops[:-1]]) - starts[0])
+        before, after = np.split(np.array([piece.T @ piece for piece in pieces]), 2)
+        totals = before[::-1].cumsum(axis=0)[::-1] + after.cumsum(axis=0)
+        n, sums = totals[:, 0, 0], totals[:, 0, 1:]
+        scatter = totals[:, 1:, 1:] - sums[:, :, None] * sums[:, None, :] / n[:, None, None]
+        return cls(stops - starts, origin + sums / n[:, None], scatter)
 
     def merged(self) -> "Moments":
         """Return the one summary of all the rows that these summaries describe."""

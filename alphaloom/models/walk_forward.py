@@ -6,7 +6,8 @@ never travel. Any number of trials share that one shuffle.
 
 import copy
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cache, partial
 from typing import Any, Protocol
 
 import numpy as np
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from alphaloom.functions.columns import quoted
 from alphaloom.models.design import Design
 from alphaloom.models.folds import Folds
-from alphaloom.models.linear import LinearModel, Moments, scaler
+from alphaloom.models.linear import Fit, LinearModel, Moments, scaler
 from alphaloom.models.metrics import forecast_metrics
 from alphaloom.operators.per_series import Arrays, map_series
 
@@ -47,22 +48,28 @@ def walk_forward(rows: DataFrame, design: Design, model: LinearModel, folds: Fol
 
 
 def trial_forecasts(rows: DataFrame, design: Design, trials: Sequence[Trial]) -> DataFrame:
-    """Return the forecasts of all ``trials``, numbered from 0 in ``trial``. Equal folds are summarised once."""
+    """Return the forecasts of all ``trials``, numbered from 0 in ``trial``. What they share is computed once."""
     unknown = {name for trial in trials for name in trial.without} - set(design.features)
     if unknown:
         raise ValueError(f"cannot leave out what is not a feature: {', '.join(sorted(unknown))}")
-    used = [np.flatnonzero([name not in trial.without for name in design.features]) for trial in trials]
 
     def forecast(dates: np.ndarray, values: np.ndarray) -> Arrays | None:
-        spans = {trial.folds: trial.folds.train_rows(len(values)) for trial in trials}
-        moments = {folds: Moments.of(values, ranges) for folds, ranges in spans.items() if ranges}
+        summarise = cache(partial(Moments.of, values))
+
+        @cache
+        def fit(spans: tuple[slice, ...], model: LinearModel, features: tuple[int, ...]) -> Fit:
+            return model.fit(summarise(spans).using(np.array(features, dtype=int)))
+
         parts = []
-        for number, (trial, features) in enumerate(zip(trials, used)):
-            if trial.folds in moments:
-                tested = trial.folds.test_rows(len(values))
-                predictions = trial.model.fit(moments[trial.folds].using(features)).predict(values[:, features][tested])
-                parts.append(_forecast_rows(design, dates, values, tested, predictions))
-                parts[-1]["trial"] = np.full(tested.size, number)
+        for number, trial in enumerate(trials):
+            spans, tested = tuple(trial.folds.train_rows(len(values))), trial.folds.test_rows(len(values))
+            if not spans:
+                continue
+            features = tuple(i for i, name in enumerate(design.features) if name not in trial.without)
+            fits = fit(spans, replace(trial.model, fit_intercept=True), features)
+            fits = fits._replace(intercept=fits.intercept * trial.model.fit_intercept)
+            part = _forecast_rows(design, dates, values, tested, fits.predict(values[:, features][tested]))
+            parts.append(part | {"trial": np.full(tested.size, number)})
         return {name: np.concatenate([part[name] for part in parts]) for name in parts[0]} if parts else None
 
     return map_series(rows, design.series, design.variables, forecast, f"{_forecast_schema(design)}, trial int")

@@ -17,6 +17,9 @@ from alphaloom.sources.storage import materialize
 ASSET = "symbol"
 FOLLOWERS_PER_COPY = 500
 
+# A series outside this many most followed ones has under a thousandth of all links, so one copy will do.
+_MAX_COPIED_SERIES = 1000
+
 
 def linked_series(
     assets: DataFrame,
@@ -42,14 +45,16 @@ def linked_series(
 
     pairs = [F.struct(F.lit(link).alias("_link"), named(link).alias("_series")) for link in links]
     follows = assets.select(F.col(ASSET).alias("_asset"), F.inline(F.array(*pairs))).where("_series IS NOT NULL")
-    copies = follows.groupBy("_series").agg(F.ceil(F.count("*") / followers_per_copy).alias("_copies"))
-
-    followers = follows.join(copies, "_series").withColumn("_copy", F.pmod(F.xxhash64("_asset"), "_copies"))
-    copied = (
-        table.withColumnRenamed(key, "_series")
-        .join(copies, "_series")
-        .withColumn("_copy", F.explode(F.sequence(F.lit(0), F.col("_copies") - 1)))
-    )
+    popular = follows.groupBy("_series").count().where(F.col("count") > followers_per_copy)
+    most_followed = dict(popular.orderBy(F.desc("count"), "_series").take(_MAX_COPIED_SERIES))
+
+    copies = F.lit(1)
+    if most_followed:
+        n_followers = F.map_from_arrays(F.lit(list(most_followed)), F.lit(list(most_followed.values())))
+        needed = F.ceil(n_followers[F.col("_series")] / followers_per_copy)
+        copies = F.when(F.col("_series").isin(list(most_followed)), needed).otherwise(1)
+    followers = follows.withColumn("_copy", F.pmod(F.xxhash64("_asset"), copies))
+    copied = table.withColumnRenamed(key, "_series").withColumn("_copy", F.explode(F.sequence(F.lit(0), copies - 1)))
     values = [
         F.when(F.col("_link") == link, named(source)).alias(name)
         for link, columns in links.items()

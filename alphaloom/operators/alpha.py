@@ -14,6 +14,7 @@ from alphaloom.operators.ranking import rank_within
 
 PRICES = Series(("symbol",), "price_date")
 BETA_WINDOW = 52
+ALPHA_COLUMNS = ("asset_ret", "bench_ret", "beta_roll", "alpha", "alpha_fwd_1")
 
 # The columns of the asset table that name a price series, and what that price is called beside the asset.
 PRICE_LINKS = {
@@ -69,7 +70,7 @@ def add_residual_alpha(
 def asset_alpha(assets: DataFrame, prices: DataFrame, window: int = BETA_WINDOW) -> DataFrame:
     """Return every asset's returns, beta, alpha and label against its own benchmark, warm-up rows included."""
     alpha = add_residual_alpha(common_prices(assets, prices, "benchmark"), PRICES, window=window)
-    return alpha.select(*PRICES.columns, "asset_ret", "bench_ret", "beta_roll", "alpha", "alpha_fwd_1")
+    return alpha.select(*PRICES.columns, *ALPHA_COLUMNS)
 
 
 def add_excess_return(

@@ -1,19 +1,16 @@
 """A stored table of betas and alphas that follows new, late and restated prices."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from alphaloom.functions.windows import lag
-from alphaloom.operators.alpha import BETA_WINDOW, PRICES, asset_alpha
+from alphaloom.operators.alpha import ALPHA_COLUMNS, BETA_WINDOW, PRICES, add_residual_alpha, common_prices
 from alphaloom.sources.partitioned_table import PartitionedTable, by_period
 from alphaloom.sources.storage import Location, temporary
 from alphaloom.sources.tables import WEEKLY_PRICES
 
 _PRICE_SCHEMA = "symbol string, price_date date, price_id bigint, adj_close double"
-_ALPHA_SCHEMA = (
-    "symbol string, price_date date, asset_ret double, bench_ret double, beta_roll double, alpha double, "
-    "alpha_fwd_1 double"
-)
+_ALPHA_SCHEMA = "symbol string, price_date date" + "".join(f", {name} double" for name in ALPHA_COLUMNS)
 
 
 class AlphaStore:
@@ -55,10 +52,15 @@ class AlphaStore:
 
     def _recompute(self, affected: DataFrame, prices: DataFrame) -> None:
         day = F.col(PRICES.time)
-        alpha = asset_alpha(affected, prices, self._window).join(affected.select("symbol", "since"), "symbol")
-        # The last row before a change is replaced too, because its label is the next row's alpha.
-        reached = F.coalesce(lag(day, PRICES, -1) >= F.col("since"), F.lit(True))
-        with temporary(alpha.withColumn("reached", reached).where("reached").drop("reached", "since")) as fresh:
+
+        def near_change(rows: int) -> Column:
+            return F.coalesce(lag(day, PRICES, -rows) >= F.col("since"), F.lit(True))
+
+        # The last row before a change is replaced too, as its label is the next row's alpha. It needs a full frame.
+        paired = common_prices(affected, prices, "benchmark").join(affected.select("symbol", "since"), "symbol")
+        tail = paired.withColumns({"replaced": near_change(1), "needed": near_change(1 + self._window)}).where("needed")
+        alpha = add_residual_alpha(tail, PRICES, window=self._window).where("replaced")
+        with temporary(alpha.select(*PRICES.columns, *ALPHA_COLUMNS)) as fresh:
             starts = fresh.select(*PRICES.columns).union(affected.select("symbol", "since"))
             first_period = min(self._alpha.partitions_of(starts))
             periods = {period for period in self._alpha.partitions() if period >= first_period}

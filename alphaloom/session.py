@@ -35,17 +35,19 @@ def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 
 @contextmanager
-def setting(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
-    """Apply a tuning setting inside the block, unless the session has a value of its own."""
+def setting(spark: SparkSession, key: str, value: str | int | None, force: bool = False) -> Iterator[None]:
+    """Apply a tuning setting inside the block. Unless it is forced, the session's own value takes precedence."""
     with _SETTING_LOCK:
-        if spark.conf.get(key, None) is not None:
-            yield
-            return
-        spark.conf.set(key, value)
+        own = spark.conf.get(key, None)
+        if value is not None and (force or own is None):
+            spark.conf.set(key, value)
         try:
             yield
         finally:
-            spark.conf.unset(key)
+            if own is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, own)
 
 
 def shuffle_tasks(spark: SparkSession) -> int:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from alphaloom.sources.storage import Location
+from alphaloom.sources.storage import Location, parquet_writer
 
 PART = "part"
 
@@ -58,7 +58,7 @@ class PartitionedTable:
         version, folders = self._current()
         fresh = f"data/{uuid4().hex}"
         placed = rows.withColumn(PART, self.partition).hint("rebalance", PART)
-        placed.write.partitionBy(PART).parquet((self.location / fresh).path)
+        parquet_writer(placed).partitionBy(PART).save((self.location / fresh).path)
 
         kept = {part: folder for part, folder in folders.items() if part not in partitions}
         entries = [entry for entry in (self.location / fresh).entries() if entry.startswith(f"{PART}=")]

@@ -5,13 +5,14 @@ from functools import partial
 
 from pyspark.sql import functions as F
 
-from alphaloom.session import run_together
-from alphaloom.sources.storage import Location
+from alphaloom.session import run_together, shuffle_tasks
+from alphaloom.sources.storage import Location, parquet_writer
 from alphaloom.sources.tables import Table
 from alphaloom.streaming.job import StreamJob, read_inbox
 
 # The shares of the history after which an instalment ends: a large backlog first, then smaller ones.
 INSTALMENT_ENDS = (0.6, 0.9)
+ROWS_PER_PARTITION = 1_000_000
 
 
 def inbox(job: StreamJob, table: Table) -> Location:
@@ -19,31 +20,39 @@ def inbox(job: StreamJob, table: Table) -> Location:
     return job.folder / "inbox" / table.name
 
 
-def catch_up(job: StreamJob) -> None:
+def catch_up(job: StreamJob, partitions: int | None = None) -> None:
     """Start ``job`` from its checkpoint, let it process what is new in its inboxes, and stop it."""
     for table in job.inputs:
         inbox(job, table).make_folder()
-    job.start(*[read_inbox(table, inbox(job, table)) for table in job.inputs]).awaitTermination()
+    job.start(*[read_inbox(table, inbox(job, table)) for table in job.inputs], partitions=partitions).awaitTermination()
 
 
 def backfill(job: StreamJob, data_dir: str, ends: Sequence[float] = INSTALMENT_ENDS) -> None:
-    """Feed a new ``job`` all its stored input in order of arrival, catching up after each instalment."""
-    run_together(job.folder.spark, *[partial(_cut_history, job, table, data_dir, ends) for table in job.inputs])
+    """Feed a new ``job`` all its stored input in order of arrival, catching up after each instalment.
+
+    Every partition of state costs a commit per batch, so their number follows the size of the history.
+    """
+    spark = job.folder.spark
+    n_rows = sum(run_together(spark, *[partial(_cut_history, job, table, data_dir, ends) for table in job.inputs]))
+    partitions = max(spark.sparkContext.defaultParallelism, n_rows // ROWS_PER_PARTITION)
     for number in range(len(ends) + 1):
         for table in job.inputs:
             instalment = _history(job, table) / f"instalment={number}"
             if instalment.exists():
                 instalment.move_to(inbox(job, table) / f"history-{number}")
-        catch_up(job)
+        catch_up(job, min(partitions, shuffle_tasks(spark)))
 
 
 def _history(job: StreamJob, table: Table) -> Location:
     return job.folder / "history" / table.name
 
 
-def _cut_history(job: StreamJob, table: Table, data_dir: str, ends: Sequence[float]) -> None:
+def _cut_history(job: StreamJob, table: Table, data_dir: str, ends: Sequence[float]) -> int:
+    """Store ``table``'s rows by instalment and return how many there are."""
     rows = table.load(job.folder.spark, data_dir)
     day = F.unix_date(F.col("received_at").cast("date"))
-    last_days = rows.agg(F.percentile_approx(day, list(ends), 100)).first()[0] or []
-    instalment = sum(((day > last).cast("int") for last in last_days), F.lit(0))
-    rows.withColumn("instalment", instalment).write.partitionBy("instalment").parquet(_history(job, table).path)
+    per_day = rows.groupBy(day.alias("day")).count()
+    n_rows, last_days = per_day.agg(F.sum("count"), F.percentile("day", list(ends), F.col("count"))).first()
+    instalment = sum(((day > last).cast("int") for last in last_days or []), F.lit(0))
+    parquet_writer(rows.withColumn("instalment", instalment)).partitionBy("instalment").save(_history(job, table).path)
+    return n_rows or 0

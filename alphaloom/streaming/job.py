@@ -1,6 +1,7 @@
 """The two shapes of streaming job: tables that only grow, and tables that corrections revise."""
 
 from abc import ABC, abstractmethod
+from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from alphaloom.operators.cleaning import latest_versions
 from alphaloom.session import run_together, setting
 from alphaloom.sources.partitioned_table import PART, PartitionedTable
-from alphaloom.sources.storage import Location, temporary
+from alphaloom.sources.storage import Location, parquet_writer, temporary
 from alphaloom.sources.tables import Table
 
 MAX_BYTES_PER_BATCH = 16 * 2**30
@@ -33,10 +34,17 @@ class StreamJob(ABC):
     def __init__(self, folder: Location) -> None:
         self.folder = folder
 
-    def start(self, *streams: DataFrame, every: str = "") -> StreamingQuery:
-        """Continue where the job last stopped: at an interval such as ``"1 minute"``, or until it has caught up."""
+    def start(self, *streams: DataFrame, every: str = "", partitions: int | None = None) -> StreamingQuery:
+        """Continue where the job last stopped: at an interval such as ``"1 minute"``, or until it has caught up.
+
+        A job with state keeps the number of ``partitions`` of its first start, by default that of a shuffle.
+        """
+        spark = self.folder.spark
         writer = self.writer(*streams).option("checkpointLocation", (self.folder / "checkpoint").path)
-        with setting(self.folder.spark, "spark.sql.streaming.stateStore.providerClass", _STATE_STORE):
+        with (
+            setting(spark, "spark.sql.streaming.stateStore.providerClass", _STATE_STORE),
+            setting(spark, "spark.sql.shuffle.partitions", partitions, force=True),
+        ):
             return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
     @abstractmethod
@@ -101,12 +109,14 @@ class RevisingJob(StreamJob):
         """Log one batch of entries and revise the scopes that it touches."""
         log, table = (self.folder / "log").path, self._table
         placed = batch.withColumn(PART, table.partition)
-        with temporary(batch.select(*self.scope).distinct()) as touched:
-            _, partitions = run_together(
-                batch.sparkSession,
-                lambda: placed.hint("rebalance", PART).write.partitionBy(PART).mode("append").parquet(log),
-                lambda: table.partitions_of(touched),
-            )
+        with ExitStack() as scratch:
+
+            def find_scopes() -> tuple[DataFrame, set[int]]:
+                scopes = scratch.enter_context(temporary(batch.select(*self.scope).distinct()))
+                return scopes, table.partitions_of(scopes)
+
+            appender = parquet_writer(placed.hint("rebalance", PART)).partitionBy(PART).mode("append")
+            _, (touched, partitions) = run_together(batch.sparkSession, lambda: appender.save(log), find_scopes)
             logged = self.folder.spark.read.schema(placed.schema).parquet(log).where(F.col(PART).isin(partitions))
             entries = self.relevant(batch, logged.drop(PART), table.read(partitions))
             current = latest_versions(entries, [*self.scope, *self.entry], self.delivery_id)

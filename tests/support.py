@@ -11,8 +11,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 # The zone has skipped midnights, so any dependence of a date on the session's zone shows up.
+# Tables this small are done before the JVM's optimising compiler would pay off.
 LOCAL_SETTINGS = {
     "spark.master": "local[*]",
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     "spark.sql.shuffle.partitions": "8",
     "spark.sql.session.timeZone": "America/Sao_Paulo",
     "spark.ui.showConsoleProgress": "false",
