@@ -108,20 +108,14 @@ def seven_day_return(price: Column, series: Series) -> Column:
     return relative_change(positive, days_earlier(positive, series, 7))
 
 
-def over_full_frame(statistic: Column, needed: Column, series: Series, rows: int) -> Column:
-    """Return the aggregate ``statistic`` over the last ``rows`` rows, if ``needed`` exists in all of them."""
-    frame = series.trailing(rows)
-    return F.when(F.count(needed).over(frame) == rows, statistic.over(frame))
-
-
 def rolling_mean(value: Column, series: Series, rows: int) -> Column:
     """Return the mean of the last ``rows`` values."""
-    return over_full_frame(F.avg(value), value, series, rows)
+    return _over_full_frame(F.avg(value), value, series, rows)
 
 
 def rolling_std(value: Column, series: Series, rows: int) -> Column:
     """Return the sample standard deviation of the last ``rows`` values."""
-    return over_full_frame(F.stddev_samp(value), value, series, rows)
+    return _over_full_frame(F.stddev_samp(value), value, series, rows)
 
 
 def rolling_zscore(value: Column, series: Series, rows: int) -> Column:
@@ -134,12 +128,6 @@ def rolling_volatility(price: Column, series: Series, rows: int) -> Column:
     return rolling_std(trailing_return(price, series), series, rows)
 
 
-def rolling_beta(asset_return: Column, market_return: Column, series: Series, rows: int) -> Column:
-    """Return the slope of the asset's return on the market's; NULL where the market's is constant."""
-    slope = F.regr_slope(asset_return, market_return)
-    return over_full_frame(slope, asset_return + market_return, series, rows)
-
-
 def real_move(value: Column, series: Series, epsilon: float) -> Column:
     """Return ``struct(size, time)`` on rows whose relative change exceeds ``epsilon``, else NULL.
 
@@ -150,3 +138,9 @@ def real_move(value: Column, series: Series, epsilon: float) -> Column:
     size = relative_change(level, previous)
     moved = F.when(previous == 0, level != 0).otherwise(F.abs(size) > epsilon)
     return F.when(moved, F.struct(size.alias("size"), named(series.time).alias("time")))
+
+
+def _over_full_frame(statistic: Column, needed: Column, series: Series, rows: int) -> Column:
+    """Return the aggregate ``statistic`` over the last ``rows`` rows, if ``needed`` exists in all of them."""
+    frame = series.trailing(rows)
+    return F.when(F.count(needed).over(frame) == rows, statistic.over(frame))

@@ -32,5 +32,4 @@ class Design:
         Folds count these rows, so every fitting function expects them as its input.
         """
         require_columns(df, self.variables, "model input")
-        selected = df.selectExpr(*quoted_all([*self.series.columns, *self.variables, *also]))
-        return drop_incomplete(selected, self.variables)
+        return drop_incomplete(df.selectExpr(*quoted_all([*self.series.columns, *self.variables, *also])))

@@ -13,9 +13,9 @@ from alphaloom.functions.columns import named
 from alphaloom.functions.numeric import comparable
 from alphaloom.functions.windows import Series
 from alphaloom.models.design import Design
-from alphaloom.models.folds import Folds, tested_rows
+from alphaloom.models.folds import Folds
 from alphaloom.models.linear import Fit, LinearModel, Moments, scaler
-from alphaloom.operators.per_series import Arrays, as_vector, map_series
+from alphaloom.operators.per_series import Arrays, map_series
 
 FIT_SCHEMA = (
     "n_rows bigint, train_mean array<double>, train_scale array<double>, coefficient array<double>, "
@@ -71,19 +71,14 @@ def scaler_drift(rows: DataFrame, design: Design, folds: Folds) -> DataFrame:
         if not spans:
             return None
         mean, scale = scaler(Moments.of(values, spans))
-        return {"fold": np.arange(len(spans)), "train_mean": mean, "train_scale": scale}
+        tests = values[folds.test_rows(len(values)), :-1]
+        strays = np.abs(tests - mean[:, None]).max(axis=1) / scale
+        return {"fold": np.arange(len(spans)), "train_mean": mean, "train_scale": scale, "max_abs_z": strays}
 
-    fold = [*design.series.keys, "fold"]
-    schema = "fold int, train_mean array<double>, train_scale array<double>"
+    schema = "fold int, train_mean array<double>, train_scale array<double>, max_abs_z array<double>"
     scalers = map_series(rows, design.series, design.variables, fit, schema)
-    tests = tested_rows(rows, design.series, folds).groupBy(*fold)
-    paired = scalers.join(tests.agg(F.collect_list(as_vector(design.features)).alias("_tests")), fold)
-
-    index = F.col("_index")
-    features = paired.select("*", F.posexplode(F.lit(list(design.features))).alias("_index", "feature"))
-    scaled = features.withColumns({name: F.get(name, index) for name in ("train_mean", "train_scale")})
-    strays = F.transform("_tests", lambda row: F.abs(F.get(row, index) - F.col("train_mean")) / F.col("train_scale"))
-    return scaled.select(*fold, "feature", "train_mean", "train_scale", F.array_max(strays).alias("max_abs_z"))
+    per_feature = F.arrays_zip(F.lit(list(design.features)).alias("feature"), "train_mean", "train_scale", "max_abs_z")
+    return scalers.select(*design.series.keys, "fold", F.inline(per_feature))
 
 
 def coefficients(models: DataFrame) -> DataFrame:

@@ -4,9 +4,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from alphaloom.functions.columns import named, quoted_all
+from alphaloom.functions.columns import named
 from alphaloom.models.design import Design
-from alphaloom.models.pooled import PooledModel, sum_over_rows
+from alphaloom.models.linear import scaler
+from alphaloom.models.pooled import PooledModel, pooled_moments, sum_over_rows
 
 _MAX_PASSES = 100
 # Newton's method converges quadratically, so a step this small leaves an error of about its square.
@@ -19,21 +20,18 @@ def fit_direction(rows: DataFrame, design: Design, penalty: float = 1.0) -> Pool
     Returns ``None`` unless both outcomes occur. ``rows`` are read once per step, so they should be stored.
     With few features Newton's method needs a handful of passes, where gradient methods need dozens.
     """
-    features = quoted_all(design.features)
-    summary = rows.agg(
-        F.array(*[F.expr(f"avg({name})") for name in features]).alias("mean"),
-        F.array(*[F.expr(f"if(min({name}) < max({name}), stddev_pop({name}), 0)") for name in features]).alias("std"),
-        F.avg((named(design.target) > 0).cast("int")).alias("share_up"),
-    ).first()
-    if summary.share_up in (None, 0, 1):
+    if not penalty > 0:
+        raise ValueError(f"the penalty must be above 0, not {penalty}")
+    rows = rows.withColumn(design.target, (named(design.target) > 0).cast("double"))
+    moments = pooled_moments(rows, design)
+    if moments is None or not moments.scatter[0, -1, -1]:
         return None
-    mean, varies = np.array(summary.mean), np.array(summary.std) > 0
-    scale = np.where(varies, summary.std, 1.0)
-    shrinkage = np.array([*[penalty] * len(features), 0.0])
+    (mean,), (scale,) = scaler(moments)
+    shrinkage = np.array([*[penalty] * len(design.features), 0.0])
 
     def loss_and_step(weights: np.ndarray) -> tuple[float, np.ndarray]:
         def derivatives(values: np.ndarray) -> np.ndarray:
-            inputs = np.column_stack([(values[:, :-1] - mean) / scale * varies, np.ones(len(values))])
+            inputs = np.column_stack([(values[:, :-1] - mean) / scale, np.ones(len(values))])
             went_up, logit = values[:, -1] > 0, inputs @ weights
             chance = (1 + np.tanh(logit / 2)) / 2
             curvature = (inputs.T * (chance * (1 - chance))) @ inputs
@@ -42,7 +40,7 @@ def fit_direction(rows: DataFrame, design: Design, penalty: float = 1.0) -> Pool
 
         loss, gradient, hessian = np.split(sum_over_rows(rows, design.variables, derivatives), [1, 1 + len(weights)])
         system = hessian.reshape(len(weights), -1) + np.diag(shrinkage)
-        return loss[0] + shrinkage @ weights**2 / 2, -np.linalg.lstsq(system, gradient + shrinkage * weights)[0]
+        return loss[0] + shrinkage @ weights**2 / 2, -np.linalg.solve(system, gradient + shrinkage * weights)
 
     weights = np.zeros(len(shrinkage))
     loss, step = loss_and_step(weights)

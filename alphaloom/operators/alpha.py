@@ -1,15 +1,16 @@
 """What an asset earned beyond the market: betas, residual alpha and the labels made from them."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from alphaloom.functions.columns import named, require_columns
+from alphaloom.functions.columns import named, quoted_all, require_columns
 from alphaloom.functions.numeric import comparable, root_mean_square
-from alphaloom.functions.windows import Series, forward_return, lag, rolling_beta, trailing_return
+from alphaloom.functions.windows import Series, forward_return, lag, trailing_return
 from alphaloom.operators.align import align_outer, linked_series
 from alphaloom.operators.cleaning import drop_incomplete
+from alphaloom.operators.covariance import add_rolling_covariances
 from alphaloom.operators.ranking import rank_within
 
 PRICES = Series(("symbol",), "price_date")
@@ -48,6 +49,17 @@ def add_returns(df: DataFrame, series: Series, asset: str = "asset_px", benchmar
     )
 
 
+def add_rolling_betas(returns: DataFrame, series: Series, windows: Mapping[str, int]) -> DataFrame:
+    """Add the slope of ``asset_ret`` on ``bench_ret`` over each named number of rows; NULL if the latter is flat."""
+    moments = {
+        f"_{name}_{side}": (side, "bench_ret", rows)
+        for name, rows in windows.items()
+        for side in ("asset_ret", "bench_ret")
+    }
+    betas = {name: F.try_divide(named(f"_{name}_asset_ret"), named(f"_{name}_bench_ret")) for name in windows}
+    return add_rolling_covariances(returns, series, moments).withColumns(betas).drop(*moments)
+
+
 def add_residual_alpha(
     df: DataFrame, series: Series, asset: str = "asset_px", benchmark: str = "bench_px", window: int = BETA_WINDOW
 ) -> DataFrame:
@@ -56,14 +68,12 @@ def add_residual_alpha(
     Alpha is the asset's return less beta times the benchmark's, with no intercept or risk-free rate. Beta
     covers ``window`` rows including the current one. The label is the next row's alpha.
     """
-    asset_ret, bench_ret = F.col("asset_ret"), F.col("bench_ret")
     added = ["beta_roll", "asset_ret", "bench_ret", "alpha", "alpha_fwd_1"]
     return (
-        add_returns(df, series, asset, benchmark)
-        .withColumn("beta_roll", rolling_beta(asset_ret, bench_ret, series, window))
-        .withColumn("alpha", asset_ret - F.col("beta_roll") * bench_ret)
+        add_rolling_betas(add_returns(df, series, asset, benchmark), series, {"beta_roll": window})
+        .withColumn("alpha", F.col("asset_ret") - F.col("beta_roll") * F.col("bench_ret"))
         .withColumn("alpha_fwd_1", lag(F.col("alpha"), series, -1))
-        .select(*[named(name) for name in df.columns if name not in added], *added)
+        .selectExpr(*quoted_all(name for name in df.columns if name not in added), *added)
     )
 
 
@@ -89,13 +99,14 @@ def add_excess_return(
 def compare_beta_windows(df: DataFrame, series: Series, windows: Sequence[int]) -> DataFrame:
     """Return, per series and window, how well each row's beta hedged the return of the row after it.
 
-    All windows are judged on the same rows: those for which every one of them had a beta.
+    All windows are compared on the same rows: those for which every one of them had a beta.
     """
     asset_ret, bench_ret = F.col("asset_ret"), F.col("bench_ret")
-    known_before = {str(rows): lag(rolling_beta(asset_ret, bench_ret, series, rows), series) for rows in windows}
+    betas = add_rolling_betas(add_returns(df, series), series, {str(rows): rows for rows in windows})
+    known_before = {str(rows): lag(named(str(rows)), series) for rows in windows}
     returns = [*series.keys, "asset_ret", "bench_ret"]
-    judged = drop_incomplete(add_returns(df, series).withColumns(known_before).select(*returns, *known_before))
-    hedges = judged.unpivot(returns, list(known_before), "beta_window", "beta")
+    comparable_rows = drop_incomplete(betas.withColumns(known_before).select(*returns, *known_before))
+    hedges = comparable_rows.unpivot(returns, list(known_before), "beta_window", "beta")
     return hedges.groupBy(*series.keys, F.col("beta_window").cast("int").alias("beta_window")).agg(
         F.count("*").alias("n_weeks"),
         F.avg("beta").alias("mean_beta"),
@@ -109,29 +120,28 @@ def two_factor_alpha(df: DataFrame, series: Series, window: int = BETA_WINDOW) -
     Rows whose frame is incomplete, or whose factors are constant or nearly the same there, are left out.
     """
     asset, market, sector = F.col("asset_ret"), F.col("bench_ret"), F.col("sector_ret")
-    frame = series.trailing(window)
     moments = {
-        "n": F.count(asset + market + sector),
-        "mm": F.var_pop(market),
-        "ss": F.var_pop(sector),
-        "ms": F.covar_pop(market, sector),
-        "am": F.covar_pop(asset, market),
-        "as": F.covar_pop(asset, sector),
+        "_var_market": ("bench_ret", "bench_ret", window),
+        "_var_sector": ("sector_ret", "sector_ret", window),
+        "_overlap": ("bench_ret", "sector_ret", window),
+        "_with_market": ("asset_ret", "bench_ret", window),
+        "_with_sector": ("asset_ret", "sector_ret", window),
     }
     returns = add_returns(df, series).withColumn("sector_ret", trailing_return(F.col("sector_px"), series))
-    framed = returns.withColumns({f"_{name}": moment.over(frame) for name, moment in moments.items()})
+    framed = add_rolling_covariances(returns, series, moments)
 
-    n, var_market, var_sector, overlap, with_market, with_sector = (F.col(f"_{name}") for name in moments)
+    var_market, var_sector, overlap, with_market, with_sector = map(F.col, moments)
     distinct = F.try_divide(overlap * overlap, var_market * var_sector) <= MAX_FACTOR_OVERLAP
     determinant = var_market * var_sector - overlap * overlap
     beta_market = F.try_divide(with_market * var_sector - with_sector * overlap, determinant)
     beta_sector = F.try_divide(with_sector * var_market - with_market * overlap, determinant)
-    return framed.where((n == window) & distinct).select(
-        *series.columns,
+    result = F.struct(
         beta_market.alias("beta_market"),
         beta_sector.alias("beta_sector"),
         (asset - beta_market * market - beta_sector * sector).alias("alpha"),
     )
+    # A filter would be pushed below the moments and work each of them out a second time.
+    return framed.select(*series.columns, F.inline(F.when(distinct, F.array(result))))
 
 
 def sector_relative_momentum(assets: DataFrame, prices: DataFrame, rows: int = 4) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Collection, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from alphaloom.functions.columns import named, quoted, quoted_all, require_columns
@@ -12,7 +12,7 @@ from alphaloom.functions.windows import Series
 
 _FLOATING = ("double", "float")
 
-# Up to this many columns, one hash aggregate per column is faster than a sorted aggregate of whole rows.
+# Up to this many columns, a hash aggregate of each finds the latest row faster than sorting whole rows.
 _NARROW_COLUMNS = 8
 
 
@@ -29,16 +29,16 @@ def null_non_finite(df: DataFrame) -> DataFrame:
 def latest_versions(df: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
     """Keep, per key, the row with the greatest ``version``. Rows of equal key and version must be copies.
 
-    Each task reduces its own rows before the shuffle, so a key that is delivered again and again costs
-    one row per task.
+    Spark plans either form below with a partial step, so each task reduces its own rows before the shuffle,
+    and a key that is delivered again and again costs one row per task.
     """
     others = quoted_all(name for name in df.columns if name not in (*keys, version))
-    groups, newest = df.groupBy(*quoted_all(keys)), F.max(named(version)).alias(version)
-    if len(others) <= _NARROW_COLUMNS:
-        reduced = groups.agg(newest, *[F.expr(f"max_by({name}, {quoted(version)}) AS {name}") for name in others])
+    if df.isStreaming or len(others) <= _NARROW_COLUMNS:
+        latest = [F.expr(f"max_by({name}, {quoted(version)}) AS {name}") for name in others]
+        reduced = df.groupBy(*quoted_all(keys)).agg(F.max(named(version)).alias(version), *latest)
     else:
-        row = F.expr(f"max_by(struct({', '.join(others)}), {quoted(version)}) AS _row")
-        reduced = groups.agg(newest, row).selectExpr("*", "_row.*")
+        newest_first = Window.partitionBy(*quoted_all(keys)).orderBy(named(version).desc())
+        reduced = df.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
     return reduced.selectExpr(*quoted_all(df.columns))
 
 

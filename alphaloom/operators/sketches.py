@@ -64,7 +64,7 @@ def yearly_profile(df: DataFrame, time: str, features: Sequence[str]) -> DataFra
         )
 
     years = df.groupBy(F.year(named(time)).alias("signal_year")).agg(F.array(*map(profile, features)).alias("profiles"))
-    profiles = years.select("signal_year", F.inline("profiles"))
+    profiles = years.select("signal_year", F.inline_outer("profiles"))
     return profiles.select("feature", *[name for name in profiles.columns if name != "feature"])
 
 

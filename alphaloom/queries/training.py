@@ -13,6 +13,7 @@ from alphaloom.models.pooled import PooledModel, fit_pooled, pooled_moments
 from alphaloom.models.scoring import score, trade_signal
 from alphaloom.operators.cleaning import drop_incomplete
 from alphaloom.queries.signal_setup import DESIGN, FOLDS, MIN_ROWS, RIDGE, deploy_models, training_rows
+from alphaloom.session import spread_by
 from alphaloom.sources.snapshots import Snapshots
 from alphaloom.sources.storage import materialize, new_workspace, open_table
 from alphaloom.sources.tables import SIGNAL_ROWS
@@ -22,7 +23,7 @@ HOLD_OUT_FROM = date(2024, 1, 1)
 
 def folds_rolling(spark: SparkSession, data_dir: str, train_window: int = 228, horizon: int = 4) -> DataFrame:
     """List the training and test weeks of each symbol's rolling folds."""
-    weeks = training_rows(spark, data_dir).select(*DESIGN.series.columns)
+    weeks = spread_by(training_rows(spark, data_dir).select(*DESIGN.series.columns), DESIGN.series.keys)
     members = assign_folds(weeks, DESIGN.series, Folds(train_window, horizon))
     return members.select("symbol", "fold", "week_end", "fold_role")
 

@@ -60,7 +60,7 @@ def spread_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Partition ``df`` by ``keys`` into the session's full number of shuffle partitions.
 
     Adaptive execution merges partitions by their bytes. This keeps them apart, for steps whose cost lies
-    elsewhere: in long window frames, in parsing text, or in opening a file per key.
+    elsewhere: in window frames, in parsing text, in multiplying rows, or in opening a file per key.
     """
     return df.repartition(shuffle_tasks(df.sparkSession), *quoted_all(keys))
 

@@ -61,7 +61,7 @@ class PartitionedTable:
         parquet_writer(placed).partitionBy(PART).save((self.location / fresh).path)
 
         kept = {part: folder for part, folder in folders.items() if part not in partitions}
-        entries = [entry for entry in (self.location / fresh).entries() if entry.startswith(f"{PART}=")]
+        entries = _partition_entries(self.location / fresh)
         written = {int(entry.partition("=")[2]): f"{fresh}/{entry}" for entry in entries}
         if kept.keys() & written.keys():
             raise ValueError(f"rows fall in partitions not named for overwriting: {kept.keys() & written.keys()}")
@@ -79,6 +79,12 @@ class PartitionedTable:
             untouched = self.read(partitions).join(scope, scope.columns, "left_anti")
             self.overwrite(partitions, untouched.unionByName(rows))
 
+    def superseded_folders(self) -> list[str]:
+        """Return the folders that the table no longer uses. They are kept, as earlier readers may still need them."""
+        data, in_use = self.location / "data", set(self._current()[1].values())
+        folders = [f"data/{write}/{entry}" for write in data.entries() for entry in _partition_entries(data / write)]
+        return [(self.location / folder).path for folder in folders if folder not in in_use]
+
     def _current(self) -> tuple[int, dict[int, str]]:
         """Return the newest version's number and the folder of each of its partitions."""
         versions = self.location / "versions"
@@ -87,3 +93,7 @@ class PartitionedTable:
             return 0, {}
         folders = (versions / newest).read_json()
         return int(newest.removesuffix(".json")), {int(part): folder for part, folder in folders.items()}
+
+
+def _partition_entries(folder: Location) -> list[str]:
+    return [entry for entry in folder.entries() if entry.startswith(f"{PART}=")]

@@ -50,8 +50,12 @@ def test_joins_are_on_keys_and_python_never_runs_row_by_row(spark, sample_tables
     assert not re.search("Cartesian|NestedLoop|BatchEvalPython", plan_of(query(spark, sample_tables)))
 
 
-def test_repeated_deliveries_are_reduced_before_the_first_shuffle(spark, sample_tables, plan_of):
-    assert "partial_max_by" in plan_of(returns.lag_and_diff(spark, sample_tables)).rpartition("Exchange")[2]
+@pytest.mark.parametrize(
+    ("query", "reduction"),
+    [(returns.lag_and_diff, "partial_max_by"), (evaluation.walk_forward_predict, "WindowGroupLimit .* Partial")],
+)
+def test_repeated_deliveries_are_reduced_before_the_first_shuffle(spark, sample_tables, plan_of, query, reduction):
+    assert re.search(reduction, plan_of(query(spark, sample_tables)).rpartition("Exchange")[2])
 
 
 def test_dates_and_columns_are_pruned_in_the_scan(spark, sample_tables, folder, plan_of):

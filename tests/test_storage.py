@@ -16,7 +16,7 @@ from alphaloom.sources.raw_series import RAW_PRICES
 from alphaloom.sources.search_exports import audit_exports, monthly_interest
 from alphaloom.sources.series_csv import read_text_files, series_readings, skipped_lines
 from alphaloom.sources.snapshots import Snapshots
-from alphaloom.sources.storage import materialize, open_table, shared_folder, write_table
+from alphaloom.sources.storage import Location, materialize, open_table, shared_folder, temporary, write_table
 from tests import made_up
 from tests.support import assert_same, monday, rows
 
@@ -90,6 +90,13 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(shared_folder(spark).path.removeprefix("file:") in file for file in files)
 
 
+def test_a_temporary_copy_is_gone_after_its_block(spark):
+    with temporary(spark.range(3)) as stored:
+        files = [Location(spark, file) for file in stored.inputFiles()]
+        assert stored.count() == 3
+    assert files and not any(file.exists() for file in files)
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
@@ -123,6 +130,7 @@ def test_updates_touch_only_their_partitions_and_apply_whole_or_not_at_all(spark
         assert rows(table.read(), "x") == [(1,), (4,), (30,), (50,)]
     assert len(set(before.inputFiles()) & set(table.read().inputFiles())) == 1
     assert_same(before, first)
+    assert rows(spark.read.parquet(*table.superseded_folders()), "x") == [(x,) for x in (2, 3, 4, 4, 30, 50)]
     with pytest.raises(ValueError, match="not named for overwriting"):
         table.overwrite([], changes)
 

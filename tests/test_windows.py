@@ -1,5 +1,7 @@
 """Expressions along a series, and the feature specs built on them."""
 
+import statistics
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -9,6 +11,7 @@ from alphaloom.functions import windows
 from alphaloom.functions.windows import Series
 from alphaloom.operators.alpha import add_excess_return, add_residual_alpha
 from alphaloom.operators.cleaning import null_non_finite
+from alphaloom.operators.covariance import add_rolling_covariances
 from alphaloom.operators.features import apply_features, feature_columns, lags_and_means
 from tests.support import INF, assert_same, column, monday
 
@@ -94,6 +97,16 @@ def test_unknown_column_is_rejected(series_of):
         apply_features(series_of([1]), SERIES, [{"type": "diff", "column": "y"}])
 
 
+def test_rolling_variance_forgets_a_wild_value_and_is_zero_on_a_constant(series_of):
+    values = [1e12, 3, 1, 4, 1, 5, 9, 2, 6, None, *[0.1] * 7, 5]
+    for lengths in ([1], [5], [6], [4, 8]):
+        found = add_rolling_covariances(series_of(values), SERIES, {str(n): ("x", "x", n) for n in lengths})
+        for n in lengths:
+            frames = [([None] * n + values)[end + 1 : end + 1 + n] for end in range(len(values))]
+            expected = [np.nan if None in frame else statistics.pvariance(frame) for frame in frames]
+            np.testing.assert_allclose(np.array(column(found, str(n), "day"), dtype=float), expected, rtol=1e-13)
+
+
 @pytest.mark.parametrize("keys", [("key",), ()])
 def test_alpha_matches_pandas_on_series_with_gaps(spark, keys):
     random, expected = np.random.default_rng(0), []
