@@ -119,7 +119,9 @@ class LinearModel:
         return self.kind != "linear" and self.penalty > 0
 
     def fit(self, moments: Moments) -> Fit:
-        """Fit one model per summary."""
+        """Fit one model per summary. One whose squares overflowed gets NaN coefficients and spares the others."""
+        usable = np.isfinite(moments.scatter).all(axis=(-2, -1))
+        moments = moments._replace(scatter=np.where(usable[..., None, None], moments.scatter, 0))
         mean, scale = scaler(moments)
         covariance = moments.scatter / moments.n[..., None, None]
         gram = covariance[..., :-1, :-1] / scale[..., :, None] / scale[..., None, :]
@@ -131,12 +133,13 @@ class LinearModel:
             coefficient = _solve(gram, cross, self.penalty / moments.n[..., None])
         else:
             coefficient = _share_among_copies(_lasso(gram, cross, self.penalty), gram)
+        coefficient = np.where(usable[..., None], coefficient + 0.0, np.nan)
 
         label_mean = moments.mean[..., -1]
         intercept = label_mean if self.fit_intercept else np.zeros_like(label_mean)
         explained = np.vecdot(coefficient, 2 * cross - np.matvec(gram, coefficient))
         train_mse = np.maximum(covariance[..., -1, -1] - explained, 0) + (label_mean - intercept) ** 2
-        return Fit(moments.n, mean, scale, coefficient + 0.0, intercept, train_mse)
+        return Fit(moments.n, mean, scale, coefficient, intercept, train_mse)
 
     def fit_rows(self, values: np.ndarray) -> Fit:
         """Fit one model on all rows of ``values``, whose last column is the target.

@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from alphaloom.functions.columns import named, quoted, quoted_all, require_columns
@@ -45,14 +45,7 @@ def linked_series(
 
     pairs = [F.struct(F.lit(link).alias("_link"), named(link).alias("_series")) for link in links]
     follows = assets.select(F.col(ASSET).alias("_asset"), F.inline(F.array(*pairs))).where("_series IS NOT NULL")
-    popular = follows.groupBy("_series").count().where(F.col("count") > followers_per_copy)
-    most_followed = dict(popular.orderBy(F.desc("count"), "_series").take(_MAX_COPIED_SERIES))
-
-    copies = F.lit(1)
-    if most_followed:
-        n_followers = F.map_from_arrays(F.lit(list(most_followed)), F.lit(list(most_followed.values())))
-        needed = F.ceil(n_followers[F.col("_series")] / followers_per_copy)
-        copies = F.when(F.col("_series").isin(list(most_followed)), needed).otherwise(1)
+    copies = _copies_needed(follows, followers_per_copy)
     followers = follows.withColumn("_copy", F.pmod(F.xxhash64("_asset"), copies))
     copied = table.withColumnRenamed(key, "_series").withColumn("_copy", F.explode(F.sequence(F.lit(0), copies - 1)))
     values = [
@@ -119,3 +112,14 @@ def asof_join(
     timeline = materialize(asked.join(right.select(*identity, match.alias("_match")), series.columns, "full"))
     answers = forward_fill(timeline, series, ["_match"], max_rows=max_rows).where("_asked")
     return left.join(materialize(answers.select(*identity, "_match.*")), series.columns, "left")
+
+
+def _copies_needed(follows: DataFrame, followers_per_copy: int) -> Column:
+    """Count each ``_series``' followers now, and return its number of copies as an expression that needs no join."""
+    name = F.col("_series")
+    popular = follows.groupBy(name).count().where(F.col("count") > followers_per_copy)
+    most_followed = dict(popular.orderBy(F.desc("count"), name).take(_MAX_COPIED_SERIES))
+    if not most_followed:
+        return F.lit(1)
+    n_followers = F.map_from_arrays(F.lit(list(most_followed)), F.lit(list(most_followed.values())))[name]
+    return F.when(name.isin(list(most_followed)), F.ceil(n_followers / followers_per_copy)).otherwise(1)

@@ -62,7 +62,7 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def to_table(columns: Mapping[str, np.ndarray | pa.Array], schema: pa.Schema) -> pa.Table:
-    """Return ``columns`` as an Arrow table. Each row of an array of several dimensions becomes one flat list."""
+    """Return ``columns`` as an Arrow table, with NaN as NULL. Each row of a matrix becomes one flat list."""
 
     def converted(values: np.ndarray | pa.Array, kind: pa.DataType) -> pa.Array:
         if isinstance(values, pa.Array):
@@ -70,6 +70,6 @@ def to_table(columns: Mapping[str, np.ndarray | pa.Array], schema: pa.Schema) ->
         if values.ndim == 1:
             return pa.array(values, kind, from_pandas=True)
         offsets = np.arange(len(values) + 1, dtype=np.int32) * int(np.prod(values.shape[1:]))
-        return pa.ListArray.from_arrays(offsets, pa.array(values.ravel(), kind.value_type), kind)
+        return pa.ListArray.from_arrays(offsets, pa.array(values.ravel(), kind.value_type, from_pandas=True), kind)
 
     return pa.Table.from_arrays([converted(columns[field.name], field.type) for field in schema], schema=schema)

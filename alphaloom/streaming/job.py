@@ -1,8 +1,11 @@
 """The two shapes of streaming job: tables that only grow, and tables that corrections revise."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
 from contextlib import ExitStack
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -25,6 +28,20 @@ def read_inbox(table: Table, inbox: Location, max_bytes_per_batch: int = MAX_BYT
     return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=max_bytes_per_batch).parquet(inbox.path)
 
 
+def first_deliveries(stream: DataFrame, delivery_id: str) -> DataFrame:
+    """Pass each ``delivery_id`` on once. A repeat can come at any time, so the state holds every id.
+
+    Streaming deduplication has no partial step, so a row that is delivered endlessly would swamp one task.
+    Each task therefore first drops the repeats among its own rows.
+    """
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[delivery_id].to_numpy(), return_index=True)[1])
+
+    return stream.mapInArrow(thinned, stream.schema).dropDuplicates([delivery_id])
+
+
 class StreamJob(ABC):
     """A job that reads the streams of its ``inputs`` and keeps its progress and a table of ``schema`` in ``folder``."""
 

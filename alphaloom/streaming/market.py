@@ -16,21 +16,18 @@ from alphaloom.sources.partitioned_table import PartitionedTable, by_hash, by_pe
 from alphaloom.sources.search_exports import newest_exports, weekly_interest
 from alphaloom.sources.storage import Location, temporary
 from alphaloom.sources.tables import PRICE_BARS, SEARCH_EXPORTS, WEEKLY_PRICES
-from alphaloom.streaming.job import AppendingJob, RevisingJob, StreamJob
+from alphaloom.streaming.job import AppendingJob, RevisingJob, StreamJob, first_deliveries
 
 
 class BarIngest(AppendingJob):
-    """Lands every bar delivery once, corrections beside what they correct, with how many days late it came.
-
-    A repeat can come at any time, so the state holds every id.
-    """
+    """Lands every bar delivery once, corrections beside what they correct, with how many days late it came."""
 
     inputs = (PRICE_BARS,)
     schema = f"{PRICE_BARS.schema}, days_late int"
 
     def transform(self, bars: DataFrame) -> DataFrame:
         days_late = F.datediff(F.col("received_at").cast("date"), F.col("bar_ts").cast("date"))
-        return null_non_finite(bars).dropDuplicates(["bar_id"]).withColumn("days_late", days_late)
+        return null_non_finite(first_deliveries(bars, "bar_id")).withColumn("days_late", days_late)
 
 
 class WeeklyBars(RevisingJob):
@@ -130,6 +127,7 @@ class LiveAlpha(StreamJob):
     """Keeps the beta and residual alpha of ``assets``, by refreshing an ``AlphaStore`` with every batch."""
 
     inputs = (WEEKLY_PRICES,)
+    schema = "symbol string, price_date date, beta_roll double, alpha double"
 
     def __init__(self, folder: Location, assets: DataFrame) -> None:
         super().__init__(folder)

@@ -11,7 +11,7 @@ from alphaloom.operators.cleaning import drop_incomplete, null_non_finite
 from alphaloom.sources.partitioned_table import by_period
 from alphaloom.sources.storage import Location
 from alphaloom.sources.tables import SIGNAL_ROWS
-from alphaloom.streaming.job import AppendingJob, RevisingJob
+from alphaloom.streaming.job import AppendingJob, RevisingJob, first_deliveries
 
 
 class SignalScoring(AppendingJob):
@@ -25,10 +25,10 @@ class SignalScoring(AppendingJob):
         self._models, self._features, self._since = models, model_features(models), since
 
     def transform(self, signals: DataFrame) -> DataFrame:
-        recent = null_non_finite(SIGNAL_ROWS.arrived_since(signals, self._since))
+        recent = SIGNAL_ROWS.arrived_since(signals, self._since)
         scored = score(drop_incomplete(recent, self._features), self._models, ["symbol"], self._features)
         # Scoring first leaves four columns instead of all inputs to shuffle by id.
-        issued = scored.select("row_id", "symbol", "week_end", "prediction").dropDuplicates(["row_id"])
+        issued = first_deliveries(scored.select("row_id", "symbol", "week_end", "prediction"), "row_id")
         return issued.withColumn("trade_signal", trade_signal(F.col("prediction")))
 
 
@@ -50,5 +50,5 @@ class ModelErrors(RevisingJob):
         return scored.select("row_id", "symbol", "week_end", F.col("fwd_alpha").alias("truth"), "prediction")
 
     def compute(self, current: DataFrame) -> DataFrame:
-        metrics = forecast_metrics(drop_incomplete(current), self.scope)
+        metrics = forecast_metrics(current, self.scope)
         return metrics.selectExpr("week_end", "n_oos AS n_symbols", "rmse_oos AS rmse", "zero_rmse")

@@ -18,9 +18,9 @@ from alphaloom.plans.fold_store import FoldModelStore
 from alphaloom.queries import streams_sql
 from alphaloom.sources.storage import Location
 from alphaloom.sources.tables import ASSETS, PRICE_BARS, WEEKLY_PRICES
-from alphaloom.streaming import market
+from alphaloom.streaming import market, signals
 from alphaloom.streaming.backfill import catch_up, inbox
-from tests.support import assert_same, monday, rows, run_sql
+from tests.support import NAN, assert_same, monday, rows, run_sql
 
 
 @pytest.fixture
@@ -103,6 +103,29 @@ def test_a_newer_export_replaces_all_weeks_even_if_it_is_malformed(folder, stop_
     assert job.read().count() == 0
 
 
+def test_deployed_models_score_each_delivery_once_and_corrections_replace_errors(spark, folder):
+    def signal(row_id, symbol, week, x01, label):
+        return row_id, symbol, monday(week), x01, *[None] * 19, label
+
+    models = spark.createDataFrame(
+        [(symbol, ["x01"], [1.0], [2.0], [4.0], 0.0) for symbol in "AB"],
+        ["symbol", "features", "train_mean", "train_scale", "coefficient", "intercept"],
+    )
+    first = [signal(1, "A", 0, 2.0, 5.0), signal(2, "B", 1, 1.0, 1.0), signal(3, "NO MODEL", 0, 1.0, 1.0)]
+    second = [*first[:1] * 50, signal(4, "A", 0, 0.0, 2.0), signal(5, "B", 1, NAN, 1.0)]
+
+    scoring = signals.SignalScoring(folder / "scoring", models, monday(0))
+    monitor = signals.ModelErrors(folder / "errors", models, monday(0))
+    deliver(scoring, first)
+    assert rows(deliver(scoring, second), "row_id", "prediction", "trade_signal") == [
+        (1, 2, "buy"),
+        (2, 0, "sell"),
+        (4, -2, "sell"),
+    ]
+    assert rows(deliver(monitor, first)) == [(monday(0), 1, 3, 5), (monday(1), 1, 1, 1)]
+    assert rows(deliver(monitor, second)) == [(monday(0), 1, 4, 2)]
+
+
 def test_alpha_follows_withdrawn_late_and_restated_prices(spark, folder, stop_before_commit):
     def price(price_id, symbol, step, value):
         return price_id, symbol, date(2020, 1, 6) + timedelta(weeks=26 * step), value, None
