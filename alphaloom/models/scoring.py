@@ -43,5 +43,5 @@ def linear_prediction(features: Sequence[str]) -> Column:
 
 
 def trade_signal(prediction: Column) -> Column:
-    """Return buy where the asset is expected to beat its market exposure, else sell."""
-    return F.when(prediction > 0, "buy").otherwise("sell")
+    """Return buy where the asset is expected to beat its market exposure, else sell; NULL without a prediction."""
+    return F.when(prediction > 0, "buy").when(prediction <= 0, "sell")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from alphaloom.functions.columns import named, quoted_all, require_columns
 from alphaloom.functions.windows import Series, carried
-from alphaloom.operators.align import ASSET, linked_series, stack
+from alphaloom.operators.align import ASSET, align_outer, linked_series, stack
 from alphaloom.operators.cleaning import drop_incomplete
 from alphaloom.operators.diagnostics import missing_columns
 from alphaloom.operators.resample import METHODS, WEEK, aggregate_weeks, latest_known
@@ -124,8 +124,11 @@ def _shared_weeks(collected: Mapping[str, DataFrame], sources: Sequence[PanelSou
             for source in group
             for name, column in _wanted(source).items()
         ]
-        parts.append(table.where(key.isin([source.series for source in group])).select(_DATED.time, *values))
-    return _weekly(stack(parts), Series((), WEEK), shared) if shared else None
+        parts.append(table.where(key.isin([source.series for source in group])).select(*_DATED.columns, *values))
+    if not parts:
+        return None
+    each_series = _weekly(stack(parts).repartition(key), _DATED.on(WEEK), shared)
+    return align_outer([each_series.drop(*_DATED.keys)], Series((), WEEK))
 
 
 def _by_table(

@@ -14,6 +14,7 @@ from alphaloom.models.neighbours import NearestNeighbours
 from alphaloom.models.walk_forward import Estimator, Trial, compare_trials, walk_forward, walk_forward_estimator
 from alphaloom.plans.fold_store import FoldModelStore
 from alphaloom.queries.signal_setup import DESIGN, FOLDS, RIDGE, SIGNAL_GROUPS, training_rows
+from alphaloom.session import run_together
 from alphaloom.sources.storage import materialize, new_workspace
 from alphaloom.sources.tables import SIGNAL_ROWS
 
@@ -62,12 +63,16 @@ def pooled_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_walk_forward(spark: SparkSession, data_dir: str, since: date = date(2025, 7, 1)) -> DataFrame:
     """Store the fold models as they stood before ``since``, update them, and show which had to be refitted."""
     deliveries = SIGNAL_ROWS.load(spark, data_dir)
-    earlier, current = (
-        materialize(DESIGN.rows(SIGNAL_ROWS.latest(known), "row_id"))
-        for known in (SIGNAL_ROWS.arrived_before(deliveries, since), deliveries)
-    )
     store = FoldModelStore(new_workspace(spark, "fold-models"), DESIGN, RIDGE, FOLDS)
-    store.update(earlier, "earlier")
+
+    def stored_rows(known: DataFrame) -> DataFrame:
+        return materialize(DESIGN.rows(SIGNAL_ROWS.latest(known), "row_id"))
+
+    _, current = run_together(
+        spark,
+        lambda: store.update(stored_rows(SIGNAL_ROWS.arrived_before(deliveries, since)), "earlier"),
+        lambda: stored_rows(deliveries),
+    )
     store.update(current, "current")
     errors = forecast_metrics(store.forecasts(current), ["symbol", "fold"]).join(store.read(), ["symbol", "fold"])
     return errors.select(
