@@ -133,7 +133,7 @@ class LinearModel:
             coefficient = _solve(gram, cross, self.penalty / moments.n[..., None])
         else:
             coefficient = _share_among_copies(_lasso(gram, cross, self.penalty), gram)
-        coefficient = np.where(usable[..., None], coefficient + 0.0, np.nan)
+        coefficient = np.where(usable[..., None], coefficient, np.nan)
 
         label_mean = moments.mean[..., -1]
         intercept = label_mean if self.fit_intercept else np.zeros_like(label_mean)

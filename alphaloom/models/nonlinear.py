@@ -1,7 +1,7 @@
 """A pooled model that learns curves and interactions: ridge regression on a fixed expansion of the inputs.
 
-Unlike boosted trees or a network, it trains in one pass over the data and draws no random numbers, so it gives
-the same model however the rows are partitioned.
+Unlike boosted trees or a network, it needs one pass over the data after scaling and draws no random numbers, so
+it gives the same model however the rows are partitioned.
 """
 
 import numpy as np

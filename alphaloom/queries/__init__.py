@@ -1,5 +1,5 @@
 """Ready-made jobs over the input tables. Each takes a session and the tables' folder and returns a DataFrame.
 
-Jobs that write do so in a new workspace under ``spark.checkpoint.dir``. Beside each module, ``<module>_sql``
-states the same results in DuckDB SQL, against which the tests check them.
+Jobs that write do so in a new workspace under ``spark.checkpoint.dir``. Where SQL can state a result,
+``<module>_sql`` holds it for DuckDB under the job's name in capitals, and the tests compare the two.
 """
