@@ -50,6 +50,12 @@ class Location:
         file_system, path = self._resolve()
         return Location(self.spark, file_system.makeQualified(path).getParent().toString())
 
+    @property
+    def uri(self) -> str:
+        """The full address, with the file system's scheme, by which other libraries can open this entry."""
+        file_system, path = self._resolve()
+        return file_system.makeQualified(path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """Tell whether anything is stored here."""
         file_system, path = self._resolve()
@@ -129,13 +135,13 @@ def parquet_writer(df: DataFrame) -> DataFrameWriter:
     return df.write.format("parquet").option("parquet.enable.dictionary", False).options(**repetitive)
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, compression: str = "snappy") -> DataFrame:
     """Compute ``df`` once into the shared folder and return the stored copy, which lasts until the JVM exits.
 
     The copy outlives any executor. Unlike a checkpoint it is columnar, and its size is known, so Spark
     broadcasts it in joins only while it is under ``spark.sql.autoBroadcastJoinThreshold``.
     """
-    return _store_copy(df, new_workspace(df.sparkSession, "scratch"))
+    return _store_copy(df, new_workspace(df.sparkSession, "scratch"), compression)
 
 
 @contextmanager
@@ -150,8 +156,8 @@ def temporary(df: DataFrame) -> Iterator[DataFrame]:
         file_system.cancelDeleteOnExit(path)
 
 
-def _store_copy(df: DataFrame, place: Location) -> DataFrame:
-    parquet_writer(df).save(place.path)
+def _store_copy(df: DataFrame, place: Location, compression: str = "snappy") -> DataFrame:
+    parquet_writer(df).option("compression", compression).save(place.path)
     file_system, path = place._resolve()
     file_system.deleteOnExit(path)
     return df.sparkSession.read.schema(df.schema).parquet(place.path)
