@@ -7,13 +7,14 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from alphaloom.llm.batches import SLICE_BYTES, bounds_of, from_binary, ranges, sliced, to_binary
 
-_REMEMBERED_CHUNKS = 500_000
+_REMEMBERED_CHUNKS = 1_500_000
 _CHUNKS_PER_CALL = 1000
 
 # Holds every kind of place at which ``_chunk_starts`` cuts, and the similar places at which it doesn't.
@@ -29,7 +30,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class Encoding:
     """A tokenizer, shipped to the executors, and the id that ends every document."""
 
-    definition: Broadcast
+    shipped: Broadcast
     end_id: int
     bits: int
 
@@ -38,16 +39,23 @@ class Encoding:
         """Read a tokenizer file, which only the machine that submits the job needs to have."""
         definition = Path(path).read_text(encoding="utf-8")
         largest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
-        return cls(spark.sparkContext.broadcast(definition), end_id, max(largest_id.bit_length(), 1))
+        return cls(spark.sparkContext.broadcast({"definition": definition}), end_id, max(largest_id.bit_length(), 1))
 
     @property
     def dtype(self) -> np.dtype:
         """The narrowest type that holds every id."""
         return np.dtype("<u2" if self.bits <= 16 else "<u4")
 
+    def encoder(self) -> "Encoder":
+        """Return this Python worker's encoder. It is kept with the broadcast, so later tasks find what it learnt."""
+        held = self.shipped.value
+        if "encoder" not in held:
+            held["encoder"] = Encoder(self)
+        return held["encoder"]
+
 
 class Encoder:
-    """Encodes the texts of one task.
+    """Encodes batches of texts.
 
     The library spends most of its time on words that it has met before. So texts are cut into chunks at places
     that no token spans, and each distinct chunk is encoded once. A tokenizer whose pre-tokenizer doesn't split a
@@ -56,12 +64,14 @@ class Encoder:
 
     def __init__(self, encoding: Encoding):
         self._encoding = encoding
-        self._tokenizer = Tokenizer.from_str(encoding.definition.value)
+        self._tokenizer = Tokenizer.from_str(encoding.shipped.value["definition"])
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         chunks, _ = _cut(pa.array([_PROBE]))
         self.cuts_texts = self._pre_tokens([_PROBE]) == self._pre_tokens(chunks.to_pylist())
-        self._forget()
+        self._chunks = pa.array([], pa.string())
+        self._lengths = np.empty(0, np.int32)
+        self._ids = np.empty(0, encoding.dtype)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids of all ``texts``, each followed by the end id, and the bounds of each text's ids."""
@@ -70,28 +80,38 @@ class Encoder:
         lengths = self._lengths[codes]
         ids = self._ids[ranges(bounds_of(self._lengths)[codes], lengths)]
         bounds = bounds_of(lengths)[text_bounds]
-        if len(self._chunks) > _REMEMBERED_CHUNKS or self._chunks.nbytes > 64 * _REMEMBERED_CHUNKS:
+        if len(self._chunks) > _REMEMBERED_CHUNKS or self._chunks.nbytes > 32 * _REMEMBERED_CHUNKS:
             self._forget()
         return np.insert(ids, bounds[1:], self._encoding.end_id), bounds + np.arange(len(bounds))
 
     def _forget(self) -> None:
-        self._chunks = pa.array([], pa.string())
-        self._lengths = np.empty(0, np.int32)
-        self._ids = np.empty(0, self._encoding.dtype)
+        """Keep the half of the chunks that came first, which holds the frequent ones."""
+        half = len(self._chunks) // 2
+        lengths = self._lengths[:half]
+        self._chunks, self._ids, self._lengths = self._chunks[:half], self._ids[: lengths.sum()], lengths
 
     def _learn(self, chunks: pa.Array) -> np.ndarray:
         """Encode those of ``chunks`` that are new, and return the number of each among the remembered ones."""
-        known = len(self._chunks)
-        coded = pa.concat_arrays([self._chunks, chunks]).dictionary_encode()
-        new = coded.dictionary[known:].to_numpy(zero_copy_only=False).tolist()
+        coded = chunks.dictionary_encode()
+        # The batch's distinct chunks are the smaller side, so they make the hash table.
+        places = pc.index_in(self._chunks, coded.dictionary)
+        numbers = np.full(len(coded.dictionary), -1, np.int32)
+        numbers[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
+        new = np.flatnonzero(numbers < 0)
+        numbers[new] = len(self._chunks) + np.arange(len(new))
+        self._remember(coded.dictionary.take(new))
+        return numbers[coded.indices.to_numpy()]
+
+    def _remember(self, chunks: pa.Array) -> None:
+        new = chunks.to_numpy(zero_copy_only=False).tolist()
         ids, lengths = [self._ids], [self._lengths]
         for first in range(0, len(new), _CHUNKS_PER_CALL):
             some = new[first : first + _CHUNKS_PER_CALL]
             encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             ids.append(np.array(encoded.ids, self._ids.dtype))
             lengths.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some)).astype(np.int32))
-        self._chunks, self._ids, self._lengths = coded.dictionary, np.concatenate(ids), np.concatenate(lengths)
-        return coded.indices[known:].to_numpy()
+        chunks = pa.concat_arrays([self._chunks, chunks])
+        self._chunks, self._ids, self._lengths = chunks, np.concatenate(ids), np.concatenate(lengths)
 
     def _pre_tokens(self, texts: list[str]) -> list[str]:
         """Return the strings that the tokenizer's model would be given for ``texts``."""
@@ -126,9 +146,7 @@ def _chunk_starts(data: np.ndarray) -> np.ndarray:
 
 def tokenize_batches(batches: Iterator[pa.RecordBatch], encoding: Encoding) -> Iterator[pa.RecordBatch]:
     """Replace ``text`` by ``n_tokens`` and ``ids``, the bytes of an array of ``encoding.dtype`` with the end id."""
-    encoder = None
     for batch in sliced(batches, "text", 2 * SLICE_BYTES):
-        encoder = encoder or Encoder(encoding)
-        ids, bounds = encoder.encode(batch["text"])
+        ids, bounds = encoding.encoder().encode(batch["text"])
         others = {name: batch[name] for name in batch.column_names if name != "text"}
         yield pa.record_batch(others | {"n_tokens": np.diff(bounds), "ids": to_binary(ids, bounds)})
