@@ -1,7 +1,9 @@
 """Bringing series of different frequency onto common dates."""
 
+import json
 from collections.abc import Sequence
 from datetime import date
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +20,7 @@ from alphaloom.sources.tables import ASSETS, MACRO_OBSERVATIONS, PRICE_BARS, WEE
 
 # The macro columns of the panel and their publisher's codes.
 MACRO_CODES = {"yield_10y": "YLD10", "yield_2y": "YLD02", "policy_rate": "POLRATE", "cpi": "PRICEIX"}
-WATCH_LIST_SIZE = 20
+WATCH_LIST = tuple(json.loads(resources.files(__package__).joinpath("watch_list.json").read_text()))
 
 
 def dedupe_keep_last(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,13 +44,14 @@ def weekly_close_from_bars(
     return select_range(closes, BARS, symbols)
 
 
-def weekly_close_panel(spark: SparkSession, data_dir: str, symbols: Sequence[str] | None = None) -> DataFrame:
-    """Lay the weekly closes of ``symbols`` out side by side, by default those of the series fetched most often."""
-    deliveries = WEEKLY_PRICES.load(spark, data_dir)
-    if symbols is None:
-        most_fetched = deliveries.groupBy("symbol").count().orderBy(F.desc("count"), "symbol")
-        symbols = sorted(row.symbol for row in most_fetched.take(WATCH_LIST_SIZE))
-    return pivot_series(WEEKLY_PRICES.current(deliveries), PRICES, "adj_close", symbols)
+def requested_closes(spark: SparkSession, data_dir: str, symbols: Sequence[str]) -> DataFrame:
+    """Lay the weekly closes of ``symbols`` out side by side, in that order. An absent symbol's column is empty."""
+    return pivot_series(WEEKLY_PRICES.load_current(spark, data_dir), PRICES, "adj_close", symbols)
+
+
+def weekly_close_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the weekly closes of the indexes, funds and stocks that ``watch_list.json`` names."""
+    return requested_closes(spark, data_dir, WATCH_LIST)
 
 
 def align_outer(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """DuckDB statements of the results in ``alignment``."""
 
 from alphaloom.operators.bars import OHLCV
+from alphaloom.queries.alignment import WATCH_LIST
 from alphaloom.queries.common_sql import BAR_VALUES, BY_BAR_TIME, CURRENT_BARS, CURRENT_PRICES, monday, week_grid
 
 DEDUPE_KEEP_LAST = f"""
@@ -19,10 +20,7 @@ GROUP BY ALL
 """
 
 WEEKLY_CLOSE_PANEL = f"""
-PIVOT (
-    FROM {CURRENT_PRICES}
-    WHERE symbol IN (SELECT symbol FROM weekly_prices GROUP BY symbol ORDER BY count(*) DESC, symbol LIMIT 20)
-) ON symbol USING max(adj_close)
+PIVOT (FROM {CURRENT_PRICES} WHERE symbol IN {WATCH_LIST}) ON symbol IN {WATCH_LIST} USING max(adj_close)
 """
 
 _LINKED = ["asset_px", "bench_px", "sector_px", "fear_px", "peer_px"]
