@@ -38,8 +38,9 @@ def varies(value: Column) -> Column:
 
 
 def root_mean_square(value: Column) -> Column:
-    """Aggregate: the square root of the mean square."""
-    return F.sqrt(F.avg(value * value))
+    """Aggregate: the square root of the mean square, also of values whose squares overflow."""
+    plain, shrunk = (F.sqrt(F.avg(own * own)) for own in (value, value * 2.0**-600))
+    return F.when(plain < float("inf"), plain).otherwise(shrunk * 2.0**600)
 
 
 def correlation(left: Column, right: Column) -> Column:

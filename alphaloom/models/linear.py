@@ -17,22 +17,29 @@ KINDS = ("linear", "ridge", "lasso")
 RANK_TOLERANCE = 1e-10
 _LASSO_TOLERANCE = 1e-12
 _COPY_TOLERANCE = 1e-13
+# Values up to this size can be squared and summed over any number of rows.
+_SAFE_TO_SQUARE = 2.0**400
 
 
 class Moments(NamedTuple):
-    """Row count, column means and sums of products of deviations. The last column is the target."""
+    """Row count, column means and sums of products of deviations. The last column is the target.
+
+    Deviations are measured in each column's ``unit``: 1, or a power of two if their squares would overflow.
+    """
 
     n: np.ndarray
     mean: np.ndarray
     scatter: np.ndarray
+    unit: np.ndarray
 
     @classmethod
     def of(cls, values: np.ndarray, ranges: Sequence[slice]) -> "Moments":
         """Summarise each of ``ranges``, whose starts and stops never decrease, in time linear in the rows."""
         starts, stops = np.array([rows.indices(len(values))[:2] for rows in ranges]).T
-        summaries = []
+        # A range's unit must come from its own rows, so beside a huge value no sums are shared.
+        summaries, share_sums = [], np.abs(values).max() <= _SAFE_TO_SQUARE
         while len(starts):
-            overlapping = np.searchsorted(starts, stops[0])
+            overlapping = np.searchsorted(starts, stops[0]) if share_sums else 1
             summaries.append(cls._of_overlapping(values, starts[:overlapping], stops[:overlapping]))
             starts, stops = starts[overlapping:], stops[overlapping:]
         return cls(*map(np.concatenate, zip(*summaries)))
@@ -45,29 +52,34 @@ class Moments(NamedTuple):
         rows' mean keeps the sums small, and gives a constant column exactly no scatter.
         """
         shared = values[starts[-1] : stops[0]]
+        largest = np.abs(shared).max(axis=0)
+        unit = np.where(largest > _SAFE_TO_SQUARE, np.ldexp(0.5, np.frexp(largest)[1]), 1.0)
+        shared = shared / unit
         origin = shared[0] + (shared - shared[0]).mean(axis=0)
-        rows = np.insert(values[starts[0] : stops[-1]] - origin, 0, 1, axis=1)
+        rows = np.insert(values[starts[0] : stops[-1]] / unit - origin, 0, 1, axis=1)
         pieces = np.split(rows, np.append(starts[1:], [starts[-1], *stops[:-1]]) - starts[0])
         before, after = np.split(np.array([piece.T @ piece for piece in pieces]), 2)
         totals = before[::-1].cumsum(axis=0)[::-1] + after.cumsum(axis=0)
         n, sums = totals[:, 0, 0], totals[:, 0, 1:]
         scatter = totals[:, 1:, 1:] - sums[:, :, None] * sums[:, None, :] / n[:, None, None]
-        return cls(stops - starts, origin + sums / n[:, None], scatter)
+        return cls(stops - starts, (origin + sums / n[:, None]) * unit, scatter, np.tile(unit, (len(n), 1)))
 
     def merged(self) -> "Moments":
         """Return the one summary of all the rows that these summaries describe."""
-        n = self.n.sum()
-        offsets = self.mean - self.mean[0]
+        n, unit = self.n.sum(), self.unit.max(axis=0)
+        means, shrink = self.mean / unit, self.unit / unit
+        offsets = means - means[0]
         shift = self.n @ offsets / n
         offsets -= shift
-        scatter = self.scatter.sum(axis=0) + (offsets.T * self.n) @ offsets
-        return Moments(n[None], (self.mean[0] + shift)[None], scatter[None])
+        scatter = (self.scatter * shrink[:, :, None] * shrink[:, None, :]).sum(axis=0) + (offsets.T * self.n) @ offsets
+        return Moments(n[None], ((means[0] + shift) * unit)[None], scatter[None], unit[None])
 
     def using(self, features: np.ndarray) -> "Moments":
         """Keep the numbered features and the target. A table of numbers adds an axis with one entry per line."""
         columns = np.insert(features, features.shape[-1], -1, axis=-1)
         n = self.n.reshape(-1, *[1] * (features.ndim - 1))
-        return Moments(n, self.mean[:, columns], self.scatter[:, columns[..., :, None], columns[..., None, :]])
+        scatter = self.scatter[:, columns[..., :, None], columns[..., None, :]]
+        return Moments(n, self.mean[:, columns], scatter, self.unit[:, columns])
 
 
 class Fit(NamedTuple):
@@ -82,14 +94,14 @@ class Fit(NamedTuple):
 
     def predict(self, inputs: np.ndarray) -> np.ndarray:
         """Predict for ``inputs`` of shape (models, rows, features)."""
-        standardised = (inputs - self.train_mean[..., None, :]) / self.train_scale[..., None, :]
-        return self.intercept[..., None] + np.matvec(standardised, self.coefficient)
+        centred = inputs - self.train_mean[..., None, :]
+        return self.intercept[..., None] + np.matvec(centred, self.coefficient / self.train_scale)
 
 
 def scaler(moments: Moments) -> tuple[np.ndarray, np.ndarray]:
     """Return the features' means and population deviations; a constant feature has scale 1."""
     deviation = np.sqrt(np.diagonal(moments.scatter, axis1=-2, axis2=-1)[..., :-1] / moments.n[..., None])
-    return moments.mean[..., :-1], np.where(deviation > 0, deviation, 1.0)
+    return moments.mean[..., :-1], np.where(deviation > 0, deviation * moments.unit[..., :-1], 1.0)
 
 
 @dataclass(frozen=True)
@@ -119,27 +131,28 @@ class LinearModel:
         return self.kind != "linear" and self.penalty > 0
 
     def fit(self, moments: Moments) -> Fit:
-        """Fit one model per summary. One whose squares overflowed gets NaN coefficients and spares the others."""
-        usable = np.isfinite(moments.scatter).all(axis=(-2, -1))
-        moments = moments._replace(scatter=np.where(usable[..., None, None], moments.scatter, 0))
+        """Fit one model per summary."""
+        if not np.isfinite(moments.scatter).all():
+            raise ArithmeticError("a model cannot be fitted on values that are not finite")
         mean, scale = scaler(moments)
+        spread, label_unit = scale / moments.unit[..., :-1], moments.unit[..., -1]
         covariance = moments.scatter / moments.n[..., None, None]
-        gram = covariance[..., :-1, :-1] / scale[..., :, None] / scale[..., None, :]
-        cross = covariance[..., :-1, -1] / scale
+        gram = covariance[..., :-1, :-1] / spread[..., :, None] / spread[..., None, :]
+        cross = covariance[..., :-1, -1] / spread
 
         if not self.is_penalised:
             coefficient = _least_squares(gram, cross)
         elif self.kind == "ridge":
             coefficient = _solve(gram, cross, self.penalty / moments.n[..., None])
         else:
-            coefficient = _share_among_copies(_lasso(gram, cross, self.penalty), gram)
-        coefficient = np.where(usable[..., None], coefficient, np.nan)
+            coefficient = _share_among_copies(_lasso(gram, cross, self.penalty / label_unit[..., None]), gram)
 
         label_mean = moments.mean[..., -1]
         intercept = label_mean if self.fit_intercept else np.zeros_like(label_mean)
         explained = np.vecdot(coefficient, 2 * cross - np.matvec(gram, coefficient))
-        train_mse = np.maximum(covariance[..., -1, -1] - explained, 0) + (label_mean - intercept) ** 2
-        return Fit(moments.n, mean, scale, coefficient, intercept, train_mse)
+        unexplained = np.maximum(covariance[..., -1, -1] - explained, 0) * label_unit * label_unit
+        train_mse = unexplained + (label_mean - intercept) ** 2
+        return Fit(moments.n, mean, scale, coefficient * label_unit[..., None], intercept, train_mse)
 
     def fit_rows(self, values: np.ndarray) -> Fit:
         """Fit one model on all rows of ``values``, whose last column is the target.
@@ -164,7 +177,7 @@ def _least_squares(gram: np.ndarray, cross: np.ndarray) -> np.ndarray:
     return np.where(np.diagonal(gram, axis1=-2, axis2=-1) > 0, coefficient, 0.0)
 
 
-def _lasso(gram: np.ndarray, cross: np.ndarray, penalty: float) -> np.ndarray:
+def _lasso(gram: np.ndarray, cross: np.ndarray, penalty: np.ndarray) -> np.ndarray:
     """Solve by the active-set method of Osborne, Presnell and Turlach (2000).
 
     With the signs fixed the problem is a linear system. Each step solves it, stopping early where a coefficient

@@ -34,7 +34,7 @@ def fit_nonlinear(rows: DataFrame, design: Design, moments: Moments, penalty: fl
     n, sums = totals[0, 0], totals[0, 1:]
     # Terms are bounded, so plain sums are accurate. The floor keeps a constant term from being scaled up to noise.
     scatter = totals[1:, 1:] - np.outer(sums, sums) / n + 1e-9 * n * np.eye(len(sums))
-    fit = LinearModel("ridge", penalty).fit(Moments(np.array(n), sums / n, scatter))
+    fit = LinearModel("ridge", penalty).fit(Moments(np.array(n), sums / n, scatter, np.ones(len(sums))))
 
     weights = fit.coefficient / fit.train_scale
     parameters = (mean, scale, _steadied(weights), _steadied(fit.intercept - weights @ fit.train_mean))

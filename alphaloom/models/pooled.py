@@ -25,7 +25,7 @@ from alphaloom.models.metrics import error_metrics
 from alphaloom.models.scoring import linear_prediction, score
 from alphaloom.operators.per_series import as_vector, to_matrix, to_table
 
-_MOMENTS_SCHEMA = "day date, n bigint, mean array<double>, scatter array<double>"
+_MOMENTS_SCHEMA = "day date, n bigint, mean array<double>, scatter array<double>, unit array<double>"
 
 
 @dataclass(frozen=True)
@@ -85,8 +85,8 @@ def pooled_folds(rows: DataFrame, design: Design, model: LinearModel, folds: Fol
     def evaluate(days: pa.Table) -> pa.Table:
         train_days, test_days = (days.filter(pc.field("fold_role") == role) for role in ("train", "test"))
         fit, test = model.fit(_as_moments(train_days).merged()), _as_moments(test_days).merged()
-        error_weights = np.append(-fit.coefficient / fit.train_scale, 1)
-        label_mean, variance = test.mean[:, -1], test.scatter[:, -1, -1] / test.n
+        error_weights = np.append(-fit.coefficient / fit.train_scale, 1) * test.unit[0]
+        label_mean, variance = test.mean[:, -1], test.scatter[:, -1, -1] * test.unit[:, -1] ** 2 / test.n
         bias = label_mean - fit.predict(test.mean[:, None, :-1])[:, 0]
         results = {
             "fold": days["fold"].to_numpy()[:1],
@@ -100,9 +100,10 @@ def pooled_folds(rows: DataFrame, design: Design, model: LinearModel, folds: Fol
 
     # One row per date, so numbering them needs no key and a fold's group is no larger than the calendar.
     members = assign_folds(_daily_moments(rows, design), Series((), "day"), folds)
-    errors = [F.col(name) for name in ("mse", "zero_mse", "variance")]
+    metrics = error_metrics(F.sqrt("mse"), F.sqrt("zero_mse"), F.col("variance"))
     evaluated = members.groupBy("fold").applyInArrow(evaluate, schema)
-    return evaluated.select("*", F.lit(list(design.features)).alias("features"), *error_metrics(*errors)).drop(*errors)
+    described = evaluated.select("*", F.lit(list(design.features)).alias("features"), *metrics)
+    return described.drop("mse", "zero_mse", "variance")
 
 
 def pooled_forecasts(rows: DataFrame, design: Design, fold_models: DataFrame) -> DataFrame:
@@ -153,5 +154,5 @@ def _merge_days(summaries: DataFrame) -> DataFrame:
 
 
 def _as_moments(summaries: pa.Table | pa.RecordBatch) -> Moments:
-    mean = to_matrix(summaries["mean"])
-    return Moments(summaries["n"].to_numpy(), mean, to_matrix(summaries["scatter"]).reshape(*mean.shape, -1))
+    mean, scatter, unit = (to_matrix(summaries[name]) for name in ("mean", "scatter", "unit"))
+    return Moments(summaries["n"].to_numpy(), mean, scatter.reshape(*mean.shape, -1), unit)

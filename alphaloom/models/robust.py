@@ -55,5 +55,5 @@ def huber_slope(x: np.ndarray, y: np.ndarray, limit: float) -> float:
         step *= _STEP_LENGTHS[np.argmax(descent >= -1e-6 * descent[-1])]
         line += step
         if np.abs(step).max() <= 1e-13 * (limit + np.abs(line).max()):
-            break
-    return line[1] / spread
+            return line[1] / spread
+    raise ArithmeticError("the Huber fit did not converge")

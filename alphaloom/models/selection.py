@@ -55,7 +55,8 @@ def select_forward(rows: DataFrame, design: Design, model: LinearModel, folds: F
         for _ in range(min(count, len(names))):
             subsets = np.array([[*chosen, feature] for feature in range(len(names)) if feature not in chosen])
             predictions = model.fit(moments.using(subsets)).predict(tests[:, :, subsets].swapaxes(1, 2))
-            rmse = np.sqrt(np.square(predictions - tests[:, None, :, -1]).mean(axis=(0, 2)))
+            misses = np.concatenate(predictions - tests[:, None, :, -1], axis=1)
+            rmse = np.hypot.reduce(misses, axis=1, initial=0) / np.sqrt(misses.shape[1])
             winner = np.argmax(rmse <= rmse.min() * _TIE)
             chosen.append(subsets[winner, -1])
             errors.append(rmse[winner])

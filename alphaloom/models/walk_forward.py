@@ -114,6 +114,8 @@ def _forecast_schema(design: Design) -> str:
 def _forecast_rows(
     design: Design, dates: np.ndarray, values: np.ndarray, tested: np.ndarray, predictions: np.ndarray
 ) -> dict[str, np.ndarray]:
+    if np.isnan(predictions).any():
+        raise ArithmeticError("the model gave no prediction for a tested row")
     return {
         design.series.time: dates[tested].ravel(),
         "fold": np.arange(len(tested)).repeat(tested.shape[1]),

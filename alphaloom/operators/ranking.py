@@ -15,8 +15,8 @@ def rank_within(
     """Add a column ``struct(before, tied, size)`` for each ranking, given as name and ascending sort columns.
 
     ``before`` counts the group's rows that sort strictly earlier, ``tied`` those that sort equal, the row
-    included, and ``size`` all of them. Sort columns must hold no NULLs. Groups of more than ``max_rows`` rows
-    are ranked by many tasks.
+    included, and ``size`` all of them. NULLs sort first and tie with each other, and a NULL key is a group.
+    Groups of more than ``max_rows`` rows are ranked by many tasks, with the same result.
     """
     small, large = split_crowded(materialize(df), keys, max_rows)
     for name, order in rankings.items():
@@ -25,7 +25,7 @@ def rank_within(
         return small
     ranked = large
     for name, order in rankings.items():
-        ranked = ranked.join(_rank_values_by_slice(large, keys, name, order), [*keys, *order])
+        ranked = _join_with_nulls(ranked, _rank_values_by_slice(large, keys, name, order), [*keys, *order])
     return small.unionByName(ranked)
 
 
@@ -53,4 +53,10 @@ def _rank_values_by_slice(df: DataFrame, keys: Sequence[str], name: str, order:
     rank = F.struct(
         (through - F.col("_tied")).alias("before"), F.col("_tied").alias("tied"), F.col("_size").alias("size")
     )
-    return values.join(offsets, [*keys, SLICE]).select(*keys, *order, rank.alias(name))
+    return _join_with_nulls(values, offsets, [*keys, SLICE]).select(*keys, *order, rank.alias(name))
+
+
+def _join_with_nulls(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Join on one struct of the columns, inside which NULL equals NULL."""
+    key = F.struct(*on)
+    return left.withColumn("_on", key).join(right.withColumn("_on", key).drop(*on), "_on").drop("_on")
