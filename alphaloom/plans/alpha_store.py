@@ -1,29 +1,45 @@
 """A stored table of betas and alphas that follows new, late and restated prices."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from alphaloom.functions.windows import lag
 from alphaloom.operators.alpha import ALPHA_COLUMNS, BETA_WINDOW, PRICES, add_residual_alpha, common_prices
-from alphaloom.sources.partitioned_table import PartitionedTable, by_period
+from alphaloom.session import run_together
+from alphaloom.sources.partitioned_table import PartitionedTable, by_hash, by_period, recorded_buckets
 from alphaloom.sources.storage import Location, temporary
 from alphaloom.sources.tables import WEEKLY_PRICES
 
 _PRICE_SCHEMA = "symbol string, price_date date, price_id bigint, adj_close double"
 _ALPHA_SCHEMA = "symbol string, price_date date" + "".join(f", {name} double" for name in ALPHA_COLUMNS)
+_TAIL_SCHEMA = "symbol string, dates array<date>, is_whole boolean"
 
 
 class AlphaStore:
-    """The rows of ``asset_alpha`` for a fixed table of ``assets``, with the current prices that they rest on."""
+    """The rows of ``asset_alpha`` for a fixed table of ``assets``, with the current prices that they rest on.
+
+    Both are partitioned by period and symbol. Frames count rows, so no fixed span of days is sure to hold one.
+    Each asset's tail, the dates of its newest rows, therefore tells how far back a change needs prices.
+    """
 
     def __init__(
-        self, location: Location, assets: DataFrame, window: int = BETA_WINDOW, months_per_partition: int = 12
+        self,
+        location: Location,
+        assets: DataFrame,
+        window: int = BETA_WINDOW,
+        months_per_partition: int = 12,
+        buckets: int | None = None,
     ) -> None:
-        period = by_period(PRICES.time, months_per_partition)
-        self._prices = PartitionedTable(location / "prices", _PRICE_SCHEMA, period)
-        self._alpha = PartitionedTable(location / "alpha", _ALPHA_SCHEMA, period)
         self._assets = assets.select("symbol", "benchmark")
         self._window = window
+        self._buckets = recorded_buckets(location, self._assets, buckets)
+        bucket = by_hash("symbol", self._buckets)
+        partition = by_period(PRICES.time, months_per_partition) * self._buckets + bucket
+        self._prices = PartitionedTable(location / "prices", _PRICE_SCHEMA, partition)
+        self._alpha = PartitionedTable(location / "alpha", _ALPHA_SCHEMA, partition)
+        self._tails = PartitionedTable(location / "tails", _TAIL_SCHEMA, bucket)
 
     def refresh(self, deliveries: DataFrame) -> None:
         """Apply price deliveries, in any order and any number of times. If stopped, call it again with the same.
@@ -31,14 +47,13 @@ class AlphaStore:
         An asset is recomputed only if its own or its benchmark's price really changed, and its rows are replaced
         only from that date on. Prices are stored last, so a rerun finds the same changes.
         """
-        stored = self._prices.read()
-        with temporary(_newer_prices(WEEKLY_PRICES.current(deliveries), stored)) as news:
-            periods = self._prices.partitions_of(news)
-            prices = stored.join(news, PRICES.columns, "left_anti").unionByName(news.drop("changed"))
-            with temporary(self._affected_assets(news.where("changed"))) as affected:
-                if not affected.isEmpty():
-                    self._recompute(affected, prices)
-            self._prices.replace(news.select(*PRICES.columns), news.drop("changed"), periods)
+        periods = self._prices.partitions_of(deliveries)
+        newer = _newer_prices(WEEKLY_PRICES.current(deliveries), self._prices.read(periods))
+        with temporary(newer) as news:
+            affected = self._affected_assets(news.where("changed"))
+            if buckets := self._tails.partitions_of(affected):
+                self._recompute(affected, news.drop("changed"), buckets)
+            self._prices.replace(news.select(*PRICES.columns), news.drop("changed"))
 
     def read(self) -> DataFrame:
         """Return the table as it is now; later refreshes don't affect the result."""
@@ -50,24 +65,63 @@ class AlphaStore:
         links = self._assets.withColumn("series", F.explode(F.array("symbol", "benchmark")))
         return links.join(earliest, "series").groupBy(*self._assets.columns).agg(F.min("since").alias("since"))
 
-    def _recompute(self, affected: DataFrame, prices: DataFrame) -> None:
-        day = F.col(PRICES.time)
-
-        def near_change(rows: int) -> Column:
-            return F.coalesce(lag(day, PRICES, -rows) >= F.col("since"), F.lit(True))
-
-        # The last row before a change is replaced too, as its label is the next row's alpha. It needs a full frame.
-        paired = common_prices(affected, prices, "benchmark").join(affected.select("symbol", "since"), "symbol")
-        tail = paired.withColumns({"replaced": near_change(1), "needed": near_change(1 + self._window)}).where("needed")
-        alpha = add_residual_alpha(tail, PRICES, window=self._window).where("replaced")
-        with temporary(alpha.select(*PRICES.columns, *ALPHA_COLUMNS)) as fresh:
-            starts = fresh.select(*PRICES.columns).union(affected.select("symbol", "since"))
-            first_period = min(self._alpha.partitions_of(starts))
-            periods = {period for period in self._alpha.partitions() if period >= first_period}
-            stale = starts.groupBy("symbol").agg(F.min(day).alias("stale_from"))
-            kept = self._alpha.read(periods).join(stale, "symbol", "left")
-            kept = kept.where(F.col("stale_from").isNull() | (day < F.col("stale_from"))).drop("stale_from")
-            self._alpha.overwrite(periods, kept.unionByName(fresh))
+    def _recompute(self, affected: DataFrame, news: DataFrame, buckets: set[int]) -> None:
+        with ExitStack() as scratch:
+            affected = scratch.enter_context(temporary(self._with_reach(affected, self._tails.read(buckets))))
+            needs = affected.select(F.explode(F.array("symbol", "benchmark")), "read_from").toDF(*PRICES.columns)
+            stored = self._prices.read(self._from(self._prices, needs))
+            prices = stored.join(news, PRICES.columns, "left_anti").unionByName(news)
+            limits = affected.select("symbol", "since", "read_from")
+            paired = common_prices(affected, prices, "benchmark").join(limits, "symbol")
+
+            # The last row before a change is replaced too, as its label is the next row's alpha.
+            replaced = F.coalesce(lag(F.col(PRICES.time), PRICES, -1) >= F.col("since"), F.lit(True)).alias("replaced")
+            alpha = add_residual_alpha(paired.where("price_date >= read_from"), PRICES, window=self._window)
+            rows = scratch.enter_context(temporary(alpha.select(*PRICES.columns, *ALPHA_COLUMNS, replaced)))
+            run_together(
+                news.sparkSession,
+                lambda: self._replace_rows(affected, rows.where("replaced").drop("replaced")),
+                lambda: self._tails.replace(affected.select("symbol"), self._new_tails(affected, rows), buckets),
+            )
+
+    def _with_reach(self, affected: DataFrame, tails: DataFrame) -> DataFrame:
+        """Add ``read_from``, the date from which prices give a full frame to the last row before the change.
+
+        ``dates`` become those of the tail before that, and ``is_whole`` tells that no older rows exist.
+        """
+        is_whole = F.coalesce("is_whole", F.lit(True))
+        frame_start = F.get(_before(F.col("dates"), F.col("since")), self._window)
+        first_row = F.when(is_whole, F.least(F.array_min("dates"), "since"))
+        read_from = F.coalesce(frame_start, first_row, F.expr("DATE'0001-01-01'"))
+        reach = {"read_from": read_from, "is_whole": is_whole | frame_start.isNull()}
+        reaching = affected.join(tails, "symbol", "left").withColumns(reach)
+        return reaching.withColumn("dates", _before(F.col("dates"), F.col("read_from")))
+
+    def _new_tails(self, affected: DataFrame, rows: DataFrame) -> DataFrame:
+        """Keep two frames' worth of dates, newest first, which covers corrections up to one frame back."""
+        length = 2 * (self._window + 1)
+        recomputed = rows.groupBy("symbol").agg(F.collect_list(PRICES.time).alias("recomputed"))
+        dates = F.sort_array(F.flatten(F.array_compact(F.array("dates", "recomputed"))), asc=False)
+        is_whole = F.col("is_whole") & (F.size(dates) <= length)
+        tails = affected.join(recomputed, "symbol", "left")
+        return tails.select("symbol", F.slice(dates, 1, length).alias("dates"), is_whole.alias("is_whole"))
+
+    def _replace_rows(self, affected: DataFrame, fresh: DataFrame) -> None:
+        starts = fresh.select(*PRICES.columns).union(affected.select("symbol", "since"))
+        partitions = self._from(self._alpha, starts)
+        stale = starts.groupBy("symbol").agg(F.min(PRICES.time).alias("stale_from"))
+        kept = self._alpha.read(partitions).join(stale, "symbol", "left")
+        kept = kept.where("stale_from IS NULL OR price_date < stale_from").drop("stale_from")
+        self._alpha.overwrite(partitions, kept.unionByName(fresh))
+
+    def _from(self, table: PartitionedTable, starts: DataFrame) -> set[int]:
+        """Return the stored partitions that can hold the symbols of ``starts`` on or after their dates."""
+        first = {part % self._buckets: part for part in sorted(table.partitions_of(starts), reverse=True)}
+        return {part for part in table.partitions() if part >= first.get(part % self._buckets, part + 1)}
+
+
+def _before(dates: Column, limit: Column) -> Column:
+    return F.filter(dates, lambda day: day < limit)
 
 
 def _newer_prices(arrived: DataFrame, stored: DataFrame) -> DataFrame:

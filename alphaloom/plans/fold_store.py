@@ -1,5 +1,7 @@
 """Stored fold models that are refitted only when their training rows change."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from alphaloom.models.fitting import FIT_SCHEMA, fit_folds
 from alphaloom.models.folds import Folds, fold_ranges, tested_rows
 from alphaloom.models.linear import LinearModel
 from alphaloom.models.scoring import score
-from alphaloom.sources.partitioned_table import PartitionedTable, by_hash
+from alphaloom.sources.partitioned_table import PartitionedTable, by_hash, recorded_buckets
 from alphaloom.sources.storage import Location, temporary
 
 
@@ -19,13 +21,15 @@ class FoldModelStore:
     Rows need a ``row_id`` that changes whenever their values do, as a feed's delivery id does.
     """
 
-    def __init__(self, location: Location, design: Design, model: LinearModel, folds: Folds, buckets: int = 8) -> None:
+    def __init__(
+        self, location: Location, design: Design, model: LinearModel, folds: Folds, buckets: int | None = None
+    ) -> None:
         keys = design.series.keys
         schema = "".join(f"{key} string, " for key in keys) + (
             f"fold int, {FIT_SCHEMA}, features array<string>, train_end date, fingerprint array<bigint>, "
             "fitted_by string"
         )
-        self._table = PartitionedTable(location, schema, by_hash(keys[0], buckets))
+        self._table, self._buckets = PartitionedTable(location, schema), buckets
         self._design, self._model, self._folds = design, model, folds
         self._fold = [*keys, "fold"]
 
@@ -40,7 +44,10 @@ class FoldModelStore:
         with temporary(differing.select(*self._fold, "train_end", "fingerprint")) as outdated:
             to_fit = outdated.where(F.col("fingerprint").isNotNull())
             fitted = fit_folds(rows, self._design, self._model, self._folds, only=to_fit).join(to_fit, self._fold)
-            self._table.replace(outdated.select(*self._fold), fitted.withColumn("fitted_by", F.lit(label)))
+            key = self._fold[0]
+            buckets = recorded_buckets(self._table.location, outdated.select(key), self._buckets)
+            table = replace(self._table, partition=by_hash(key, buckets))
+            table.replace(outdated.select(*self._fold), fitted.withColumn("fitted_by", F.lit(label)))
 
     def read(self) -> DataFrame:
         """Return the model table."""

@@ -17,6 +17,9 @@ from alphaloom.sources.storage import Location, parquet_writer
 
 PART = "part"
 
+KEYS_PER_BUCKET = 256
+_MAX_BUCKETS = 8192
+
 
 def by_period(time: str, months: int) -> Column:
     """Partition by runs of ``months`` calendar months, for tables whose updates mostly concern recent dates."""
@@ -29,13 +32,31 @@ def by_hash(key: str, buckets: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
 
+def recorded_buckets(folder: Location, keys: DataFrame, wanted: int | None = None) -> int:
+    """Return the number of buckets of the tables in ``folder``, which must never change once rows are stored.
+
+    The first call records it: the ``wanted`` number, or else one that suits the distinct rows of ``keys``.
+    """
+    record = folder / "_buckets.json"
+    if not record.exists():
+        record.write_json(wanted or min(keys.distinct().count() // KEYS_PER_BUCKET + 1, _MAX_BUCKETS))
+    buckets = record.read_json()
+    if wanted not in (None, buckets):
+        raise ValueError(f"{folder.path} was created with {buckets} buckets, not {wanted}")
+    return buckets
+
+
 @dataclass(frozen=True, eq=False)
 class PartitionedTable:
-    """The table at ``location``, empty until first written. ``partition`` is ``by_period`` or ``by_hash``."""
+    """The table at ``location``, empty until first written.
+
+    Writing needs the ``partition`` of each row: ``by_period``, ``by_hash``, or the former times the number of
+    buckets plus the latter.
+    """
 
     location: Location
     schema: str | StructType
-    partition: Column
+    partition: Column | None = None
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """Return the rows of all or some partitions as they are now; later updates don't affect the result."""

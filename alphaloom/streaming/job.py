@@ -2,18 +2,17 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
-from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from alphaloom.operators.cleaning import latest_versions
+from alphaloom.operators.resample import WEEK
 from alphaloom.session import run_together, setting
-from alphaloom.sources.partitioned_table import PART, PartitionedTable
-from alphaloom.sources.storage import Location, parquet_writer, temporary
+from alphaloom.sources.partitioned_table import PartitionedTable, by_hash, by_period, recorded_buckets
+from alphaloom.sources.storage import Location, temporary
 from alphaloom.sources.tables import Table
 
 MAX_BYTES_PER_BATCH = 16 * 2**30
@@ -88,21 +87,21 @@ class AppendingJob(StreamJob):
 
 
 class RevisingJob(StreamJob):
-    """A job whose rows corrections can change or remove.
+    """A job whose weekly rows corrections can change or remove.
 
-    A running aggregate cannot take back a week's high or fall back on an older price. So deliveries are appended
-    to a log, and every ``scope`` that a batch touches is recomputed from the current version of its ``entry`` rows
-    and replaced in the table. Log and table share ``partition``, a function of the scope, so only touched
-    partitions are read. A batch that is repeated after a stop only adds copies to the log, which change nothing.
+    A running aggregate cannot take back a week's high. So a log holds the latest delivery of every ``entry``, and
+    each ``scope`` that a batch touches is recomputed from its entries and replaced in both log and table. The two
+    are partitioned alike, by period and, if the scope has one, by symbol, so a batch reads and rewrites only the
+    partitions that it touches. Repeating a batch after a stop gives the same rows, whichever of them was written.
     """
 
     scope: tuple[str, ...]
     entry: tuple[str, ...]
     delivery_id: str
 
-    def __init__(self, folder: Location, partition: Column) -> None:
+    def __init__(self, folder: Location, months_per_partition: int = 6, buckets: int | None = None) -> None:
         super().__init__(folder)
-        self._table = PartitionedTable(folder / "table", self.schema, partition)
+        self._months, self._buckets = months_per_partition, buckets
 
     @abstractmethod
     def entries(self, *streams: DataFrame) -> DataFrame:
@@ -116,25 +115,27 @@ class RevisingJob(StreamJob):
         return self.entries(*streams).writeStream.foreachBatch(lambda batch, _: self.apply(batch))
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return PartitionedTable(self.folder / "table", self.schema).read()
 
-    def relevant(self, batch: DataFrame, logged: DataFrame, stored: DataFrame) -> DataFrame:
-        """Return the entries to recompute from. Override this where the ``stored`` rows make most of the log moot."""
-        return logged
+    def current_entries(self, batch: DataFrame, logged: DataFrame, touched: DataFrame) -> DataFrame:
+        """Return the latest delivery of each entry of the ``touched`` scopes. No others reach the aggregate."""
+        entries = batch.unionByName(logged.join(touched, list(self.scope), "left_semi"))
+        return latest_versions(entries, [*self.scope, *self.entry], self.delivery_id)
 
     def apply(self, batch: DataFrame) -> None:
         """Log one batch of entries and revise the scopes that it touches."""
-        log, table = (self.folder / "log").path, self._table
-        placed = batch.withColumn(PART, table.partition)
-        with ExitStack() as scratch:
-
-            def find_scopes() -> tuple[DataFrame, set[int]]:
-                scopes = scratch.enter_context(temporary(batch.select(*self.scope).distinct()))
-                return scopes, table.partitions_of(scopes)
-
-            appender = parquet_writer(placed.hint("rebalance", PART)).partitionBy(PART).mode("append")
-            _, (touched, partitions) = run_together(batch.sparkSession, lambda: appender.save(log), find_scopes)
-            logged = self.folder.spark.read.schema(placed.schema).parquet(log).where(F.col(PART).isin(partitions))
-            entries = self.relevant(batch, logged.drop(PART), table.read(partitions))
-            current = latest_versions(entries, [*self.scope, *self.entry], self.delivery_id)
-            table.replace(touched, self.compute(current.join(touched, list(self.scope), "left_semi")), partitions)
+        with temporary(batch.select(*self.scope).distinct()) as touched:
+            partition = by_period(WEEK, self._months)
+            if "symbol" in self.scope:
+                buckets = recorded_buckets(self.folder, touched.select("symbol"), self._buckets)
+                partition = partition * buckets + by_hash("symbol", buckets)
+            log = PartitionedTable(self.folder / "log", batch.schema, partition)
+            table = PartitionedTable(self.folder / "table", self.schema, partition)
+
+            partitions = table.partitions_of(touched)
+            with temporary(self.current_entries(batch, log.read(partitions), touched)) as current:
+                run_together(
+                    batch.sparkSession,
+                    lambda: log.replace(touched, current, partitions),
+                    lambda: table.replace(touched, self.compute(current), partitions),
+                )

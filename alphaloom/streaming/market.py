@@ -12,7 +12,8 @@ from alphaloom.operators.bars import weekly_bars
 from alphaloom.operators.cleaning import drop_incomplete, null_non_finite
 from alphaloom.operators.resample import WEEK, aggregate_weeks, latest_known
 from alphaloom.plans.alpha_store import AlphaStore
-from alphaloom.sources.partitioned_table import PartitionedTable, by_hash, by_period
+from alphaloom.session import run_together
+from alphaloom.sources.partitioned_table import PartitionedTable, by_hash, by_period, recorded_buckets
 from alphaloom.sources.search_exports import newest_exports, weekly_interest
 from alphaloom.sources.storage import Location, temporary
 from alphaloom.sources.tables import PRICE_BARS, SEARCH_EXPORTS, WEEKLY_PRICES
@@ -40,9 +41,6 @@ class WeeklyBars(RevisingJob):
         "volume bigint, n_bars bigint"
     )
 
-    def __init__(self, folder: Location, months_per_partition: int = 6) -> None:
-        super().__init__(folder, by_period(WEEK, months_per_partition))
-
     def entries(self, bars: DataFrame) -> DataFrame:
         return null_non_finite(bars).drop("received_at").withColumn(WEEK, week_end(F.col("bar_ts"), FRIDAY))
 
@@ -60,9 +58,6 @@ class AlignedSources(RevisingJob):
     scope, entry, delivery_id = ("symbol", WEEK), ("is_bar", "time"), "id"
     schema = "symbol string, week_end date, adj_close double, close_px double, volume bigint"
 
-    def __init__(self, folder: Location, months_per_partition: int = 6) -> None:
-        super().__init__(folder, by_period(WEEK, months_per_partition))
-
     def entries(self, prices: DataFrame, bars: DataFrame) -> DataFrame:
         adjusted = prices.selectExpr(
             "symbol", "false AS is_bar", "CAST(price_date AS timestamp_ntz) AS time", "price_id AS id", "adj_close"
@@ -78,32 +73,51 @@ class AlignedSources(RevisingJob):
         return drop_incomplete(aggregate_weeks(current, series, closes | {"volume": volume}))
 
 
-class PriceBoard(RevisingJob):
+class PriceBoard(StreamJob):
     """Keeps each symbol's two newest known weekly prices and the return between them.
 
     A stored row also carries ``recent``, the symbol's deliveries from the older of the two dates on. Those and
-    the batch decide the next row. Only when one of them is withdrawn must the log supply older prices.
+    the batch decide the next row. Only when one of them is withdrawn must the log supply older prices,
+    and then only that symbol's bucket of it is read.
     """
 
     inputs = (WEEKLY_PRICES,)
-    scope, entry, delivery_id = ("symbol",), ("price_date",), "price_id"
     schema = (
         "symbol string, price_date date, adj_close double, previous_date date, previous_close double, "
         "last_return double, recent array<struct<price_date date, price_id bigint, adj_close double>>"
     )
 
-    def __init__(self, folder: Location, buckets: int = 8) -> None:
-        super().__init__(folder, by_hash("symbol", buckets))
-
-    def entries(self, prices: DataFrame) -> DataFrame:
-        return null_non_finite(prices).drop("received_at")
+    def __init__(self, folder: Location, buckets: int | None = None) -> None:
+        super().__init__(folder)
+        self._buckets = buckets
 
-    def relevant(self, batch: DataFrame, logged: DataFrame, stored: DataFrame) -> DataFrame:
-        recent = stored.select("symbol", F.inline("recent"))
-        withdrawn = recent.dropna().join(batch.where("adj_close IS NULL"), PRICES.columns, "left_semi")
-        return batch.unionByName(recent).unionByName(logged.join(withdrawn, "symbol", "left_semi"))
+    def writer(self, prices: DataFrame) -> DataStreamWriter:
+        return prices.writeStream.foreachBatch(lambda batch, _: self.apply(batch))
 
-    def compute(self, current: DataFrame) -> DataFrame:
+    def apply(self, batch: DataFrame) -> None:
+        """Revise the rows of the symbols in a batch of deliveries, and log the latest version of each price."""
+        with temporary(WEEKLY_PRICES.current(batch).drop("received_at")) as arrived:
+            symbols = arrived.select("symbol").distinct()
+            buckets = recorded_buckets(self.folder, symbols, self._buckets)
+            bucket = by_hash("symbol", buckets)
+            board = PartitionedTable(self.folder / "table", self.schema, bucket)
+            log = PartitionedTable(self.folder / "log", arrived.schema, by_period(PRICES.time, 12) * buckets + bucket)
+            periods = log.partitions_of(arrived)
+            touched = {part % buckets for part in periods}
+
+            recent = board.read(touched).join(symbols, "symbol", "left_semi").select("symbol", F.inline("recent"))
+            withdrawn = recent.dropna().join(arrived.where("adj_close IS NULL"), PRICES.columns, "left_semi")
+            emptied = board.partitions_of(withdrawn)
+            older = log.read({part for part in log.partitions() if part % buckets in emptied})
+            entries = arrived.unionByName(recent).unionByName(older.join(withdrawn, "symbol", "left_semi"))
+            run_together(
+                batch.sparkSession,
+                lambda: board.replace(symbols, self._rows(WEEKLY_PRICES.latest(entries)), touched),
+                lambda: log.overwrite(periods, WEEKLY_PRICES.latest(log.read(periods).unionByName(arrived))),
+            )
+
+    @staticmethod
+    def _rows(current: DataFrame) -> DataFrame:
         # One entry per date, so the calendar bounds the list.
         newest_first = F.sort_array(F.collect_list(F.struct("price_date", "price_id", "adj_close")), asc=False)
         listed = current.groupBy("symbol").agg(newest_first.alias("entries"))
@@ -120,7 +134,8 @@ class PriceBoard(RevisingJob):
         )
 
     def read(self) -> DataFrame:
-        return super().read().where(F.col("price_date").isNotNull()).drop("recent")
+        board = PartitionedTable(self.folder / "table", self.schema).read()
+        return board.where(F.col("price_date").isNotNull()).drop("recent")
 
 
 class LiveAlpha(StreamJob):
@@ -146,17 +161,19 @@ class LiveSearchInterest(StreamJob):
     inputs = (SEARCH_EXPORTS,)
     schema = "symbol string, week_end date, interest bigint, export_id bigint"
 
-    def __init__(self, folder: Location, buckets: int = 8) -> None:
+    def __init__(self, folder: Location, buckets: int | None = None) -> None:
         super().__init__(folder)
-        self._table = PartitionedTable(folder / "table", self.schema, by_hash("symbol", buckets))
+        self._buckets = buckets
 
     def writer(self, exports: DataFrame) -> DataStreamWriter:
         return newest_exports(exports).writeStream.outputMode("update").foreachBatch(lambda batch, _: self.apply(batch))
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return PartitionedTable(self.folder / "table", self.schema).read()
 
     def apply(self, batch: DataFrame) -> None:
         """Replace all weeks of the symbols in a batch of newest exports."""
         with temporary(batch) as exports:
-            self._table.replace(exports.select("symbol"), weekly_interest(exports))
+            symbols = exports.select("symbol")
+            bucket = by_hash("symbol", recorded_buckets(self.folder, symbols, self._buckets))
+            PartitionedTable(self.folder / "table", self.schema, bucket).replace(symbols, weekly_interest(exports))

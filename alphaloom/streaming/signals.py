@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from alphaloom.models.metrics import forecast_metrics
 from alphaloom.models.scoring import model_features, score, trade_signal
 from alphaloom.operators.cleaning import drop_incomplete, null_non_finite
-from alphaloom.sources.partitioned_table import by_period
 from alphaloom.sources.storage import Location
 from alphaloom.sources.tables import SIGNAL_ROWS
 from alphaloom.streaming.job import AppendingJob, RevisingJob, first_deliveries
 
+_MODEL_COPIES = 32
+
 
 class SignalScoring(AppendingJob):
     """Issues one buy or sell signal for every complete delivery that arrives from ``since`` on and has a model."""
@@ -26,10 +27,10 @@ class SignalScoring(AppendingJob):
 
     def transform(self, signals: DataFrame) -> DataFrame:
         recent = SIGNAL_ROWS.arrived_since(signals, self._since)
-        scored = score(drop_incomplete(recent, self._features), self._models, ["symbol"], self._features)
-        # Scoring first leaves four columns instead of all inputs to shuffle by id.
-        issued = first_deliveries(scored.select("row_id", "symbol", "week_end", "prediction"), "row_id")
-        return issued.withColumn("trade_signal", trade_signal(F.col("prediction")))
+        complete = drop_incomplete(recent, self._features).select("row_id", "symbol", "week_end", *self._features)
+        scored = _score_salted(first_deliveries(complete, "row_id"), self._models, self._features)
+        signal = trade_signal(F.col("prediction")).alias("trade_signal")
+        return scored.select("row_id", "symbol", "week_end", "prediction", signal)
 
 
 class ModelErrors(RevisingJob):
@@ -40,15 +41,22 @@ class ModelErrors(RevisingJob):
     schema = "week_end date, n_symbols bigint, rmse double, zero_rmse double"
 
     def __init__(self, folder: Location, models: DataFrame, since: date, months_per_partition: int = 3) -> None:
-        super().__init__(folder, by_period("week_end", months_per_partition))
+        super().__init__(folder, months_per_partition)
         self._models, self._features, self._since = models, model_features(models), since
 
     def entries(self, signals: DataFrame) -> DataFrame:
         # Incomplete rows are logged too: as corrections they withdraw the rows that they replace.
         recent = null_non_finite(signals.where(F.col("week_end") >= self._since))
-        scored = score(recent, self._models, ["symbol"], self._features)
+        scored = _score_salted(recent, self._models, self._features)
         return scored.select("row_id", "symbol", "week_end", F.col("fwd_alpha").alias("truth"), "prediction")
 
     def compute(self, current: DataFrame) -> DataFrame:
         metrics = forecast_metrics(current, self.scope)
         return metrics.selectExpr("week_end", "n_oos AS n_symbols", "rmse_oos AS rmse", "zero_rmse")
+
+
+def _score_salted(rows: DataFrame, models: DataFrame, features: list[str]) -> DataFrame:
+    """Spread each symbol's rows over copies of its model, since Spark splits no skewed join in a stream."""
+    copies = models.withColumn("_copy", F.explode(F.lit(list(range(_MODEL_COPIES)))))
+    salted = rows.withColumn("_copy", F.pmod(F.hash("row_id"), F.lit(_MODEL_COPIES)))
+    return score(salted, copies, ["symbol", "_copy"], features).drop("_copy")
