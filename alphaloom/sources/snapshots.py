@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
-from alphaloom.sources.storage import Location, is_finished, open_table, write_table
+from alphaloom.sources.storage import NEXT, Location, is_finished, open_table, write_table
 
 _STAMP = r"[0-9]{8}_[0-9]{6}"
 _NAME = r"[^\W_][\w.\-]*"
@@ -47,7 +47,7 @@ class Snapshots:
     def latest_stamp(self, stage: str) -> str:
         """Return the greatest stamp among the stage's finished runs. Named snapshots never count as latest."""
         for entry in reversed(self._folder(stage).entries()):
-            stamp = entry.removeprefix(f"{stage}_")
+            stamp = entry.removeprefix(f"{stage}_").removesuffix(NEXT)
             if is_stamp(stamp) and is_finished(self.stamped(stage, stamp)):
                 return stamp
         raise FileNotFoundError(f"stage {stage!r} has no finished run under {self.root.path}")

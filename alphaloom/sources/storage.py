@@ -13,6 +13,7 @@ from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 logger = logging.getLogger(__name__)
@@ -20,13 +21,15 @@ logger = logging.getLogger(__name__)
 # Written last, so its presence marks a table as finished. It holds the format and the schema.
 DESCRIPTION = "_table.json"
 REPLACED = "_replaced"
+# Added to the name of a finished table that is about to take the place of an earlier one.
+NEXT = "~next"
 
 # Spark's default text formats stop at milliseconds.
 _TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 _CSV = {**_TIMES, "header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 _WRITE_OPTIONS = {"parquet": {}, "csv": _CSV, "json": {**_TIMES, "ignoreNullFields": False}}
 # With a null marker that no text holds, a bare empty cell reads as NULL and a quoted one as ''.
-_READ_OPTIONS = {"parquet": {}, "csv": {**_CSV, "multiLine": True, "nullValue": "\0\0"}, "json": _TIMES}
+_READ_OPTIONS = {"parquet": {}, "csv": {**_CSV, "nullValue": "\0\0"}, "json": _TIMES}
 
 
 @dataclass(frozen=True)
@@ -167,7 +170,7 @@ def write_table(df: DataFrame, target: Location, file_format: str = "parquet", f
     """Store ``df`` at ``target`` as Parquet, CSV or JSON, optionally with one folder per value of a column.
 
     An earlier table stays readable until the new one is complete, and is then kept under ``_replaced``
-    in the parent folder. So a failed rerun loses nothing, and ``df`` may itself read ``target``.
+    in the parent folder. Wherever a rerun stops, one of the two is readable, and ``df`` may itself read ``target``.
     """
     if file_format not in _WRITE_OPTIONS:
         raise ValueError(f"unknown format {file_format!r}; choose from {', '.join(_WRITE_OPTIONS)}")
@@ -175,28 +178,55 @@ def write_table(df: DataFrame, target: Location, file_format: str = "parquet", f
     writer = writer.options(**_WRITE_OPTIONS[file_format])
     if folder_per:
         writer = writer.partitionBy(folder_per)
-    if target.exists():
-        attempt = f"{target.name}.{uuid4().hex}"
-        draft = target.parent / f"{attempt}.draft"
-        writer.save(draft.path)
-        target.move_to(target.parent / REPLACED / attempt)
-        draft.move_to(target)
-    else:
-        writer.save(target.path)
-    (target / DESCRIPTION).write_json({"format": file_format, "schema": df.schema.jsonValue()})
+    successor = _successor(target)
+    replacing = target.exists() or successor.exists()
+    draft = target.parent / f"{target.name}.{uuid4().hex}.draft" if replacing else target
+    writer.save(draft.path)
+    # Files of one series each are small, so nothing is lost by never splitting them.
+    multi_line = file_format == "csv" and (bool(folder_per) or _has_line_breaks(draft))
+    (draft / DESCRIPTION).write_json({"format": file_format, "schema": df.schema.jsonValue(), "multi_line": multi_line})
+    if replacing:
+        _promote(successor, target)
+        draft.move_to(successor)
+        _promote(successor, target)
     logger.info("Wrote %s", target.path)
 
 
 def is_finished(table: Location) -> bool:
-    """Tell whether ``write_table`` ran to its end at this location."""
-    return (table / DESCRIPTION).exists()
+    """Tell whether ``write_table`` has completed a table for this location."""
+    return _finished_copy(table) is not None
 
 
 def open_table(table: Location) -> DataFrame:
     """Return what ``write_table`` stored, with its original types. A half-written table is never read."""
-    if not is_finished(table):
+    place = _finished_copy(table)
+    if place is None:
         raise FileNotFoundError(f"no finished table at {table.path}")
-    description = (table / DESCRIPTION).read_json()
+    description = (place / DESCRIPTION).read_json()
     file_format = description["format"]
     reader = table.spark.read.format(file_format).options(**_READ_OPTIONS[file_format])
-    return reader.schema(StructType.fromJson(description["schema"])).load(table.path)
+    reader = reader.option("multiLine", description.get("multi_line", file_format == "csv"))
+    return reader.schema(StructType.fromJson(description["schema"])).load(place.path)
+
+
+def _successor(table: Location) -> Location:
+    return Location(table.spark, table.path.rstrip("/") + NEXT)
+
+
+def _finished_copy(table: Location) -> Location | None:
+    """Return the table, or its successor if a replacement stopped between its two renames."""
+    return next((place for place in (table, _successor(table)) if (place / DESCRIPTION).exists()), None)
+
+
+def _promote(successor: Location, target: Location) -> None:
+    """Put a waiting successor, if there is one, in the place of ``target``."""
+    if successor.exists():
+        if target.exists():
+            target.move_to(target.parent / REPLACED / f"{target.name}.{uuid4().hex}")
+        successor.move_to(target)
+
+
+def _has_line_breaks(csv_files: Location) -> bool:
+    """Tell whether a line ends inside quotes. Only files without such lines can be split between tasks."""
+    lines = csv_files.spark.read.text(csv_files.path)
+    return lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1).count() > 0

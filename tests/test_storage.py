@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from alphaloom.operators.series_files import files_with_unknown_method, prepare_series
+from alphaloom.session import setting
 from alphaloom.sources import tables
 from alphaloom.sources.downloads import downloaded_bars, rejected_tickers
 from alphaloom.sources.partitioned_table import PartitionedTable, by_period
@@ -79,6 +80,35 @@ def test_a_named_snapshot_is_replaced_only_by_a_complete_one(spark, folder):
     assert rows(snapshots.read("labels", "checked")) == [(3,), (4,)]
 
 
+@pytest.mark.parametrize("renames", range(4))
+def test_a_stop_at_any_step_of_an_overwrite_leaves_a_whole_snapshot(spark, folder, monkeypatch, renames):
+    snapshots, move_to, allowed = Snapshots(folder), Location.move_to, iter(range(renames))
+    snapshots.save(spark.range(1), "labels", stamp="20240101_000000")
+
+    def stop(location, target):
+        if next(allowed, None) is None:
+            raise OSError("made-up stop")
+        move_to(location, target)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up stop"):
+        patch.setattr(Location, "move_to", stop)
+        snapshots.save(spark.range(2), "labels", stamp="20240101_000000")
+    survivor, n_rows = snapshots.read("labels"), 2 if renames == 3 else 1
+    assert survivor.count() == n_rows
+    snapshots.save(survivor.union(survivor), "labels", stamp="20240101_000000")
+    assert snapshots.read("labels").count() == 2 * n_rows
+
+
+@pytest.mark.parametrize(("text", "splits"), [('a "b"', True), ("a\nb", False)])
+def test_csv_files_are_split_unless_a_cell_holds_a_line_break(spark, folder, text, splits):
+    table = spark.range(500, numPartitions=1).withColumn("text", F.lit(text))
+    write_table(table, folder / "table", "csv")
+    with setting(spark, "spark.sql.files.maxPartitionBytes", 1000, force=True):
+        stored = open_table(folder / "table")
+        assert (stored.select(F.spark_partition_id()).distinct().count() > 1) == splits
+        assert_same(stored, table)
+
+
 @pytest.mark.parametrize("name", ["..", "../other", "a/b", "_replaced", "*"])
 def test_a_snapshot_name_cannot_leave_its_stage(spark, folder, name):
     with pytest.raises(ValueError, match="must start with"):
