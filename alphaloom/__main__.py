@@ -4,13 +4,13 @@ import argparse
 import json
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from pathlib import Path
 
 from alphaloom.plans.config import load_config
 from alphaloom.plans.run import Run
-from alphaloom.plans.stages import STAGES, latest_run_stamp, run_stages
+from alphaloom.plans.stages import STAGES, latest_run, run_stages
 from alphaloom.session import start_session
-from alphaloom.sources.snapshots import current_stamp
 from alphaloom.sources.storage import Location
 
 
@@ -20,7 +20,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("data_dir", help="folder of the input tables")
     parser.add_argument("output_dir", help="folder for raw series, snapshots, models and reports")
     parser.add_argument("--config", type=Path, help="JSON file with the settings that differ from the defaults")
-    parser.add_argument("--resume", action="store_true", help="continue the latest run instead of starting one")
+    parser.add_argument("--resume", action="store_true", help="continue the latest run, with its settings")
     stages = parser.add_mutually_exclusive_group()
     stages.add_argument("--through", choices=STAGES, default=list(STAGES)[-1], help="stop after this stage")
     stages.add_argument("--only", choices=STAGES, help="run this stage alone, on what is already stored")
@@ -34,8 +34,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.error(f"{options.config}: {error}")
 
     output = Location(start_session(), options.output_dir)
-    stamp = latest_run_stamp(output) if options.resume else None
-    run = Run(options.data_dir, output, config, stamp or current_stamp())
+    run = latest_run(options.data_dir, output) if options.resume else None
+    if run is None:
+        run = Run(options.data_dir, output, config)
+    elif options.config:
+        run = replace(run, config=config)
     if options.only:
         STAGES[options.only](run)
     else:

@@ -1,22 +1,24 @@
 """Stage 1, collection: turn the vendors' deliveries into clean series in the raw folder."""
 
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import replace
 from functools import partial, reduce
+from typing import Any
 
 from pyspark.sql import DataFrame
 
 from alphaloom.functions.windows import Series
 from alphaloom.operators.bars import microstructure
-from alphaloom.operators.cleaning import keep_last, select_range
+from alphaloom.operators.cleaning import select_range
 from alphaloom.operators.macro import weekly_macro
 from alphaloom.plans.run import Run
 from alphaloom.session import run_together
 from alphaloom.sources import raw_series, tables
+from alphaloom.sources.named_files import FileTexts, NamedFile
 from alphaloom.sources.raw_series import RawSource
 from alphaloom.sources.search_exports import newest_exports, weekly_interest
-from alphaloom.sources.series_csv import read_text_files, series_readings
+from alphaloom.sources.storage import Location, write_table
 
 logger = logging.getLogger(__name__)
 
@@ -70,11 +72,19 @@ def _microstructure(run: Run, origin: str) -> DataFrame:
     return microstructure(_current(run, tables.PRICE_BARS, origin))
 
 
-def _files(run: Run, origin: str) -> DataFrame:
-    """The origin is a pattern of CSV files. Each value column is taken whole, as the series its header names."""
-    readings = series_readings(read_text_files(run.spark, f"{run.data_dir}/{origin}"))
-    identity = raw_series.RAW_FILES.series.columns
-    return keep_last(readings, identity, ["file_id", "line_no", "column_no"]).select(*identity, "reading")
+def _files(run: Run, origin: Mapping[str, NamedFile]) -> DataFrame:
+    """A file's first value column is the series of its configured name, and its second is ``name:2``, and so on.
+
+    Files are taken whole. Their unreadable lines, and the files that give no rows, are saved beside the series.
+    """
+    listed = [(name, file.file, file.layout) for name, file in origin.items()]
+    names = run.spark.createDataFrame(listed, "name string, file string, layout string")
+    texts = FileTexts.read(Location(run.spark, run.data_dir), names, only=[file.file for file in origin.values()])
+    readings = texts.readings()
+    write_table(texts.skipped_lines(), run.raw_folder / "files_skipped_lines", "csv")
+    write_table(names.join(readings, ["file", "layout"], "left_anti"), run.raw_folder / "files_without_rows", "csv")
+    series_name = "if(column_no = 1, name, concat(name, ':', column_no)) AS series_name"
+    return readings.join(names, ["file", "layout"]).selectExpr(series_name, "obs_ts", "reading")
 
 
 def _load(run: Run, table: tables.Table, name: str) -> DataFrame:
@@ -87,7 +97,7 @@ def _current(run: Run, feed: tables.Feed, name: str) -> DataFrame:
     return feed.current(select_range(_load(run, feed, name), feed.series, symbols, config.start, config.end))
 
 
-_COLLECTORS: dict[RawSource, Callable[[Run, str], DataFrame]] = {
+_COLLECTORS: dict[RawSource, Callable[[Run, Any], DataFrame]] = {
     raw_series.RAW_PRICES: _prices,
     raw_series.RAW_MACRO: _macro,
     raw_series.RAW_SEARCH: _search,

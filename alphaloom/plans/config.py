@@ -1,5 +1,8 @@
 """The settings of a run: one section per stage, with defaults in ``defaults.json``.
 
+A stage saves its snapshots under the name ``stage``, as ``format`` (parquet, csv or json), and reads those of the
+stages before it unless a setting such as ``input_stage`` names another. So experiments can share one folder.
+
 Every ``input`` and ``output`` setting is a snapshot name. Left empty, an output is saved under the run's stamp,
 and an input is what the stage before is set to write: its named output, or else its latest run. Settings are
 checked on loading, before any job starts.
@@ -18,6 +21,7 @@ from alphaloom.models.linear import LinearModel
 from alphaloom.operators.features import feature_columns
 from alphaloom.operators.panel import PANEL, PanelSource
 from alphaloom.operators.windowed import WindowColumn
+from alphaloom.sources.named_files import NamedFile
 
 Settings = Mapping[str, Mapping[str, Any]]
 
@@ -26,31 +30,43 @@ Settings = Mapping[str, Mapping[str, Any]]
 class CollectConfig:
     """Which ``symbols`` and dates to collect; ``None`` sets no limit and ``end`` is exclusive.
 
-    ``origins`` gives the input table of each source, or for ``files`` a pattern of CSV files beside the tables.
+    ``origins`` gives the input table of each source, or for ``files`` the CSV files beside the tables, by name.
     A source without an origin is not collected.
     """
 
     symbols: Sequence[str] | None
     start: date | None
     end: date | None
-    origins: Mapping[str, str | None]
+    origins: Mapping[str, str | Mapping[str, NamedFile] | None]
 
 
 @dataclass(frozen=True)
-class PreprocessingConfig:
-    """The ``sources`` of the panel's columns, in column order. Listed ``assets`` stand in for the asset table."""
+class StageConfig:
+    """Where and how a stage saves its main table."""
 
+    stage: str
+    format: str
     output: str
+
+    def __post_init__(self) -> None:
+        if self.format not in ("parquet", "csv", "json"):
+            raise ValueError(f"unknown format {self.format!r}; choose from parquet, csv, json")
+
+
+@dataclass(frozen=True)
+class PreprocessingConfig(StageConfig):
+    """The ``sources`` of the panel's columns, in column order. Listed ``assets`` stand in for the asset table."""
+
     assets: Sequence[Mapping[str, str]] | None
     sources: Sequence[PanelSource]
 
 
 @dataclass(frozen=True)
-class FeaturesConfig:
+class FeaturesConfig(StageConfig):
     """The price columns and window that define alpha, and the ``columns`` that the feature specs describe."""
 
+    input_stage: str
     input: str
-    output: str
     asset: str
     benchmark: str
     beta_window: int
@@ -59,11 +75,11 @@ class FeaturesConfig:
 
 
 @dataclass(frozen=True)
-class ModelConfig:
+class ModelConfig(StageConfig):
     """What to fit and how to test it. ``output`` names the predictions; ``model_output``, models and reports."""
 
+    input_stage: str
     input: str
-    output: str
     model_output: str
     design: Design
     folds: Folds
@@ -71,24 +87,26 @@ class ModelConfig:
 
 
 @dataclass(frozen=True)
-class DashboardConfig:
+class DashboardConfig(StageConfig):
     """The ``panel_columns`` to show beside the predictions; none means all."""
 
+    predictions_stage: str
     predictions_input: str
+    panel_stage: str
     panel_input: str
-    output: str
     panel_columns: Sequence[str]
 
 
 @dataclass(frozen=True)
 class Config:
-    """The settings of all stages."""
+    """The settings of all stages, and the plain ``settings`` that they were made from."""
 
     collect: CollectConfig
     preprocessing: PreprocessingConfig
     features: FeaturesConfig
     model: ModelConfig
     dashboard: DashboardConfig
+    settings: Settings
 
 
 def load_config(overrides: Settings | None = None) -> Config:
@@ -101,18 +119,26 @@ def load_config(overrides: Settings | None = None) -> Config:
         if unknown:
             raise ValueError(f"unknown settings for {stage}: {', '.join(sorted(unknown))}")
         settings[stage] |= changes
+    names = [section["stage"] for section in settings.values() if "stage" in section]
+    if len(set(names)) < len(names):
+        raise ValueError(f"each stage needs a name of its own: {names}")
     return Config(
         _collect(**settings["collect"]),
         _preprocessing(**settings["preprocessing"]),
         _features(**settings["features"]),
         _model(settings["model"]),
         DashboardConfig(**settings["dashboard"]),
+        json.loads(json.dumps(settings)),
     )
 
 
-def _collect(symbols: Sequence[str] | None, start: str | None, end: str | None, **origins: str | None) -> CollectConfig:
+def _collect(symbols: Sequence[str] | None, start: str | None, end: str | None, **origins: Any) -> CollectConfig:
     first, stop = (date.fromisoformat(day) if day else None for day in (start, end))
-    return CollectConfig(symbols, first, stop, origins)
+    files = origins["files"] or {}
+    if not isinstance(files, Mapping) or any(":" in name for name in files):
+        raise ValueError("files must map names without ':' to a file each")
+    named = {name: NamedFile(**file) if isinstance(file, Mapping) else NamedFile(file) for name, file in files.items()}
+    return CollectConfig(symbols, first, stop, origins | {"files": named})
 
 
 def _preprocessing(sources: Sequence[Mapping[str, Any]], **others: Any) -> PreprocessingConfig:
@@ -130,9 +156,7 @@ def _features(specs: Any, **others: Any) -> FeaturesConfig:
 
 def _model(section: Mapping[str, Any]) -> ModelConfig:
     return ModelConfig(
-        section["input"],
-        section["output"],
-        section["model_output"],
+        *(section[name] for name in ("stage", "format", "output", "input_stage", "input", "model_output")),
         Design(PANEL, tuple(section["inputs"]), section["target"]),
         Folds(section["train_window"], section["horizon"], section["expanding"]),
         LinearModel(section["type"].lower(), section["penalty"], section["fit_intercept"]),

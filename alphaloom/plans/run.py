@@ -4,7 +4,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from alphaloom.plans.config import Config, load_config
+from alphaloom.plans.config import Config, StageConfig, load_config
 from alphaloom.sources.snapshots import Snapshots, current_stamp
 from alphaloom.sources.storage import Location, is_finished, open_table
 
@@ -37,6 +37,14 @@ class Run:
         """Save a snapshot under ``name``, or else under the run's stamp, and return the stored rows."""
         return open_table(self.snapshots.save(df, stage, name, self.stamp, file_format))
 
+    def save_output(self, df: DataFrame, stage: StageConfig) -> DataFrame:
+        """Save a stage's main table where and how its settings say, and return the stored rows."""
+        return self.save(df, stage.stage, stage.output, stage.format)
+
+    def read_input(self, producer: StageConfig, stage: str = "", name: str = "") -> DataFrame:
+        """Return what ``producer`` is set to write, unless another ``stage`` or snapshot ``name`` is given."""
+        return self.read(stage, name) if stage else self.read(producer.stage, name or producer.output)
+
     def read(self, stage: str, name: str = "") -> DataFrame:
         """Return the named snapshot, else the one that this run saved, else the stage's latest."""
         own = self.snapshots.stamped(stage, self.stamp)

@@ -1,19 +1,38 @@
 """The stages of a research run with default settings, each preceded by whatever it needs."""
 
+from dataclasses import replace
 from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from alphaloom.models import portfolio
+from alphaloom.models.walk_forward import walk_forward
 from alphaloom.operators import diagnostics, panel
-from alphaloom.plans import collect, dashboard, features, preprocessing, training
+from alphaloom.plans import collect, dashboard, features, preprocessing, signals, training
 from alphaloom.plans.config import Settings, load_config
 from alphaloom.plans.run import Run
-from alphaloom.plans.stages import latest_run_stamp, run_stages
+from alphaloom.plans.stages import STAGES, latest_run, run_stages
 from alphaloom.sources.raw_series import RAW_MACRO, RAW_MICROSTRUCTURE, RAW_PRICES, RAW_SEARCH, RawSource
 from alphaloom.sources.storage import new_workspace
 
+# An experiment that forecasts from past alpha alone, with a shorter window and a weaker penalty.
+TRIAL_SETTINGS = {
+    "features": {
+        "stage": "features_trial",
+        "specs": [{"type": "lagged_alpha", "column": "alpha", "lags": [1, 2, 4, 8], "mas": [4, 12]}],
+    },
+    "model": {
+        "stage": "model_trial",
+        "input_stage": "features_trial",
+        "inputs": ["alpha_lag1", "alpha_lag2", "alpha_lag4", "alpha_lag8", "alpha_ma4", "alpha_ma12"],
+        "train_window": 156,
+        "penalty": 1.0,
+    },
+    "dashboard": {"stage": "dashboard_trial", "predictions_stage": "model_trial"},
+}
+
 
 def collect_weekly_prices(
     spark: SparkSession,
@@ -81,9 +100,7 @@ def null_row_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the model stage and return, from its saved report, each asset's errors beside the zero forecast's."""
-    run = _new_run(spark, data_dir)
-    features.save_features(run, _all_feature_rows(run))
-    return training.run_training(run).selectExpr(
+    return _saved_report(_new_run(spark, data_dir)).selectExpr(
         "symbol",
         "n_rows",
         "walk_forward.n_oos",
@@ -96,6 +113,46 @@ def train_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the model stage and read its JSON report back as rows: both sets of errors, the settings and the inputs."""
+    return _saved_report(_new_run(spark, data_dir)).selectExpr(
+        "symbol",
+        "n_rows",
+        "walk_forward.n_oos",
+        "walk_forward.rmse_oos",
+        "walk_forward.r2_oos",
+        "zero_baseline.n_oos AS zero_n_oos",
+        "zero_baseline.rmse_oos AS zero_rmse",
+        "zero_baseline.r2_oos AS zero_r2",
+        "model_type",
+        "model_params.*",
+        "train_window",
+        "horizon",
+        "array_join(features_used, ',') AS features_used",
+        "target_col",
+        "predicted_col",
+        "oos_cutoff_date",
+    )
+
+
+def next_week_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Go from the input tables to each asset's buy or sell signal for its coming week, or the reason it has none."""
+    run = _new_run(spark, data_dir)
+    weeks = preprocessing.save_panel(run, preprocessing.panel_from_tables(run))
+    features.save_features(run, features.add_features(weeks, run.config.features))
+    training.run_training(run)
+    return signals.run_signals(run)
+
+
+def portfolio_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold all assets long or short by their out-of-sample forecasts; save the weights and report each week."""
+    run = _new_run(spark, data_dir)
+    rows, config = features.save_features(run, _all_feature_rows(run)), run.config.model
+    forecasts = walk_forward(config.design.rows(rows), config.design, config.estimator, config.folds)
+    exposed = forecasts.join(rows.select(*panel.PANEL.columns, "beta_roll"), panel.PANEL.columns)
+    return portfolio.weekly_results(run.save(portfolio.allocate(exposed, panel.PANEL), "portfolio"), panel.PANEL)
+
+
 def dashboard_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each asset's predictions and model inputs together with its price and search interest."""
     run = _new_run(spark, data_dir)
@@ -108,7 +165,7 @@ def run_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run through the feature stage, resume from what is stored, and count each asset's rows at every stage."""
     run = _new_run(spark, data_dir)
     run_stages(run, through=features.STAGE)
-    run_stages(Run(data_dir, run.output, stamp=latest_run_stamp(run.output)))
+    run_stages(latest_run(data_dir, run.output))
 
     stored = [
         run.snapshots.read(stage).select(F.lit(stage).alias("stage_name"), "symbol", "week_end")
@@ -120,6 +177,30 @@ def run_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def run_named_experiments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From one stored panel, run the default and the trial settings under their own stage names, through CSV."""
+
+    def through_csv(settings: Settings) -> Settings:
+        return {stage: {**settings.get(stage, {}), "format": "csv"} for stage in list(STAGES)[1:]}
+
+    first = _new_run(spark, data_dir, through_csv({}))
+    runs = [first, replace(first, config=load_config(through_csv(TRIAL_SETTINGS)))]
+    preprocessing.save_panel(first, preprocessing.panel_from_tables(first))
+    for run in runs:
+        for stage in (features.STAGE, training.STAGE, dashboard.STAGE):
+            STAGES[stage](run)
+
+    shown = [*panel.PANEL.columns, "alpha_fwd_1", "pred_alpha_fwd_1", "asset_px"]
+    names = [run.config.dashboard.stage for run in runs]
+    tables = [first.snapshots.read(name).select(F.lit(name).alias("stage_name"), *shown) for name in names]
+    return reduce(DataFrame.unionByName, tables)
+
+
+def _saved_report(run: Run) -> DataFrame:
+    features.save_features(run, _all_feature_rows(run))
+    return training.run_training(run)
+
+
 def _new_run(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> Run:
     return Run(data_dir, new_workspace(spark, "run"), load_config(settings))
 

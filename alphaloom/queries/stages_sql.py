@@ -159,7 +159,7 @@ _FEATURES = {
     **_trends("volatility", "diff_1", "rm_4", "z_8"),
 }
 
-_ALL_FEATURE_ROWS = f"""(
+ALL_FEATURE_ROWS = f"""(
     WITH changes AS (
         SELECT *, {change("asset_px")} AS asset_ret, {change("bench_px")} AS bench_ret,
             if({moved("cpi")}, [{change("cpi")}], NULL) AS cpi_move,
@@ -170,12 +170,12 @@ _ALL_FEATURE_ROWS = f"""(
     FROM (SELECT *, asset_ret - beta_roll * bench_ret AS alpha FROM betas) {BY_WEEK}
 )"""
 
-FEATURE_TABLE = f"SELECT * FROM {_ALL_FEATURE_ROWS} WHERE COLUMNS(*) IS NOT NULL"
+FEATURE_TABLE = f"SELECT * FROM {ALL_FEATURE_ROWS} WHERE COLUMNS(*) IS NOT NULL"
 
 _GAPS = f"""(
     SELECT symbol, week_end, row_number() OVER w AS row_no,
         list_where({list(_FEATURES)}, [{", ".join(f"{name} IS NULL" for name in _FEATURES)}]) AS gaps
-    FROM {_ALL_FEATURE_ROWS} {BY_WEEK}
+    FROM {ALL_FEATURE_ROWS} {BY_WEEK}
 )"""
 
 NULL_COUNTS = f"""

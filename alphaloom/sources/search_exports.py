@@ -32,6 +32,15 @@ def weekly_interest(exports: DataFrame) -> DataFrame:
     return spread_over_weeks(monthly_interest(exports), MONTHLY)
 
 
+def skipped_export_lines(exports: DataFrame) -> DataFrame:
+    """Return the non-empty lines after the preamble that start with no valid month, numbered from 1."""
+    labels = exports.drop("csv_text").columns
+    lines = exports.select(*labels, F.posexplode(text_lines(F.col("csv_text"))).alias("index", "line"))
+    undated = parse_month(F.substring_index("line", ",", 1)).isNull()
+    skipped = lines.where((F.col("index") >= PREAMBLE_LINES) & (F.col("line") != "") & undated)
+    return skipped.select(*labels, (F.col("index") + 1).alias("line_no"), "line")
+
+
 def audit_exports(exports: DataFrame) -> DataFrame:
     """Return, per export, whether it has a header and how many months are present, repeated or amiss.
 

@@ -4,6 +4,8 @@ Spark's CSV reader needs one schema for all files and doesn't number lines, so e
 row ``(file_id, csv_text)`` and split with column expressions.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,14 +13,18 @@ from alphaloom.functions.text import csv_cells, parse_number, parse_time, text_l
 from alphaloom.operators.cleaning import null_non_finite
 from alphaloom.session import spread_by
 
+MAX_FILE_BYTES = 64 << 20
+
 
-def read_text_files(spark: SparkSession, path: str) -> DataFrame:
-    """Return ``(file_id, file_name, csv_text)`` for each file that ``path`` matches; the id is its URI."""
-    return spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file_id"),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("value").alias("csv_text"),
-    )
+def read_text_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Return ``(file_id, file_name, csv_text)`` for each file in or under ``paths``; the id is its URI.
+
+    One task parses a whole file, so one of more than ``MAX_FILE_BYTES`` is refused.
+    """
+    files = spark.read.text(paths, wholetext=True, recursiveFileLookup=True)
+    if large := files.where(F.col("_metadata.file_size") > MAX_FILE_BYTES).select("_metadata.file_path").first():
+        raise ValueError(f"{large.file_path} is too large for a series file; deliver it as a table")
+    return files.selectExpr("_metadata.file_path AS file_id", "_metadata.file_name", "value AS csv_text")
 
 
 def series_readings(files: DataFrame) -> DataFrame:

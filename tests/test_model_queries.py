@@ -310,6 +310,64 @@ def test_dashboard_shows_the_last_folds_predictions(run, feature_rows):
     assert_same(run(stages.dashboard_table), expected[columns])
 
 
+def test_the_saved_report_holds_errors_and_settings(run, feature_rows):
+    inputs = list(load_config().model.design.features)
+    errors = slow.errors(slow.forecasts(slow.folds(feature_rows), inputs=inputs, target="alpha_fwd_1"))
+    report = run(stages.run_report)
+    assert_same(report.select(*errors.columns), errors)
+    settings = report.where("zero_n_oos = n_oos").select(report.columns[8:-1]).collect()
+    expected = ("ridge", 20, True, 228, 4, ",".join(inputs), "alpha_fwd_1", "pred_alpha_fwd_1")
+    assert list(map(tuple, settings)) == [expected] * len(errors)
+
+
+def test_signals_come_from_the_newest_week_and_the_final_model(run, awkward_tables, feature_rows):
+    inputs = list(load_config().model.design.features)
+    weeks = run_sql(awkward_tables, f"FROM {stages_sql.ALL_FEATURE_ROWS}").to_pandas().sort_values("week_end")
+    expected = []
+    for symbol in pd.read_parquet(f"{awkward_tables}/assets.parquet").symbol:
+        newest, training_rows = weeks[weeks.symbol == symbol].tail(1), feature_rows[feature_rows.symbol == symbol]
+        if newest.empty:
+            expected.append((symbol, None, "no_panel", None, None))
+        elif len(training_rows) < 232 or newest[inputs].isna().any(axis=None):
+            status = "no_model" if len(training_rows) < 232 else "missing_input"
+            expected.append((symbol, newest.week_end.item(), status, None, None))
+        else:
+            (prediction,) = Model(training_rows, inputs=inputs, target="alpha_fwd_1").predict(newest)
+            expected.append((symbol, newest.week_end.item(), "scored", prediction, "buy" if prediction > 0 else "sell"))
+    assert_same(run(stages.next_week_signals), table(expected, "symbol week_end status prediction trade_signal"))
+
+
+def test_portfolio(run, feature_rows):
+    inputs = list(load_config().model.design.features)
+    held = slow.forecasts(slow.folds(feature_rows), inputs=inputs, target="alpha_fwd_1")
+    held = held.merge(feature_rows[["symbol", "week_end", "beta_roll"]])
+    expected, before, total = [], pd.Series(dtype=float), 0
+    for week, own in held.set_index("symbol").groupby("week_end"):
+        weights = own.prediction / own.prediction.abs().sum()
+        earned, turnover = weights @ own.truth, weights.sub(before, fill_value=0).abs().sum()
+        before, total = weights, total + earned
+        expected.append((week, len(own), weights.sum(), weights @ own.beta_roll, earned, total, turnover))
+    columns = "week_end n_symbols net_weight portfolio_beta portfolio_alpha total_alpha turnover"
+    assert_same(run(stages.portfolio_backtest), table(expected, columns))
+
+
+def test_two_experiments_share_a_panel_and_nothing_else(run, awkward_tables, feature_rows):
+    weeks = run_sql(awkward_tables, f"FROM {stages_sql.ALL_FEATURE_ROWS}").to_pandas().sort_values("week_end")
+    few = stages.TRIAL_SETTINGS["model"]["inputs"]
+    experiments = {
+        "dashboard": (feature_rows, list(load_config().model.design.features), 228, 20),
+        "dashboard_trial": (weeks.dropna(subset=[*few, "alpha", "alpha_fwd_1"]), few, 156, 1),
+    }
+    expected = []
+    for name, (usable, inputs, window, penalty) in experiments.items():
+        for symbol, train in {symbol: train for symbol, _, train, _ in slow.folds(usable, window)}.items():
+            own = usable[usable.symbol == symbol]
+            predictions = Model(train, slow.ridge_at(penalty), inputs, "alpha_fwd_1").predict(own)
+            expected += [(name, symbol, *row) for row in zip(own.week_end, own.alpha_fwd_1, predictions, own.asset_px)]
+    columns = "stage_name symbol week_end alpha_fwd_1 pred_alpha_fwd_1 asset_px"
+    assert_same(run(stages.run_named_experiments), table(expected, columns))
+
+
 def test_streamed_signals(run, awkward_tables):
     models = slow.final_models(slow.signal_rows(awkward_tables, before="2025-01-01").dropna())
     feed = pd.read_parquet(f"{awkward_tables}/signal_rows.parquet").replace([np.inf, -np.inf], np.nan)
