@@ -30,15 +30,17 @@ def add_published_readings(df: DataFrame, day: str, releases: DataFrame, codes:
     A revision counts only after its release, and a reading revised to NULL gives way to the one before it.
     """
     periods = _publication_periods(releases.where(F.col("series_code").isin(list(codes.values()))))
-    last_day = df.agg(F.max(day)).scalar()
+    dates = df.select(day).distinct()
+    last_day = dates.agg(F.max(day)).scalar()
     bounded = periods.withColumn("known_until", F.least("known_until", last_day))
     days = bounded.withColumn(day, F.explode(day_numbers(F.col("known_from"), F.col("known_until"), 1)))
     newest = [
         F.max_by("reading", F.when(F.col("series_code") == code, F.col("obs_date"))).alias(name)
         for name, code in codes.items()
     ]
-    # One row per calendar day, whatever the size of either input.
-    calendar = F.broadcast(days.groupBy(F.date_from_unix_date(day).alias(day)).agg(*newest))
+    asked = days.withColumn(day, F.date_from_unix_date(day)).join(dates, day, "left_semi")
+    # One row per date that occurs, whatever the size of either input.
+    calendar = F.broadcast(asked.groupBy(day).agg(*newest))
     return df.join(calendar, day, "left").select(*df.columns, *codes)
 
 

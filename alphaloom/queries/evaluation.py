@@ -26,7 +26,7 @@ def walk_forward_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def walk_forward_expanding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test the default ridge model on expanding folds, per symbol, against the zero forecast."""
-    rows, folds = training_rows(spark, data_dir), Folds(expanding=True)
+    rows, folds = materialize(training_rows(spark, data_dir)), Folds(expanding=True)
     metrics = forecast_metrics(walk_forward(rows, DESIGN, LinearModel(), folds), DESIGN.series.keys)
     return metrics.join(evaluation_span(rows, DESIGN.series, folds), "symbol").select(
         "symbol", "n_rows", "n_oos", "rmse_oos", "r2_oos", "zero_rmse", "zero_r2", "oos_cutoff_date"

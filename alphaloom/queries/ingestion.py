@@ -3,15 +3,18 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from alphaloom.operators.diagnostics import compare_snapshots
+from alphaloom.operators.cleaning import null_non_finite
+from alphaloom.operators.diagnostics import feed_revisions
+from alphaloom.operators.gaps import untraded_stretches
 from alphaloom.operators.series_files import files_with_unknown_method, prepare_series
 from alphaloom.plans.bar_history import DailyBarHistory, screen_bars
 from alphaloom.sources.downloads import downloaded_bars, rejected_tickers
 from alphaloom.sources.search_exports import audit_exports, monthly_interest
 from alphaloom.sources.series_csv import series_readings, skipped_lines
 from alphaloom.sources.storage import new_workspace, write_table
-from alphaloom.sources.tables import BAR_DOWNLOADS, PRICE_BARS, SEARCH_EXPORTS, SERIES_FILES, WEEKLY_PRICES
+from alphaloom.sources.tables import ASSETS, BAR_DOWNLOADS, PRICE_BARS, SEARCH_EXPORTS, SERIES_FILES, WEEKLY_PRICES
 
 
 def scan_series_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +64,12 @@ def upsert_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_revisions(spark: SparkSession, data_dir: str, since: date = date(2025, 7, 1)) -> DataFrame:
     """Show the weekly prices that were added or restated from ``since`` on, before models are retrained on them."""
-    deliveries = WEEKLY_PRICES.load(spark, data_dir)
-    old, new = (WEEKLY_PRICES.current(rows) for rows in (WEEKLY_PRICES.arrived_before(deliveries, since), deliveries))
-    changes = compare_snapshots(old, new, WEEKLY_PRICES.series, "adj_close")
+    deliveries, is_old = null_non_finite(WEEKLY_PRICES.load(spark, data_dir)), F.col(WEEKLY_PRICES.arrival) < since
+    changes = feed_revisions(deliveries, WEEKLY_PRICES.series, "adj_close", WEEKLY_PRICES.delivery_id, is_old)
     return changes.withColumnsRenamed({"old_value": "old_close", "new_value": "new_close"})
+
+
+def trading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find each asset's halts, outages and untraded stretches, which weekly bars and carried closes would hide."""
+    bars = PRICE_BARS.load_current(spark, data_dir)
+    return untraded_stretches(bars, ASSETS.load(spark, data_dir).select("symbol"))

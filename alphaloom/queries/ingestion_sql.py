@@ -124,3 +124,18 @@ SELECT symbol, price_date, if(earlier.symbol IS NULL, 'added', 'revised') AS cha
 FROM {CURRENT_PRICES} later LEFT JOIN {MIDYEAR_PRICES} earlier USING (symbol, price_date)
 WHERE earlier.symbol IS NULL OR earlier.adj_close IS DISTINCT FROM later.adj_close
 """
+
+TRADING_GAPS = f"""
+WITH days AS (
+    SELECT symbol, bar_ts::DATE AS day, bool_or(close_px IS NOT NULL AND coalesce(volume, 0) > 0) AS traded
+    FROM {CURRENT_BARS} SEMI JOIN assets USING (symbol) GROUP BY ALL
+), calendar AS (
+    SELECT DISTINCT day FROM days WHERE traded
+), grid AS (
+    SELECT symbol, day, traded, count(*) FILTER (traded) OVER (PARTITION BY symbol ORDER BY day) AS n_trades
+    FROM (SELECT symbol, day FROM assets, calendar) LEFT JOIN days USING (symbol, day)
+)
+SELECT symbol, min(day) AS first_date, max(day) AS last_date, count(*) AS n_days, count(*) - count(traded) AS n_absent,
+    max(day) = (SELECT max(day) FROM calendar) AS ongoing
+FROM grid WHERE n_trades > 0 AND traded IS NOT TRUE GROUP BY symbol, n_trades
+"""

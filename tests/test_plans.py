@@ -24,6 +24,7 @@ def plan_of(capsys):
     [
         (ingestion.audit_search_exports, 0),
         (ingestion.conform_ohlcv, 0),
+        (ingestion.snapshot_revisions, 1),
         (alignment.dedupe_keep_last, 1),
         (returns.apply_feature_specs, 2),
         (evaluation.walk_forward_predict, 2),
