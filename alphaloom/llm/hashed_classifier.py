@@ -31,8 +31,7 @@ class HashedClassifier:
     ) -> "HashedClassifier":
         """Learn from a bounded table of ``text`` and ``memberships``, each row's probability of each class.
 
-        It takes accelerated steps scaled by Böhning's (1992) fixed bound on the curvature, so there is no learning
-        rate to tune. Without examples all classes are equally likely.
+        One task fits the model, and only its weights are collected. Without examples all classes are equally likely.
         """
 
         def featurise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -40,27 +39,25 @@ class HashedClassifier:
                 rows = to_binary(features.ravel(), FEATURES * np.arange(len(features) + 1))
                 yield pa.record_batch({"features": rows, "memberships": batch["memberships"]})
 
-        table = examples.mapInArrow(featurise, "features binary, memberships array<double>").toArrow()
-        weights = before = np.zeros((FEATURES, n_classes), np.float32)
-        if not len(table):
-            return cls(hashes, weights)
-        features = from_binary(table["features"].combine_chunks(), np.float32)[0].reshape(-1, FEATURES)
-        targets = np.stack(table["memberships"].to_numpy(), dtype=np.float32)
-
-        curvature = features.T @ features / (2 * len(table)) + penalty * np.eye(FEATURES, dtype=np.float32)
-        scaling = np.linalg.inv(curvature)
-        for step in range(steps):
-            ahead = weights + step / (step + 3) * (weights - before)
-            gradient = features.T @ (_softmax(features @ ahead) - targets) / len(table) + penalty * ahead
-            before, weights = weights, ahead - scaling @ gradient
-        return cls(hashes, weights)
+        def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if held := list(filter(len, batches)):
+                features = np.concatenate([from_binary(batch["features"], np.float32)[0] for batch in held])
+                targets = np.concatenate([batch["memberships"].flatten() for batch in held], dtype=np.float32)
+                held.clear()
+                weights = _minimise(features.reshape(-1, FEATURES), targets.reshape(-1, n_classes), penalty, steps)
+                yield pa.record_batch({"weights": [weights.ravel()]})
+
+        featurised = examples.mapInArrow(featurise, "features binary, memberships array<double>")
+        fitted = featurised.repartition(1).mapInArrow(solve, "weights array<float>").collect()
+        weights = np.array(fitted[0].weights) if fitted else np.zeros(FEATURES * n_classes)
+        return cls(hashes, weights.reshape(FEATURES, n_classes))
 
     def predict(self, texts: DataFrame) -> DataFrame:
         """Given ``doc_id`` and ``text``, return ``doc_id``, ``n_words`` and each class's ``posteriors``."""
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch, features, n_words in _featurised(batches, self.hashes):
-                posteriors = list(_softmax(features @ self.weights.astype(float)).round(12))
+                posteriors = list(_softmax(features @ self.weights).round(12))
                 yield pa.record_batch({"doc_id": batch["doc_id"], "n_words": n_words, "posteriors": posteriors})
 
         return texts.mapInArrow(score, "doc_id bigint, n_words bigint, posteriors array<double>")
@@ -89,6 +86,19 @@ def _featurised(
         yield batch, features, n_words
 
 
+def _minimise(features: np.ndarray, targets: np.ndarray, penalty: float, steps: int) -> np.ndarray:
+    """Take accelerated steps scaled by Böhning's (1992) bound on the curvature, which needs no learning rate."""
+    curvature = features.T @ features / (2 * len(features))
+    curvature[np.diag_indices(FEATURES)] += penalty
+    scaling = np.linalg.inv(curvature)
+    weights = before = np.zeros((FEATURES, targets.shape[1]), np.float32)
+    for step in range(steps):
+        ahead = weights + step / (step + 3) * (weights - before)
+        gradient = features.T @ (_softmax(features @ ahead) - targets) / len(features) + penalty * ahead
+        before, weights = weights, ahead - scaling @ gradient
+    return weights
+
+
 def _softmax(logits: np.ndarray) -> np.ndarray:
     odds = np.exp(logits - logits.max(axis=1, keepdims=True))
     return odds / odds.sum(axis=1, keepdims=True)
