@@ -62,11 +62,14 @@ class DigestIndex:
         digest = F.sha2(F.regexp_replace(text, WHITE_SPACE, ""), 256)
         digests = materialize(identified(docs).select("doc_id", digest.alias(DIGEST), F.length(text).alias("n_chars")))
 
-        best = F.min_by("doc_id", F.struct(-F.col("n_chars"), "doc_id"))
-        self.unseen(digests.groupBy(DIGEST).agg(best.alias("keep_id"))).write.insertInto(self._table)
-
-        size = F.count("*").alias("group_size")
-        decided = with_group_values(digests, DIGEST, "doc_id", [size], lambda texts: self._merge(texts, "inner"))
+        def index_and_look_up(texts: DataFrame) -> DataFrame:
+            # Stored, or Spark would move the anti-join below the aggregate and send all copies of a text to one task.
+            texts = materialize(texts)
+            self.unseen(texts.select(DIGEST, "best_id")).write.insertInto(self._table)
+            return self._merge(texts, "inner")
+
+        per_text = [F.expr("min_by(doc_id, struct(-n_chars, doc_id)) AS best_id"), F.count("*").alias("group_size")]
+        decided = with_group_values(digests, DIGEST, "doc_id", per_text, index_and_look_up)
         return decided.selectExpr("doc_id", "keep_id", "group_size", "doc_id = keep_id AS kept", DIGEST)
 
     def _merge(self, texts: DataFrame, how: str) -> DataFrame:
