@@ -16,7 +16,7 @@ from alphaloom.sources.tables import ASSETS, MACRO_OBSERVATIONS, PRICE_BARS, WEE
 from tests.support import NAN, assert_same, monday, rows
 
 WEEKLY = Series(("symbol",), "price_date")
-BAR_SCHEMA = "symbol string, bar_ts timestamp_ntz, " + "".join(f"{name} double, " for name in bars.PRICES) + "volume long"
+BAR_SCHEMA = f"symbol string, bar_ts timestamp_ntz, {' double, '.join(bars.PRICES)} double, volume long"
 
 
 @pytest.fixture
