@@ -15,7 +15,7 @@ from alphaloom.sources.storage import materialize
 FEATURES = 2048
 
 # Given texts, returns one or more hashes for every word, as rows, and the bounds of each text's words.
-type WordHashes = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+WordHashes = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 
 @dataclass(frozen=True)

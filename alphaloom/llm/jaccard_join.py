@@ -27,7 +27,7 @@ from alphaloom.sources.storage import materialize
 _TILE_DOCUMENTS = 1024
 
 # What to return for a tile, given its rows, the two row numbers of each link, and the links' similarities.
-type _Report = Callable[[pa.Table, np.ndarray, np.ndarray, np.ndarray], dict]
+_Report = Callable[[pa.Table, np.ndarray, np.ndarray, np.ndarray], dict]
 
 
 @dataclass(frozen=True)

@@ -1,14 +1,17 @@
 """Document ids, group-wide values, running totals, components and tokenizing."""
 
 import random
+import subprocess
+import sys
 from itertools import accumulate, pairwise
 
 import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
-from alphaloom.llm import documents, tokenizing
+from alphaloom.llm import documents, hashed_classifier, licenses, log_bilinear, packing, tokenizing, wavelet
 from alphaloom.llm.groups import connected_components, running_starts, with_group_values
 from alphaloom.llm.tokenizing import Encoder, Encoding, tokenizer_file
 from alphaloom.session import setting
@@ -36,6 +39,12 @@ def test_picking_by_id_broadcasts_only_short_lists(spark, monkeypatch, most_broa
     assert ("Broadcast" in picked._jdf.queryExecution().executedPlan().toString()) == bool(most_broadcast)
 
 
+def test_what_tasks_run_loads_where_the_library_is_not_installed(tmp_path):
+    shipped = [hashed_classifier.HashedClassifier, log_bilinear.Network, packing.RoundRobin, licenses.Scanner]
+    command = [sys.executable, "-I", "-c", "import pickle, sys; pickle.load(sys.stdin.buffer)"]
+    subprocess.run(command, input=cloudpickle.dumps([*shipped, Encoder, wavelet.Shard]), cwd=tmp_path, check=True)
+
+
 def test_a_hot_group_gets_its_values_in_many_tasks(spark):
     members = spark.range(3000).selectExpr("id", "if(id < 2900, 0, id) AS key")
     with (
