@@ -110,7 +110,7 @@ def train(docs: DataFrame, settings: Settings = Settings()) -> LanguageModel:
     counts = materialize(_count_tokens(texts))
     n_ends = F.sum(F.when(F.col("word") == _END, F.col("count")))
     n_distinct, n_tokens, n_ends = (total or 0 for total in counts.agg(F.count("*"), F.sum("count"), n_ends).first())
-    common = counts.where(F.col("word") != _END).orderBy(F.desc("count"), "word").limit(settings.vocabulary).toArrow()
+    common = _most_frequent(counts.where(F.col("word") != _END), settings.vocabulary)
     words, word_counts = common["word"].combine_chunks(), common["count"].to_numpy()
     id_counts = np.concatenate([[n_ends, n_tokens - n_ends - word_counts.sum()], word_counts])
 
@@ -133,6 +133,14 @@ def _count_tokens(texts: DataFrame) -> DataFrame:
     return counted.groupBy("word").agg(F.sum("count").alias("count"))
 
 
+def _most_frequent(counts: DataFrame, size: int) -> pa.Table:
+    """Find the least count that qualifies first, or every partition would send ``size`` words to the final sort."""
+    levels = counts.groupBy("count").agg(F.count("*").alias("n_words")).orderBy(F.desc("count")).limit(size).toArrow()
+    enough = levels["count"].to_numpy()[np.cumsum(levels["n_words"].to_numpy()) >= size]
+    qualifying = counts.where(F.col("count") >= int(enough.max(initial=0)))
+    return qualifying.orderBy(F.desc("count"), "word").limit(size).toArrow()
+
+
 def _encode(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """Return the ids of all texts with their end tokens, the bounds of each text's ids, and the rare words."""
     words, bounds = split_words(texts)
