@@ -19,9 +19,12 @@ from alphaloom.sources.storage import materialize
 # More rows than a century of daily values, so only intraday series and wide cross-sections are sliced.
 CROWDED_ROWS = 50_000
 SLICE = "_slice"
+FROM_END = "_from_end"
 
 # Up to this many crowded keys are told apart by a filter that reaches the scan. With more, all rows are sliced.
 _MAX_LISTED_KEYS = 1000
+# The bits of a monotonically increasing id that count the rows of one partition.
+_ROW_BITS = (1 << 33) - 1
 
 
 def split_crowded(
@@ -42,13 +45,17 @@ def split_crowded(
     return df.where(~listed), df.where(listed)
 
 
-def slice_in_order(df: DataFrame, order: Sequence[str]) -> DataFrame:
+def slice_in_order(df: DataFrame, order: Sequence[str], numbered: bool = False) -> DataFrame:
     """Add ``SLICE``, which rises with ``order`` and cuts the rows into one part per shuffle partition.
 
     The cuts come from a sample, so they follow bursts in the data but differ between evaluations. The result
     is stored so that all its readers, and any retried task, see the same slices.
+    If ``numbered``, each row also gets ``FROM_END``, the number of rows after it in its slice.
     """
     ranges = df.repartitionByRange(shuffle_tasks(df.sparkSession), *quoted_all(order))
+    if numbered:
+        backwards = ranges.sortWithinPartitions(*(named(name).desc() for name in order))
+        ranges = backwards.withColumn(FROM_END, F.monotonically_increasing_id().bitwiseAND(_ROW_BITS))
     return materialize(ranges.withColumn(SLICE, F.spark_partition_id()))
 
 

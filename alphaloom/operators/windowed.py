@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from alphaloom.functions.columns import named, quoted_all
 from alphaloom.functions.windows import Series, carried
-from alphaloom.operators.crowded import CROWDED_ROWS, SLICE, slice_in_order, split_crowded, task_per_slice
+from alphaloom.operators.crowded import CROWDED_ROWS, FROM_END, SLICE, slice_in_order, split_crowded, task_per_slice
 from alphaloom.sources.storage import materialize
 
 
@@ -53,10 +53,10 @@ def add_window_columns(
         short = _add_step(short, series, step)
     if long is None:
         return short.selectExpr(*names)
-    sliced = slice_in_order(long, series.columns)
+    sliced = slice_in_order(long, series.columns, numbered=True)
     for number, step in enumerate(steps):
         sliced = _add_step_by_slice(materialize(sliced) if number else sliced, series, step)
-    return short.unionByName(sliced.drop(SLICE)).selectExpr(*names)
+    return short.unionByName(sliced.drop(SLICE, FROM_END)).selectExpr(*names)
 
 
 def forward_fill(
@@ -94,37 +94,40 @@ def _add_step(df: DataFrame, series: Series, step: Sequence[WindowColumn]) -> Da
 
 def _add_step_by_slice(sliced: DataFrame, series: Series, step: Sequence[WindowColumn]) -> DataFrame:
     """Treat each slice as a series of its own, padded for the moment with copies of its neighbouring rows."""
-    sources = sorted({column.source for column in step})
+    sources = sorted({column.source for column in step} - set(series.columns))
     reaches = [column.reach for column in step]
-    padding = _borrowed_rows(sliced, series, sources, max(1, *reaches), named(series.time).asc())
+    padding = _borrowed_rows(sliced, series, sources, max(1, *reaches))
     if min(reaches) < 0:
-        padding = padding.union(_borrowed_rows(sliced, series, sources, -min(reaches), named(series.time).desc()))
+        padding = padding.union(_borrowed_rows(sliced, series, sources, -min(reaches), ahead=True))
     padded = sliced.withColumn("_own", F.lit(True)).unionByName(padding, allowMissingColumns=True)
     each_slice = Series((*series.keys, SLICE), series.time)
     return _add_step(task_per_slice(padded), each_slice, step).where("_own").drop("_own")
 
 
-def _borrowed_rows(sliced: DataFrame, series: Series, sources: Sequence[str], rows: int, order: Column) -> DataFrame:
-    """Return, for each slice, the ``rows`` rows before it and one more that holds the last known values.
+def _borrowed_rows(
+    sliced: DataFrame, series: Series, sources: Sequence[str], rows: int, ahead: bool = False
+) -> DataFrame:
+    """Return, for each slice, the ``rows`` rows before it, or ``ahead``, and one more with the nearest known values.
 
-    Only the final ``rows + 1`` rows of every slice enter the window that spans a whole series.
+    Each task folds all but the ``rows`` rows at a slice's edge into one, so only those few are shuffled and enter
+    the window that spans a whole series.
     """
-    keys, time = quoted_all(series.keys), named(series.time)
-    in_slice, in_series = Window.partitionBy(*keys, SLICE).orderBy(order), series.whole.orderBy(order)
-
-    known = [F.last(named(name), True).over(in_slice.rowsBetween(Window.unboundedPreceding, 0)) for name in sources]
-    edges = task_per_slice(sliced).select(
-        *keys,
-        SLICE,
-        time,
-        F.struct(time, *quoted_all(sources)).alias("_row"),
-        *[value.alias(f"_known_{i}") for i, value in enumerate(known)],
-        F.lead(SLICE, rows + 1).over(in_slice).isNull().alias("_at_edge"),
-    ).where("_at_edge")
+    keys, time, distance = quoted_all(series.keys), named(series.time), F.col(FROM_END)
+    if ahead:
+        # One row per shuffle partition.
+        starts = sliced.groupBy(SLICE).agg(F.max(FROM_END).alias("_start"))
+        sliced, distance = sliced.join(F.broadcast(starts), SLICE), F.col("_start") - distance
+
+    def nearest_known(name: str) -> Column:
+        return F.min_by(named(name), F.when(named(name).isNotNull(), distance)).alias(name)
+
+    folded = sliced.groupBy(*keys, SLICE, F.least(distance, F.lit(rows)))
+    edges = folded.agg(*map(nearest_known, [series.time, *sources]))
 
+    in_series = series.whole.orderBy(time.desc() if ahead else time)
     so_far = in_series.rowsBetween(Window.unboundedPreceding, 0)
-    filled = F.struct(time, *[F.last(f"_known_{i}", True).over(so_far).alias(name) for i, name in enumerate(sources)])
-    recent = F.collect_list("_row").over(in_series.rowsBetween(1 - rows, 0))
+    filled = F.struct(time, *[F.last(named(name), True).over(so_far).alias(name) for name in sources])
+    recent = F.collect_list(F.struct(time, *quoted_all(sources))).over(in_series.rowsBetween(1 - rows, 0))
     handed_on = edges.withColumns(
         {
             "_next_slice": F.lead(SLICE).over(in_series),

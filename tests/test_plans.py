@@ -4,6 +4,8 @@ import re
 
 import pytest
 
+from alphaloom.functions.windows import Series
+from alphaloom.operators.windowed import forward_fill
 from alphaloom.plans import collect
 from alphaloom.plans.run import Run
 from alphaloom.queries import alignment, evaluation, exploration, ingestion, returns, stages
@@ -59,6 +61,13 @@ def test_repeated_deliveries_are_reduced_before_the_first_shuffle(spark, sample_
     assert re.search(reduction, plan_of(query(spark, sample_tables)).rpartition("Exchange")[2])
 
 
+def test_slice_edges_are_reduced_before_their_shuffle(spark, plan_of):
+    ticks = spark.range(100).selectExpr("'hot' AS key", "timestamp_seconds(id) AS time", "nullif(id % 3, 0) AS x")
+    filled = plan_of(forward_fill(ticks, Series(("key",), "time"), max_rows=5))
+    assert "partial_min_by" in filled.rpartition("Exchange")[2]
+    assert filled.lower().count("exchange shufflepartitionidpassthrough") == 1
+
+
 def test_dates_and_columns_are_pruned_in_the_scan(spark, sample_tables, folder, plan_of):
     bars = plan_of(collect.source_rows(Run(sample_tables, folder), RAW_MICROSTRUCTURE), "formatted")
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(bar_ts", bars)
