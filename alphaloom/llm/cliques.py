@@ -1,0 +1,82 @@
+"""Proving the links within a large group of near copies without comparing its pairs.
+
+The shingles that most members of a group hold are its centre, of size c. Two sets that lack m1 and m2 of those and
+have e1 and e2 others share at least c - m1 - m2 shingles out of at most c + e1 + e2. That ratio lies between the two
+sets' own values of (c - 2m) / (c + 2e). So the sets whose value reaches the threshold are all similar to each other:
+they form a clique, which takes one look at each member to find.
+
+The bound holds for any centre. A poor one only leaves more members outside the clique, to be compared pair by pair.
+"""
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from alphaloom.llm.batches import from_binary
+from alphaloom.llm.chosen_path import Search
+from alphaloom.llm.documents import with_ids
+from alphaloom.llm.groups import with_group_values
+from alphaloom.llm.shingles import shingle_sets
+from alphaloom.session import spread_by
+from alphaloom.sources.storage import materialize
+
+_PART = ["anchor", "part"]
+
+
+def find_cliques(texts: DataFrame, members: DataFrame, search: Search) -> DataFrame:
+    """Find a clique in each group that is too large for one tile. A document is tried in its largest group only.
+
+    ``members`` is a stored table of ``anchor``, ``doc_id``, ``copies`` and ``load``, the bytes that it takes of a tile.
+    Returns ``doc_id``, ``clique`` (the smallest id in it) and ``links`` (the copies of all its other members).
+    """
+    parts = F.ceil(F.sum("load") / search.tile_bytes).alias("parts")
+    crowded = with_group_values(members, "anchor", "doc_id", [parts], lambda groups: groups.where("parts > 1"))
+    largest = crowded.groupBy("doc_id", "copies").agg(F.max(F.struct("parts", "anchor")).alias("largest"))
+    part = F.pmod(F.xxhash64("doc_id"), F.col("largest.parts")).alias("part")
+    placed = materialize(largest.select("doc_id", "copies", "largest.*", part))
+    if placed.count() == 0:
+        return no_cliques(members)
+
+    def centre_of(sample: pa.Table) -> pa.Table:
+        centre = _centre(shingle_sets(sample["text"].combine_chunks(), search.shingle_words))
+        return sample.select(["anchor", "parts"])[:1].append_column("centre", pa.array([centre.tobytes()]))
+
+    def near_centre(docs: pa.Table, centres: pa.Table) -> pa.Table:
+        found = docs.select(["anchor", "doc_id", "copies"])
+        if not docs.num_rows or not centres.num_rows:
+            return found[:0]
+        centre, _ = from_binary(centres["centre"].combine_chunks(), np.uint64)
+        sets = shingle_sets(docs["text"].combine_chunks(), search.shingle_words)
+        return found.filter(assured_similarities(sets, centre) >= search.threshold)
+
+    first_parts = _texts_by_part(texts, placed.where("part = 0")).groupBy(_PART)
+    centres = materialize(first_parts.applyInArrow(centre_of, "anchor bigint, parts bigint, centre binary"))
+    per_part = centres.select("anchor", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "centre")
+    together = _texts_by_part(texts, placed).groupBy(_PART).cogroup(per_part.groupBy(_PART))
+    near = materialize(together.applyInArrow(near_centre, "anchor bigint, doc_id bigint, copies bigint"))
+
+    whole = [F.min("doc_id").alias("clique"), F.sum("copies").alias("size")]
+    cliques = with_group_values(near, "anchor", "doc_id", whole)
+    return materialize(cliques.selectExpr("doc_id", "clique", "size - copies AS links"))
+
+
+def no_cliques(members: DataFrame) -> DataFrame:
+    """Return an empty table with the columns of ``find_cliques``."""
+    return members.selectExpr("doc_id", "doc_id AS clique", "copies AS links").limit(0)
+
+
+def assured_similarities(sets: list[np.ndarray], centre: np.ndarray) -> np.ndarray:
+    """Given a sorted ``centre``, return a value per set such that any two are at least as similar as their lesser."""
+    held = np.array([(centre.searchsorted(one, "right") - centre.searchsorted(one)).sum() for one in sets])
+    missing, extra = len(centre) - held, np.array([len(one) for one in sets]) - held
+    return (len(centre) - 2 * missing) / (len(centre) + 2 * extra)
+
+
+def _centre(sets: list[np.ndarray]) -> np.ndarray:
+    shingles, counts = np.unique(np.concatenate(sets), return_counts=True)
+    return shingles[2 * counts > len(sets)]
+
+
+def _texts_by_part(texts: DataFrame, placed: DataFrame) -> DataFrame:
+    return spread_by(with_ids(texts, placed).join(placed, "doc_id"), _PART)

@@ -3,10 +3,12 @@
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
 
-from alphaloom.llm import chosen_path, queries
+from alphaloom.llm import chosen_path, jaccard_join, queries
 from alphaloom.llm.chosen_path import Search
+from alphaloom.llm.cliques import assured_similarities
 from alphaloom.llm.jaccard_join import JaccardJoin
 from tests.llm.corpus import documents, lower, prose, texts_of, words
 from tests.support import rows
@@ -63,6 +65,51 @@ def test_deep_splits_further_runs_and_tiles_report_every_link_once(spark, plante
     assert 0.8 in links.values() and rows(join.pairs()) == sorted((*pair, value) for pair, value in links.items())
 
 
+@pytest.fixture
+def tile_rows(monkeypatch):
+    """The numbers of texts that each verification copies into tiles."""
+    counts, tiled = [], jaccard_join._tiled
+
+    def counted(*args):
+        tiles = tiled(*args)
+        counts.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(jaccard_join, "_tiled", counted)
+    return counts
+
+
+def test_a_large_class_of_close_copies_is_linked_without_any_tile(spark, tile_rows):
+    template = prose(5, 60)
+    docs = documents(spark, [(doc_id, f"{template} page{doc_id}") for doc_id in range(5000)])
+    assert rows(JaccardJoin.prepare(docs).classes()) == [(doc_id, 0, 4999, doc_id == 0) for doc_id in range(5000)]
+    assert tile_rows == [0]
+
+
+def test_cliques_and_their_outliers_count_every_link_once(spark, tile_rows):
+    chance, texts = random.Random(1), []
+    for seed in (6, 7):
+        for n_edits in [1] * 150 + [2, 3, 4, 5, 6] * 3:
+            text = words(prose(seed, 150))
+            for at in chance.sample(range(len(text)), n_edits):
+                text[at] = f"new{chance.random()}"
+            texts += [" ".join(text)] * chance.choice([1, 1, 1, 3])
+    texts = dict(zip(chance.sample(range(-1000, 1000), len(texts)), texts))
+    join = JaccardJoin.prepare(documents(spark, list(texts.items())), Search(recall=0.99999, tile_bytes=15_000))
+    assert rows(join.classes()) == all_classes(texts)
+    join.pairs()
+    with_cliques, without = tile_rows
+    assert 0 < with_cliques < without / 3
+
+
+def test_no_pair_is_less_similar_than_assured_whatever_the_centre():
+    chance = np.random.default_rng(0)
+    sets = [np.flatnonzero((np.arange(60) < 40) ^ (chance.random(60) < noise)) for noise in np.linspace(0, 0.3, 40)]
+    for centre in (sets[0], sets[9], sets[0][:0]):
+        for (one, first), (other, second) in combinations(zip(sets, assured_similarities(sets, centre)), 2):
+            assert len(np.intersect1d(one, other)) / len(np.union1d(one, other)) >= min(first, second)
+
+
 def test_deeper_paths_and_higher_recall_take_more_runs():
     assert Search(recall=0.9).runs_for(2) < Search().runs_for(2) < Search().runs_for(9)
     assert Search(threshold=1).runs_for(9) == 1
