@@ -3,8 +3,8 @@
 Documents with equal sets are first reduced to one representative. ``chosen_path`` groups the candidates among those,
 and each group is compared exactly, in tiles of bounded size. A pair that lies in several groups counts only in the
 first. So links are counted, and reduced to spanning trees, inside the tiles, and pairs are never shuffled or stored.
-In a large class of near copies, ``cliques`` proves the links among all that are close to its centre in linear time;
-only the pairs that involve one of the others go to tiles.
+In a group too large for one tile, ``families`` settles the links among all that resemble its centre; only the pairs
+that involve one of the others are compared as texts.
 """
 
 from collections.abc import Callable, Iterator
@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 
 from alphaloom.llm.batches import sliced
 from alphaloom.llm.chosen_path import TOKENS, Search, candidate_groups
-from alphaloom.llm.cliques import find_cliques, no_cliques
 from alphaloom.llm.documents import identified, texts_by_id, with_ids, without_ids
+from alphaloom.llm.families import LINKS, Families, find_families
 from alphaloom.llm.groups import connected_components, with_group_values
 from alphaloom.llm.shingles import first_linked, min_hashes, overlaps, shingle_sets
-from alphaloom.session import spread_by
+from alphaloom.llm.tiles import copy_to_tiles, load_of, map_tiles, placement
 from alphaloom.sources.storage import materialize
 
 # One side of a tile holds at most about this many documents, however short they are.
@@ -54,7 +54,7 @@ class JaccardJoin:
         first = F.min_by(F.struct("doc_id", "n_bytes", "tokens"), "doc_id").alias("first")
         sets = sketches.groupBy("digest").agg(first, F.count("*").alias("copies"))
         sets = materialize(sets.select("first.*", "copies"))
-        load = F.least(F.col("n_bytes") + search.tile_bytes // _TILE_DOCUMENTS + 1, F.lit(search.tile_bytes))
+        load = load_of(F.col("n_bytes"), search.tile_bytes, _TILE_DOCUMENTS)
         members = candidate_groups(sets, search).join(sets.select("doc_id", "copies", load.alias("load")), "doc_id")
         return cls(search, texts, sketches.select("doc_id", "digest"), materialize(members))
 
@@ -70,7 +70,7 @@ class JaccardJoin:
             ends = np.sort(tile["doc_id"].to_numpy()[np.stack([left, right])], axis=0)
             return {"left_id": ends[0], "right_id": ends[1], "similarity": similarities}
 
-        return self._verify(no_cliques(self._members), report, "left_id bigint, right_id bigint, similarity double")
+        return self._verify(Families.none(self._members), report, "left_id bigint, right_id bigint, similarity double")
 
     def classes(self) -> DataFrame:
         """Return per document ``doc_id``, ``class_id``, ``n_links`` and ``kept``.
@@ -78,7 +78,13 @@ class JaccardJoin:
         ``class_id`` is the smallest id that any chain of links reaches, and that document is the one ``kept``.
         ``n_links`` counts the other documents that are similar to this one itself, exact copies included.
         """
+        return self._classify(count_links=True)
 
+    def components(self) -> DataFrame:
+        """Return ``classes`` without ``n_links``, which spares most comparisons within a large class."""
+        return self._classify(count_links=False).drop("n_links")
+
+    def _classify(self, count_links: bool) -> DataFrame:
         def report(tile: pa.Table, left: np.ndarray, right: np.ndarray, _: np.ndarray) -> dict:
             ids, copies = tile["doc_id"].to_numpy(), tile["copies"].to_numpy()
             links = np.zeros(len(ids), np.int64)
@@ -86,9 +92,8 @@ class JaccardJoin:
             parents = ids[first_linked(len(ids), left, right)]
             return {"child": ids[links > 0], "parent": parents[links > 0], "links": links[links > 0]}
 
-        cliques = find_cliques(self._texts, self._members, self.search)
-        compared = materialize(self._verify(cliques, report, "child bigint, parent bigint, links bigint"))
-        linked = compared.unionByName(cliques.selectExpr("doc_id AS child", "clique AS parent", "links"))
+        families = find_families(self._texts, self._members, self.search, count_links)
+        linked = materialize(self._verify(families, report, LINKS)).unionByName(families.links)
         roots = connected_components(linked.where("child != parent"))
         facts = linked.drop("parent").unionByName(roots, allowMissingColumns=True)
         facts = facts.groupBy("child").agg(F.sum("links").alias("links"), F.min("parent").alias("root"))
@@ -102,22 +107,17 @@ class JaccardJoin:
             "doc_id = coalesce(root, child) AS kept",
         )
 
-    def _verify(self, cliques: DataFrame, report: _Report, schema: str) -> DataFrame:
-        """Report the links among the candidates, but for those within one of ``cliques``."""
-        search, keys = self.search, ["anchor", "low_part", "high_part"]
-
-        def verify(tile: pa.Table) -> pa.Table:
-            tile = tile.sort_by("doc_id")
-            return pa.table(report(tile, *_links(tile, search)))
-
-        tiles = _tiled(self._texts, _lay_out(self._members, cliques, search.tile_bytes))
-        return spread_by(tiles, keys).groupBy(keys).applyInArrow(verify, schema)
+    def _verify(self, families: Families, report: _Report, schema: str) -> DataFrame:
+        """Report the links among the candidates, but for those within one of the ``families``."""
+        search = self.search
+        tiles = _tiled(self._texts, _lay_out(self._members, families, search.tile_bytes))
+        return map_tiles(tiles, lambda tile, left, right: report(tile, *_links(tile, left, right, search)), schema)
 
 
 def drop_near_copies(docs: DataFrame, search: Search = Search()) -> DataFrame:
     """Return the document with the smallest id of each class, with all its columns."""
     docs = identified(docs)
-    classes = JaccardJoin.prepare(docs, search).classes()
+    classes = JaccardJoin.prepare(docs, search).components()
     return without_ids(docs, materialize(classes.where("NOT kept").select("doc_id")))
 
 
@@ -141,61 +141,51 @@ def _sketch(texts: DataFrame, search: Search) -> DataFrame:
     return sized.mapInArrow(sketch, "doc_id bigint, n_bytes int, digest binary, tokens array<int>")
 
 
-def _lay_out(members: DataFrame, cliques: DataFrame, tile_bytes: int) -> DataFrame:
+def _lay_out(members: DataFrame, families: Families, tile_bytes: int) -> DataFrame:
     """Cut each group into parts of bounded size: give each member its ``part`` and the number of parts it ``meets``.
 
-    The members of a group's largest clique, its core, fill the last parts and need not meet each other. A group that
-    is all core is left out. A document in none of ``cliques`` has its own id as its ``clique``.
+    A group's core is its largest family, and a group that is all core is left out. ``family`` may be NULL.
     """
-    members = members.join(cliques.select("doc_id", "clique"), "doc_id", "left")
-    loads = members.where("clique IS NOT NULL").groupBy("anchor", "clique").agg(F.sum("load").alias("load"))
-    cores = loads.groupBy("anchor").agg(F.max(F.struct("load", "clique")).alias("core"))
+    members = members.join(families.members, "doc_id", "left")
+    loads = members.where("family IS NOT NULL").groupBy("anchor", "family").agg(F.sum("load").alias("load"))
+    cores = loads.groupBy("anchor").agg(F.max(F.struct("load", "family")).alias("core"))
     core_load = F.coalesce("core.load", F.lit(0))
 
     def with_core(groups: DataFrame) -> DataFrame:
         return groups.join(cores, "anchor", "left").where(F.col("total") > core_load)
 
     members = with_group_values(members, "anchor", "doc_id", [F.sum("load").alias("total")], with_core)
-    core_parts, rim_parts = F.ceil(core_load / tile_bytes), F.ceil((F.col("total") - core_load) / tile_bytes)
-    in_core, draw = F.col("clique") == F.col("core.clique"), F.xxhash64("doc_id", "anchor")
-    return members.select(
-        "doc_id",
-        "copies",
-        F.coalesce("clique", "doc_id").alias("clique"),
-        "anchor",
-        F.when(in_core, rim_parts + F.pmod(draw, core_parts)).otherwise(F.pmod(draw, rim_parts)).alias("part"),
-        F.when(in_core, rim_parts).otherwise(rim_parts + core_parts).alias("meets"),
-    )
+    place = placement(F.col("family") == F.col("core.family"), core_load, F.col("total"), tile_bytes)
+    return members.select("doc_id", "copies", "family", "anchor", *place)
 
 
 def _tiled(texts: DataFrame, layout: DataFrame) -> DataFrame:
     """Copy each member's text to the tile of every part that it meets."""
     # A document is in at most one group per path that it took.
     groups = F.collect_list(F.struct("anchor", "part", "meets")).alias("groups")
-    candidates = materialize(layout.groupBy("doc_id", "copies", "clique").agg(groups))
+    candidates = materialize(layout.groupBy("doc_id", "copies", "family").agg(groups))
 
     rows = with_ids(texts, candidates).join(candidates, "doc_id").withColumn("anchors", F.col("groups.anchor"))
-    rows = rows.select("doc_id", "copies", "clique", "text", "anchors", F.inline("groups"))
-    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("meets") - 1)))
-    pair = {"low_part": F.least("part", "other"), "high_part": F.greatest("part", "other")}
-    return rows.withColumns(pair).drop("meets", "other")
+    return copy_to_tiles(rows.select("doc_id", "copies", "family", "text", "anchors", F.inline("groups")))
 
 
-def _links(tile: pa.Table, search: Search) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Return the two row numbers and the similarity of each link that no other tile and no clique reports."""
-    anchor, low, high = (tile[name][0].as_py() for name in ("anchor", "low_part", "high_part"))
-    left, right = (np.flatnonzero(tile["part"].to_numpy() == part) for part in (low, high))
+def _links(
+    tile: pa.Table, left: np.ndarray, right: np.ndarray, search: Search
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Return the two row numbers and the similarity of each link that no other tile and no family reports."""
     if not len(left) or not len(right):
         return left[:0], right[:0], np.empty(0)
 
     def in_common(sets: list[np.ndarray]) -> np.ndarray:
-        return overlaps(sets, sets) if low == high else overlaps([sets[i] for i in left], [sets[i] for i in right])
+        return overlaps(sets, sets) if left is right else overlaps([sets[i] for i in left], [sets[i] for i in right])
 
     sets = shingle_sets(tile["text"].combine_chunks(), search.shingle_words)
     sizes, shared = np.array([len(one) for one in sets]), in_common(sets)
     similarity = shared / (sizes[left, None] + sizes[right] - shared)
+    anchor = tile["anchor"][0].as_py()
     met_earlier = in_common([anchors[anchors < anchor] for anchors in tile["anchors"].to_numpy()]) > 0
-    cliques = tile["clique"].to_numpy()
-    is_link = (similarity >= search.threshold) & ~met_earlier & (cliques[left, None] != cliques[right])
-    rows, columns = np.nonzero(np.triu(is_link, 1) if low == high else is_link)
+    families = tile["family"].combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy()
+    related = (families[left, None] == families[right]) & (families[right] >= 0)
+    is_link = (similarity >= search.threshold) & ~met_earlier & ~related
+    rows, columns = np.nonzero(np.triu(is_link, 1) if left is right else is_link)
     return left[rows], right[columns], similarity[rows, columns]

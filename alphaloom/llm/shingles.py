@@ -42,9 +42,12 @@ def overlaps(left: Sequence[np.ndarray], right: Sequence[np.ndarray]) -> np.ndar
     order = np.argsort(members)
     members, owners = members[order], owners[order]
 
-    repeats = np.concatenate([[False], members[1:] == members[:-1], [False]])
-    shared = np.flatnonzero(repeats[:-1] | repeats[1:])
-    owners, columns = owners[shared], np.cumsum(~repeats[shared]) - 1
+    is_first = np.ones(len(members), bool)
+    is_first[1:] = members[1:] != members[:-1]
+    lowest, highest = (end.reduceat(owners, np.flatnonzero(is_first)) for end in (np.minimum, np.maximum))
+    on_both_sides = lowest < highest if left is right else (lowest < len(left)) & (highest >= len(left))
+    shared = on_both_sides[np.cumsum(is_first) - 1]
+    owners, columns = owners[shared], np.cumsum(is_first[shared]) - 1
     result = np.zeros((len(left), len(right)))
     for first, end in pairwise([*np.flatnonzero(np.diff(columns // _COLUMNS_AT_ONCE, prepend=-1)), len(columns)]):
         holds = np.zeros((len(sets), columns[end - 1] - columns[first] + 1), np.float32)

@@ -3,13 +3,12 @@
 import random
 from itertools import combinations
 
-import numpy as np
 import pytest
 
-from alphaloom.llm import chosen_path, jaccard_join, queries
+from alphaloom.llm import chosen_path, families, jaccard_join, queries
 from alphaloom.llm.chosen_path import Search
-from alphaloom.llm.cliques import assured_similarities
-from alphaloom.llm.jaccard_join import JaccardJoin
+from alphaloom.llm.jaccard_join import JaccardJoin, drop_near_copies
+from alphaloom.llm.tiles import copy_to_tiles
 from tests.llm.corpus import documents, lower, prose, texts_of, words
 from tests.support import rows
 
@@ -67,47 +66,68 @@ def test_deep_splits_further_runs_and_tiles_report_every_link_once(spark, plante
 
 @pytest.fixture
 def tile_rows(monkeypatch):
-    """The numbers of texts that each verification copies into tiles."""
-    counts, tiled = [], jaccard_join._tiled
+    """The numbers of ``texts`` and of ``variants`` that each verification copies into tiles."""
+    counts = {"texts": [], "variants": []}
 
-    def counted(*args):
-        tiles = tiled(*args)
-        counts.append(tiles.count())
-        return tiles
+    def counting(kind):
+        def counted(members):
+            tiles = copy_to_tiles(members)
+            counts[kind].append(tiles.count())
+            return tiles
 
-    monkeypatch.setattr(jaccard_join, "_tiled", counted)
+        return counted
+
+    monkeypatch.setattr(jaccard_join, "copy_to_tiles", counting("texts"))
+    monkeypatch.setattr(families, "copy_to_tiles", counting("variants"))
     return counts
 
 
+def edited(text, n_edits, chance, vocabulary=10**12):
+    found = words(text)
+    for at in chance.sample(range(len(found)), n_edits):
+        found[at] = f"new{chance.randrange(vocabulary)}"
+    return " ".join(found)
+
+
 def test_a_large_class_of_close_copies_is_linked_without_any_tile(spark, tile_rows):
     template = prose(5, 60)
     docs = documents(spark, [(doc_id, f"{template} page{doc_id}") for doc_id in range(5000)])
     assert rows(JaccardJoin.prepare(docs).classes()) == [(doc_id, 0, 4999, doc_id == 0) for doc_id in range(5000)]
-    assert tile_rows == [0]
+    assert tile_rows == {"texts": [0], "variants": [0]}
+
+
+def test_pages_of_one_template_are_compared_once_per_variant(spark, tile_rows):
+    """With 96 shingles in the template, two pages are similar if they add at most 24 words between them."""
+    template, added = prose(5, 100), [4, 20, 30]
+    pages = [" ".join([template, *(f"own{page}x{at}" for at in range(added[page % 3]))]) for page in range(3000)]
+    found = rows(JaccardJoin.prepare(documents(spark, list(enumerate(pages)))).classes())
+    classes = [page if page % 3 == 2 else 0 for page in range(3000)]
+    assert found == [(page, classes[page], [1999, 1000, 0][page % 3], classes[page] == page) for page in range(3000)]
+    assert tile_rows["texts"] == [0] and 0 < tile_rows["variants"][0] <= 6
 
 
-def test_cliques_and_their_outliers_count_every_link_once(spark, tile_rows):
+def test_families_and_outsiders_count_every_link_once(spark, tile_rows, monkeypatch):
+    monkeypatch.setattr(families, "_ROWS_AT_ONCE", 7)
     chance, texts = random.Random(1), []
-    for seed in (6, 7):
-        for n_edits in [1] * 150 + [2, 3, 4, 5, 6] * 3:
-            text = words(prose(seed, 150))
-            for at in chance.sample(range(len(text)), n_edits):
-                text[at] = f"new{chance.random()}"
-            texts += [" ".join(text)] * chance.choice([1, 1, 1, 3])
+    for original, vocabulary in ((prose(6, 150), 10**12), (prose(7, 70), 2)):
+        for n_edits in [1] * 120 + [0, 2, 3, 4, 5, 6] * 20:
+            texts += [edited(original, n_edits, chance, vocabulary)] * chance.choice([1, 1, 1, 3])
+        texts += [" ".join([original, *words(prose(8, 200))[:length]]) for length in range(5, 200, 5)]
     texts = dict(zip(chance.sample(range(-1000, 1000), len(texts)), texts))
     join = JaccardJoin.prepare(documents(spark, list(texts.items())), Search(recall=0.99999, tile_bytes=15_000))
-    assert rows(join.classes()) == all_classes(texts)
+    expected = all_classes(texts)
+    assert rows(join.classes()) == expected
+    assert rows(join.components()) == [(doc_id, class_id, kept) for doc_id, class_id, _, kept in expected]
     join.pairs()
-    with_cliques, without = tile_rows
-    assert 0 < with_cliques < without / 3
+    with_families, _, without = tile_rows["texts"]
+    assert 0 < with_families < without / 3
 
 
-def test_no_pair_is_less_similar_than_assured_whatever_the_centre():
-    chance = np.random.default_rng(0)
-    sets = [np.flatnonzero((np.arange(60) < 40) ^ (chance.random(60) < noise)) for noise in np.linspace(0, 0.3, 40)]
-    for centre in (sets[0], sets[9], sets[0][:0]):
-        for (one, first), (other, second) in combinations(zip(sets, assured_similarities(sets, centre)), 2):
-            assert len(np.intersect1d(one, other)) / len(np.union1d(one, other)) >= min(first, second)
+def test_dropping_copies_compares_none_that_are_similar_to_the_original(spark, tile_rows):
+    chance, original = random.Random(2), prose(9, 200)
+    texts = [original, *(edited(original, chance.randint(1, 4), chance) for _ in range(3000))]
+    assert [row.doc_id for row in drop_near_copies(documents(spark, list(enumerate(texts)))).collect()] == [0]
+    assert tile_rows["variants"] == [0]
 
 
 def test_deeper_paths_and_higher_recall_take_more_runs():
