@@ -85,25 +85,30 @@ def candidate_groups(sets: DataFrame, search: Search) -> DataFrame:
     members = reduce(DataFrame.unionByName, levels)
     is_small = F.col("size") <= search.bucket_size
     alike = members.where(~is_small & F.col("alike")).select("anchor", "doc_id")
-    return _compare_tokens(members.where(is_small), search).unionByName(alike).distinct()
+    small = members.where(is_small).join(sets.select("doc_id", "tokens"), "doc_id")
+    return _compare_tokens(small, search).unionByName(alike).distinct()
 
 
 def _descend(sets: DataFrame, runs: range, search: Search) -> list[DataFrame]:
-    """Return, for each depth that these runs reach, the stored members of the buckets that hold several sets."""
+    """Return, for each depth that these runs reach, the stored members of the buckets that hold several sets.
+
+    A set takes dozens of paths, so its tokens don't travel along them. They are looked up once per depth.
+    """
     summary = [F.count("*").alias("size"), F.min("doc_id").alias("anchor")]
     alike = (_mean_similarity() >= _ALIKE * search.threshold).alias("alike")
 
-    def children(members: DataFrame, columns: list[str], aggregates: list[Column]) -> DataFrame:
-        split = _split(members, search).select("bucket", *columns)
-        return with_group_values(split, "bucket", "doc_id", aggregates, lambda buckets: buckets.where("size > 1"))
+    def in_company(members: DataFrame, aggregates: list[Column]) -> DataFrame:
+        return with_group_values(members, "bucket", "doc_id", aggregates, lambda buckets: buckets.where("size > 1"))
 
     roots = F.array(*(F.xxhash64(F.lit(search.seed), F.lit(run)) for run in runs))
     sets = sets.select("doc_id", "tokens")
-    # Most sets are alone after the first split, so it shuffles only their ids.
-    first = children(sets.withColumn("bucket", F.explode(roots)), ["doc_id"], summary)
-    levels = [materialize(first.join(sets, "doc_id").withColumn("alike", F.lit(False)))]
+    children = _split(sets.withColumn("bucket", F.explode(roots)), search).select("bucket", "doc_id")
+    levels = [materialize(in_company(children, summary).withColumn("alike", F.lit(False)))]
     while (crowded := levels[-1].where((F.col("size") > search.bucket_size) & ~F.col("alike"))).count():
-        levels.append(materialize(children(crowded, ["doc_id", "tokens"], [*summary, alike])))
+        paths = crowded.groupBy("doc_id").agg(F.collect_list("bucket").alias("buckets")).join(sets, "doc_id")
+        paths = paths.withColumn("bits", F.expr("aggregate(tokens, 0L, (bits, one) -> shiftleft(bits, 1) | (one & 1))"))
+        children = _split(paths.withColumn("bucket", F.explode("buckets")), search).select("bucket", "doc_id", "bits")
+        levels.append(materialize(in_company(materialize(children), [*summary, alike]).drop("bits")))
     return levels
 
 
@@ -116,12 +121,12 @@ def _split(members: DataFrame, search: Search) -> DataFrame:
 
 
 def _mean_similarity() -> Column:
-    """Estimate a bucket's mean pairwise similarity, in an aggregate, from one bit of every other token.
+    """Estimate a bucket's mean pairwise similarity, in an aggregate, from every other of its sets' ``bits``.
 
-    Taken as +1 or -1, the bits of two sets have an expected product equal to their similarity. The mean product
-    over all pairs is the square of the mean.
+    There is one bit per token. Taken as +1 or -1, the bits of two sets have an expected product equal to their
+    similarity. The mean product over all pairs is the square of the mean.
     """
-    squares = [f"pow(2 * sum(getbit(tokens[{place}], 0)) / count(*) - 1, 2)" for place in range(0, TOKENS, 2)]
+    squares = [f"pow(2 * sum(getbit(bits, {place})) / count(*) - 1, 2)" for place in range(0, TOKENS, 2)]
     return F.expr(f"({' + '.join(squares)}) / {len(squares)}")
 
 
