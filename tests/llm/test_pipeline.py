@@ -1,12 +1,13 @@
 """The five stages together."""
 
+import json
 from collections import Counter
 
 import pytest
 
 import corpus_pipeline
 from alphaloom.llm.queries import DOCUMENTS, LANGUAGE_WEIGHTS
-from alphaloom.sources.storage import materialize
+from alphaloom.sources.storage import materialize, open_table
 from tests.llm.corpus import by_id, token_ids, words
 from tests.llm.test_jaccard_join import all_classes
 from tests.llm.test_packing import TOKENIZER, assert_covered_without_gaps
@@ -49,3 +50,22 @@ def test_an_empty_table_gives_no_pieces(spark, nothing, tmp_path):
     nothing.write.parquet(f"{tmp_path}/documents.parquet")
     nothing.selectExpr("doc_id", "1 AS quality", "0 AS toxic").write.parquet(f"{tmp_path}/labels.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_a_stopped_run_continues_after_its_last_finished_stage(sample_tables, folder, monkeypatch, capsys):
+    def stop(*_):
+        raise InterruptedError
+
+    rules, packing = corpus_pipeline.STAGES[0], corpus_pipeline.STAGES[-1]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [rules, ("packing", stop)])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.prepare_corpus(sample_tables, folder)
+    (folder / "packing").make_folder()
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("quality_rules", stop), packing])
+    corpus_pipeline.main([sample_tables, folder.path])
+    n_rows = json.loads(capsys.readouterr().out)
+    (n_tokens,) = open_table(folder / "packing").groupBy().sum("length").first()
+    assert 0 < n_rows["quality_rules"] < n_rows["documents"] and n_rows["sequences"] == -(-n_tokens // 1024)
+    with pytest.raises(ValueError, match="holds a run on"):
+        corpus_pipeline.prepare_corpus(f"{sample_tables}/elsewhere", folder)
