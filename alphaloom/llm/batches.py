@@ -1,17 +1,26 @@
 """Helpers for tasks that work on Arrow batches of texts, holding all words of a batch in flat arrays."""
 
 from collections.abc import Iterable, Iterator
+from contextlib import AbstractContextManager
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import SparkSession
+
+from alphaloom.session import setting
 
 # Working arrays are several times the size of their text.
 SLICE_BYTES = 2 << 20
 
 
+def small_batches(spark: SparkSession, size: int = SLICE_BYTES) -> AbstractContextManager[None]:
+    """Have the jobs run inside the block hand their tasks batches of about ``size`` bytes, which saves memory."""
+    return setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", size)
+
+
 def sliced(
     batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYTES, row_bytes: int = 0
 ) -> Iterator[pa.RecordBatch]:

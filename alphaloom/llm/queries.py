@@ -4,17 +4,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alphaloom.llm import language_model, licenses, mixing, packing, quality_rules, warc
+from alphaloom.llm.decontamination import contamination
 from alphaloom.llm.exact_dedup import DigestIndex
+from alphaloom.llm.hard_negatives import mine_hard_negatives
 from alphaloom.llm.jaccard_join import JaccardJoin
+from alphaloom.llm.positional_index import PositionalIndex
 from alphaloom.llm.token_shards import TokenShards
 from alphaloom.llm.tokenizing import Encoding, tokenizer_file
 from alphaloom.llm.weak_labels import QualityClassifier
+from alphaloom.llm.whitening import Whitening
 from alphaloom.sources.storage import new_workspace
 from alphaloom.sources.tables import Table
 
 DOCUMENTS = Table("documents", "doc_id bigint, text string, lang string, source string, n_chars bigint")
 LABELS = Table("labels", "doc_id bigint, quality int, toxic int")
 PAGES = Table("pages", "page_id bigint, url string, html string")
+EMBEDDINGS = Table("embeddings", "vec_id bigint, embedding array<float>, label int")
+BENCHMARK = Table("benchmark", "item_id bigint, text string")
 
 LANGUAGE_WEIGHTS = {"en": 0.52, "de": 0.18, "fr": 0.18, "es": 0.12}
 
@@ -34,6 +40,26 @@ SELECT doc_id,
 FROM digests
 """
 
+HARD_NEGATIVES_SQL = """
+WITH usable AS (
+    SELECT vec_id, if(vec_id % 7 = 0, (label + 1) % 10, label) AS label,
+           list_transform(embedding, lambda c: floor(256 * c::DOUBLE)) AS x
+    FROM embeddings
+    WHERE label IS NOT NULL AND len(list_filter(embedding, lambda c: isfinite(c))) = len(embedding)
+), scores AS (
+    SELECT a.vec_id AS anchor_id, b.vec_id, a.label = b.label AS same, list_dot_product(a.x, b.x)::BIGINT AS score
+    FROM usable a JOIN usable b ON a.vec_id % 50 = 0 AND a.vec_id != b.vec_id
+), positives AS (
+    FROM scores WHERE same QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) <= 5
+)
+SELECT anchor_id, p.vec_id AS positive_id,
+       row_number() OVER (PARTITION BY anchor_id, p.vec_id ORDER BY n.score DESC, n.vec_id)::INT AS rank,
+       n.vec_id AS negative_id, p.score AS positive_score, n.score AS negative_score
+FROM positives p JOIN scores n USING (anchor_id)
+WHERE NOT n.same AND 100 * n.score BETWEEN 50 * p.score AND 95 * p.score
+QUALIFY rank <= 3
+"""
+
 
 def training_pieces(docs: DataFrame) -> DataFrame:
     """Pack documents, as byte-level BPE ids ended by id 0, into 1,024-token sequences that mirror their sources."""
@@ -141,3 +167,42 @@ def sharded_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near copies and its number of links, at a similarity of 0.8 on five-word shingles."""
     return JaccardJoin.prepare(DOCUMENTS.load(spark, data_dir)).classes()
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three hard negatives for each of the five best positives of the anchors, whose ids are divisible by 50.
+
+    Rows whose id is divisible by 7 count under the next of the ten labels, as noisy labelling would have it.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label").cast("long") + 1) % 10).otherwise(F.col("label"))
+    return mine_hard_negatives(EMBEDDINGS.load(spark, data_dir).withColumn("label", label), F.col("vec_id") % 50 == 0)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's first four whitened coordinates, with the variance that they explain and checks of the fit."""
+    vectors = EMBEDDINGS.load(spark, data_dir)
+    model = Whitening.fit(vectors, n_components=4)
+    rows = model.transform(vectors).withColumn("deviation", model.deviation(F.col("x")))
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("index", "whitened")).select(
+        "vec_id",
+        (F.col("index") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(model.explained.tolist()).cast("array<double>"), "index").alias("explained"),
+        F.lit(model.identity_error()).alias("identity_error"),
+    )
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words lie in ten-word windows of benchmark items, and a digest of those items."""
+    index = PositionalIndex.build(DOCUMENTS.load(spark, data_dir), new_workspace(spark, "postings"))
+    listed = F.concat_ws(",", F.sort_array(F.col("item_ids").cast("array<string>")))
+    return contamination(index, BENCHMARK.load(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(listed, 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )

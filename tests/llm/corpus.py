@@ -1,5 +1,6 @@
 """Documents that are made up for the tests, and plain Python statements of words and token ids."""
 
+import math
 import random
 import re
 import zlib
@@ -53,6 +54,21 @@ def documents(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     return spark.createDataFrame(table).coalesce(2).withColumns(extras)
 
 
+def embeddings(spark: SparkSession, rows: list[tuple]) -> DataFrame:
+    """Return rows of id, vector and label as an embeddings table with clashing columns."""
+    schema = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32()), "label": pa.int32()})
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+    extras = {name: F.lit("extra") for name in ("x", "is_anchor", "rank", "whitened", "count", "a.b")}
+    return spark.createDataFrame(table).coalesce(2).withColumns(extras)
+
+
+def whole_numbers(vector: list | None, scale: int = 256) -> tuple[int, ...] | None:
+    """Return a vector's scaled entries, rounded down, or None if it is missing or has a missing or infinite one."""
+    if vector is None or not all(entry is not None and math.isfinite(entry) for entry in vector):
+        return None
+    return tuple(math.floor(scale * float(np.float32(entry))) for entry in vector)
+
+
 def texts_of(docs: DataFrame) -> dict[int, str]:
     """Return the text that counts for each id."""
     return {row.doc_id: row.text or "" for row in identified(docs).collect()}
