@@ -6,8 +6,9 @@ Only scratch copies are ever deleted, by the run that made them. A replaced tabl
 import json
 import logging
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
 from uuid import uuid4
@@ -31,6 +32,9 @@ _WRITE_OPTIONS = {"parquet": {}, "csv": _CSV, "json": {**_TIMES, "ignoreNullFiel
 # With a null marker that no text holds, a bare empty cell reads as NULL and a quoted one as ''.
 _READ_OPTIONS = {"parquet": {}, "csv": {**_CSV, "nullValue": "\0\0"}, "json": _TIMES}
 
+# The scratch copies that the innermost ``scratch_scope`` will remove.
+_SCOPE: ContextVar[list["Location"]] = ContextVar("scratch_scope")
+
 
 @dataclass(frozen=True)
 class Location:
@@ -139,12 +143,35 @@ def parquet_writer(df: DataFrame) -> DataFrameWriter:
 
 
 def materialize(df: DataFrame, compression: str = "snappy") -> DataFrame:
-    """Compute ``df`` once into the shared folder and return the stored copy, which lasts until the JVM exits.
+    """Compute ``df`` once into the shared folder and return the stored copy.
 
-    The copy outlives any executor. Unlike a checkpoint it is columnar, and its size is known, so Spark
-    broadcasts it in joins only while it is under ``spark.sql.autoBroadcastJoinThreshold``.
+    The copy outlives any executor, and lasts until the ``scratch_scope`` around the call ends or the JVM exits. Unlike
+    a checkpoint it is columnar, and its size is known, so Spark broadcasts it in joins only while it is under
+    ``spark.sql.autoBroadcastJoinThreshold``.
     """
-    return _store_copy(df, new_workspace(df.sparkSession, "scratch"), compression)
+    return materialize_only(lambda: df, compression)
+
+
+def materialize_only(build: Callable[[], DataFrame], compression: str = "snappy") -> DataFrame:
+    """Store what ``build`` returns, and then remove the scratch copies that it made on the way."""
+    outer = _SCOPE.get([])
+    with scratch_scope():
+        df = build()
+        outer.append(new_workspace(df.sparkSession, "scratch"))
+        return _store_copy(df, outer[-1], compression)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, when the block ends, the copies that this thread made with ``materialize`` inside it."""
+    made = []
+    token = _SCOPE.set(made)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(token)
+        for place in made:
+            _remove_copy(place)
 
 
 @contextmanager
@@ -154,9 +181,13 @@ def temporary(df: DataFrame) -> Iterator[DataFrame]:
     try:
         yield _store_copy(df, place)
     finally:
-        file_system, path = place._resolve()
-        file_system.delete(path, True)
-        file_system.cancelDeleteOnExit(path)
+        _remove_copy(place)
+
+
+def _remove_copy(place: Location) -> None:
+    file_system, path = place._resolve()
+    file_system.delete(path, True)
+    file_system.cancelDeleteOnExit(path)
 
 
 def _store_copy(df: DataFrame, place: Location, compression: str = "snappy") -> DataFrame:

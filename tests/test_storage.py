@@ -17,7 +17,16 @@ from alphaloom.sources.raw_series import RAW_PRICES
 from alphaloom.sources.search_exports import audit_exports, monthly_interest
 from alphaloom.sources.series_csv import read_text_files, series_readings, skipped_lines
 from alphaloom.sources.snapshots import Snapshots
-from alphaloom.sources.storage import Location, materialize, open_table, shared_folder, temporary, write_table
+from alphaloom.sources.storage import (
+    Location,
+    materialize,
+    materialize_only,
+    open_table,
+    scratch_scope,
+    shared_folder,
+    temporary,
+    write_table,
+)
 from tests import made_up
 from tests.support import assert_same, monday, rows
 
@@ -127,6 +136,21 @@ def test_a_temporary_copy_is_gone_after_its_block(spark):
     assert files and not any(file.exists() for file in files)
 
 
+def test_scratch_copies_go_once_the_result_made_from_them_is_stored(spark):
+    def stored_files(df):
+        return [Location(spark, file).exists() for file in df.inputFiles()]
+
+    def doubled():
+        steps.append(materialize(earlier))
+        return steps[0].union(earlier)
+
+    earlier, steps = materialize(spark.range(3).coalesce(1)), []
+    with scratch_scope():
+        result = materialize_only(doubled)
+        assert result.count() == 6 and stored_files(steps[0]) == [False]
+    assert not any(stored_files(result)) and stored_files(earlier) == [True]
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
