@@ -2,9 +2,15 @@
 
 Every set is represented by 64 tokens drawn from it. A run starts with all sets in one bucket. A bucket samples, on
 average, 1 / threshold of the 64 places, and splits into one child per token found at each. That leaves a pair at the
-threshold one common child on average, while less similar pairs die out. Splitting goes on until a bucket is small,
-or its members are so alike that they would stay together. Runs are added until the chance of finding a pair at the
-threshold, even in the deepest bucket, reaches the target recall.
+threshold one common child on average, while less similar pairs die out. Splitting goes on until a bucket is small
+enough to compare in full. Three rules keep boilerplate and large groups of copies from multiplying the paths.
+
+* The first batch has runs to spare, and each set gives up those that put it into its most crowded buckets. A similar
+  pair still keeps enough common paths, while a text that merely holds a common passage never splits on it again.
+* A crowded bucket whose members resemble one centre is not split, since they would stay together. Buckets with the
+  same centre become one group, which is settled once.
+* Further runs, up to the target recall, are made only among the sets that are still in crowded buckets at the depth
+  that the earlier runs cover.
 """
 
 from collections.abc import Iterator
@@ -15,20 +21,24 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from alphaloom.llm.batches import bounds_of
-from alphaloom.llm.groups import with_group_values
+from alphaloom.llm.groups import connected_components, with_group_values
 from alphaloom.llm.shingles import first_linked
-from alphaloom.sources.storage import materialize
+from alphaloom.sources.storage import materialize, temporary
 
 TOKENS = 64
+# Each run of the first batch starts by splitting on a place of its own.
+FIRST_RUNS = 32
 
-# The first batch of runs is enough for paths of this length, so that a second is seldom needed.
-_EXPECTED_DEPTH = 6
+# The first batch keeps enough runs for paths of this length, so that a second is seldom needed.
+_EXPECTED_DEPTH = 3
 # A bucket is no longer split once its mean similarity is this share of the threshold.
-_ALIKE = 0.75
+_ALIKE = 0.4
+# Two buckets have the same centre if their signatures differ in at most this many bits. Unrelated ones differ in 16.
+_CENTRE_BITS_APART = 5
 
 
 @dataclass(frozen=True)
@@ -54,21 +64,39 @@ class Search:
 
     def least_agreement(self) -> int:
         """Return how many tokens a pair must share to be compared exactly; this spends a tenth of the misses."""
-        return int(np.searchsorted(np.cumsum(self._agreement_chances()), (1 - self.recall) / 10, side="right"))
+        return int(np.searchsorted(np.cumsum(self._agreement_chances(TOKENS)), (1 - self.recall) / 10, side="right"))
 
-    def runs_for(self, depth: int) -> int:
-        """Return the runs needed for the target recall if a pair has to stay together through ``depth`` splits."""
+    def spare_runs(self) -> int:
+        """Return how many runs of the first batch each set may give up."""
+        fitting = (spare for spare in range(FIRST_RUNS) if self._miss(spare, 0, _EXPECTED_DEPTH) <= self._allowance(0))
+        return max(fitting, default=0)
+
+    def runs_for(self, depth: int, batch: int = 0) -> int:
+        """Return how many runs must follow the first batch if a pair has to stay together through ``depth`` splits."""
+        spare = self.spare_runs()
+        return next(runs for runs in count() if self._miss(spare, runs, depth) <= self._allowance(batch))
+
+    def _allowance(self, batch: int) -> float:
+        """Return the chance with which a batch of runs may lose a pair: half of what the earlier ones have left."""
+        return 0.9 * (1 - self.recall) / 2 ** (batch + 1)
+
+    def _miss(self, spare: int, further_runs: int, depth: int) -> float:
+        """Return the chance that a pair at the threshold has enough agreement, but no common path of this depth."""
         agreement, (branches, extra) = np.arange(TOKENS + 1) / TOKENS, divmod(1 / self.threshold, 1)
-        survives = 1.0 * (np.arange(TOKENS + 1) >= self.least_agreement())
+        survives = np.ones(TOKENS + 1)
         for _ in range(depth):
-            dies = 1 - agreement * survives
+            after_first_split, dies = survives, 1 - agreement * survives
             survives = 1 - dies**branches * (1 - extra + extra * dies)
-        return next(runs for runs in count(1) if self._agreement_chances() @ (1 - survives) ** runs <= 1 - self.recall)
-
-    def _agreement_chances(self) -> np.ndarray:
-        """Return the chance that a pair at the threshold shares 0, 1, ... or all of its tokens."""
+        first, later = np.ogrid[: FIRST_RUNS + 1, : TOKENS - FIRST_RUNS + 1]
+        shared, paths = first + later, np.maximum(first - spare, 0)
+        lost = (1 - after_first_split[shared]) ** paths * (1 - survives[shared]) ** further_runs
+        lost *= shared >= self.least_agreement()
+        return self._agreement_chances(FIRST_RUNS) @ lost @ self._agreement_chances(TOKENS - FIRST_RUNS)
+
+    def _agreement_chances(self, places: int) -> np.ndarray:
+        """Return the chance that a pair at the threshold shares its token at 0, 1, ... or all of some places."""
         same = self.threshold
-        return np.array([comb(TOKENS, k) * same**k * (1 - same) ** (TOKENS - k) for k in range(TOKENS + 1)], float)
+        return np.array([comb(places, k) * same**k * (1 - same) ** (places - k) for k in range(places + 1)], float)
 
 
 def candidate_groups(sets: DataFrame, search: Search) -> DataFrame:
@@ -77,39 +105,67 @@ def candidate_groups(sets: DataFrame, search: Search) -> DataFrame:
     ``sets`` is a stored table of ``doc_id`` and ``tokens``. An anchor is the smallest id of some candidates that met
     in a bucket. Most runs find the same ones again, so naming them this way merges most of their work.
     """
-    levels, runs, depth = [], 0, _EXPECTED_DEPTH
-    while (needed := search.runs_for(depth)) > runs:
-        found = _descend(sets, range(runs, needed), search)
-        levels, runs, depth = [*levels, *found], needed, max(depth, len(found))
+    sets, is_small = sets.select("doc_id", "tokens"), F.col("size") <= search.bucket_size
+    first_tokens = sets.select("doc_id", F.posexplode(F.slice("tokens", 1, FIRST_RUNS)).alias("run", "token"))
+    first = materialize(_in_company(first_tokens.select("doc_id", F.xxhash64("run", "token").alias("bucket"))))
+    by_crowding = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("size"), "bucket"))
+    paths = first.where(~is_small).withColumn("rank", by_crowding).where(F.col("rank") > search.spare_runs())
+    paths = materialize(paths.select("bucket", "doc_id"))
+    if paths.count() == 0 and search.runs_for(1) == 0:
+        return _compare_tokens(first.where(is_small), sets, search).distinct()
+
+    deeper = reduce(DataFrame.unionByName, _follow(paths, sets, search))
+    small = first.unionByName(deeper.select(first.columns)).where(is_small)
+    crowds = _merge_by_centre(deeper.where(~is_small & F.col("alike")))
+    return _compare_tokens(small, sets, search).unionByName(crowds).distinct()
+
+
+def _follow(paths: DataFrame, sets: DataFrame, search: Search) -> Iterator[DataFrame]:
+    """Yield the levels of the first batch's remaining ``paths``, and of as many further batches as they call for."""
+    runs, deep = 0, sets.select("doc_id")
+    for batch in count():
+        levels = _descend(paths, sets, search)
+        yield from levels
+        covered = sum(search.runs_for(depth, batch) <= runs for depth in range(1, len(levels) + 1))
+        if covered == len(levels):
+            return
+        if covered:
+            deep = _unsettled(levels[covered - 1], search)
+        further = range(runs, search.runs_for(len(levels) + 1, batch + 1))
+        roots = F.array(*(F.xxhash64(F.lit("root"), F.lit(search.seed), F.lit(run)) for run in further))
+        paths = _split(sets.join(deep, "doc_id", "left_semi").withColumn("bucket", F.explode(roots)), search)
+        runs = further.stop
+
+
+def _descend(paths: DataFrame, sets: DataFrame, search: Search) -> list[DataFrame]:
+    """Return, for each depth that these paths reach, the stored members of the buckets that hold several sets.
+
+    A set takes many paths, so its tokens don't travel along them. They are looked up once per depth.
+    """
+    bits = F.aggregate("tokens", F.lit(0).cast("long"), lambda bits, one: F.shiftleft(bits, 1) + one.bitwiseAND(1))
+    similarity, centre = _resemblance()
+    summary = [F.min("doc_id").alias("anchor"), (similarity >= _ALIKE * search.threshold).alias("alike"), centre]
+
+    def level(members: DataFrame) -> DataFrame:
+        with temporary(members.select("bucket", "doc_id", "bits")) as stored:
+            return materialize(_in_company(stored, *summary).drop("bits"))
+
+    paths = paths.select("bucket", "doc_id")
+    with temporary(sets.join(paths, "doc_id", "left_semi").withColumn("bits", bits)) as involved:
+        levels = [level(paths.join(involved, "doc_id"))]
+        while (crowded := _unsettled(levels[-1], search)).count():
+            levels.append(level(_split(crowded.join(involved, "doc_id"), search)))
+    return levels
 
-    members = reduce(DataFrame.unionByName, levels)
-    is_small = F.col("size") <= search.bucket_size
-    alike = members.where(~is_small & F.col("alike")).select("anchor", "doc_id")
-    small = members.where(is_small).join(sets.select("doc_id", "tokens"), "doc_id")
-    return _compare_tokens(small, search).unionByName(alike).distinct()
 
+def _in_company(members: DataFrame, *aggregates: Column) -> DataFrame:
+    """Return the members of the buckets that hold several, with their bucket's ``size`` and ``aggregates``."""
+    summary = [F.count("*").alias("size"), *aggregates]
+    return with_group_values(members, "bucket", "doc_id", summary, lambda buckets: buckets.where("size > 1"))
 
-def _descend(sets: DataFrame, runs: range, search: Search) -> list[DataFrame]:
-    """Return, for each depth that these runs reach, the stored members of the buckets that hold several sets.
 
-    A set takes dozens of paths, so its tokens don't travel along them. They are looked up once per depth.
-    """
-    summary = [F.count("*").alias("size"), F.min("doc_id").alias("anchor")]
-    alike = (_mean_similarity() >= _ALIKE * search.threshold).alias("alike")
-
-    def in_company(members: DataFrame, aggregates: list[Column]) -> DataFrame:
-        return with_group_values(members, "bucket", "doc_id", aggregates, lambda buckets: buckets.where("size > 1"))
-
-    roots = F.array(*(F.xxhash64(F.lit(search.seed), F.lit(run)) for run in runs))
-    sets = sets.select("doc_id", "tokens")
-    children = _split(sets.withColumn("bucket", F.explode(roots)), search).select("bucket", "doc_id")
-    levels = [materialize(in_company(children, summary).withColumn("alike", F.lit(False)))]
-    while (crowded := levels[-1].where((F.col("size") > search.bucket_size) & ~F.col("alike"))).count():
-        paths = crowded.groupBy("doc_id").agg(F.collect_list("bucket").alias("buckets")).join(sets, "doc_id")
-        paths = paths.withColumn("bits", F.expr("aggregate(tokens, 0L, (bits, one) -> shiftleft(bits, 1) | (one & 1))"))
-        children = _split(paths.withColumn("bucket", F.explode("buckets")), search).select("bucket", "doc_id", "bits")
-        levels.append(materialize(in_company(materialize(children), [*summary, alike]).drop("bits")))
-    return levels
+def _unsettled(level: DataFrame, search: Search) -> DataFrame:
+    return level.where((F.col("size") > search.bucket_size) & ~F.col("alike")).select("bucket", "doc_id")
 
 
 def _split(members: DataFrame, search: Search) -> DataFrame:
@@ -120,17 +176,31 @@ def _split(members: DataFrame, search: Search) -> DataFrame:
     return branches.withColumn("bucket", F.xxhash64("bucket", "branch", F.get("tokens", place)))
 
 
-def _mean_similarity() -> Column:
-    """Estimate a bucket's mean pairwise similarity, in an aggregate, from every other of its sets' ``bits``.
+def _resemblance() -> tuple[Column, Column]:
+    """Return two aggregates of a bucket's ``bits``: its mean pairwise similarity, and a signature of its ``centre``.
 
-    There is one bit per token. Taken as +1 or -1, the bits of two sets have an expected product equal to their
-    similarity. The mean product over all pairs is the square of the mean.
+    There is one bit per token, and those of the places that the first split doesn't use count. Taken as +1 or -1, the
+    bits of two sets have an expected product equal to their similarity. The mean product over all pairs is the square
+    of the mean. The signature holds the signs of the means.
     """
-    squares = [f"pow(2 * sum(getbit(bits, {place})) / count(*) - 1, 2)" for place in range(0, TOKENS, 2)]
-    return F.expr(f"({' + '.join(squares)}) / {len(squares)}")
+    means = [f"(2 * sum(getbit(bits, {place})) / count(*) - 1)" for place in range(TOKENS - FIRST_RUNS)]
+    similarity = f"({' + '.join(f'pow({mean}, 2)' for mean in means)}) / {len(means)}"
+    centre = " + ".join(f"if({mean} > 0, {1 << place}L, 0L)" for place, mean in enumerate(means))
+    return F.expr(similarity), F.expr(centre).alias("centre")
+
+
+def _merge_by_centre(alike: DataFrame) -> DataFrame:
+    """Give one ``anchor`` to the members of all buckets that overlap and have the same centre."""
+    homed = alike.withColumn("home", F.min(F.struct("anchor", "centre")).over(Window.partitionBy("doc_id")))
+    apart = F.bit_count(F.col("centre").bitwiseXOR(F.col("home.centre")))
+    links = homed.where(apart <= _CENTRE_BITS_APART).selectExpr("anchor AS child", "home.anchor AS parent")
+    roots = connected_components(links.where("child != parent")).withColumnRenamed("child", "anchor")
+    members = alike.select("anchor", "doc_id")
+    merged = with_group_values(members, "anchor", "doc_id", [], lambda groups: groups.join(roots, "anchor", "left"))
+    return merged.selectExpr("coalesce(parent, anchor) AS anchor", "doc_id")
 
 
-def _compare_tokens(members: DataFrame, search: Search) -> DataFrame:
+def _compare_tokens(members: DataFrame, sets: DataFrame, search: Search) -> DataFrame:
     """Compare all sets of each small bucket by their tokens, and group those that enough agreement connects."""
     least = search.least_agreement()
 
@@ -147,5 +217,8 @@ def _compare_tokens(members: DataFrame, search: Search) -> DataFrame:
             paired = np.bincount(roots)[roots] > 1
             yield pa.record_batch({"anchor": ids[roots[paired]], "doc_id": ids[paired]})
 
+    # Many runs bring the same sets together, and one comparison serves them all.
+    lists = members.groupBy("bucket").agg(F.sort_array(F.collect_list("doc_id")).alias("ids")).select("ids").distinct()
+    members = lists.select(F.xxhash64("ids").alias("bucket"), F.explode("ids").alias("doc_id")).join(sets, "doc_id")
     buckets = members.groupBy("bucket").agg(F.sort_array(F.collect_list(F.struct("doc_id", "tokens"))).alias("members"))
     return buckets.select("members").mapInArrow(compare, "anchor bigint, doc_id bigint")

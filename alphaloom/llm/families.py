@@ -8,7 +8,8 @@ d changes in common share c - m1 - m2 + d shingles out of c + e1 + e2 - d. Three
   and have the same links. Pages made from one template, however many, come down to a few variants.
 * The ratio is least at d = 0. Variants so near the centre that even this reaches the threshold are a core, which
   needs no comparison within itself.
-* The other variants are compared by their few changes instead of their whole texts.
+* A variant with too many shingles of its own is similar to no other, and needs no comparison either. Texts that
+  merely share a passage end here. The rest are compared by their few changes instead of their whole texts.
 
 All this holds for any centre. A poor one only leaves more to compare.
 """
@@ -37,6 +38,8 @@ _CHANGES = "anchor bigint, doc_id bigint, copies bigint, centre bigint, missing
 # One side of a tile holds at most about this many variants, of which a few rows meet the other side at a time.
 _TILE_VARIANTS = 4096
 _ROWS_AT_ONCE = 256
+# A text with more changes than this many times the size of the centre is left out of the family.
+_MOST_CHANGES = 4
 
 
 @dataclass(frozen=True)
@@ -82,7 +85,7 @@ def find_families(texts: DataFrame, candidates: DataFrame, search: Search, count
 
 
 def _changes(texts: DataFrame, placed: DataFrame, search: Search) -> DataFrame:
-    """Return the size of its group's ``centre`` and the changes of each document that has no more changes than that."""
+    """Return the size of its group's ``centre`` and the changes of each document that is near enough to it."""
 
     def centre_of(first_part: pa.Table) -> pa.Table:
         sets = shingle_sets(first_part["text"].combine_chunks(), search.shingle_words)
@@ -107,7 +110,7 @@ def _changes(texts: DataFrame, placed: DataFrame, search: Search) -> DataFrame:
     centres = materialize(first_parts.applyInArrow(centre_of, "anchor bigint, parts bigint, centre binary"))
     per_part = centres.select("anchor", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "centre")
     together = _texts_by_part(texts, placed).groupBy(_PART).cogroup(per_part.groupBy(_PART))
-    return together.applyInArrow(changes_of, _CHANGES).where("size(missing) + size(extra) <= centre")
+    return together.applyInArrow(changes_of, _CHANGES).where(f"size(missing) + size(extra) <= {_MOST_CHANGES} * centre")
 
 
 def _describe(changes: DataFrame) -> DataFrame:
@@ -130,6 +133,8 @@ def _describe(changes: DataFrame) -> DataFrame:
 
 def _link_variants(variants: DataFrame, search: Search, count_links: bool) -> DataFrame:
     """Return rows like those of ``Families.links`` for the variants, each of which goes by its smallest id."""
+    size, private = _size_and_private()
+    variants = variants.where((size - private) / size >= search.threshold)
     own = F.struct(F.col("n_missing") + search.threshold * F.col("n_extra"), "doc_id", "n_missing", "n_extra")
     if count_links:
         in_core = _least_similarity(own) >= search.threshold
@@ -152,6 +157,11 @@ def _link_variants(variants: DataFrame, search: Search, count_links: bool) -> Da
     return core.unionByName(map_tiles(copy_to_tiles(placed), lambda *tile: _compare(*tile, search), LINKS))
 
 
+def _size_and_private() -> tuple[Column, Column]:
+    """Return the size of a member's set, and how many of its shingles no other member has."""
+    return F.expr("centre - n_missing + n_extra"), F.expr("n_missing + n_extra - size(changes)")
+
+
 def _least_similarity(other: Column) -> Column:
     """Return a variant's similarity to an ``other`` one with which it has no change in common."""
     centre = F.col("centre")
@@ -185,7 +195,7 @@ def _member_links(members: DataFrame, between: DataFrame, search: Search) -> Dat
     outward = between.groupBy(F.col("child").alias("parent")).agg(F.sum("links").alias("outward"))
     whole = [F.min("doc_id").alias("parent"), F.sum("copies").alias("all_copies")]
     members = with_group_values(members, "variant", "doc_id", whole, lambda rows: rows.join(outward, "parent", "left"))
-    size, private = F.expr("centre - n_missing + n_extra"), F.expr("n_missing + n_extra - size(changes)")
+    size, private = _size_and_private()
     inward = F.when((size - private) / (size + private) >= search.threshold, F.expr("all_copies - copies")).otherwise(0)
     links = inward + F.coalesce("outward", F.lit(0))
     return members.select(F.col("doc_id").alias("child"), "parent", links.alias("links")).where("links > 0")

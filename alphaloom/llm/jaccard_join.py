@@ -16,14 +16,14 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from alphaloom.llm.batches import sliced
+from alphaloom.llm.batches import sliced, small_batches
 from alphaloom.llm.chosen_path import TOKENS, Search, candidate_groups
 from alphaloom.llm.documents import identified, texts_by_id, with_ids, without_ids
 from alphaloom.llm.families import LINKS, Families, find_families
 from alphaloom.llm.groups import connected_components, with_group_values
 from alphaloom.llm.shingles import first_linked, min_hashes, overlaps, shingle_sets
 from alphaloom.llm.tiles import copy_to_tiles, load_of, map_tiles, placement
-from alphaloom.sources.storage import materialize
+from alphaloom.sources.storage import materialize, materialize_only
 
 # One side of a tile holds at most about this many documents, however short they are.
 _TILE_DOCUMENTS = 1024
@@ -50,13 +50,10 @@ class JaccardJoin:
     def prepare(cls, docs: DataFrame, search: Search = Search()) -> "JaccardJoin":
         """Run the search for candidates."""
         texts = texts_by_id(docs)
-        sketches = materialize(_sketch(texts, search))
-        first = F.min_by(F.struct("doc_id", "n_bytes", "tokens"), "doc_id").alias("first")
-        sets = sketches.groupBy("digest").agg(first, F.count("*").alias("copies"))
-        sets = materialize(sets.select("first.*", "copies"))
-        load = load_of(F.col("n_bytes"), search.tile_bytes, _TILE_DOCUMENTS)
-        members = candidate_groups(sets, search).join(sets.select("doc_id", "copies", load.alias("load")), "doc_id")
-        return cls(search, texts, sketches.select("doc_id", "digest"), materialize(members))
+        with small_batches(docs.sparkSession):
+            sketches = materialize(_sketch(texts, search))
+            members = materialize_only(lambda: _candidates(sketches, search))
+        return cls(search, texts, sketches.select("doc_id", "digest"), members)
 
     def membership(self) -> DataFrame:
         """Return each ``doc_id`` with its ``representative_id``, the smallest id that has the same set."""
@@ -117,8 +114,8 @@ class JaccardJoin:
 def drop_near_copies(docs: DataFrame, search: Search = Search()) -> DataFrame:
     """Return the document with the smallest id of each class, with all its columns."""
     docs = identified(docs)
-    classes = JaccardJoin.prepare(docs, search).components()
-    return without_ids(docs, materialize(classes.where("NOT kept").select("doc_id")))
+    dropped = materialize_only(lambda: JaccardJoin.prepare(docs, search).components().where("NOT kept"))
+    return without_ids(docs, dropped)
 
 
 def _sketch(texts: DataFrame, search: Search) -> DataFrame:
@@ -141,6 +138,14 @@ def _sketch(texts: DataFrame, search: Search) -> DataFrame:
     return sized.mapInArrow(sketch, "doc_id bigint, n_bytes int, digest binary, tokens array<int>")
 
 
+def _candidates(sketches: DataFrame, search: Search) -> DataFrame:
+    """Return the groups of candidates among the representatives, with the ``copies`` and the ``load`` of each."""
+    first = F.min_by(F.struct("doc_id", "n_bytes", "tokens"), "doc_id").alias("first")
+    sets = materialize(sketches.groupBy("digest").agg(first, F.count("*").alias("copies")).select("first.*", "copies"))
+    load = load_of(F.col("n_bytes"), search.tile_bytes, _TILE_DOCUMENTS)
+    return candidate_groups(sets, search).join(sets.select("doc_id", "copies", load.alias("load")), "doc_id")
+
+
 def _lay_out(members: DataFrame, families: Families, tile_bytes: int) -> DataFrame:
     """Cut each group into parts of bounded size: give each member its ``part`` and the number of parts it ``meets``.
 

@@ -130,9 +130,49 @@ def test_dropping_copies_compares_none_that_are_similar_to_the_original(spark, t
     assert tile_rows["variants"] == [0]
 
 
+@pytest.fixture
+def followed(monkeypatch):
+    """The ``doc_id`` of every row that the paths hold after their first split."""
+    ids, descend = [], chosen_path._descend
+
+    def recording(*arguments):
+        levels = descend(*arguments)
+        ids.extend(row.doc_id for level in levels for row in level.select("doc_id").collect())
+        return levels
+
+    monkeypatch.setattr(chosen_path, "_descend", recording)
+    return ids
+
+
+@pytest.mark.parametrize("size", [1500, 6000])
+def test_a_common_passage_takes_few_paths_and_hides_no_link(spark, followed, tile_rows, size):
+    """The passage is from two thirds to a fifth of each text. Every eleventh text has a copy with one more word."""
+    passage = prose(3, 40)
+    texts = {key: f"{passage} {prose(1000 + key, [20, 20, 30, 50, 160][key % 5])}" for key in range(size)}
+    texts |= {size + key: f"{texts[key]} more" for key in range(0, size, 11)}
+    unrelated = {-key: prose(50_000 + key, 60) for key in range(1, 500)}
+    found = rows(JaccardJoin.prepare(documents(spark, list((texts | unrelated).items()))).classes())
+    assert found[: len(unrelated)] == [(key, key, 0, True) for key in sorted(unrelated)]
+    assert found[len(unrelated) :] == [(key, key % size, key % size % 11 == 0, key < size) for key in texts]
+    assert len(followed) < chosen_path.FIRST_RUNS * len(texts) / 3 and min(followed) >= 0
+    assert tile_rows["texts"][0] + sum(tile_rows["variants"]) < 2 * len(texts)
+
+
+@pytest.mark.parametrize("size", [1500, 6000])
+def test_a_large_group_of_near_copies_is_not_split_again(spark, followed, size):
+    chance, original = random.Random(3), prose(9, 200)
+    texts = dict(enumerate([original, *(edited(original, 2, chance) for _ in range(size - 1))]))
+    unrelated = {-key: prose(50_000 + key, 60) for key in range(1, 500)}
+    found = rows(JaccardJoin.prepare(documents(spark, list((texts | unrelated).items()))).classes())
+    assert found == [(key, key, 0, True) for key in sorted(unrelated)] + [(key, 0, size - 1, key == 0) for key in texts]
+    assert len(followed) <= (chosen_path.FIRST_RUNS - Search().spare_runs()) * size and min(followed) >= 0
+
+
 def test_deeper_paths_and_higher_recall_take_more_runs():
-    assert Search(recall=0.9).runs_for(2) < Search().runs_for(2) < Search().runs_for(9)
-    assert Search(threshold=1).runs_for(9) == 1
+    assert Search(recall=0.9).spare_runs() > Search().spare_runs() > Search(recall=0.99999).spare_runs()
+    assert 0 == Search().runs_for(2) < Search().runs_for(5) < Search().runs_for(9) < Search().runs_for(9, batch=3)
+    assert (Search(threshold=1).spare_runs(), Search(threshold=1).runs_for(9)) == (chosen_path.FIRST_RUNS - 1, 0)
+    assert Search(threshold=0.2, recall=0.99999).runs_for(1) > 0
 
 
 def test_awkward_documents(awkward):
