@@ -12,7 +12,8 @@ from alphaloom.functions.windows import Series, carried
 from alphaloom.operators.align import ASSET, align_outer, linked_series, stack
 from alphaloom.operators.cleaning import drop_incomplete
 from alphaloom.operators.diagnostics import missing_columns
-from alphaloom.operators.resample import METHODS, WEEK, aggregate_weeks, latest_known
+from alphaloom.operators.resample import METHODS, WEEK, aggregate_weeks, latest_known, weekly_last, weekly_mean
+from alphaloom.operators.series_methods import Method, apply_method
 from alphaloom.session import spread_by
 from alphaloom.sources.raw_series import RAW_SOURCES
 
@@ -28,7 +29,8 @@ class PanelSource:
 
     Each asset gets the series named in its ``link`` column, unless ``series`` names one for all assets.
     ``method`` reduces a Monday-ending week to its ``last`` or ``mean`` value; ``ffill`` is ``last``, then
-    carried forward over the series' own empty weeks, so never past its end.
+    carried forward over the series' own empty weeks, so never past its end. Any other ``method`` is the name of the
+    function ``supplied``, which prepares each series; the week's last value of its result is taken.
     """
 
     source: str
@@ -36,11 +38,12 @@ class PanelSource:
     link: str = ASSET
     series: str = ""
     method: str = "last"
+    supplied: Method | None = None
 
     def __post_init__(self) -> None:
         if self.source not in RAW_SOURCES:
             raise ValueError(f"unknown source {self.source!r}; choose from {', '.join(RAW_SOURCES)}")
-        if self.method not in METHODS:
+        if self.method not in METHODS and self.supplied is None:
             raise ValueError(f"unknown method {self.method!r}; choose from {', '.join(METHODS)}")
 
 
@@ -135,13 +138,32 @@ def _by_table(
     collected: Mapping[str, DataFrame], sources: Sequence[PanelSource]
 ) -> Iterator[tuple[DataFrame, list[PanelSource]]]:
     """Yield each table that ``sources`` use, in the common layout, with the sources that share one pass over it."""
-    for name in dict.fromkeys(source.source for source in sources):
-        raw, group = RAW_SOURCES[name], [source for source in sources if source.source == name]
+    groups = defaultdict(list)
+    for number, source in enumerate(sources):
+        is_plain = source.supplied is None and RAW_SOURCES[source.source].series.is_dated(collected[source.source])
+        groups[source.source, None if is_plain else number].append(source)
+    for (name, own_number), group in groups.items():
         needed = dict.fromkeys(column for source in group for column in source.columns.values())
         require_columns(collected[name], needed, name)
         values = [f"CAST({column} AS double) AS {column}" for column in quoted_all(needed)]
-        identity = [f"{own} AS {common}" for own, common in zip(raw.series.columns, _DATED.columns)]
-        yield collected[name].selectExpr(*identity, *values, f"true AS {_HAS_ROW}"), group
+        identity = [f"{own} AS {common}" for own, common in zip(RAW_SOURCES[name].series.columns, _DATED.columns)]
+        table = collected[name].selectExpr(*identity, *values)
+        yield (table if own_number is None else _prepared(table, *group)).withColumn(_HAS_ROW, F.lit(True)), group
+
+
+def _prepared(table: DataFrame, source: PanelSource) -> DataFrame:
+    """Apply a supplied method, and reduce series of any length to weeks before they are copied to their assets."""
+    if source.series:
+        table = table.where(F.col(_DATED.keys[0]) == source.series)
+    if source.supplied is not None:
+        names = dict(enumerate(_DATED.values(table), start=1))
+        cells = [F.struct(F.lit(number).alias("number"), named(name).alias("value")) for number, name in names.items()]
+        long = table.select(*_DATED.keys, F.col(_DATED.time).cast("timestamp_ntz"), F.inline(F.array(*cells)))
+        prepared = apply_method(long.toDF("file_id", "obs_ts", "column_no", "reading"), source.supplied, source.method)
+        values = [F.when(F.col("column_no") == number, F.col("reading")) for number in names]
+        table = prepared.select("file_id", "obs_ts", *values).toDF(*table.columns)
+    weeks = weekly_mean(table, _DATED) if source.method == "mean" else weekly_last(table, _DATED)
+    return weeks.withColumnRenamed(WEEK, _DATED.time)
 
 
 def _wanted(source: PanelSource) -> dict[str, str]:

@@ -3,13 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from alphaloom.functions.windows import Series, carried
 from alphaloom.operators.cleaning import latest_versions
-from alphaloom.operators.resample import METHODS, WEEK, add_empty_weeks, aggregate_weeks, latest_known
+from alphaloom.operators.resample import METHODS
+from alphaloom.operators.series_methods import READINGS, Methods, apply_methods, require_methods
 from alphaloom.sources.series_csv import series_readings
 
-READINGS = Series(("file_id", "column_no", "series_name", "prep_method"), "obs_ts")
-
 
 def prepare_series(files: DataFrame) -> DataFrame:
     """Apply each file's ``prep_method`` to its value columns; of repeated times the last line counts.
@@ -19,20 +17,24 @@ def prepare_series(files: DataFrame) -> DataFrame:
 
     A series is no longer than the one row that holds its file, so a plain window can take it.
     """
-    method = F.col("prep_method")
-    configured = files.select("file_id", F.coalesce(method, F.lit("last")).alias("prep_method"), "csv_text")
+    return apply_methods(_last_lines(files), {})
+
 
-    def readings(*methods: str) -> DataFrame:
-        parsed = series_readings(configured.where(method.isin(*methods)))
-        return latest_versions(parsed, READINGS.columns, "line_no")
+def prepare_series_with(files: DataFrame, methods: Methods) -> DataFrame:
+    """Like ``prepare_series``, with the caller's ``methods`` beside the built-in ones. An unknown one is an error.
 
-    reduced = F.when(method == "mean", F.avg("reading")).otherwise(latest_known("reading", READINGS))
-    weeks = add_empty_weeks(aggregate_weeks(readings("last", "mean"), READINGS, {"reading": reduced}), READINGS)
-    resampled = weeks.select(*READINGS.keys, F.col(WEEK).cast("timestamp_ntz").alias("obs_ts"), "reading")
-    filled = readings("ffill").select(*READINGS.columns, carried(F.col("reading"), READINGS).alias("reading"))
-    return resampled.unionByName(filled)
+    A method may change a file's columns, so the result has no ``series_name``.
+    """
+    require_methods(files, methods)
+    return apply_methods(_last_lines(files).drop("series_name"), methods)
 
 
 def files_with_unknown_method(files: DataFrame) -> DataFrame:
     """Return the files that ``prepare_series`` leaves out."""
     return files.where(~F.col("prep_method").isin(*METHODS)).select("file_id", "file_name", "prep_method")
+
+
+def _last_lines(files: DataFrame) -> DataFrame:
+    configured = files.select("file_id", F.coalesce("prep_method", F.lit(METHODS[0])).alias("prep_method"), "csv_text")
+    identity = [*READINGS.keys, "series_name", "prep_method", READINGS.time]
+    return latest_versions(series_readings(configured), identity, "line_no").select(*identity, "reading")

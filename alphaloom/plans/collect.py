@@ -9,16 +9,17 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from alphaloom.functions.windows import Series
-from alphaloom.operators.bars import microstructure
+from alphaloom.operators.bars import BARS, OHLCV, microstructure
 from alphaloom.operators.cleaning import select_range
 from alphaloom.operators.macro import weekly_macro
+from alphaloom.operators.splits import find_splits, restate_bars
 from alphaloom.plans.run import Run
 from alphaloom.session import run_together
 from alphaloom.sources import raw_series, tables
-from alphaloom.sources.named_files import FileTexts, NamedFile
+from alphaloom.sources.named_files import ConfiguredFiles, NamedFile
 from alphaloom.sources.raw_series import RawSource
 from alphaloom.sources.search_exports import newest_exports, weekly_interest
-from alphaloom.sources.storage import Location, write_table
+from alphaloom.sources.storage import Location, materialize, open_table, write_table
 
 logger = logging.getLogger(__name__)
 
@@ -51,6 +52,13 @@ def raw_listing(run: Run, sources: Iterable[RawSource]) -> DataFrame:
     return reduce(DataFrame.unionByName, [source.describe(run.raw_folder) for source in sources])
 
 
+def split_adjusted(bars: DataFrame, prices: DataFrame, report: Location) -> DataFrame:
+    """Return the current ``bars`` restated for the splits that the adjusted ``prices`` show, and save those as CSV."""
+    bars = materialize(bars.select(*BARS.columns, *OHLCV))
+    write_table(find_splits(bars, prices), report, "csv")
+    return restate_bars(bars, open_table(report))
+
+
 def _prices(run: Run, origin: str) -> DataFrame:
     return _current(run, tables.WEEKLY_PRICES, origin).select("symbol", "price_date", "adj_close")
 
@@ -69,22 +77,26 @@ def _search(run: Run, origin: str) -> DataFrame:
 
 
 def _microstructure(run: Run, origin: str) -> DataFrame:
-    return microstructure(_current(run, tables.PRICE_BARS, origin))
+    bars = _current(run, tables.PRICE_BARS, origin)
+    if run.config.collect.adjust_splits:
+        bars = split_adjusted(bars, source_rows(run, raw_series.RAW_PRICES), run.raw_folder / "splits")
+    return microstructure(bars)
 
 
 def _files(run: Run, origin: Mapping[str, NamedFile]) -> DataFrame:
     """A file's first value column is the series of its configured name, and its second is ``name:2``, and so on.
 
-    Files are taken whole. Their unreadable lines, and the files that give no rows, are saved beside the series.
+    Files of any size are taken whole. Unreadable lines, and the files that give no rows, are saved beside the series.
     """
-    listed = [(name, file.file, file.layout) for name, file in origin.items()]
-    names = run.spark.createDataFrame(listed, "name string, file string, layout string")
-    texts = FileTexts.read(Location(run.spark, run.data_dir), names, only=[file.file for file in origin.values()])
-    readings = texts.readings()
-    write_table(texts.skipped_lines(), run.raw_folder / "files_skipped_lines", "csv")
-    write_table(names.join(readings, ["file", "layout"], "left_anti"), run.raw_folder / "files_without_rows", "csv")
-    series_name = "if(column_no = 1, name, concat(name, ':', column_no)) AS series_name"
-    return readings.join(names, ["file", "layout"]).selectExpr(series_name, "obs_ts", "reading")
+    listed = [(name, file.file, file.layout, None) for name, file in origin.items()]
+    wanted = run.spark.createDataFrame(listed, "file_id string, file string, layout string, prep_method string")
+    files = ConfiguredFiles.read(Location(run.spark, run.data_dir), wanted)
+    readings = materialize(files.readings().drop("prep_method", "line_no"))
+    empty = wanted.join(readings.select("file_id").distinct(), "file_id", "left_anti")
+    write_table(files.skipped_lines(), run.raw_folder / "files_skipped_lines", "csv")
+    write_table(empty.selectExpr("file", "layout", "file_id AS name"), run.raw_folder / "files_without_rows", "csv")
+    series_name = "if(column_no = 1, file_id, concat(file_id, ':', column_no)) AS series_name"
+    return readings.selectExpr(series_name, "obs_ts", "reading")
 
 
 def _load(run: Run, table: tables.Table, name: str) -> DataFrame:

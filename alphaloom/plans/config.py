@@ -20,6 +20,7 @@ from alphaloom.models.folds import Folds
 from alphaloom.models.linear import LinearModel
 from alphaloom.operators.features import feature_columns
 from alphaloom.operators.panel import PANEL, PanelSource
+from alphaloom.operators.series_methods import Methods, load_methods
 from alphaloom.operators.windowed import WindowColumn
 from alphaloom.sources.named_files import NamedFile
 
@@ -31,12 +32,13 @@ class CollectConfig:
     """Which ``symbols`` and dates to collect; ``None`` sets no limit and ``end`` is exclusive.
 
     ``origins`` gives the input table of each source, or for ``files`` the CSV files beside the tables, by name.
-    A source without an origin is not collected.
+    A source without an origin is not collected. With ``adjust_splits``, bars are restated before they become weeks.
     """
 
     symbols: Sequence[str] | None
     start: date | None
     end: date | None
+    adjust_splits: bool
     origins: Mapping[str, str | Mapping[str, NamedFile] | None]
 
 
@@ -55,7 +57,10 @@ class StageConfig:
 
 @dataclass(frozen=True)
 class PreprocessingConfig(StageConfig):
-    """The ``sources`` of the panel's columns, in column order. Listed ``assets`` stand in for the asset table."""
+    """The ``sources`` of the panel's columns, in column order. Listed ``assets`` stand in for the asset table.
+
+    The setting ``methods`` adds the user's own, as ``{"name": "module:function"}``, to those that a source may name.
+    """
 
     assets: Sequence[Mapping[str, str]] | None
     sources: Sequence[PanelSource]
@@ -132,22 +137,28 @@ def load_config(overrides: Settings | None = None) -> Config:
     )
 
 
-def _collect(symbols: Sequence[str] | None, start: str | None, end: str | None, **origins: Any) -> CollectConfig:
+def _collect(
+    symbols: Sequence[str] | None, start: str | None, end: str | None, adjust_splits: bool, **origins: Any
+) -> CollectConfig:
     first, stop = (date.fromisoformat(day) if day else None for day in (start, end))
     files = origins["files"] or {}
     if not isinstance(files, Mapping) or any(":" in name for name in files):
         raise ValueError("files must map names without ':' to a file each")
     named = {name: NamedFile(**file) if isinstance(file, Mapping) else NamedFile(file) for name, file in files.items()}
-    return CollectConfig(symbols, first, stop, origins | {"files": named})
+    return CollectConfig(symbols, first, stop, adjust_splits, origins | {"files": named})
 
 
-def _preprocessing(sources: Sequence[Mapping[str, Any]], **others: Any) -> PreprocessingConfig:
-    return PreprocessingConfig(sources=[_panel_source(**source) for source in sources], **others)
+def _preprocessing(
+    sources: Sequence[Mapping[str, Any]], methods: Mapping[str, str], **others: Any
+) -> PreprocessingConfig:
+    supplied = load_methods(methods)
+    return PreprocessingConfig(sources=[_panel_source(supplied, **source) for source in sources], **others)
 
 
-def _panel_source(columns: Mapping[str, str] | Sequence[str], **others: str) -> PanelSource:
+def _panel_source(methods: Methods, columns: Mapping[str, str] | Sequence[str], **others: str) -> PanelSource:
     """Accept a plain list of columns as short for keeping their names."""
-    return PanelSource(columns=columns if isinstance(columns, Mapping) else {name: name for name in columns}, **others)
+    renamed = columns if isinstance(columns, Mapping) else {name: name for name in columns}
+    return PanelSource(columns=renamed, supplied=methods.get(others.get("method")), **others)
 
 
 def _features(specs: Any, **others: Any) -> FeaturesConfig:

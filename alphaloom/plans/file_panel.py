@@ -6,61 +6,54 @@ from pyspark.sql import functions as F
 from alphaloom.functions.windows import Series
 from alphaloom.operators.align import linked_series
 from alphaloom.operators.resample import METHODS
-from alphaloom.operators.series_files import prepare_series
+from alphaloom.operators.series_methods import Methods
+from alphaloom.plans.file_series import with_defaults
 from alphaloom.session import run_together
-from alphaloom.sources.named_files import SERIES, FileTexts
+from alphaloom.sources.named_files import ConfiguredFiles
 from alphaloom.sources.snapshots import Snapshots, current_stamp
-from alphaloom.sources.storage import Location, open_table, temporary
+from alphaloom.sources.storage import Location, materialize, open_table, scratch_scope
 
 STAGE = "file_panel"
 SKIPPED_LINES = "file_panel_skipped_lines"
 UNUSED_FILES = "file_panel_unused_files"
 
-_PREPARED = ["file", "layout", "method"]
 
-
-def save_file_panel(sources: DataFrame, root: Location, snapshots: Snapshots, name: str = "") -> DataFrame:
+def save_file_panel(
+    sources: DataFrame, root: Location, snapshots: Snapshots, name: str = "", methods: Methods | None = None
+) -> DataFrame:
     """Save and return each asset's readings at the times at which all columns of all its sources have one.
 
-    ``sources`` is the configuration: ``symbol``, ``source_name``, ``file`` (under ``root``), ``layout`` and
-    ``method``, of which the last two may be NULL for ``series`` and ``last``. The panel is long: ``symbol``,
-    ``obs_ts``, ``source_name``, ``column_no`` and ``reading``. Unreadable lines are saved beside it, and so are the
-    sources that have an unknown method or give no rows, which leave their asset without a panel.
+    ``sources`` is the configuration: ``symbol``, ``source_name``, ``file`` (under ``root``, of any size) and optionally
+    ``layout`` and ``method``, which is built in or one of ``methods``. No other file is opened. The panel is long:
+    ``symbol``, ``obs_ts``, ``source_name``, ``column_no`` and ``reading``. Unreadable lines are saved beside it, and so
+    are the sources that have an unknown method or give no rows, which leave their asset without a panel.
     """
-    sources, stamp = sources.fillna({"layout": SERIES, "method": METHODS[0]}), current_stamp()
-    texts = FileTexts.read(root, sources)
-    with temporary(_prepared_readings(texts, sources)) as readings:
-        widths = readings.groupBy(_PREPARED).agg(F.max("column_no").alias("width"))
-        with temporary(sources.join(widths, _PREPARED, "left")) as sized:
-            reason = F.when(F.col("method").isin(*METHODS), "no rows").otherwise("unknown method")
-            unused = sized.where("width IS NULL").select(*sources.columns, reason.alias("reason"))
-            panel, *_ = run_together(
-                root.spark,
-                lambda: snapshots.save(_complete_times(sized, readings), STAGE, name, stamp),
-                lambda: snapshots.save(texts.skipped_lines(), SKIPPED_LINES, name, stamp),
-                lambda: snapshots.save(unused, UNUSED_FILES, name, stamp),
-            )
+    sources, methods, stamp = with_defaults(sources), methods or {}, current_stamp()
+    # Each file is prepared once per method, however many assets use it.
+    users = sources.withColumn("file_id", F.to_json(F.array("method", "layout", "file")))
+    wanted = users.selectExpr("file_id", "file", "layout", "method AS prep_method").distinct()
+    with scratch_scope():
+        files = ConfiguredFiles.read(root, wanted, missing_ok=True)
+        readings = materialize(files.prepared(methods).select("file_id", "column_no", "obs_ts", "reading"))
+        widths = readings.groupBy("file_id").agg(F.max("column_no").alias("width"))
+        sized = materialize(users.join(widths, "file_id", "left"))
+        reason = F.when(F.col("method").isin(*METHODS, *methods), "no rows").otherwise("unknown method")
+        unused, skipped = sized.where("width IS NULL").withColumn("reason", reason), files.skipped_lines()
+        panel, *_ = run_together(
+            root.spark,
+            lambda: snapshots.save(_complete_times(sized, readings), STAGE, name, stamp),
+            lambda: snapshots.save(skipped, SKIPPED_LINES, name, stamp),
+            lambda: snapshots.save(unused.select(*sources.columns, "reason"), UNUSED_FILES, name, stamp),
+        )
     return open_table(panel)
 
 
-def _prepared_readings(texts: FileTexts, sources: DataFrame) -> DataFrame:
-    """Prepare each file once per method, however many assets use it. An export is weekly already."""
-    wanted = sources.select(_PREPARED).where(F.col("method").isin(*METHODS)).distinct()
-    methods = wanted.where(F.col("layout") == SERIES).selectExpr("file AS file_id", "method AS prep_method")
-    headed = prepare_series(texts.series_files().join(methods, "file_id")).selectExpr(
-        "file_id AS file", f"'{SERIES}' AS layout", "prep_method AS method", "column_no", "obs_ts", "reading"
-    )
-    return headed.unionByName(texts.export_readings().join(wanted, ["file", "layout"]))
-
-
 def _complete_times(sources: DataFrame, readings: DataFrame) -> DataFrame:
     # A source without rows counts as one column, which is then never there.
     needed = F.sum(F.coalesce("width", F.lit(1))).over(Window.partitionBy("symbol")).alias("needed")
-    origin = F.concat_ws("/", *reversed(_PREPARED)).alias("origin")
-    users = sources.select("*", needed).select(F.struct("symbol", "source_name", "needed").alias("symbol"), origin)
-    known = readings.where("reading IS NOT NULL").select(origin, "obs_ts", "column_no", "reading")
-    link = {"origin": {"column_no": "column_no", "reading": "reading"}}
-    cells = linked_series(users, known, Series(("origin",), "obs_ts"), link)
+    users = sources.select("*", needed).select(F.struct("symbol", "source_name", "needed").alias("symbol"), "file_id")
+    link = {"file_id": {"column_no": "column_no", "reading": "reading"}}
+    cells = linked_series(users, readings.where("reading IS NOT NULL"), Series(("file_id",), "obs_ts"), link)
 
     cells = cells.select("symbol.*", "obs_ts", "column_no", "reading")
     counted = cells.withColumn("present", F.count("*").over(Window.partitionBy("symbol", "obs_ts")))

@@ -1,17 +1,20 @@
 """Plain files that a configuration names. A series is known by its file and column, never by its header."""
 
-import re
-from collections.abc import Sequence
 from dataclasses import dataclass
-from urllib.parse import unquote, urlsplit
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from alphaloom.operators.cleaning import latest_versions
-from alphaloom.sources.search_exports import skipped_export_lines, weekly_interest
-from alphaloom.sources.series_csv import read_text_files, series_readings, skipped_lines
-from alphaloom.sources.storage import Location, materialize
+from alphaloom.functions.text import csv_cells
+from alphaloom.functions.windows import Series
+from alphaloom.operators.cleaning import latest_versions, null_non_finite
+from alphaloom.operators.resample import METHODS, WEEK, spread_over_weeks
+from alphaloom.operators.series_methods import Methods, apply_methods
+from alphaloom.sources.search_exports import PREAMBLE_LINES, parsed_line
+from alphaloom.sources.series_csv import cell_reading, line_time
+from alphaloom.sources.storage import Location
+from alphaloom.sources.text_files import TextFiles, require_plain_path
 
 SERIES = "series"
 MONTHLY_EXPORT = "monthly_export"
@@ -27,55 +30,80 @@ class NamedFile:
     def __post_init__(self) -> None:
         if self.layout not in (SERIES, MONTHLY_EXPORT):
             raise ValueError(f"unknown layout {self.layout!r}; choose from {SERIES}, {MONTHLY_EXPORT}")
-        if {"", ".", ".."} & set(self.file.split("/")):
-            raise ValueError(f"{self.file!r} must be a plain path inside the data folder")
+        require_plain_path(self.file)
 
 
 @dataclass(frozen=True)
-class FileTexts:
-    """A stored table of ``file``, ``layout`` and ``csv_text``."""
+class ConfiguredFiles:
+    """The text of the files that ``wanted`` lists, as a unique ``file_id``, ``file``, ``layout`` and ``prep_method``.
 
-    texts: DataFrame
+    A file may have any size, and be listed under several ids. It is parsed by the same rules as in ``series_csv`` and
+    ``search_exports``, and has the same line numbers.
+    """
+
+    wanted: DataFrame
+    text: TextFiles
 
     @classmethod
-    def read(cls, root: Location, wanted: DataFrame, only: Sequence[str] | None = None) -> "FileTexts":
-        """Read the ``wanted`` files, given as ``file`` and ``layout``, from under ``root``.
+    def read(cls, root: Location, wanted: DataFrame, missing_ok: bool = False) -> "ConfiguredFiles":
+        """Read the ``wanted`` files from ``root``, and no others. Unless ``missing_ok``, an absent one is an error.
 
-        A folder in which Spark wrote one part counts as a file. With ``only``, just those files are opened and
-        each must exist; without, the whole of ``root`` is read and an absent file has no text.
+        The files' names are collected, as Spark's driver has to plan a scan from the list of its files in any case.
         """
-        places = [root] if only is None else [root / file for file in dict.fromkeys(only)]
-        files = read_text_files(root.spark, [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", place.path) for place in places])
-        path = F.url_decode(F.replace(F.parse_url("file_id", F.lit("PATH")), F.lit("+"), F.lit("%2B")))
-        inside = F.substr(path, F.lit(len(unquote(urlsplit(root.uri).path).rstrip("/")) + 2))
-        named = files.select(F.regexp_replace(inside, r"/part-\d+-[-0-9a-f]{36}[^/]*$", "").alias("file"), "csv_text")
-        return cls(materialize(named.join(wanted.select("file", "layout").distinct(), "file")))
-
-    def series_files(self) -> DataFrame:
-        """Return the headed files as ``file_id`` and ``csv_text``."""
-        return self.texts.where(F.col("layout") == SERIES).selectExpr("file AS file_id", "csv_text")
-
-    def export_readings(self) -> DataFrame:
-        """Return the ``readings`` of the monthly exports: one per Monday, from its latest month."""
-        exports = self._exports().selectExpr("file AS symbol", "0 AS export_id", "csv_text")
-        return weekly_interest(exports).selectExpr(
-            "symbol AS file",
-            f"'{MONTHLY_EXPORT}' AS layout",
-            "1 AS column_no",
-            "CAST(week_end AS timestamp_ntz) AS obs_ts",
-            "double(interest) AS reading",
-        )
+        names = wanted.select("file", "layout").distinct().toArrow().to_pylist()
+        files = {NamedFile(**name).file for name in names if name["file"] is not None}
+        if not missing_ok and any(name["file"] is None for name in names):
+            raise FileNotFoundError("a source names no file")
+        return cls(wanted, TextFiles.read(root, files, missing_ok))
 
     def readings(self) -> DataFrame:
-        """Return ``file``, ``layout``, ``column_no``, ``obs_ts`` and ``reading``; of repeated times the last line."""
-        identity = ["file_id", "column_no", "obs_ts"]
-        lines = latest_versions(series_readings(self.series_files()).drop("series_name"), identity, "line_no")
-        headed = lines.selectExpr("file_id AS file", f"'{SERIES}' AS layout", "column_no", "obs_ts", "reading")
-        return headed.unionByName(self.export_readings())
+        """Return ``file_id``, ``prep_method``, ``column_no``, ``obs_ts``, ``reading`` and ``line_no``.
+
+        Of lines with the same time the last counts, whole. An export has a reading per Monday, from its latest month.
+        """
+        return _series_readings(self._lines).unionByName(_export_readings(self._lines))
+
+    def prepared(self, methods: Methods) -> DataFrame:
+        """Return the ``readings`` after each file's method, built in or among ``methods``; see ``apply_methods``."""
+        return apply_methods(self.readings(), methods, sized_by=_per_column(self._lines))
 
     def skipped_lines(self) -> DataFrame:
         """Return ``file``, ``line_no`` and ``line`` for each non-empty line that gives no reading."""
-        return skipped_export_lines(self._exports()).union(skipped_lines(self.series_files()))
+        lines = self.text.lines(self.wanted.select("file", "layout").distinct()).where("line != ''")
+        undated = [_series_lines(lines).where("obs_ts IS NULL"), _export_lines(lines).where("month IS NULL")]
+        return DataFrame.union(*(some.select("file", "line_no", "line") for some in undated))
+
+    @cached_property
+    def _lines(self) -> DataFrame:
+        return self.text.lines(self.wanted, width=F.size(csv_cells(F.col("first_line"))) - 1)
+
+
+def _series_lines(lines: DataFrame) -> DataFrame:
+    body = lines.where((F.col("layout") == SERIES) & (F.col("line_no") > 1))
+    return body.withColumn("obs_ts", line_time(F.col("line")))
+
+
+def _export_lines(lines: DataFrame) -> DataFrame:
+    body = lines.where((F.col("layout") == MONTHLY_EXPORT) & (F.col("line_no") > PREAMBLE_LINES))
+    return body.withColumn("parsed", parsed_line(F.split("line", ","))).select("*", "parsed.*")
+
+
+def _per_column(lines: DataFrame) -> DataFrame:
+    return lines.where("width > 0").withColumn("column_no", F.explode(F.sequence(F.lit(1), "width")))
+
+
+def _series_readings(lines: DataFrame) -> DataFrame:
+    """Repeated times are settled while a line is still one row, so only whole lines are shuffled."""
+    dated = _series_lines(lines).where("obs_ts IS NOT NULL").drop("file", "layout")
+    kept = latest_versions(dated, ["file_id", "prep_method", "width", "obs_ts"], "line_no")
+    cells = _per_column(kept.withColumn("cells", csv_cells(F.col("line"))))
+    reading = cell_reading(F.get("cells", "column_no")).alias("reading")
+    return null_non_finite(cells.select("file_id", "prep_method", "column_no", "obs_ts", reading, "line_no"))
+
 
-    def _exports(self) -> DataFrame:
-        return self.texts.where(F.col("layout") == MONTHLY_EXPORT).select("file", "csv_text")
+def _export_readings(lines: DataFrame) -> DataFrame:
+    monthly = Series(("file_id", "prep_method"), "month")
+    dated = _export_lines(lines).where("month IS NOT NULL").select(*monthly.columns, "interest", "line_no")
+    weeks = spread_over_weeks(latest_versions(dated, monthly.columns, "line_no"), monthly)
+    values = [f"CAST({WEEK} AS timestamp_ntz) AS obs_ts", "double(interest) AS reading", "line_no"]
+    return weeks.selectExpr(*monthly.keys, "1 AS column_no", *values)

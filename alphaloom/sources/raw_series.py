@@ -63,6 +63,6 @@ RAW_PRICES = RawSource("prices", "symbol", "price_date", "adj_close")
 RAW_MACRO = RawSource("macro", "series_code", "week_end", "reading")
 RAW_SEARCH = RawSource("search", "symbol", "week_end", "interest")
 RAW_MICROSTRUCTURE = RawSource("microstructure", "symbol", "week_end", "close_px", folder_per_series=False)
-RAW_FILES = RawSource("files", "series_name", "obs_ts", "reading")
+RAW_FILES = RawSource("files", "series_name", "obs_ts", "reading", folder_per_series=False)
 
 RAW_SOURCES = {source.name: source for source in (RAW_PRICES, RAW_MACRO, RAW_SEARCH, RAW_MICROSTRUCTURE, RAW_FILES)}

@@ -32,15 +32,6 @@ def weekly_interest(exports: DataFrame) -> DataFrame:
     return spread_over_weeks(monthly_interest(exports), MONTHLY)
 
 
-def skipped_export_lines(exports: DataFrame) -> DataFrame:
-    """Return the non-empty lines after the preamble that start with no valid month, numbered from 1."""
-    labels = exports.drop("csv_text").columns
-    lines = exports.select(*labels, F.posexplode(text_lines(F.col("csv_text"))).alias("index", "line"))
-    undated = parse_month(F.substring_index("line", ",", 1)).isNull()
-    skipped = lines.where((F.col("index") >= PREAMBLE_LINES) & (F.col("line") != "") & undated)
-    return skipped.select(*labels, (F.col("index") + 1).alias("line_no"), "line")
-
-
 def audit_exports(exports: DataFrame) -> DataFrame:
     """Return, per export, whether it has a header and how many months are present, repeated or amiss.
 
@@ -70,13 +61,14 @@ def audit_exports(exports: DataFrame) -> DataFrame:
     )
 
 
-def _parsed_lines(lines: Column) -> Column:
-    """Return ``struct(month, interest)`` for each non-empty line after the preamble; either may be NULL."""
+def parsed_line(fields: Column) -> Column:
+    """Return ``struct(month, interest)`` for the comma-separated fields of a line; either may be NULL."""
+    value = F.trim(F.get(fields, 1))
+    interest = F.when(matches(value, "[0-9]{1,3}"), value.try_cast("bigint"))
+    return F.struct(parse_month(F.get(fields, 0)).alias("month"), interest.alias("interest"))
 
-    def parsed(fields: Column) -> Column:
-        value = F.trim(F.get(fields, 1))
-        interest = F.when(matches(value, "[0-9]{1,3}"), value.try_cast("bigint"))
-        return F.struct(parse_month(F.get(fields, 0)).alias("month"), interest.alias("interest"))
 
+def _parsed_lines(lines: Column) -> Column:
+    """Return the ``parsed_line`` of each non-empty line after the preamble."""
     body = F.filter(lines, lambda line, index: (index >= PREAMBLE_LINES) & (line != ""))
-    return F.transform(F.transform(body, lambda line: F.split(line, ",")), parsed)
+    return F.transform(F.transform(body, lambda line: F.split(line, ",")), parsed_line)

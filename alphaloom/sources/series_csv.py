@@ -1,29 +1,25 @@
 """CSV files of time series whose headers and widths differ from file to file.
 
 Spark's CSV reader needs one schema for all files and doesn't number lines, so each file is taken as one
-row ``(file_id, csv_text)`` and split with column expressions.
+row ``(file_id, csv_text)`` and split with column expressions. ``named_files`` reads files of any size from a folder.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alphaloom.functions.text import csv_cells, parse_number, parse_time, text_lines, unquoted
 from alphaloom.operators.cleaning import null_non_finite
 from alphaloom.session import spread_by
 
-MAX_FILE_BYTES = 64 << 20
-
 
 def read_text_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Return ``(file_id, file_name, csv_text)`` for each file in or under ``paths``; the id is its URI.
 
-    One task parses a whole file, so one of more than ``MAX_FILE_BYTES`` is refused.
+    This loads a folder of small files into a table, as one row holds a whole file.
     """
     files = spark.read.text(paths, wholetext=True, recursiveFileLookup=True)
-    if large := files.where(F.col("_metadata.file_size") > MAX_FILE_BYTES).select("_metadata.file_path").first():
-        raise ValueError(f"{large.file_path} is too large for a series file; deliver it as a table")
     return files.selectExpr("_metadata.file_path AS file_id", "_metadata.file_name", "value AS csv_text")
 
 
@@ -35,7 +31,7 @@ def series_readings(files: DataFrame) -> DataFrame:
     """
     lines = _body_lines(files).where(F.col("obs_ts").isNotNull()).withColumn("cells", csv_cells(F.col("line")))
     cells = lines.select("*", F.posexplode_outer("header").alias("column_no", "series_name")).where("column_no > 0")
-    readings = cells.withColumn("reading", parse_number(unquoted(F.get("cells", "column_no"))))
+    readings = cells.withColumn("reading", cell_reading(F.get("cells", "column_no")))
     return null_non_finite(readings.select(*_labels(files), "line_no", "column_no", "series_name", "obs_ts", "reading"))
 
 
@@ -45,6 +41,16 @@ def skipped_lines(files: DataFrame) -> DataFrame:
     return skipped.select(*_labels(files), "line_no", "line")
 
 
+def line_time(line: Column) -> Column:
+    """Return the time in a line's first cell, or NULL if that is none."""
+    return parse_time(unquoted(F.substring_index(line, ",", 1)))
+
+
+def cell_reading(cell: Column) -> Column:
+    """Return the number in a cell, quoted or not, or NULL if that is none."""
+    return parse_number(unquoted(cell))
+
+
 def _labels(files: DataFrame) -> list[str]:
     return [name for name in files.columns if name != "csv_text"]
 
@@ -59,5 +65,4 @@ def _body_lines(files: DataFrame) -> DataFrame:
     split = spread_by(files, ["file_id"]).select(*labels, text_lines(F.col("csv_text")).alias("lines"))
     headed = split.withColumn("header", F.transform(csv_cells(F.get("lines", 0)), unquoted))
     lines = headed.select(*labels, "header", F.posexplode_outer("lines").alias("index", "line")).where("index > 0")
-    time = parse_time(unquoted(F.substring_index("line", ",", 1)))
-    return lines.withColumns({"line_no": F.col("index") + 1, "obs_ts": time})
+    return lines.withColumns({"line_no": F.col("index") + 1, "obs_ts": line_time(F.col("line"))})
