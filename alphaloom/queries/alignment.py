@@ -16,7 +16,8 @@ from alphaloom.operators.bars import BARS, OHLCV, weekly_closes
 from alphaloom.operators.cleaning import keep_last, null_non_finite, select_range
 from alphaloom.operators.macro import add_published_readings
 from alphaloom.operators.resample import add_empty_weeks, weekly_last, weekly_mean
-from alphaloom.sources.tables import ASSETS, MACRO_OBSERVATIONS, PRICE_BARS, WEEKLY_PRICES
+from alphaloom.operators.watch_lists import listed_closes
+from alphaloom.sources.tables import ASSETS, MACRO_OBSERVATIONS, PRICE_BARS, WATCH_LISTS, WEEKLY_PRICES
 
 # The macro columns of the panel and their publisher's codes.
 MACRO_CODES = {"yield_10y": "YLD10", "yield_2y": "YLD02", "policy_rate": "POLRATE", "cpi": "PRICEIX"}
@@ -54,6 +55,11 @@ def weekly_close_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return requested_closes(spark, data_dir, WATCH_LIST)
 
 
+def watch_list_closes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return the table of weekly closes that each user's watch list asks for, one row per cell, gaps kept."""
+    return listed_closes(WATCH_LISTS.load(spark, data_dir), WEEKLY_PRICES.load_current(spark, data_dir))
+
+
 def align_outer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put each asset's price beside its benchmark's, fund's, volatility index's and peer's, keeping all gaps."""
     return linked_prices(ASSETS.load(spark, data_dir), WEEKLY_PRICES.load_current(spark, data_dir))

@@ -78,3 +78,16 @@ WITH published AS (
 )
 SELECT * FROM (SELECT DISTINCT symbol, price_date FROM weekly_prices) LEFT JOIN newest USING (price_date)
 """
+
+WATCH_LIST_CLOSES = f"""
+WITH prices AS (FROM {CURRENT_PRICES}), asked AS (
+    SELECT list_id, symbol, row_number() OVER (PARTITION BY list_id ORDER BY min(place))::INT AS column_no
+    FROM (SELECT list_id, unnest(symbols) AS symbol, generate_subscripts(symbols, 1) AS place FROM watch_lists)
+    WHERE symbol IS NOT NULL GROUP BY list_id, symbol
+), dates AS (
+    SELECT DISTINCT list_id, price_date FROM asked JOIN prices USING (symbol) JOIN watch_lists USING (list_id)
+    WHERE price_date >= coalesce(start_date, DATE '2018-01-01') AND (end_date IS NULL OR price_date < end_date)
+)
+SELECT list_id, price_date, column_no, symbol, adj_close
+FROM dates JOIN asked USING (list_id) LEFT JOIN prices USING (symbol, price_date)
+"""

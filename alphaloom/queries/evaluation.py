@@ -6,7 +6,7 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alphaloom.models import backtest, pooled, selection
+from alphaloom.models import backtest, point_in_time, pooled, selection
 from alphaloom.models.folds import Folds, evaluation_span
 from alphaloom.models.linear import LinearModel
 from alphaloom.models.metrics import forecast_metrics
@@ -15,6 +15,7 @@ from alphaloom.models.walk_forward import Estimator, Trial, compare_trials, walk
 from alphaloom.plans.fold_store import FoldModelStore
 from alphaloom.queries.signal_setup import DESIGN, FOLDS, RIDGE, SIGNAL_GROUPS, training_rows
 from alphaloom.session import run_together
+from alphaloom.sources.snapshots import Snapshots
 from alphaloom.sources.storage import materialize, new_workspace
 from alphaloom.sources.tables import SIGNAL_ROWS
 
@@ -24,6 +25,14 @@ def walk_forward_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     return walk_forward(training_rows(spark, data_dir), DESIGN, RIDGE, FOLDS)
 
 
+def point_in_time_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay live use: retrain every four weeks on what had arrived, save each model, and forecast with the saved."""
+    deliveries, schedule = SIGNAL_ROWS.load(spark, data_dir), point_in_time.Retraining()
+    snapshots = Snapshots(new_workspace(spark, "model-versions"))
+    snapshots.save(point_in_time.model_versions(deliveries, SIGNAL_ROWS, DESIGN, LinearModel(), schedule), "models")
+    return point_in_time.live_forecasts(deliveries, SIGNAL_ROWS, DESIGN, snapshots.read("models"), schedule)
+
+
 def walk_forward_expanding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test the default ridge model on expanding folds, per symbol, against the zero forecast."""
     rows, folds = materialize(training_rows(spark, data_dir)), Folds(expanding=True)

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from alphaloom.operators.cleaning import null_non_finite
 from alphaloom.operators.diagnostics import feed_revisions
 from alphaloom.operators.gaps import untraded_stretches
-from alphaloom.operators.series_files import files_with_unknown_method, prepare_series
+from alphaloom.operators.series_files import files_with_unknown_method, prepare_series, prepare_series_with
 from alphaloom.plans.bar_history import DailyBarHistory, screen_bars
+from alphaloom.plans.collect import split_adjusted
+from alphaloom.queries.smoothing import smoothed_median, weekly_median
 from alphaloom.sources.downloads import downloaded_bars, rejected_tickers
 from alphaloom.sources.search_exports import audit_exports, monthly_interest
 from alphaloom.sources.series_csv import series_readings, skipped_lines
@@ -31,6 +33,14 @@ def preprocess_series_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare_series(files)
 
 
+def preprocess_custom_methods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepare series files by supplied methods: the weekly median where a file asks for it, and else its smoothing."""
+    method = F.when(F.col("prep_method") == "median", "median").otherwise("smooth")
+    files = SERIES_FILES.load(spark, data_dir).withColumn("prep_method", method)
+    weeks = prepare_series_with(files, {"median": weekly_median, "smooth": smoothed_median})
+    return weeks.selectExpr("file_id", "column_no", "date(obs_ts) AS week_end", "prep_method AS method_name", "reading")
+
+
 def scan_monthly_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the monthly values of every search-interest export, superseded ones too."""
     return monthly_interest(SEARCH_EXPORTS.load(spark, data_dir))
@@ -54,6 +64,12 @@ def validate_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.select("bar_id", "symbol", "bar_ts", "reason")
 
 
+def split_adjusted_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find and report stock splits, and restate the bars before them so that no feature takes a split for a move."""
+    bars, prices = PRICE_BARS.load_current(spark, data_dir), WEEKLY_PRICES.load_current(spark, data_dir)
+    return split_adjusted(bars, prices, new_workspace(spark, "splits"))
+
+
 def upsert_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the bar feed as a daily history, merge the vendor downloads into it, and return it."""
     history = DailyBarHistory(new_workspace(spark, "daily-bars"))

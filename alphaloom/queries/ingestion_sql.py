@@ -53,6 +53,46 @@ SELECT {_FILE_SERIES}, obs_ts, arg_max(reading, obs_ts) OVER (PARTITION BY file_
 FROM kept WHERE prep_method = 'ffill'
 """
 
+PREPROCESS_CUSTOM_METHODS = f"""
+WITH kept AS (
+    FROM ({SCAN_SERIES_CSV}) QUALIFY line_no = max(line_no) OVER (PARTITION BY file_id, column_no, obs_ts)
+), weeks AS (
+    SELECT file_id, column_no, {monday("obs_ts")} AS week_end, median(reading) AS middle FROM kept GROUP BY ALL
+), known AS (
+    SELECT file_id, column_no, week_end, list_reduce(list(middle) OVER w, lambda a, b: (a + b) / 2) AS s
+    FROM weeks WHERE middle IS NOT NULL WINDOW w AS (PARTITION BY file_id, column_no ORDER BY week_end)
+)
+SELECT file_id, column_no, week_end, if(prep_method = 'median', 'median', 'smooth') AS method_name,
+    if(method_name = 'median', middle, arg_max(s, week_end) OVER so_far) AS reading
+FROM {week_grid("weeks", "file_id, column_no")} JOIN series_files USING (file_id)
+LEFT JOIN weeks USING (file_id, column_no, week_end) LEFT JOIN known USING (file_id, column_no, week_end)
+WINDOW so_far AS (PARTITION BY file_id, column_no ORDER BY week_end)
+"""
+
+SPLIT_ADJUSTED_BARS = f"""
+WITH bars AS (FROM {CURRENT_BARS}), moves AS (
+    SELECT symbol, bar_ts, close_px, lag(close_px) OVER (PARTITION BY symbol ORDER BY bar_ts) AS previous
+    FROM bars WHERE close_px > 0
+), ratios AS (
+    SELECT m.symbol, max(bar_ts) AS close_ts, arg_max(close_px, bar_ts) / adj_close AS ratio
+    FROM moves m JOIN {CURRENT_PRICES} p ON m.symbol = p.symbol AND price_date = date_trunc('week', bar_ts)
+    WHERE adj_close > 0 GROUP BY m.symbol, price_date, adj_close
+), steps AS (
+    SELECT symbol, close_ts, lead(close_ts) OVER w AS next_ts, ratio / lead(ratio) OVER w AS size
+    FROM ratios WINDOW w AS (PARTITION BY symbol ORDER BY close_ts) QUALIFY size > 1.4 OR size < 1 / 1.4
+), splits AS (
+    SELECT symbol AS stock, close_ts, size,
+        first(bar_ts ORDER BY greatest(close_px / previous, previous / close_px) DESC, bar_ts) AS split_ts
+    FROM steps JOIN moves USING (symbol) WHERE bar_ts > close_ts AND bar_ts <= next_ts GROUP BY ALL
+), factors AS (
+    SELECT symbol, bar_ts, coalesce(product(size), 1) AS f
+    FROM bars LEFT JOIN splits ON stock = symbol AND split_ts > bar_ts GROUP BY ALL
+)
+SELECT symbol, bar_ts, f AS split_factor, open_px / f AS open_px, high_px / f AS high_px, low_px / f AS low_px,
+    close_px / f AS close_px, volume * f AS volume
+FROM bars JOIN factors USING (symbol, bar_ts)
+"""
+
 _EXPORT_LINES = rf"""(
     SELECT symbol, export_id, line_no,
         if(regexp_matches(line, '^\d\d\d\d-\d\d(,|$)'), try_cast(line[:7] || '-01' AS DATE), NULL) AS month,

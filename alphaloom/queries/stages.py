@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alphaloom.models import portfolio
+from alphaloom.models import attribution, portfolio
 from alphaloom.models.walk_forward import walk_forward
 from alphaloom.operators import diagnostics, panel
 from alphaloom.plans import collect, dashboard, features, preprocessing, signals, training
@@ -33,6 +33,21 @@ TRIAL_SETTINGS = {
     "dashboard": {"stage": "dashboard_trial", "predictions_stage": "model_trial"},
 }
 
+# The default model's inputs by what they measure.
+INPUT_CATEGORIES = {
+    "lagged_alpha": ["alpha_lag1", "alpha_lag2", "alpha_lag4", "alpha_lag8", "alpha_ma4", "alpha_ma12"],
+    "market_macro": [
+        "bench_px",
+        "bench_px_mom_4",
+        "policy_rate_latest_pct_change",
+        "yield_2y_diff_1",
+        "cpi_latest_pct_change",
+    ],
+    "momentum": ["asset_px_mom_4", "sector_px_mom_4", "peer_px_mom_4"],
+    "liquidity": ["vol_norm_mom_4", "price_impact_rm_4", "volatility_diff_1", "hl_range_diff_1"],
+    "sentiment": ["interest_diff_1", "interest_z_16"],
+}
+
 
 def collect_weekly_prices(
     spark: SparkSession,
@@ -153,6 +168,14 @@ def portfolio_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolio.weekly_results(run.save(portfolio.allocate(exposed, panel.PANEL), "portfolio"), panel.PANEL)
 
 
+def forecast_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain every out-of-sample forecast: what each category of inputs adds to it, and which input weighs most."""
+    run = _new_run(spark, data_dir)
+    rows, config = features.save_features(run, _all_feature_rows(run)), run.config.model
+    explained = attribution.input_contributions(config.design.rows(rows), config.design, config.estimator, config.folds)
+    return attribution.by_category(explained, config.design, INPUT_CATEGORIES)
+
+
 def dashboard_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each asset's predictions and model inputs together with its price and search interest."""
     run = _new_run(spark, data_dir)

@@ -77,6 +77,8 @@ SEARCH_EXPORTS = Table(
 
 SERIES_FILES = Table("series_files", "file_id bigint, file_name string, prep_method string, csv_text string")
 
+WATCH_LISTS = Table("watch_lists", "list_id bigint, symbols array<string>, start_date date, end_date date")
+
 BAR_DOWNLOADS = Table(
     "bar_downloads",
     "download_id bigint, tickers array<string>, headers array<struct<field_name string, ticker string>>, "

@@ -1,6 +1,6 @@
 """The queries that fit models, against brute force on a made-up market with awkward rows."""
 
-from datetime import date
+from datetime import date, datetime, timedelta
 from functools import partial
 from itertools import combinations, product
 
@@ -10,9 +10,11 @@ import pytest
 
 from alphaloom.plans.config import load_config
 from alphaloom.queries import evaluation, exploration, returns, returns_sql, stages, stages_sql, streams, training
+from alphaloom.sources.tables import SIGNAL_ROWS
 from tests import brute_force as slow
+from tests import made_up
 from tests.brute_force import INPUTS, Model, table
-from tests.support import assert_same, run_sql
+from tests.support import assert_same, monday, run_sql
 
 HOLD_OUT = date(2024, 1, 1)
 
@@ -42,6 +44,63 @@ def feature_rows(awkward_tables):
     return run_sql(awkward_tables, stages_sql.FEATURE_TABLE).to_pandas().sort_values(["symbol", "week_end"])
 
 
+def test_fold_scalers(run, splits):
+    expected = []
+    for symbol, fold, train, test in splits:
+        mean, scale = slow.scaler(train[INPUTS].to_numpy())
+        strays = np.abs((test[INPUTS].to_numpy() - mean) / scale).max(axis=0)
+        expected += [(symbol, fold, *values) for values in zip(INPUTS, mean, scale, strays)]
+    columns = "symbol fold feature train_mean train_scale max_abs_z"
+    assert_same(run(training.standardize_folds), table(expected, columns), atol=1e-20)
+
+
+def test_a_scaler_tells_constant_from_tiny_and_ignores_its_test_rows(spark, tmp_path):
+    x = np.random.default_rng(0).normal(size=(239, 20))
+    x[:, 0], x[:, 1], x[:, 2], x[:228, 3], x[230, 4] = 0.1, 1e-30 * x[:, 1], 1e6 + x[:, 2], 7.0, 1e12
+    feed = [(row, "A", monday(row), *values, 0.0, datetime(2030, 1, 1)) for row, values in enumerate(x.tolist())]
+    made_up.write_table(tmp_path, SIGNAL_ROWS, feed)
+    found = training.standardize_folds(spark, str(tmp_path)).orderBy("fold", "feature").toPandas()
+    mean, scale, strays = (found[name].to_numpy().reshape(2, 20) for name in found.columns[3:])
+
+    assert (mean[:, 0] == 0.1).all() and (scale[:, 0] == 1).all() and (strays[:, 0] == 0).all()
+    assert (scale[:, 1] < 1e-29).all() and scale[0, 3] == 1 != scale[1, 3] and scale[0, 4] < 2 < 1e10 < scale[1, 4]
+    for fold, (train, test) in enumerate([(x[:228], x[228:232]), (x[4:232], x[232:236])]):
+        deviation = np.where((train == train[0]).all(axis=0), 1, train.std(axis=0))
+        np.testing.assert_allclose(mean[fold], train.mean(axis=0), rtol=1e-11)
+        np.testing.assert_allclose(scale[fold], deviation, rtol=1e-9)
+        np.testing.assert_allclose(strays[fold], np.abs(test - train.mean(axis=0)).max(axis=0) / deviation, 1e-8, 1e-12)
+
+
+def test_forecasts_are_explained_by_their_folds_models(run, feature_rows):
+    inputs, expected = list(load_config().model.design.features), []
+    for symbol, _, train, test in slow.folds(feature_rows):
+        model = Model(train, inputs=inputs, target="alpha_fwd_1")
+        for week, prediction, z in zip(test.week_end, model.predict(test), model.standardise(test)):
+            added = dict(zip(inputs, z * model.coefficient))
+            parts = [sum(map(added.get, members)) for members in stages.INPUT_CATEGORIES.values()]
+            top = min(inputs, key=lambda name: (-round(abs(added[name]), 9), name))
+            expected.append((symbol, week, prediction, model.intercept, *parts, top))
+    parts = "lagged_alpha_part market_macro_part momentum_part liquidity_part sentiment_part"
+    columns = f"symbol week_end prediction intercept {parts} top_input"
+    assert_same(run(stages.forecast_attribution), table(expected, columns))
+
+
+def test_live_replay_sees_only_what_had_arrived(run, awkward_tables):
+    feed = pd.read_parquet(f"{awkward_tables}/signal_rows.parquet").replace([np.inf, -np.inf], np.nan)
+    expected = []
+    for symbol, own in feed.sort_values("row_id").groupby("symbol"):
+        truths = own.drop_duplicates("week_end", keep="last").set_index("week_end").fwd_alpha
+        firsts = own.dropna(subset=INPUTS).drop_duplicates("week_end")
+        for cutoff in pd.date_range("2018-01-01", own.week_end.max(), freq="28D"):
+            known = own[(own.received_at < cutoff) & (own.week_end < cutoff.date())]
+            train = known.drop_duplicates("week_end", keep="last").dropna().sort_values("week_end").tail(156)
+            test = firsts[firsts.week_end.between(cutoff.date(), cutoff.date() + timedelta(days=27))]
+            if len(train) == 156:
+                predictions = zip(test.week_end, Model(train, slow.ridge_at(1)).predict(test))
+                expected += [(symbol, week, cutoff.date(), value, truths[week]) for week, value in predictions]
+    assert_same(run(evaluation.point_in_time_backtest), table(expected, "symbol week_end cutoff_date prediction truth"))
+
+
 def test_least_squares(run, complete):
     expected = [
         (symbol, feature, weight, model.intercept, (complete.symbol == symbol).sum())
