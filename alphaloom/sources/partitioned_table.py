@@ -1,12 +1,14 @@
 """A Parquet table that takes updates by rewriting only the partitions that they touch.
 
 Overwriting partitions in place loses rows if the job stops halfway. Here new partitions go to a new folder,
-and a small version file, written last, says which folder holds each partition. A stopped update therefore
+and a small version file, written last, says which folders hold each partition. A stopped update therefore
 leaves the table as it was. There must be one writer at a time.
 """
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass
+from itertools import chain
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +21,15 @@ PART = "part"
 
 KEYS_PER_BUCKET = 256
 _MAX_BUCKETS = 8192
+# Appending leaves a partition in this many folders at most.
+MAX_LAYERS = 8
+
+
+class _Layer(NamedTuple):
+    """A folder with some of a partition's rows, and about how many were appended to it."""
+
+    folder: str
+    size: int = 0
 
 
 def by_period(time: str, months: int) -> Column:
@@ -60,11 +71,8 @@ class PartitionedTable:
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """Return the rows of all or some partitions as they are now; later updates don't affect the result."""
-        _, folders = self._current()
-        wanted = [folder for part, folder in folders.items() if partitions is None or part in partitions]
-        rows = self.location.spark.read.schema(self.schema).parquet(*[(self.location / f).path for f in wanted])
-        # A table that is known to be empty drops out of the plans that use it.
-        return rows if wanted else rows.limit(0)
+        stored = self._current()[1]
+        return self._open(chain(*(stored[part] for part in stored if partitions is None or part in partitions)))
 
     def partitions(self) -> set[int]:
         """Return the partitions that hold rows."""
@@ -74,19 +82,35 @@ class PartitionedTable:
         """Return the partitions to which ``rows`` belong: at most one number per period or bucket."""
         return set(rows.agg(F.collect_set(self.partition)).first()[0])
 
+    def sizes_of(self, rows: DataFrame, weight: str = "1") -> dict[int, int]:
+        """Return how many of ``rows``, each counted ``weight`` times, belong to each partition that has any."""
+        return dict(rows.groupBy(self.partition).agg(F.sum(F.expr(weight))).collect())
+
     def overwrite(self, partitions: Collection[int], rows: DataFrame) -> None:
         """Make ``rows`` the whole content of ``partitions``. They may also start new partitions."""
-        version, folders = self._current()
-        fresh = f"data/{uuid4().hex}"
-        placed = rows.withColumn(PART, self.partition).hint("rebalance", PART)
-        parquet_writer(placed).partitionBy(PART).save((self.location / fresh).path)
-
-        kept = {part: folder for part, folder in folders.items() if part not in partitions}
-        entries = _partition_entries(self.location / fresh)
-        written = {int(entry.partition("=")[2]): f"{fresh}/{entry}" for entry in entries}
+        version, stored = self._current()
+        kept = {part: layers for part, layers in stored.items() if part not in partitions}
+        written = {part: [_Layer(folder)] for part, folder in self._write(rows).items()}
         if kept.keys() & written.keys():
             raise ValueError(f"rows fall in partitions not named for overwriting: {kept.keys() & written.keys()}")
-        (self.location / "versions" / f"{version + 1:012d}.json").write_json(kept | written)
+        self._commit(version + 1, kept | written)
+
+    def append(self, rows: DataFrame, sizes: Mapping[int, int], compact: Callable[[DataFrame], DataFrame]) -> None:
+        """Add ``rows``, whose ``sizes_of`` are given, as a new layer of each of their partitions.
+
+        Only when a partition has too many layers are its newest rewritten too, up to one that is more than twice
+        their size. All that is written passes through ``compact``, which may drop the rows that others supersede.
+        """
+        (version, stored), sizes, merged = self._current(), dict(sizes), []
+        for part in sizes:
+            layers = stored.get(part, [])
+            is_full = len(layers) >= MAX_LAYERS
+            while is_full and layers and (len(layers) >= MAX_LAYERS or layers[-1].size <= 2 * sizes[part]):
+                merged.append(layers.pop())
+                sizes[part] += merged[-1].size
+        for part, folder in self._write(compact(self._open(merged).unionByName(rows))).items():
+            stored[part] = [*stored.get(part, []), _Layer(folder, sizes[part])]
+        self._commit(version + 1, stored)
 
     def replace(self, scope: DataFrame, rows: DataFrame, partitions: Collection[int] | None = None) -> None:
         """Drop the stored rows that match a row of ``scope`` on its columns, and add ``rows`` in their place.
@@ -102,18 +126,37 @@ class PartitionedTable:
 
     def superseded_folders(self) -> list[str]:
         """Return the folders that the table no longer uses. They are kept, as earlier readers may still need them."""
-        data, in_use = self.location / "data", set(self._current()[1].values())
+        data, in_use = self.location / "data", {layer.folder for layer in chain(*self._current()[1].values())}
         folders = [f"data/{write}/{entry}" for write in data.entries() for entry in _partition_entries(data / write)]
         return [(self.location / folder).path for folder in folders if folder not in in_use]
 
-    def _current(self) -> tuple[int, dict[int, str]]:
-        """Return the newest version's number and the folder of each of its partitions."""
+    def _open(self, layers: Iterable[_Layer]) -> DataFrame:
+        paths = [(self.location / layer.folder).path for layer in layers]
+        rows = self.location.spark.read.schema(self.schema).parquet(*paths)
+        # A table that is known to be empty drops out of the plans that use it.
+        return rows if paths else rows.limit(0)
+
+    def _write(self, rows: DataFrame) -> dict[int, str]:
+        """Store ``rows`` where no version looks yet, and return the folder of each of their partitions."""
+        fresh = f"data/{uuid4().hex}"
+        placed = rows.withColumn(PART, self.partition).hint("rebalance", PART)
+        parquet_writer(placed).partitionBy(PART).save((self.location / fresh).path)
+        return {int(entry.partition("=")[2]): f"{fresh}/{entry}" for entry in _partition_entries(self.location / fresh)}
+
+    def _commit(self, version: int, layers: Mapping[int, list[_Layer]]) -> None:
+        (self.location / "versions" / f"{version:012d}.json").write_json(layers)
+
+    def _current(self) -> tuple[int, dict[int, list[_Layer]]]:
+        """Return the newest version's number and the layers of each of its partitions, from the oldest."""
         versions = self.location / "versions"
         newest = max((entry for entry in versions.entries() if entry.endswith(".json")), default=None)
         if newest is None:
             return 0, {}
-        folders = (versions / newest).read_json()
-        return int(newest.removesuffix(".json")), {int(part): folder for part, folder in folders.items()}
+        # Older tables name one folder per partition.
+        return int(newest.removesuffix(".json")), {
+            int(part): [_Layer(held)] if isinstance(held, str) else [_Layer(*layer) for layer in held]
+            for part, held in (versions / newest).read_json().items()
+        }
 
 
 def _partition_entries(folder: Location) -> list[str]:

@@ -63,6 +63,10 @@ class StreamJob(ABC):
         ):
             return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
+    def expect(self, symbols: DataFrame) -> None:
+        """Size a new job's tables for these ``symbols``, such as the asset list, and not by its first batch."""
+        recorded_buckets(self.folder, symbols.select("symbol"))
+
     @abstractmethod
     def writer(self, *streams: DataFrame) -> DataStreamWriter:
         """Return the job's query, not yet started."""
@@ -89,9 +93,9 @@ class AppendingJob(StreamJob):
 class RevisingJob(StreamJob):
     """A job whose weekly rows corrections can change or remove.
 
-    A running aggregate cannot take back a week's high. So a log holds the latest delivery of every ``entry``, and
-    each ``scope`` that a batch touches is recomputed from its entries and replaced in both log and table. The two
-    are partitioned alike, by period and, if the scope has one, by symbol, so a batch reads and rewrites only the
+    A running aggregate cannot take back a week's high. So each batch is appended to a log, which in time keeps only
+    the latest delivery of every ``entry``, and each ``scope`` that the batch touches is recomputed from its entries.
+    Log and table are partitioned alike, by period and, if the scope has one, by symbol, so a batch opens only the
     partitions that it touches. Repeating a batch after a stop gives the same rows, whichever of them was written.
     """
 
@@ -119,23 +123,25 @@ class RevisingJob(StreamJob):
 
     def current_entries(self, batch: DataFrame, logged: DataFrame, touched: DataFrame) -> DataFrame:
         """Return the latest delivery of each entry of the ``touched`` scopes. No others reach the aggregate."""
-        entries = batch.unionByName(logged.join(touched, list(self.scope), "left_semi"))
-        return latest_versions(entries, [*self.scope, *self.entry], self.delivery_id)
+        return self._latest(batch.unionByName(logged.join(touched, list(self.scope), "left_semi")))
 
     def apply(self, batch: DataFrame) -> None:
         """Log one batch of entries and revise the scopes that it touches."""
-        with temporary(batch.select(*self.scope).distinct()) as touched:
-            partition = by_period(WEEK, self._months)
+        with temporary(batch.groupBy(*self.scope).count()) as counted:
+            touched, partition = counted.drop("count"), by_period(WEEK, self._months)
             if "symbol" in self.scope:
                 buckets = recorded_buckets(self.folder, touched.select("symbol"), self._buckets)
                 partition = partition * buckets + by_hash("symbol", buckets)
             log = PartitionedTable(self.folder / "log", batch.schema, partition)
             table = PartitionedTable(self.folder / "table", self.schema, partition)
 
-            partitions = table.partitions_of(touched)
-            with temporary(self.current_entries(batch, log.read(partitions), touched)) as current:
+            if sizes := log.sizes_of(counted, weight="count"):
+                current = self.current_entries(batch, log.read(sizes), touched)
                 run_together(
                     batch.sparkSession,
-                    lambda: log.replace(touched, current, partitions),
-                    lambda: table.replace(touched, self.compute(current), partitions),
+                    lambda: log.append(batch, sizes, self._latest),
+                    lambda: table.replace(touched, self.compute(current), sizes),
                 )
+
+    def _latest(self, entries: DataFrame) -> DataFrame:
+        return latest_versions(entries, [*self.scope, *self.entry], self.delivery_id)

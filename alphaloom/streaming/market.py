@@ -95,15 +95,15 @@ class PriceBoard(StreamJob):
         return prices.writeStream.foreachBatch(lambda batch, _: self.apply(batch))
 
     def apply(self, batch: DataFrame) -> None:
-        """Revise the rows of the symbols in a batch of deliveries, and log the latest version of each price."""
+        """Revise the rows of the symbols in a batch of deliveries, and append their latest versions to the log."""
         with temporary(WEEKLY_PRICES.current(batch).drop("received_at")) as arrived:
             symbols = arrived.select("symbol").distinct()
             buckets = recorded_buckets(self.folder, symbols, self._buckets)
             bucket = by_hash("symbol", buckets)
             board = PartitionedTable(self.folder / "table", self.schema, bucket)
             log = PartitionedTable(self.folder / "log", arrived.schema, by_period(PRICES.time, 12) * buckets + bucket)
-            periods = log.partitions_of(arrived)
-            touched = {part % buckets for part in periods}
+            sizes = log.sizes_of(arrived)
+            touched = {part % buckets for part in sizes}
 
             recent = board.read(touched).join(symbols, "symbol", "left_semi").select("symbol", F.inline("recent"))
             withdrawn = recent.dropna().join(arrived.where("adj_close IS NULL"), PRICES.columns, "left_semi")
@@ -113,7 +113,7 @@ class PriceBoard(StreamJob):
             run_together(
                 batch.sparkSession,
                 lambda: board.replace(symbols, self._rows(WEEKLY_PRICES.latest(entries)), touched),
-                lambda: log.overwrite(periods, WEEKLY_PRICES.latest(log.read(periods).unionByName(arrived))),
+                lambda: log.append(arrived, sizes, WEEKLY_PRICES.latest),
             )
 
     @staticmethod
