@@ -39,11 +39,17 @@ _SCANNED = pa.schema({"doc_id": pa.int64(), "n_words": pa.int64(), "matches": pa
 
 @dataclass(frozen=True)
 class Notice:
-    """A phrase that marks a license, in lower-case words with single spaces, and the edits that it may have."""
+    """A phrase that marks a license, in lower-case words with single spaces, and the edits that it may have.
+
+    Every match must hold the ``intact`` part unchanged, which keeps a short phrase from matching ordinary prose.
+    A match inside that of a longer notice gives way to it, unless it is exact and the notice is ``firm``.
+    """
 
     label: str
     phrase: str
     max_edits: int = 0
+    intact: str = ""
+    firm: bool = False
 
     def __post_init__(self) -> None:
         if self.phrase.encode() != b" ".join(self.phrase.encode().translate(_FOLD).split()):
@@ -52,22 +58,39 @@ class Notice:
             raise ValueError(f"{self.phrase!r} cannot be split into {self.max_edits + 1} seeds")
 
 
+# The spelt-out terms that may follow "Creative Commons Attribution", and their abbreviations.
+_COMMONS_TERMS = {
+    "noncommercial": "nc",
+    "noncommercial noderivatives": "nc-nd",
+    "noncommercial noderivs": "nc-nd",
+    "noncommercial sharealike": "nc-sa",
+    "noderivatives": "nd",
+    "noderivs": "nd",
+    "sharealike": "sa",
+}
+# How the SPDX identifiers of common license families begin.
+_SPDX_FAMILIES = ("agpl", "apache", "bsd", "gpl", "isc", "lgpl", "mit", "mpl", "unlicense")
+
 # Names and opening words of common licenses. Names that differ from others by a letter or two allow no edits.
 NOTICES = (
     Notice("agpl", "affero general public license", 2),
-    Notice("apache", "apache license", 2),
+    Notice("apache", "apache license", 2, intact="ap", firm=True),
     Notice("bsd", "bsd license"),
     Notice("bsd", "redistribution and use in source and binary forms", 4),
+    Notice("cc-by", "cc by 3 0"),
+    Notice("cc-by", "cc by 4 0"),
     Notice("cc-by", "creative commons attribution", 3),
-    Notice("cc-by-nc", "cc by nc"),
-    Notice("cc-by-sa", "cc by sa"),
-    Notice("gpl", "general public license", 3),
+    Notice("gpl", "general public license", 3, firm=True),
     Notice("lgpl", "lesser general public license", 2),
-    Notice("mit", "mit license", 1),
+    Notice("mit", "mit license", 1, intact="mit ", firm=True),
     Notice("mit", "permission is hereby granted free of charge", 4),
     Notice("mpl", "mozilla public license", 2),
-    Notice("proprietary", "all rights reserved", 2),
+    Notice("proprietary", "all rights reserved", 2, intact=" ri"),
+    Notice("public-domain", "cc0 1 0"),
     Notice("public-domain", "released into the public domain", 2),
+    *(Notice(f"cc-by-{short}", f"creative commons attribution {terms}", 3) for terms, short in _COMMONS_TERMS.items()),
+    *(Notice(f"cc-by-{short}", f"cc by {short.replace('-', ' ')}") for short in sorted(set(_COMMONS_TERMS.values()))),
+    *(Notice(family, f"spdx license identifier {family}") for family in _SPDX_FAMILIES),
 )
 
 
@@ -93,7 +116,7 @@ class Scanner:
         folded = text.encode().translate(_FOLD)
         words = folded.split()
         plain = b" ".join([b"", *words, b""]).decode()
-        found = list(self._best_spans(plain))
+        found = list(_outermost(self._best_spans(plain)))
         if not found:
             return len(words), []
 
@@ -114,7 +137,7 @@ class Scanner:
             verified = sorted(
                 (next(k for k, pattern in enumerate(patterns) if pattern.fullmatch(plain[first:end])), first, end)
                 for first, end in spans
-                if patterns[-1].fullmatch(plain[first:end])
+                if notice.intact in plain[first:end] and patterns[-1].fullmatch(plain[first:end])
             )
             taken = set()
             for edits, first, end in verified:
@@ -159,5 +182,15 @@ def find_notices(docs: DataFrame, notices: Sequence[Notice] = NOTICES) -> DataFr
     return texts.mapInArrow(scan, from_arrow_schema(_SCANNED))
 
 
+def _outermost(spans: Iterator[tuple[Notice, int, int, int]]) -> Iterator[tuple[Notice, int, int, int]]:
+    """Leave out the matches that give way to a longer one around them."""
+    widest = (-1, -1)
+    for notice, edits, first, last in sorted(spans, key=lambda span: (span[2], -span[3])):
+        if last > widest[1]:
+            widest = (first, last)
+        if (first, last) == widest or (notice.firm and edits == 0):
+            yield notice, edits, first, last
+
+
 def _code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), "<u4")

@@ -6,7 +6,7 @@ import re
 import pytest
 
 from alphaloom.llm import queries
-from alphaloom.llm.licenses import Notice, Scanner, find_notices
+from alphaloom.llm.licenses import NOTICES, Notice, Scanner, find_notices
 from tests.llm.corpus import AWKWARD, LONG_TEXT, by_id, documents, lower
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -72,3 +72,25 @@ def test_spans_and_awkward_rows(spark, nothing):
     assert find_notices(nothing).count() == 0
     with pytest.raises(ValueError, match="lower-case"):
         Notice("mit", "MIT License")
+
+
+@pytest.mark.parametrize(
+    ("text", "labels"),
+    [
+        ("Creative Commons Attribution 4.0 International", ["cc-by"]),
+        ("Creative Commons Attribution-NonCommercial 4.0", ["cc-by-nc"]),
+        ("Creative Commons Attribution-ShareAlike 4.0", ["cc-by-sa"]),
+        ("Creative Commons Attribution Non-Commercial Share Alike (CC BY-NC-SA 4.0)", ["cc-by-nc-sa"] * 2),
+        ("Creative Commons Attribution-No Derivative Works, or CC-BY-4.0", ["cc-by-nd", "cc-by"]),
+        ("SPDX-License-Identifier: MIT", ["mit"]),
+        ("SPDX-License-Identifier: LGPL-2.1-or-later", ["lgpl"]),
+        ("GNU Lesser General Public License", ["lgpl", "gpl"]),
+        ("GNU Lesser General Public Licence", ["lgpl"]),
+        ("All right reserved", ["proprietary"]),
+        ("we let it license the work", []),
+        ("all flights reserved", []),
+        ("a cache license", []),
+    ],
+)
+def test_the_longest_notice_names_the_license_and_prose_names_none(text, labels):
+    assert [match["label"] for match in Scanner(NOTICES).scan(text)[1]] == labels
