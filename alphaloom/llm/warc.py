@@ -37,6 +37,9 @@ _GZIP_MAGIC = b"\x1f\x8b\x08"
 _LONGEST_STORED_BLOCK = 65_535
 _READ_BYTES = 1 << 14
 
+# A folder with the first of these records but not the second is half written. Others' archives have neither.
+_STARTED, _FINISHED = "archives-started.json", "archives-finished.json"
+
 _RECORDS = pa.schema(
     {
         "file": pa.string(),
@@ -58,17 +61,20 @@ def write_archives(
     Of pages with equal payloads of at least ``revisit_from_bytes``, the one with the smallest id is stored as a
     response and the others as revisits of it. NULL html is an empty payload, and a NULL or empty address becomes
     ``about:blank``. Missing and repeated ids are treated as by ``identified``. No pages give no archive.
-    Each task renames its archive when it is complete, so a retry leaves no second copy of a record.
+
+    Each task renames its archive when it is complete, so a retry leaves no second copy of a record. A write that
+    was stopped cannot be read. Called again with the same pages and settings, it adds the archives that are missing.
     """
-    if folder.entries():
+    if (folder / _FINISHED).exists() or (folder.entries() and not (folder / _STARTED).exists()):
         raise FileExistsError(f"{folder.path} is not empty")
     payload = text_or_empty("html").cast("binary").alias("payload")
     pages = identified(pages, "page_id", "html").select("page_id", F.col("url").cast("string"), payload)
-    records = spread_by(pages, ["page_id"]).join(_revisits(pages, revisit_from_bytes), "page_id", "left")
+    digests = _digests(pages, revisit_from_bytes)
+    records = spread_by(pages, ["page_id"]).join(_revisits(digests), "page_id", "left")
 
-    folder.make_folder()
-    uri = folder.uri
-    date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+    content = list(digests.agg(F.count("*"), F.bit_xor("fingerprint")).first())
+    plan = {"pages": content, "revisit_from_bytes": revisit_from_bytes, "partitions": shuffle_tasks(folder.spark)}
+    date, uri = _start_writing(folder, plan, captured_at or datetime.now(UTC)), folder.uri
 
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in sliced(batches, "payload") for row in batch.to_pylist())
@@ -78,14 +84,15 @@ def write_archives(
             yield pa.record_batch({"n_records": [_publish(members, uri, name)]})
 
     (total,) = records.mapInArrow(store, "n_records bigint").agg(F.sum("n_records")).first()
-    (folder / "_archives.json").write_json({"records": total or 0})
+    (folder / _FINISHED).write_json({"records": total or 0})
 
 
 def read_archives(folder: Location, split_bytes: int = 32 << 20) -> DataFrame:
     """Return the records of all ``*.warc.gz`` files under ``folder``, which hold one gzip member per record.
 
     Files are cut into ranges of ``split_bytes``. A task looks for the first true member in its range, and reads
-    the records that start inside the range to their ends. A damaged or cut-off archive fails the job.
+    the records that start inside the range to their ends. A damaged or cut-off archive fails the job, and a folder
+    that ``write_archives`` has not finished is refused.
 
     Returns ``file``, ``offset``, ``record_type``, ``headers`` (by lower-case name), ``payload_bytes``,
     ``payload_digest`` (base32 SHA-1) and ``payload``, which for HTTP is what follows its headers. A revisit has no
@@ -93,9 +100,11 @@ def read_archives(folder: Location, split_bytes: int = 32 << 20) -> DataFrame:
     """
     if split_bytes < 1:
         raise ValueError("split_bytes must be at least 1")
-    listing = folder.spark.read.format("binaryFile").options(pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
+    reader = folder.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    listing = reader.option("pathGlobFilter", f"{{*.warc.gz,{_STARTED},{_FINISHED}}}").load(folder.path)
+    _require_finished(listing)
     starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes))
-    files = listing.load(folder.path).where("length > 0")
+    files = listing.where(F.col("path").endswith(".warc.gz") & (F.col("length") > 0))
     splits = files.select(F.col("_metadata.file_path").alias("file"), F.explode(starts).alias("start"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,10 +127,36 @@ def page_id_in(header: str) -> Column:
     return F.regexp_extract(F.try_element_at("headers", F.lit(header)), rf"^<{_PAGE_URN}(-?\d+)>$", 1).try_cast("long")
 
 
-def _revisits(pages: DataFrame, from_bytes: int) -> DataFrame:
-    """Return ``page_id`` and ``refers_to``. Payloads are compared by SHA-256, as SHA-1 has known collisions."""
-    large = pages.where(F.length("payload") >= from_bytes)
-    digests = materialize(large.select("page_id", F.unhex(F.sha2("payload", 256)).alias("digest")))
+def _start_writing(folder: Location, plan: dict, captured_at: datetime) -> str:
+    """Record what is about to be written, or check it against a stopped write's record. Return the date to use."""
+    if not (folder / _STARTED).exists():
+        (folder / _STARTED).write_json(plan | {"date": captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")})
+    started = (folder / _STARTED).read_json()
+    if differing := [name for name, value in plan.items() if started[name] != value]:
+        raise FileExistsError(f"{folder.path} holds a stopped write with other {' and '.join(differing)}")
+    return started["date"]
+
+
+def _require_finished(listing: DataFrame) -> None:
+    def folders_with(record: str) -> DataFrame:
+        return listing.where(F.col("path").endswith(f"/{record}")).select(F.regexp_replace("path", "/[^/]*$", ""))
+
+    if unfinished := folders_with(_STARTED).subtract(folders_with(_FINISHED)).first():
+        raise FileNotFoundError(f"the archives in {unfinished[0]} are not finished; write them again")
+
+
+def _digests(pages: DataFrame, from_bytes: int) -> DataFrame:
+    """Store a ``fingerprint`` of each page, and the ``digest`` of each payload that is large enough to be revisited.
+
+    Payloads are compared by SHA-256, as SHA-1 has known collisions.
+    """
+    digest = F.when(F.length("payload") >= from_bytes, F.unhex(F.sha2("payload", 256)))
+    return materialize(pages.select("page_id", digest.alias("digest"), F.xxhash64(*pages.columns).alias("fingerprint")))
+
+
+def _revisits(digests: DataFrame) -> DataFrame:
+    """Return ``page_id`` and ``refers_to``."""
+    digests = digests.where("digest IS NOT NULL")
     ends = [F.min("page_id").alias("refers_to"), F.max("page_id").alias("last")]
     copies = with_group_values(digests, "digest", "page_id", ends, lambda groups: groups.where("refers_to < last"))
     return copies.where("page_id != refers_to").select("page_id", "refers_to")

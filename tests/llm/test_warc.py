@@ -84,6 +84,33 @@ def test_damage_fails_the_job(folder, tmp_path, damage):
         warc.read_archives(folder, split_bytes=300).collect()
 
 
+def test_a_stopped_write_is_not_read_and_a_rerun_completes_it(spark, folder, tmp_path, monkeypatch):
+    publish = warc._publish
+
+    def stop_after_the_first(members, folder_uri, name):
+        if name == "part-000000.warc.gz":
+            publish(members, folder_uri, name)
+            raise OSError("made-up stop")
+        return 0
+
+    pages = spark.range(90).selectExpr("id AS page_id", "'http://example.org/' AS url", "string(id % 70) AS html")
+    with monkeypatch.context() as patch, pytest.raises(PythonException, match="made-up stop"):
+        patch.setattr(warc, "_publish", stop_after_the_first)
+        warc.write_archives(pages, folder / "crawl")
+    (first,) = tmp_path.glob("crawl/*.warc.gz")
+    written_at = first.stat().st_mtime_ns
+    for place in (folder / "crawl", folder):
+        with pytest.raises(FileNotFoundError, match="crawl are not finished"):
+            warc.read_archives(place)
+    with pytest.raises(FileExistsError, match="other pages"):
+        warc.write_archives(pages.withColumn("html", pages.url), folder / "crawl")
+
+    warc.write_archives(pages, folder / "crawl")
+    records = warc.read_archives(folder)
+    assert rows(records.select(warc.page_id_in("warc-record-id"))) == rows(pages, "page_id")
+    assert records.select("headers.warc-date").distinct().count() == 1 and first.stat().st_mtime_ns == written_at
+
+
 def test_no_pages(spark, folder):
     warc.write_archives(spark.createDataFrame([], queries.PAGES.schema), folder)
     assert warc.read_archives(folder).count() == 0
