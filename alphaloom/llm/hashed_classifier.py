@@ -27,11 +27,19 @@ class HashedClassifier:
 
     @classmethod
     def fit(
-        cls, examples: DataFrame, n_classes: int, hashes: WordHashes, penalty: float = 1e-5, steps: int = 80
+        cls,
+        examples: DataFrame,
+        n_classes: int,
+        hashes: WordHashes,
+        penalty: float = 1e-5,
+        tolerance: float = 1e-4,
+        max_steps: int = 10_000,
     ) -> "HashedClassifier":
         """Learn from a bounded table of ``text`` and ``memberships``, each row's probability of each class.
 
-        One task fits the model, and only its weights are collected. Without examples all classes are equally likely.
+        One task fits the model, and only its weights are collected. It ends once the penalised mean log loss is
+        provably within ``tolerance`` of its minimum, and fails if ``max_steps`` don't get there. Without examples all
+        classes are equally likely.
         """
 
         def featurise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -44,7 +52,8 @@ class HashedClassifier:
                 features = np.concatenate([from_binary(batch["features"], np.float32)[0] for batch in held])
                 targets = np.concatenate([batch["memberships"].flatten() for batch in held], dtype=np.float32)
                 held.clear()
-                weights = _minimise(features.reshape(-1, FEATURES), targets.reshape(-1, n_classes), penalty, steps)
+                features, targets = features.reshape(-1, FEATURES), targets.reshape(-1, n_classes)
+                weights = _minimise(features, targets, penalty, tolerance, max_steps)
                 yield pa.record_batch({"weights": [weights.ravel()]})
 
         featurised = examples.mapInArrow(featurise, "features binary, memberships array<double>")
@@ -86,17 +95,22 @@ def _featurised(
         yield batch, features, n_words
 
 
-def _minimise(features: np.ndarray, targets: np.ndarray, penalty: float, steps: int) -> np.ndarray:
+def _minimise(features: np.ndarray, targets: np.ndarray, penalty: float, tolerance: float, steps: int) -> np.ndarray:
     """Take accelerated steps scaled by Böhning's (1992) bound on the curvature, which needs no learning rate."""
     curvature = features.T @ features / (2 * len(features))
     curvature[np.diag_indices(FEATURES)] += penalty
     scaling = np.linalg.inv(curvature)
     weights = before = np.zeros((FEATURES, targets.shape[1]), np.float32)
-    for step in range(steps):
-        ahead = weights + step / (step + 3) * (weights - before)
-        gradient = features.T @ (_softmax(features @ ahead) - targets) / len(features) + penalty * ahead
+    downhill = 0
+    for _ in range(steps):
+        ahead = weights + downhill / (downhill + 3) * (weights - before)
+        gradient = ((_softmax(features @ ahead) - targets).T @ features).T / len(features) + penalty * ahead
+        # The penalty makes the loss so convex that no point is lower than this one by more than that.
+        if (gradient**2).sum() / (2 * penalty) <= tolerance:
+            return ahead
         before, weights = weights, ahead - scaling @ gradient
-    return weights
+        downhill = downhill + 1 if (gradient * (weights - before)).sum() < 0 else 0
+    raise ArithmeticError(f"the classifier did not converge in {steps} steps")
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:

@@ -59,12 +59,12 @@ class LabelModel:
     confusion: np.ndarray
 
     @classmethod
-    def fit(cls, patterns: np.ndarray, counts: np.ndarray, max_steps: int = 1000) -> "LabelModel":
+    def fit(cls, patterns: np.ndarray, counts: np.ndarray, max_steps: int = 200_000) -> "LabelModel":
         """Estimate both from the distinct rows of votes and the number of documents with each.
 
         It starts from the view that one bad vote weighs as much as several good ones, since each heuristic knows only
         one kind of fault. A few imagined votes, mostly right ones, keep a small or uniform corpus from giving
-        extreme estimates.
+        extreme estimates. Raises ``ArithmeticError`` if the probabilities still move after ``max_steps``.
         """
         cast = np.eye(3)[patterns]
         imagined = 1 + 2 * np.eye(2, 3)[:, None, :]
@@ -76,8 +76,8 @@ class LabelModel:
             bias, evidence = model.log_odds()
             before, good = good, 0.5 + 0.5 * np.tanh(0.5 * (bias + np.tensordot(cast, evidence)))
             if np.abs(good - before).max(initial=0) < 1e-8:
-                break
-        return model
+                return model
+        raise ArithmeticError(f"the label model did not converge in {max_steps} steps")
 
     @property
     def accuracies(self) -> np.ndarray:

@@ -1,10 +1,18 @@
 """The label model on simulated votes, and the scorer against hand-made labels that it never sees."""
 
+from collections import Counter
+from math import exp, hypot, prod
+
 import numpy as np
+import pytest
+import xxhash
+from pyspark.errors import PythonException
 
 from alphaloom.llm import queries
-from alphaloom.llm.weak_labels import ABSTAIN, LabelModel, QualityClassifier
-from tests.llm.corpus import by_id, documents, texts_of
+from alphaloom.llm.batches import hash_words
+from alphaloom.llm.hashed_classifier import FEATURES, HashedClassifier
+from alphaloom.llm.weak_labels import ABSTAIN, BAD, LabelModel, QualityClassifier
+from tests.llm.corpus import by_id, documents, lower, prose, texts_of, words
 
 
 def test_accuracies_are_recovered_from_votes_alone():
@@ -19,6 +27,54 @@ def test_accuracies_are_recovered_from_votes_alone():
     np.testing.assert_allclose(model.prior, [0.3, 0.7], atol=0.02)
 
 
+def test_the_label_model_equals_row_by_row_expectation_maximisation():
+    chance = np.random.default_rng(1)
+    truth = chance.random((300, 1)) < 0.6
+    votes = np.where(chance.random((300, 4)) < 0.3, ABSTAIN, truth ^ (chance.random((300, 4)) < 0.15)).tolist()
+    good = [0.25 ** row.count(BAD) for row in votes]
+    for _ in range(500):
+        tallies = np.array([[[3.0, 1, 1]] * 4, [[1, 3, 1]] * 4])
+        for row, belief in zip(votes, good):
+            for labeller, vote in enumerate(row):
+                tallies[:, labeller, vote] += 1 - belief, belief
+        confusion, share = tallies / tallies.sum(axis=2, keepdims=True), (sum(good) + 1) / 302
+        chances = [prod(confusion[:, labeller, vote] for labeller, vote in enumerate(row)) for row in votes]
+        good = [share * if_good / (share * if_good + (1 - share) * if_bad) for if_bad, if_good in chances]
+
+    patterns = np.unique(votes, axis=0, return_counts=True)
+    model = LabelModel.fit(*patterns)
+    np.testing.assert_allclose(model.confusion, confusion, atol=1e-6)
+    np.testing.assert_allclose(model.prior, [1 - share, share], atol=1e-6)
+    with pytest.raises(ArithmeticError, match="3 steps"):
+        LabelModel.fit(*patterns, max_steps=3)
+
+
+def test_the_scorer_is_at_its_minimum_and_scores_like_plain_python(spark):
+    def features(text):
+        counts = Counter(1 + xxhash.xxh3_64_intdigest(word.encode()) % (FEATURES - 1) for word in words(lower(text)))
+        return np.array([1, *(counts[cell] / max(hypot(*counts.values()), 1) for cell in range(1, FEATURES))])
+
+    texts, labels = [prose(key, key, "abc" if key % 2 else "cde") for key in range(60)], np.tile([0.1, 1.0], 30)
+    examples = documents(spark, list(enumerate(texts))).selectExpr("*", "if(doc_id % 2 = 1, 1D, 0.1D) AS good")
+    examples = examples.selectExpr("doc_id", "text", "array(1 - good, good) AS memberships")
+    scorer, x = HashedClassifier.fit(examples, 2, hash_words), np.array(list(map(features, texts)))
+    found = by_id(scorer.predict(examples.drop("memberships")))
+    scores = np.array([1 / (1 + exp(row @ scorer.weights[:, 0] - row @ scorer.weights[:, 1])) for row in x])
+    np.testing.assert_allclose([found[key]["posteriors"][1] for key in range(60)], scores, atol=1e-6)
+
+    def loss(weights):
+        return np.mean(np.logaddexp(0, x @ weights) - labels * (x @ weights)) + 1e-5 / 4 * weights @ weights
+
+    best = np.zeros(FEATURES)
+    for _ in range(12):
+        fitted = 1 / (1 + np.exp(-x @ best))
+        curvature = x.T * (fitted * (1 - fitted)) @ x / 60 + 1e-5 / 2 * np.eye(FEATURES)
+        best -= np.linalg.solve(curvature, x.T @ (fitted - labels) / 60 + 1e-5 / 2 * best)
+    assert 0 <= loss(scorer.weights @ [-1, 1]) - loss(best) <= 1e-4
+    with pytest.raises(PythonException, match="did not converge in 3 steps"):
+        HashedClassifier.fit(examples, 2, hash_words, max_steps=3)
+
+
 def test_query_agrees_with_labels_that_it_never_saw(spark, sample_tables, sample_texts, sample_quality):
     found = by_id(queries.quality_scores(spark, sample_tables))
     assert found.keys() == sample_texts.keys()
