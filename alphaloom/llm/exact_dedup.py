@@ -1,52 +1,64 @@
 """Exact deduplication of batch after batch against a persistent index of text digests, in SQL functions only."""
 
+from functools import reduce
 from hashlib import sha256
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from alphaloom.llm.documents import WHITE_SPACE, identified, text_or_empty, without_ids
 from alphaloom.llm.groups import with_group_values
-from alphaloom.session import shuffle_tasks
-from alphaloom.sources.storage import Location, materialize
+from alphaloom.session import setting, shuffle_tasks
+from alphaloom.sources.storage import Location, materialize, materialize_only
 
 DIGEST = "text_sha256"
 
+# Lets a merge join rely on the stored order of a bucket that has one file.
+_USE_STORED_ORDER = "spark.sql.legacy.bucketedTableScan.outputOrdering"
+
 
 class DigestIndex:
-    """A Parquet table with one row per distinct text seen so far: its digest, and the document that stays.
+    """Parquet tables with one row per distinct text seen so far: its digest, and the document that stays.
+
+    The index is a few layers, each bucketed by digest with one sorted file per bucket. A batch is shuffled to meet
+    the buckets that it touches, while the index itself, however large it has grown, is neither shuffled nor sorted.
+    A batch's new texts are a new layer, which takes in those before it that are less than twice as large. So there
+    are at most log2(texts) layers, and a digest is rewritten about as often.
 
-    The table is bucketed and sorted by digest, so a batch is shuffled to meet it while the index itself, however
-    large it has grown, never is. The number of ``buckets``, by default that of shuffle partitions, is fixed when
-    the index is created and recorded with it. Only one job may add to an index at a time.
+    The number of ``buckets``, by default that of shuffle partitions, is fixed when the index is created and recorded
+    with it. Only one job may add to an index at a time.
     """
 
     def __init__(self, folder: Location, buckets: int | None = None):
-        self._spark = folder.spark
+        self._spark, self._folder = folder.spark, folder
         layout = folder / "_index.json"
         if not layout.exists():
             layout.write_json({"buckets": buckets or shuffle_tasks(self._spark)})
         self.buckets = layout.read_json()["buckets"]
         if buckets not in (None, self.buckets):
             raise ValueError(f"the index at {folder.path} has {self.buckets} buckets, not {buckets}")
-
-        files = folder / "digests"
-        files.make_folder()
-        self._table = f"digest_index_{sha256(files.uri.encode()).hexdigest()[:24]}"
-        self._spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self._table} ({DIGEST} string, keep_id bigint) USING parquet "
-            f"CLUSTERED BY ({DIGEST}) SORTED BY ({DIGEST}) INTO {self.buckets} BUCKETS LOCATION :path",
-            {"path": (files.parent / files.name).path},
-        )
+        (folder / "digests").make_folder()
 
     def entries(self) -> DataFrame:
         """Return the index as ``text_sha256`` and ``keep_id``."""
-        self._spark.catalog.refreshTable(self._table)
-        return self._spark.table(self._table)
+        return reduce(DataFrame.union, (self._spark.table(self._table(name)) for name in self._layers()))
 
     def unseen(self, texts: DataFrame) -> DataFrame:
-        """Return those of ``texts``, one row per digest, that the index lacks, in one partition per bucket."""
-        return self._merge(texts, "left_anti")
+        """Return those of ``texts``, one row per digest, that the index lacks, without adding them."""
+        layers, bucketed = self._meeting(texts)
+        return reduce(lambda rest, layer: rest.join(layer, DIGEST, "left_anti"), layers, bucketed)
+
+    def known(self, texts: DataFrame) -> DataFrame:
+        """Return a stored table of the entries for ``texts``, one row per digest, from one pass over the index."""
+        layers, bucketed = self._meeting(texts.select(DIGEST))
+        with setting(self._spark, _USE_STORED_ORDER, "true", force=True):
+            return materialize(reduce(DataFrame.union, (bucketed.join(layer, DIGEST) for layer in layers)))
+
+    def superseded_folders(self) -> list[str]:
+        """Return the layers that are no longer in use. They are kept, as earlier readers may still need them."""
+        stored = {name for name in self._folder.entries() if name.startswith("digests")}
+        return [(self._folder / name).path for name in sorted(stored - self._layers().keys())]
 
     def add(self, docs: DataFrame) -> DataFrame:
         """Append the new texts of ``docs`` to the index, and say for each document which one stays in its place.
@@ -65,18 +77,58 @@ class DigestIndex:
         def index_and_look_up(texts: DataFrame) -> DataFrame:
             # Stored, or Spark would move the anti-join below the aggregate and send all copies of a text to one task.
             texts = materialize(texts)
-            self.unseen(texts.select(DIGEST, "best_id")).write.insertInto(self._table)
-            return self._merge(texts, "inner")
+            known = self.known(texts)
+            new = materialize(texts.join(known.hint("merge"), DIGEST, "left_anti"))
+            self._append(new.select(DIGEST, "keep_id"))
+            return new.unionByName(texts.drop("keep_id").join(known, DIGEST))
 
-        per_text = [F.expr("min_by(doc_id, struct(-n_chars, doc_id)) AS best_id"), F.count("*").alias("group_size")]
+        per_text = [F.expr("min_by(doc_id, struct(-n_chars, doc_id)) AS keep_id"), F.count("*").alias("group_size")]
         decided = with_group_values(digests, DIGEST, "doc_id", per_text, index_and_look_up)
         return decided.selectExpr("doc_id", "keep_id", "group_size", "doc_id = keep_id AS kept", DIGEST)
 
-    def _merge(self, texts: DataFrame, how: str) -> DataFrame:
-        return texts.repartition(self.buckets, DIGEST).join(self.entries().hint("merge"), DIGEST, how)
+    def _meeting(self, texts: DataFrame) -> tuple[list[DataFrame], DataFrame]:
+        """Return the files of each layer that ``texts`` can match, and ``texts`` in one partition per bucket."""
+        touched = texts.agg(F.collect_set(F.pmod(F.hash(DIGEST), F.lit(self.buckets)))).first()[0]
+        # Spark names a bucket's file by its number, and applies filters on file names before it opens any.
+        bucket = F.regexp_extract("_metadata.file_name", r"_(\d+)\.", 1).cast("int")
+        layers = [self._spark.table(self._table(name)).where(bucket.isin(touched)) for name in self._layers()]
+        return [layer.hint("merge") for layer in layers], texts.repartition(self.buckets, DIGEST)
+
+    def _append(self, entries: DataFrame) -> None:
+        """Write a layer, and then the list of layers that puts it to use. A stop in between changes nothing."""
+        layers, size, merged = self._layers(), entries.count(), []
+        if not size:
+            return
+        while layers and list(layers.values())[-1] < 2 * size:
+            name, older_size = layers.popitem()
+            merged.append(self._table(name))
+            size += older_size
+        name, versions = f"digests-{uuid4().hex}", self._folder / "versions"
+        rows = reduce(DataFrame.union, map(self._spark.table, merged), entries)
+        rows.repartition(self.buckets, DIGEST).write.insertInto(self._table(name))
+        (versions / f"{len(versions.entries()) + 1:012d}.json").write_json(layers | {name: size})
+        for table in merged:
+            self._spark.sql(f"DROP TABLE {table}")
+
+    def _layers(self) -> dict[str, int]:
+        """Return the folder and the number of entries of each layer in use, from the oldest."""
+        versions = self._folder / "versions"
+        newest = max((entry for entry in versions.entries() if entry.endswith(".json")), default=None)
+        return (versions / newest).read_json() if newest else {"digests": 0}
+
+    def _table(self, layer: str) -> str:
+        """Return the name under which the catalog knows a layer. The table is external, so it owns no files."""
+        files = self._folder / layer
+        table = f"digest_index_{sha256(files.uri.encode()).hexdigest()[:24]}"
+        self._spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {table} ({DIGEST} string, keep_id bigint) USING parquet "
+            f"CLUSTERED BY ({DIGEST}) SORTED BY ({DIGEST}) INTO {self.buckets} BUCKETS LOCATION :path",
+            {"path": (files.parent / files.name).path},
+        )
+        return table
 
 
 def drop_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
     """Add ``docs`` to ``index`` and return those that stay, with all their columns."""
     docs = identified(docs)
-    return without_ids(docs, materialize(index.add(docs).where("NOT kept").select("doc_id")))
+    return without_ids(docs, materialize_only(lambda: index.add(docs).where("NOT kept").select("doc_id")))

@@ -1,15 +1,65 @@
 """The digest index: one batch, several batches, reruns and its join plan."""
 
+import random
+from collections import defaultdict
 from hashlib import sha256
 
 import pytest
 
-from alphaloom.llm import queries
+from alphaloom.llm import exact_dedup, queries
 from alphaloom.llm.exact_dedup import DigestIndex, drop_copies
-from tests.llm.corpus import by_id, documents
+from tests.llm.corpus import by_id, documents, words
 from tests.support import assert_same, rows, run_sql
 
 
+def decided(texts, seen):
+    """Return the verdicts on a batch, and add its new texts to the dictionary ``seen``."""
+    groups = defaultdict(list)
+    for doc_id, text in texts.items():
+        groups["".join(words(text))].append(doc_id)
+    for squeezed, ids in groups.items():
+        seen.setdefault(squeezed, min(ids, key=lambda doc_id: (-len(texts[doc_id]), doc_id)))
+    return sorted(
+        (doc_id, seen[squeezed], len(ids), doc_id == seen[squeezed], sha256(squeezed.encode()).hexdigest())
+        for squeezed, ids in groups.items()
+        for doc_id in ids
+    )
+
+
+def test_query_equals_a_dictionary(spark, sample_tables, sample_texts):
+    assert rows(queries.exact_copies(spark, sample_tables)) == decided(sample_texts, {})
+
+
+def test_twenty_batches_equal_a_dictionary_and_leave_few_files(spark, folder):
+    index, chance, seen = DigestIndex(folder, buckets=2), random.Random(0), {}
+    for batch in range(20):
+        texts = {20 * batch + key: "".join(chance.choices("ab😀 \n", k=7)) for key in range(20)}
+        assert rows(index.add(documents(spark, list(texts.items())))) == decided(texts, seen)
+        assert len(index.entries().inputFiles()) <= 2 * 4
+    assert rows(index.entries(), "keep_id") == [(doc_id,) for doc_id in sorted(seen.values())]
+    assert spark.read.parquet(*index.superseded_folders()).count() < 5 * len(seen)
+
+
+def test_a_batch_meets_only_its_buckets_once_and_in_stored_order(spark, folder, tmp_path, monkeypatch):
+    index, plans, store = DigestIndex(folder, buckets=4), [], exact_dedup.materialize
+    index.add(documents(spark, [(key, f"text {key}") for key in range(100)]))
+    (own,) = index.entries().where("keep_id = 7").select("_metadata.file_name").first()
+    # Corrupted on purpose: opening any other bucket fails the job.
+    for file in tmp_path.glob("digests-*/part-*"):
+        if file.name != own:
+            file.write_bytes(bytes(file.stat().st_size))
+
+    def noting(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return store(df)
+
+    monkeypatch.setattr(exact_dedup, "materialize", noting)
+    found = index.add(documents(spark, [(200, "text7")]))
+    assert rows(found, "keep_id") == [(7,)] and not set(found.inputFiles()) & set(index.entries().inputFiles())
+    (plan,) = [plan for plan in plans if "digest_index" in plan]
+    assert [plan.count(step) for step in ("SortMergeJoin", "Bucketed: true", "Exchange", "- Sort ")] == [1, 1, 1, 1]
+
+
 def test_query_matches_sql(spark, sample_tables):
     assert_same(queries.exact_copies(spark, sample_tables), run_sql(sample_tables, queries.EXACT_COPIES_SQL))
 
