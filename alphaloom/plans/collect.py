@@ -19,7 +19,7 @@ from alphaloom.sources import raw_series, tables
 from alphaloom.sources.named_files import ConfiguredFiles, NamedFile
 from alphaloom.sources.raw_series import RawSource
 from alphaloom.sources.search_exports import newest_exports, weekly_interest
-from alphaloom.sources.storage import Location, materialize, open_table, write_table
+from alphaloom.sources.storage import Location, materialize, open_table, scratch_scope, write_table
 
 logger = logging.getLogger(__name__)
 
@@ -36,7 +36,8 @@ def run_collect(run: Run) -> list[RawSource]:
 
 def collect_source(run: Run, source: RawSource) -> None:
     """Write one source's series to the raw folder, replacing those of an earlier run."""
-    source.write(source_rows(run, source), run.raw_folder)
+    with scratch_scope():
+        source.write(source_rows(run, source), run.raw_folder)
 
 
 def source_rows(run: Run, source: RawSource) -> DataFrame:

@@ -1,13 +1,42 @@
-"""Preprocessing plain series files of any size, each by its configured method."""
+"""Preprocessing plain series files of any size, each by its configured method.
 
-from pyspark.sql import DataFrame
+``python -m alphaloom.plans.file_series DATA_DIR OUTPUT_DIR SETTINGS`` saves the result as a snapshot. The settings
+file holds the arguments of ``save_prepared_files``, as in::
+
+    {"files": {"ACME": "acme.csv", "10Y": {"file": "rates.csv", "method": "median"}},
+     "methods": {"median": "alphaloom.queries.smoothing:weekly_median"}}
+"""
+
+import argparse
+import json
+from collections.abc import Mapping, Sequence
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alphaloom.functions.columns import require_columns
 from alphaloom.operators.resample import METHODS
-from alphaloom.operators.series_methods import Methods, require_methods
+from alphaloom.operators.series_methods import Method, Methods, load_methods, require_methods
+from alphaloom.session import start_session
 from alphaloom.sources.named_files import SERIES, ConfiguredFiles
-from alphaloom.sources.storage import Location
+from alphaloom.sources.snapshots import Snapshots, current_stamp
+from alphaloom.sources.storage import Location, open_table, scratch_scope
+
+STAGE = "file_series"
+SKIPPED_LINES = "file_series_skipped_lines"
+
+Files = Mapping[str, str | Mapping[str, str]]
+
+
+def sources_table(spark: SparkSession, files: Files) -> DataFrame:
+    """Return the configuration for ``files``, which maps names to a path, or to ``file``, ``layout`` and ``method``."""
+
+    def row(name: str, file: str, layout: str = SERIES, method: str = METHODS[0]) -> tuple[str, ...]:
+        return name, file, layout, method
+
+    listed = [row(name, own) if isinstance(own, str) else row(name, **own) for name, own in files.items()]
+    return spark.createDataFrame(listed, "source_name string, file string, layout string, method string")
 
 
 def with_defaults(sources: DataFrame) -> DataFrame:
@@ -28,9 +57,47 @@ def preprocess_files(sources: DataFrame, root: Location, methods: Methods | None
     Returns ``source_name``, ``column_no``, ``obs_ts``, ``reading`` and ``line_no``, which is NULL without a reading
     and after a supplied method.
     """
+    return _prepared(_read(sources, root, methods or {}), methods or {})
+
+
+def save_prepared_files(
+    root: Location,
+    snapshots: Snapshots,
+    files: Files,
+    methods: Mapping[str, Method | str] | None = None,
+    output: str = "",
+    file_format: str = "parquet",
+) -> DataFrame:
+    """Save and return ``preprocess_files`` under the name ``output``, or else a stamp, beside the unreadable lines."""
+    supplied, stamp = load_methods(methods or {}), current_stamp()
+    with scratch_scope():
+        read = _read(sources_table(root.spark, files), root, supplied)
+        snapshots.save(read.skipped_lines(), SKIPPED_LINES, output, stamp, file_format)
+        return open_table(snapshots.save(_prepared(read, supplied), STAGE, output, stamp, file_format))
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Prepare the files that the command line's settings name."""
+    parser = argparse.ArgumentParser(description="Prepare plain series files, each by its configured method.")
+    parser.add_argument("data_dir", help="folder of the files")
+    parser.add_argument("output_dir", help="folder for the snapshots")
+    parser.add_argument("settings", type=Path, help="JSON file with files, and optionally methods, output, file_format")
+    options = parser.parse_args(arguments)
+    settings, spark = json.loads(options.settings.read_text()), start_session()
+    save_prepared_files(Location(spark, options.data_dir), Snapshots(Location(spark, options.output_dir)), **settings)
+
+
+def _read(sources: DataFrame, root: Location, methods: Methods) -> ConfiguredFiles:
     wanted = with_defaults(sources).selectExpr("source_name AS file_id", "file", "layout", "method AS prep_method")
     if repeated := wanted.groupBy("file_id").count().where("count > 1 OR file_id IS NULL").first():
         raise ValueError(f"each source needs a name of its own, unlike {repeated.file_id!r}")
-    require_methods(wanted, methods or {})
-    prepared = ConfiguredFiles.read(root, wanted).prepared(methods or {})
-    return prepared.selectExpr("file_id AS source_name", "column_no", "obs_ts", "reading", "line_no")
+    require_methods(wanted, methods)
+    return ConfiguredFiles.read(root, wanted)
+
+
+def _prepared(read: ConfiguredFiles, methods: Methods) -> DataFrame:
+    return read.prepared(methods).selectExpr("file_id AS source_name", "column_no", "obs_ts", "reading", "line_no")
+
+
+if __name__ == "__main__":
+    main()

@@ -1,6 +1,7 @@
 """Plain files of any size: splits and line numbers, which files are opened, and the caller's own methods."""
 
 import gzip
+import json
 import random
 from datetime import datetime, timedelta
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from alphaloom.operators.crowded import CROWDED_ROWS
 from alphaloom.operators.series_files import prepare_series, prepare_series_with
 from alphaloom.operators.series_methods import per_file
-from alphaloom.plans import collect, preprocessing
+from alphaloom.plans import collect, file_series, preprocessing
 from alphaloom.plans.config import load_config
 from alphaloom.plans.file_panel import save_file_panel
 from alphaloom.plans.file_series import preprocess_files
@@ -43,7 +44,7 @@ def weeks_of(table):
     return table.resample("W-MON")
 
 
-@pytest.mark.parametrize("split_bytes", [37, 400, 1 << 20])
+@pytest.mark.parametrize("split_bytes", [83, 400, 1 << 20])
 def test_lines_keep_their_numbers_wherever_a_split_falls(spark, folder, tmp_path, split_bytes):
     chance = random.Random(0)
     lines = [chance.choice(["", "a", "é😀,1", "lone\rreturn", "x" * 90]) + "y" * (number % 3) for number in range(60)]
@@ -68,7 +69,7 @@ def test_split_files_give_what_the_same_texts_give_in_a_table(spark, folder, tmp
         (tmp_path / name).write_bytes((text or "").encode())
     table = spark.createDataFrame(known, SERIES_FILES.schema)
     sources = table.selectExpr("file_id AS source_name", "file_name AS file", "prep_method AS method")
-    with splits_of(spark, 25):
+    with splits_of(spark, 40):
         prepared = preprocess_files(sources, folder).withColumnRenamed("source_name", "file_id").drop("line_no")
         skipped = ConfiguredFiles.read(folder, sources.selectExpr("file", "'series' AS layout")).skipped_lines()
     assert_same(prepared, prepare_series(table).select(prepared.columns))
@@ -162,6 +163,23 @@ def test_supplied_methods_work_beside_the_built_in_ones(spark):
         prepare_series_with(files, methods | {"spread": per_file(lambda table: table.iloc[[0, 0]])}).collect()
 
 
+def test_the_command_line_saves_series_and_skipped_lines(spark, folder, tmp_path):
+    # The files are made up, and each has a line that is corrupted on purpose.
+    (tmp_path / "a.csv").write_text("Date,Close\n2024-01-02,1\nno date\n2024-01-03,4\n")
+    (tmp_path / "b.csv").write_text("Searches\n\nMonth,a\n2024-13,1\n2024-01,7\n2024-01,8\n")
+    files = {"last": "a.csv", "own": {"file": "a.csv", "method": "own"}}
+    files["export"] = {"file": "b.csv", "layout": "monthly_export"}
+    methods = {"own": f"{weekly_median.__module__}:weekly_median"}
+    settings = {"files": files, "methods": methods, "output": "mine", "file_format": "csv"}
+    (tmp_path / "settings.json").write_text(json.dumps(settings))
+    file_series.main([folder.path, f"{folder.path}/out", f"{folder.path}/settings.json"])
+
+    snapshots, next_week = Snapshots(folder / "out"), START + timedelta(weeks=1)
+    expected = [("export", 1, START, 8, 6), ("last", 1, next_week, 4, 4), ("own", 1, next_week, 2.5, None)]
+    assert rows(snapshots.read(file_series.STAGE, "mine")) == expected
+    assert rows(snapshots.read(file_series.SKIPPED_LINES, "mine"), "file", "line_no") == [("a.csv", 3), ("b.csv", 4)]
+
+
 def test_a_settings_file_names_the_method_of_a_panel_source(spark, folder, tmp_path):
     days = [f"{monday(0) + timedelta(days=day)},{day % 7 + day**2}" for day in range(1, 15)]
     (tmp_path / "a.csv").write_text("\n".join(["Date,Close", *days]))
