@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from alphaloom.functions.columns import named
+from alphaloom.functions.columns import named, quoted
 from alphaloom.functions.numeric import comparable
 from alphaloom.functions.windows import Series
 from alphaloom.models.design import Design
@@ -81,6 +81,28 @@ def scaler_drift(rows: DataFrame, design: Design, folds: Folds) -> DataFrame:
     return scalers.select(*design.series.keys, "fold", F.inline(per_feature))
 
 
+def standardized_tests(rows: DataFrame, design: Design, folds: Folds) -> DataFrame:
+    """Return every tested row with its ``fold``, its target, and its features as that fold's model sees them.
+
+    Each is centred and scaled by the fold's training rows alone, so the table can feed any other model or drift
+    monitor without look-ahead. A feature that was constant in training is only centred.
+    """
+
+    def standardize(dates: np.ndarray, values: np.ndarray) -> Arrays | None:
+        spans, tested = folds.train_rows(len(values)), folds.test_rows(len(values))
+        if not spans:
+            return None
+        (mean, scale), cells = scaler(Moments.of(values, spans)), values[tested]
+        cells[..., :-1] = (cells[..., :-1] - mean[:, None]) / scale[:, None]
+        numbers = np.arange(len(spans)).repeat(folds.horizon)
+        return {design.series.time: dates[tested].ravel(), "fold": numbers, "_cells": cells.reshape(tested.size, -1)}
+
+    schema = f"{quoted(design.series.time)} date, fold int, _cells array<double>"
+    packed = map_series(rows, design.series, design.variables, standardize, schema)
+    variables = [F.get("_cells", number).alias(name) for number, name in enumerate(design.variables)]
+    return packed.select(*design.series.columns, "fold", *variables)
+
+
 def coefficients(models: DataFrame) -> DataFrame:
     """Return one row per model and ``feature``, with that feature's mean, scale and coefficient."""
     others = [name for name in models.columns if name not in _PER_FEATURE]

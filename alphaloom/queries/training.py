@@ -38,6 +38,11 @@ def standardize_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     return fitting.scaler_drift(training_rows(spark, data_dir), DESIGN, FOLDS)
 
 
+def standardized_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return each tested week's signals in the units of its fold's training rows, with its label."""
+    return fitting.standardized_tests(training_rows(spark, data_dir), DESIGN, FOLDS)
+
+
 def fit_ols(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit least squares per symbol; constant signals get no weight and copies share theirs."""
     models = fitting.fit_final(training_rows(spark, data_dir), DESIGN, LinearModel("linear"), min_rows=MIN_ROWS)

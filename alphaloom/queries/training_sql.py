@@ -1,6 +1,7 @@
 """DuckDB statements of the results in ``training`` that need no fitted model."""
 
 from alphaloom.queries.common_sql import EACH_SIGNAL, TRAINING_ROWS
+from alphaloom.sources.tables import SIGNALS
 
 
 def _fold_rows(train_window: int, first_row: str) -> str:
@@ -34,3 +35,16 @@ SELECT * EXCLUDE (tests), list_max([abs(x - train_mean) / train_scale FOR x IN t
     )) GROUP BY ALL
 )
 """
+
+
+def _standardized(signal: str) -> str:
+    """Return ``signal`` centred and scaled by the training rows of the window ``w``."""
+    trained = f"({signal}) FILTER (trains) OVER w"
+    mean, low, high, scale = (name + trained for name in ("favg", "min", "max", "stddev_pop"))
+    return f"if({low} < {high}, ({signal} - {mean}) / {scale}, {signal} - {low}) AS {signal}"
+
+
+STANDARDIZED_SIGNALS = f"""
+SELECT symbol, week_end, fold, {", ".join(map(_standardized, SIGNALS))}, fwd_alpha
+FROM {_fold_rows(228, "4 * fold")} WINDOW w AS (PARTITION BY symbol, fold) QUALIFY NOT trains
+"""

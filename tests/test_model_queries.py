@@ -54,6 +54,16 @@ def test_fold_scalers(run, splits):
     assert_same(run(training.standardize_folds), table(expected, columns), atol=1e-20)
 
 
+def test_tested_rows_in_their_folds_units(run, splits):
+    expected = []
+    for symbol, fold, train, test in splits:
+        mean, scale = slow.scaler(train[INPUTS].to_numpy())
+        cells = zip(test.week_end, (test[INPUTS].to_numpy() - mean) / scale, test.fwd_alpha)
+        expected += [(symbol, week, fold, *z, label) for week, z, label in cells]
+    columns = f"symbol week_end fold {' '.join(INPUTS)} fwd_alpha"
+    assert_same(run(training.standardized_signals), table(expected, columns))
+
+
 def test_a_scaler_tells_constant_from_tiny_and_ignores_its_test_rows(spark, tmp_path):
     x = np.random.default_rng(0).normal(size=(239, 20))
     x[:, 0], x[:, 1], x[:, 2], x[:228, 3], x[230, 4] = 0.1, 1e-30 * x[:, 1], 1e6 + x[:, 2], 7.0, 1e12

@@ -47,6 +47,10 @@ def test_number_of_shuffles(spark, sample_tables, plan_of, query, shuffles):
         alignment.macro_point_in_time,
         exploration.sector_peer_search,
         exploration.approx_peer_search,
+        alignment.watch_list_closes,
+        evaluation.point_in_time_backtest,
+        ingestion.preprocess_custom_methods,
+        ingestion.split_adjusted_bars,
     ],
 )
 def test_joins_are_on_keys_and_python_never_runs_row_by_row(spark, sample_tables, plan_of, query):
