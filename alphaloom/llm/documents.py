@@ -31,9 +31,13 @@ def identified(rows: DataFrame, id_column: str = "doc_id", content: str = "text"
     column shows, is returned as it is.
     """
     key = F.col(id_column)
-    if rows.groupBy(key).agg(F.count("*").alias("n_rows")).where(key.isNull() | (F.col("n_rows") > 1)).count() == 0:
+    unsound = rows.groupBy(key).agg(F.count("*").alias("n_rows")).where(key.isNull() | (F.col("n_rows") > 1))
+    if unsound.count() == 0:
         return rows
-    logger.warning("Some values of %s are missing or repeated; filling in the former and merging the latter", id_column)
+    n_rows = F.col("n_rows")
+    counts = unsound.agg(F.sum(F.when(key.isNull(), n_rows)), F.sum(F.when(key.isNotNull(), n_rows - 1))).first()
+    n_missing, n_lost = (count or 0 for count in counts)
+    logger.warning("Rows given a %s: %d. Rows dropped for repeating one: %d", id_column, n_missing, n_lost)
     text = text_or_empty(content)
     named = rows.withColumn(id_column, F.coalesce(key, F.xxhash64(text).bitwiseOR(-(2**63))))
     whole_row = F.struct("*")

@@ -66,7 +66,8 @@ class DigestIndex:
         Texts are equal if they are identical without their ASCII white space, so NULL, empty and blank texts
         are all equal. A document already in the index stays. Among new ones, the one with most characters stays,
         then the one with the smallest id. Adding a batch again, as after a failure, changes nothing and gives the
-        same answer. Missing and repeated ids are treated as by ``identified``.
+        same answer. Missing and repeated ids are treated as by ``identified``. Long texts are compared whole, other
+        columns are ignored, and an empty batch gives no rows.
 
         Returns ``doc_id``, ``keep_id``, ``group_size`` (the batch's equal texts), ``kept`` and ``text_sha256``.
         """

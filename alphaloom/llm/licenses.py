@@ -167,7 +167,7 @@ def find_notices(docs: DataFrame, notices: Sequence[Notice] = NOTICES) -> DataFr
     ``label``, ``phrase``, least number of ``edits``, first ``word``, and the ``start``, ``end`` and ``text`` of its
     characters in the original, all counted from 0. Of overlapping matches of one phrase the one with fewest edits
     counts, then the earliest; exact ones all count. A NULL or empty text has no words and no matches. Repeated rows
-    and rows without an id are scanned like any other.
+    and rows without an id are scanned like any other, long texts to their ends, and other columns not at all.
     """
     if not notices:
         raise ValueError("no notices to look for")

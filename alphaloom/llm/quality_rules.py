@@ -1,7 +1,8 @@
 """Rule-based quality filtering: a table of thresholds, compiled into one SQL expression over the text.
 
 There is no user function, join or shuffle, so the filter costs one scan. Rows are judged one by one: repeated
-rows and rows without an id are judged like any other. A NULL or empty text has no words and is rejected.
+rows and rows without an id are judged like any other. A NULL or empty text has no words and is rejected. A long
+one is counted whole, and columns other than the id and the text are never read.
 """
 
 from collections.abc import Callable, Sequence

@@ -60,7 +60,8 @@ def write_archives(
 
     Of pages with equal payloads of at least ``revisit_from_bytes``, the one with the smallest id is stored as a
     response and the others as revisits of it. NULL html is an empty payload, and a NULL or empty address becomes
-    ``about:blank``. Missing and repeated ids are treated as by ``identified``. No pages give no archive.
+    ``about:blank``. Missing and repeated ids are treated as by ``identified``. No pages give no archive. A page
+    of any length is one record, and other columns are ignored.
 
     Each task renames its archive when it is complete, so a retry leaves no second copy of a record. A write that
     was stopped cannot be read. Called again with the same pages and settings, it adds the archives that are missing.

@@ -131,7 +131,8 @@ class QualityClassifier:
     def score(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
         """Return ``doc_id``, ``score`` (the probability of being good) and ``kept`` (at or above ``threshold``).
 
-        A text without words scores 0. Missing and repeated ids are treated as by ``identified``.
+        A text without words scores 0, and a long one is scored whole. Missing and repeated ids are treated as by
+        ``identified``, and other columns are ignored.
         """
         score = F.when(F.col("n_words") > 0, F.col("posteriors")[GOOD]).otherwise(0.0)
         scored = self.scorer.predict(texts_by_id(docs))

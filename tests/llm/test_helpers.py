@@ -19,7 +19,7 @@ from tests.llm.corpus import AWKWARD, by_id, prose, token_ids
 from tests.support import rows
 
 
-def test_missing_ids_are_filled_in_and_repeated_ones_merged(awkward):
+def test_missing_ids_are_filled_in_and_repeated_ones_merged(awkward, caplog):
     result = documents.identified(awkward)
     found = by_id(result)
     (invented,) = found.keys() - {row[0] for row in AWKWARD}
@@ -27,6 +27,7 @@ def test_missing_ids_are_filled_in_and_repeated_ones_merged(awkward):
     assert invented < 0 and found[invented]["text"] == prose(9, 80)
     assert found[8]["text"] == prose(8, 90)
     assert documents.identified(result) is result
+    assert "Rows given a doc_id: 1. Rows dropped for repeating one: 2" in caplog.text
 
 
 @pytest.mark.parametrize("most_broadcast", [0, 10])

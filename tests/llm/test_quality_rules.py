@@ -2,12 +2,13 @@
 
 import random
 import re
+import unicodedata
 from collections import Counter
 
 import numpy as np
 
 from alphaloom.llm import queries
-from alphaloom.llm.quality_rules import Rule, judge_documents, keep_passing
+from alphaloom.llm.quality_rules import STOP_WORDS, Rule, judge_documents, keep_passing
 from tests.llm.corpus import AWKWARD, by_id, documents, prose, words
 from tests.support import rows
 
@@ -24,6 +25,32 @@ def counted(text):
     return len(found), sum(map(len, found)), len(symbols), len(lines) - len(set(lines)), len(repeated)
 
 
+def judged_by_hand(text):
+    """Return the six counts that only the ratios use, and whether the text keeps every default rule."""
+    n_words, n_chars, n_symbols, n_dup_lines, n_repeats = counted(text)
+    found, lines = words(text), [line for line in text.split("\n") if words(line)]
+    kinds = Counter(map(unicodedata.category, "".join(found)))
+    others = sum(count for kind, count in kinds.items() if kind[0] not in "LM")
+    stop_words = sum(map(Counter(found).__getitem__, {*STOP_WORDS, *map(str.capitalize, STOP_WORDS)}))
+    stutters, ended = sum(map(str.__eq__, found, found[1:])), sum(words(line)[-1][-1] in '.!?"' for line in lines)
+    kept = n_words >= 20 and all(
+        [
+            n_repeats / n_words <= 0.3 and stutters / n_words <= 0.3 and n_symbols / n_words <= 0.1,
+            2.5 <= n_chars / n_words <= 12 and kinds["Lu"] / n_chars <= 0.4,
+            n_words < 50 or others / n_chars <= 0.3,
+            n_words < 60 or stop_words / n_words >= 0.03,
+            n_dup_lines / len(lines) <= 0.5 and n_words / len(lines) >= 3,
+        ]
+    )
+    return others, kinds["Lu"], stop_words, stutters, len(lines), ended, kept
+
+
+def test_further_counts_and_verdicts_equal_plain_python(spark, sample_texts):
+    texts = [*sample_texts.values(), *(row[1] or "" for row in AWKWARD)]
+    found = judge_documents(documents(spark, list(enumerate(texts)))).drop(*COUNTS, "failed_rules")
+    assert rows(found) == [(doc_id, *judged_by_hand(text)) for doc_id, text in enumerate(texts)]
+
+
 def test_query_counts_exactly_and_agrees_with_the_labels(spark, sample_tables, sample_texts, sample_quality):
     result = queries.rule_verdicts(spark, sample_tables)
     found = by_id(result)
@@ -54,6 +81,7 @@ def test_each_fault_breaks_its_rule(spark):
         "repeat_share": f"{clean} {clean}",
         "word_length": " ".join(word * 4 for word in words(clean)),
         "symbols_per_word": clean.replace("the ", "the | ").replace("of ", "of # "),
+        "non_letter_share": clean.replace(" ", "123 "),
         "capital_share": clean.upper(),
         "stop_word_share": re.sub(r"(?i)\b(the|of|and)\b", "xyz", clean),
         "stutter_share": " ".join(f"{word} {word}" for word in words(clean)),
