@@ -8,7 +8,7 @@ that involve one of the others are compared as texts.
 """
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +38,8 @@ class JaccardJoin:
 
     Words lie between ASCII white space, with A to Z in lower case. A text with fewer words than a shingle has is
     one shingle, so it matches only texts with the same words; NULL, empty and blank texts match each other. A
-    similarity equal to the threshold is a link. Missing and repeated ids are treated as by ``identified``.
+    similarity equal to the threshold is a link. Missing and repeated ids are treated as by ``identified``. Long texts
+    are compared whole, and other columns are ignored.
     """
 
     search: Search
@@ -61,13 +62,20 @@ class JaccardJoin:
         return represented.drop("digest")
 
     def pairs(self) -> DataFrame:
-        """Return each link between representatives once, as ``left_id``, a greater ``right_id`` and ``similarity``."""
+        """Return each link between representatives once, as ``left_id``, a greater ``right_id`` and ``similarity``.
+
+        Only candidates of one class are compared. A large class has very many pairs; ``classes`` describes it cheaply.
+        """
 
         def report(tile: pa.Table, left: np.ndarray, right: np.ndarray, similarities: np.ndarray) -> dict:
             ends = np.sort(tile["doc_id"].to_numpy()[np.stack([left, right])], axis=0)
             return {"left_id": ends[0], "right_id": ends[1], "similarity": similarities}
 
-        return self._verify(Families.none(self._members), report, "left_id bigint, right_id bigint, similarity double")
+        in_class = self._members.join(materialize_only(self.components), "doc_id")
+        in_class = in_class.withColumn("anchor", F.xxhash64("anchor", "class_id")).drop("class_id", "kept")
+        members = with_group_values(in_class, "anchor", "doc_id", [F.count("*").alias("size")]).where("size > 1")
+        within = replace(self, _members=materialize(members.drop("size")))
+        return within._verify(Families.none(members), report, "left_id bigint, right_id bigint, similarity double")
 
     def classes(self) -> DataFrame:
         """Return per document ``doc_id``, ``class_id``, ``n_links`` and ``kept``.

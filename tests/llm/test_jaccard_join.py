@@ -119,7 +119,7 @@ def test_families_and_outsiders_count_every_link_once(spark, tile_rows, monkeypa
     assert rows(join.classes()) == expected
     assert rows(join.components()) == [(doc_id, class_id, kept) for doc_id, class_id, _, kept in expected]
     join.pairs()
-    with_families, _, without = tile_rows["texts"]
+    with_families, *_, without = tile_rows["texts"]
     assert 0 < with_families < without / 3
 
 
