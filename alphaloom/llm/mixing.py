@@ -17,15 +17,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from alphaloom.llm.batches import hash_words
+from alphaloom.llm.batches import hash_words, small_batches
 from alphaloom.llm.documents import identified, texts_by_id, with_ids, without_ids
 from alphaloom.llm.hashed_classifier import HashedClassifier, bounded_sample
 from alphaloom.sources.storage import materialize
 
 logger = logging.getLogger(__name__)
 
-# Using up a domain to its last token would take every document with a trace of it.
-_HEADROOM = 0.95
+# A domain's share is on target if it is within this many tolerances.
+_ON_TARGET = 10
 
 
 @dataclass(frozen=True)
@@ -56,7 +56,11 @@ class DomainClassifier:
         return cls(classes, HashedClassifier.fit(examples, len(classes), hash_words))
 
     def predict(self, docs: DataFrame) -> DataFrame:
-        """Return ``doc_id``, ``n_tokens`` (words between white space) and ``posteriors``, in the domains' order."""
+        """Return ``doc_id``, ``n_tokens`` (words between white space) and ``posteriors``, in the domains' order.
+
+        A NULL or empty text has no tokens, and the posteriors that the classifier has before it sees a word. Long
+        texts count whole. Missing and repeated ids are treated as by ``identified``, and other columns are ignored.
+        """
         return self.classifier.predict(texts_by_id(docs)).withColumnRenamed("n_words", "n_tokens")
 
 
@@ -65,14 +69,15 @@ class Mixture:
     """The wanted ``weights`` by domain, and the wanted total of ``tokens``.
 
     No document is expected more than ``max_rate`` times. By default the total is as large as that allows, up to
-    the size of the corpus. Fitting ends when no domain's total moves by more than ``tolerance`` of the whole.
+    the size of the corpus. Fitting ends when no domain's total moves by more than ``tolerance`` of the whole, and
+    raises ``ArithmeticError`` if ``max_steps`` don't get there.
     """
 
     weights: Mapping[str, float]
     tokens: float | None = None
     max_rate: float = 4.0
     tolerance: float = 1e-4
-    max_steps: int = 200
+    max_steps: int = 1000
 
     def __post_init__(self) -> None:
         if not all(0 <= weight < np.inf for weight in self.weights.values()) or not any(self.weights.values()):
@@ -96,14 +101,31 @@ class _Descent:
         return rates
 
 
+@dataclass(frozen=True)
+class _Fit:
+    """A finished descent, and the ``totals`` that it reaches of those that were its ``targets``."""
+
+    descent: _Descent
+    targets: np.ndarray
+    totals: np.ndarray
+
+    @property
+    def miss(self) -> float:
+        """The greatest distance of a domain from its target, as a share of all targets."""
+        return np.abs(self.totals - self.targets).max() / self.targets.sum()
+
+
 def fit_rates(members: DataFrame, domains: Sequence[str | None], mixture: Mixture, seed: int = 0) -> DataFrame:
     """Add each document's ``rate``, and the number of ``copies`` drawn at it, to what ``DomainClassifier`` predicts.
 
     Weights of domains that are absent or hold no tokens go to the others in proportion; if none is left, all
     documents get one rate. Targets that cannot be met are approached by least squares, with a warning.
-    Documents with equal posteriors get equal rates, whatever their length.
+    Documents with equal posteriors get equal rates, whatever their length; so does an empty one, which adds to no
+    total. Unless a total is asked for, a corpus that is already on target keeps every document once. Each row of a
+    repeated id counts, and they share one draw.
     """
-    members = materialize(members.select("doc_id", "n_tokens", "posteriors"))
+    with small_batches(members.sparkSession):
+        members = materialize(members.select("doc_id", "n_tokens", "posteriors"))
     descent = _descend(members, np.array([mixture.weights.get(domain, 0.0) for domain in domains]), mixture)
 
     def add_rates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,7 +138,10 @@ def fit_rates(members: DataFrame, domains: Sequence[str | None], mixture: Mixtur
 
 
 def resample(docs: DataFrame, rates: DataFrame) -> DataFrame:
-    """Return each document, with all its columns, as many times as ``fit_rates`` drew it."""
+    """Return each document, with all its columns, as many times as ``fit_rates`` drew it.
+
+    One that ``rates`` doesn't list stays once. Missing and repeated ids are treated as by ``identified``.
+    """
     docs = identified(docs)
     changed = materialize(rates.where("copies != 1").select("doc_id", "copies"))
     once = without_ids(docs, changed.where("copies = 0"))
@@ -135,22 +160,52 @@ def _descend(members: DataFrame, weights: np.ndarray, mixture: Mixture) -> _Desc
         rate = mixture.tokens / supply.sum() if mixture.tokens and supply.any() else 1.0
         return _Descent(float(min(rate, mixture.max_rate)), mixture.max_rate)
 
-    shares = weights / weights.sum()
-    reachable = _HEADROOM * mixture.max_rate * (supply[shares > 0] / shares[shares > 0]).min()
-    budget = mixture.tokens or min(supply.sum(), reachable)
-    descent = _Descent(float(min(budget / supply.sum(), mixture.max_rate)), mixture.max_rate)
+    shares, on_target = weights / weights.sum(), _ON_TARGET * mixture.tolerance
+    if mixture.tokens:
+        fit = _approach(members, supply, shares * mixture.tokens, mixture)
+    elif np.abs(supply / supply.sum() - shares).max() <= on_target:
+        return _Descent(min(1.0, float(mixture.max_rate)), mixture.max_rate)
+    else:
+        fit = _largest_fit(members, supply, shares, mixture)
+    if fit.miss > on_target:
+        logger.warning("After %d steps a domain's share misses its target by %.4f", len(fit.descent.errors), fit.miss)
+    return fit.descent
+
+
+def _largest_fit(members: DataFrame, supply: np.ndarray, shares: np.ndarray, mixture: Mixture) -> _Fit:
+    """Fit the largest total at which the shares can be met.
+
+    The scarcest domain's supply bounds it, but part of that lies in documents that other domains must thin. A fit
+    that falls short proves a lower bound on the excess, as no rates reach further in the direction of its shortfall.
+    The total is lowered by that much for as long as it helps.
+    """
+    wanted = shares > 0
+    bound = min(supply.sum(), mixture.max_rate * (supply[wanted] / shares[wanted]).min())
+    fit = _approach(members, supply, shares * bound, mixture)
+    while fit.miss > _ON_TARGET * mixture.tolerance:
+        shortfall = (fit.targets - fit.totals) / np.where(wanted, supply, np.inf)
+        reached, per_token = shortfall @ fit.totals, shortfall @ shares
+        if min(reached, per_token) <= 0:
+            break
+        smaller = _approach(members, supply, shares * reached / per_token, mixture)
+        if smaller.miss > 0.75 * fit.miss:
+            break
+        fit = smaller
+    return fit
+
+
+def _approach(members: DataFrame, supply: np.ndarray, targets: np.ndarray, mixture: Mixture) -> _Fit:
+    descent = _Descent(float(min(targets.sum() / supply.sum(), mixture.max_rate)), mixture.max_rate)
     totals = before = descent.first_rate * supply
     for step in range(mixture.max_steps):
         # Dividing by the supply bounds the curvature by 1, so a whole step is safe, and exact for pure documents.
-        errors = (_ahead(step, totals, before) - shares * budget) / np.where(supply > 0, supply, np.inf)
+        errors = (_ahead(step, totals, before) - targets) / np.where(supply > 0, supply, np.inf)
         descent = replace(descent, errors=(*descent.errors, errors))
         moved = np.abs(totals - before).max()
-        before, totals = totals, _totals(members, descent, len(weights))
-        if max(moved, np.abs(totals - before).max()) <= mixture.tolerance * budget:
-            break
-    if (miss := np.abs(totals / budget - shares).max()) > 10 * mixture.tolerance:
-        logger.warning("After %d steps a domain's share misses its target by %.4f", len(descent.errors), miss)
-    return descent
+        before, totals = totals, _totals(members, descent, len(supply))
+        if max(moved, np.abs(totals - before).max()) <= mixture.tolerance * targets.sum():
+            return _Fit(descent, targets, totals)
+    raise ArithmeticError(f"the rates did not converge in {mixture.max_steps} steps")
 
 
 def _ahead(step: int, now: np.ndarray, before: np.ndarray) -> np.ndarray:

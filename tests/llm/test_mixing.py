@@ -8,7 +8,7 @@ import pytest
 
 from alphaloom.llm import queries
 from alphaloom.llm.mixing import DomainClassifier, Mixture, fit_rates, resample
-from tests.llm.corpus import by_id, texts_of
+from tests.llm.corpus import by_id, documents, prose, texts_of
 
 
 def soft_members(spark):
@@ -28,6 +28,54 @@ def test_expected_totals_meet_the_targets_although_memberships_are_soft(spark):
     np.testing.assert_allclose(copies @ tokens, [50_000, 50_000, 100_000], rtol=0.06)
 
 
+def least_squares_totals(tokens, targets, max_rate):
+    """Minimise the misses, each divided by its domain's supply, by setting one dense rate at a time to its best."""
+    supply, rates = tokens.sum(axis=0), np.zeros(len(tokens))
+    for _ in range(2000):
+        for row, own in enumerate(tokens):
+            step = own / supply @ (targets - rates @ tokens) / (own / supply @ own)
+            rates[row] = min(max(rates[row] + step, 0), max_rate)
+    return rates @ tokens
+
+
+def members_table(spark, sizes, posteriors):
+    table = pa.table({"doc_id": np.arange(len(sizes)), "n_tokens": sizes, "posteriors": list(posteriors)})
+    return spark.createDataFrame(table).coalesce(1)
+
+
+def test_rates_reach_the_minimum_of_a_dense_solver(spark):
+    chance = np.random.default_rng(1)
+    posteriors, sizes = chance.dirichlet([0.3, 0.1, 0.05], 30), chance.integers(1, 200, 30)
+    tokens, targets = posteriors * sizes[:, None], np.array([0.1, 0.3, 0.6]) * 4000
+    mixture = Mixture({"a": 1, "b": 3, "c": 6}, tokens=4000, max_rate=2, tolerance=1e-6)
+    rates = fit_rates(members_table(spark, sizes, posteriors), "abc", mixture).toArrow().sort_by("doc_id")["rate"]
+
+    found, best = rates.to_numpy() @ tokens, least_squares_totals(tokens, targets, 2)
+    misses = [((totals - targets) ** 2 / tokens.sum(axis=0)).sum() for totals in (found, best)]
+    assert misses[0] == pytest.approx(misses[1], rel=1e-4) and misses[1] > 100
+    np.testing.assert_allclose(found, best, rtol=5e-3)
+
+
+def test_the_total_is_the_largest_that_meets_the_shares(spark):
+    """All 30 tokens of b come with 80 of a. Even shares allow the pure document and a sixth of the mixed one."""
+    members = members_table(spark, [10, 100, 900], np.array([[0, 1], [0.8, 0.2], [1, 0]]))
+    found = by_id(fit_rates(members, "ab", Mixture({"a": 1, "b": 1}, max_rate=1, tolerance=5e-4)))
+    assert [found[key]["rate"] for key in range(3)] == pytest.approx([1, 1 / 6, 0], abs=0.01)
+
+
+def test_a_corpus_that_is_on_target_keeps_every_document(spark):
+    members, tokens = soft_members(spark)
+    mixture = Mixture(dict(zip("abc", tokens.sum(axis=0).round(-2))), max_rate=1)
+    assert {(row.rate, row.copies) for row in fit_rates(members, "abc", mixture).collect()} == {(1, 1)}
+    english = documents(spark, [(key, prose(key, 30), "en") for key in range(300)])
+    assert resample(english, queries.language_rates(english, english, max_rate=1)).count() == 300
+
+
+def test_an_unfinished_fit_is_an_error(spark):
+    with pytest.raises(ArithmeticError, match="2 steps"):
+        fit_rates(soft_members(spark)[0], "abc", Mixture({"a": 1, "b": 1, "c": 2}, max_steps=2))
+
+
 def test_an_unreachable_target_is_approached_with_a_warning(spark, caplog):
     table = [(1, 90, [1.0, 0.0]), (2, 10, [0.0, 1.0])]
     members = spark.createDataFrame(table, "doc_id long, n_tokens long, posteriors array<double>")
@@ -52,7 +100,7 @@ def test_query_gives_the_true_languages_their_shares(spark, sample_tables, sampl
 def test_awkward_documents_are_resampled_with_all_their_columns(spark, awkward):
     labelled = [(1, "a"), (1, "z"), (5, "a"), (7, "b"), (8, None), (None, "a"), (99, "c"), (-5, "unwanted")]
     classifier = DomainClassifier.fit(awkward, spark.createDataFrame(labelled, "doc_id long, domain string"), "abc")
-    mixture = Mixture({"a": 9, "b": 1}, tokens=100_000, max_steps=2)
+    mixture = Mixture({"a": 9, "b": 1}, tokens=100_000, tolerance=0.01)
     rates = fit_rates(classifier.predict(awkward), classifier.domains, mixture)
     found, drawn = by_id(rates), resample(awkward, rates)
 
