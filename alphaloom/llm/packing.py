@@ -8,6 +8,9 @@ windows, so only the very last one needs padding.
 What a queue has sent after any number of rounds follows from the quanta and the queues' totals alone. So each task
 works out where its own documents land, with the deficits carried in from all other partitions, and the result is
 that of one sequential run over the whole corpus, however the data is partitioned.
+
+That calculation takes a short list of queues. Any further sources take turns in an inner round-robin, which is
+worked out in a table, and whose output is one queue of the outer.
 """
 
 from collections.abc import Iterator, Mapping
@@ -18,13 +21,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from alphaloom.llm.batches import bounds_of, from_binary, ranges, sliced, to_binary
+from alphaloom.llm.batches import bounds_of, from_binary, ranges, sliced, small_batches, to_binary
 from alphaloom.llm.documents import texts_by_id
-from alphaloom.llm.groups import running_starts
-from alphaloom.llm.tokenizing import Encoding, tokenize_batches
+from alphaloom.llm.groups import running_starts, with_group_values
+from alphaloom.llm.tokenizing import BATCH_BYTES, Encoding, tokenize_batches
 from alphaloom.sources.storage import materialize
 
-# Without weights, this many of the largest sources get a queue each and the others share one.
+# Without weights, this many of the largest sources are queues of the outer round-robin, and the rest of the inner.
 OWN_QUEUES = 255
 
 # Credit is counted in these parts of a token, which leaves room for 1.4e14 tokens in a queue.
@@ -94,10 +97,12 @@ def pack(
 
     ``weights`` are the target proportions by ``source``; by default every sequence mirrors the whole corpus. No
     token is dropped: when a source runs out the others share its room, and sources without weight come last.
-    Larger ``packet`` sizes cut documents less often and keep the proportions less closely.
+    Larger ``packet`` sizes cut documents less often and keep the proportions less closely. Without weights, and for
+    any number of sources, none is ever further from its target than one packet plus twice its share of a round, taken
+    as a window and a packet of every source.
 
     An empty or NULL text is just the end id, and NULL is a source like any other. Missing and repeated ids are
-    treated as by ``identified``.
+    treated as by ``identified``. A long text spans as many sequences as it needs, and other columns are ignored.
 
     Returns per piece ``doc_id``, ``source``, ``doc_tokens``, ``start`` (within the document), ``length``,
     ``sequence_id``, ``offset`` (within the sequence) and ``ids`` (little-endian unsigned 32-bit integers).
@@ -107,7 +112,8 @@ def pack(
     if weights is not None and not all(0 <= weight < np.inf for weight in weights.values()):
         raise ValueError("weights must be finite and not negative")
     texts = texts_by_id(docs, F.col("source").cast("string"))
-    tokens = materialize(texts.mapInArrow(lambda batches: tokenize_batches(batches, encoding), _TOKENS), "zstd")
+    with small_batches(docs.sparkSession, BATCH_BYTES):
+        tokens = materialize(texts.mapInArrow(lambda batches: tokenize_batches(batches, encoding), _TOKENS), "zstd")
 
     sources = list(weights) if weights is not None else _largest_sources(tokens)
     queued = _queued(tokens, sources)
@@ -122,8 +128,13 @@ def pack(
         for batch in sliced(batches, "ids"):
             yield _pieces(batch, dtype, course, window)
 
-    places = running_starts(queued, "doc_id", "n_tokens", ["queue"]).drop("n_tokens")
-    return tokens.join(places, "doc_id").mapInArrow(cut, _PIECES)
+    is_inner = (F.col("queue") == len(sources)) & F.lit(weights is None)
+    places = running_starts(queued.where(~is_inner), "doc_id", "n_tokens", ["queue"]).drop("n_tokens")
+    stretches = tokens.join(places, "doc_id").selectExpr("*", "n_tokens AS doc_tokens", "0L AS first")
+    if weights is None and totals[-1]:
+        inner = _take_turns(tokens.join(queued.where(is_inner), "doc_id", "left_semi"), packet, dtype.itemsize)
+        stretches = stretches.unionByName(inner.withColumn("queue", F.lit(len(sources))))
+    return stretches.mapInArrow(cut, _PIECES)
 
 
 def sequences(pieces: DataFrame, window: int = 1024, pad_id: int = 0) -> DataFrame:
@@ -157,8 +168,35 @@ def _queued(tokens: DataFrame, sources: list[str | None]) -> DataFrame:
     return tokens.select("doc_id", "n_tokens", F.coalesce(unnamed, place, F.lit(len(sources))).alias("queue"))
 
 
+def _take_turns(tokens: DataFrame, packet: int, id_bytes: int) -> DataFrame:
+    """Merge any number of sources into one queue, and return each packet's stretches of documents with their ``start``.
+
+    All sources gain credit in proportion to their totals, so that they end together. Each sends a packet once its
+    credit covers a part of it. That part is hashed from its name, or sources of one size would all send at once.
+    """
+    sizes = tokens.selectExpr("doc_id", "n_tokens", "coalesce(concat('+', source), '') AS name")
+    queues = running_starts(sizes, "doc_id", "n_tokens", ["name"])
+    queues = with_group_values(queues, "name", "doc_id", [F.sum("n_tokens").alias("total")]).drop("n_tokens")
+    start, low, total = F.col("start"), F.col("low"), F.col("total")
+    lows = F.sequence(start - start % packet, start + F.col("n_tokens") - 1, F.lit(packet))
+    high, first = F.least(low + packet, total), F.greatest(low, start) - start
+    length = F.least(high - start, F.col("n_tokens")) - first
+    due = (low + F.crc32("name") / 2**32 * (high - low)) / total
+    packets = tokens.join(queues, "doc_id").withColumn("low", F.explode(lows))
+    stretches = packets.select(
+        "doc_id",
+        "source",
+        F.col("n_tokens").alias("doc_tokens"),
+        first.alias("first"),
+        length.alias("n_tokens"),
+        F.substr("ids", (first * id_bytes + 1).cast("int"), (length * id_bytes).cast("int")).alias("ids"),
+        F.struct(due.alias("due"), "name", (start + first).alias("place")).alias("turn"),
+    )
+    return running_starts(stretches, "turn", "n_tokens").drop("turn")
+
+
 def _pieces(batch: pa.RecordBatch, dtype: np.dtype, course: RoundRobin, window: int) -> pa.RecordBatch:
-    """Cut documents wherever another queue's turn or the end of a window interrupts them."""
+    """Cut stretches of documents wherever another queue's turn or the end of a window interrupts them."""
     rows, starts, positions = _runs(batch, course)
     ids, doc_bounds = from_binary(batch["ids"], dtype)
     ends = positions + np.diff(doc_bounds[rows] + starts, append=len(ids))
@@ -168,13 +206,13 @@ def _pieces(batch: pa.RecordBatch, dtype: np.dtype, course: RoundRobin, window:
     sequence_ids = ranges(positions // window, n_windows)
     firsts = np.maximum(positions[runs], sequence_ids * window)
     lengths = np.minimum(ends[runs], (sequence_ids + 1) * window) - firsts
-    owners = batch.select(["doc_id", "source", "n_tokens"]).take(rows[runs])
+    owners = batch.select(["doc_id", "source", "doc_tokens", "first"]).take(rows[runs])
     return pa.record_batch(
         {
             "doc_id": owners["doc_id"],
             "source": owners["source"],
-            "doc_tokens": owners["n_tokens"],
-            "start": starts[runs] + firsts - positions[runs],
+            "doc_tokens": owners["doc_tokens"],
+            "start": owners["first"].to_numpy() + starts[runs] + firsts - positions[runs],
             "length": lengths,
             "sequence_id": sequence_ids,
             "offset": firsts % window,
@@ -184,7 +222,7 @@ def _pieces(batch: pa.RecordBatch, dtype: np.dtype, course: RoundRobin, window:
 
 
 def _runs(batch: pa.RecordBatch, course: RoundRobin) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Return, for each uninterrupted run of a document's ids, its row, its start there and its start in the stream."""
+    """Return, for each uninterrupted run of a stretch's ids, its row, its start there and its start in the stream."""
     queues, queued_before, sizes = (batch[name].to_numpy() for name in ("queue", "start", "n_tokens"))
     first_packets = queued_before // course.packet
     n_packets = (queued_before + sizes - 1) // course.packet - first_packets + 1

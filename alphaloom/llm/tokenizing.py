@@ -14,6 +14,9 @@ from tokenizers import Tokenizer
 
 from alphaloom.llm.batches import SLICE_BYTES, bounds_of, from_binary, ranges, sliced, to_binary
 
+# Each batch is looked up among all remembered chunks, so smaller ones would cost more time.
+BATCH_BYTES = 4 * SLICE_BYTES
+
 _REMEMBERED_CHUNKS = 1_500_000
 _CHUNKS_PER_CALL = 1000
 
@@ -146,7 +149,7 @@ def _chunk_starts(data: np.ndarray) -> np.ndarray:
 
 def tokenize_batches(batches: Iterator[pa.RecordBatch], encoding: Encoding) -> Iterator[pa.RecordBatch]:
     """Replace ``text`` by ``n_tokens`` and ``ids``, the bytes of an array of ``encoding.dtype`` with the end id."""
-    for batch in sliced(batches, "text", 2 * SLICE_BYTES):
+    for batch in sliced(batches, "text", BATCH_BYTES // 2):
         ids, bounds = encoding.encoder().encode(batch["text"])
         others = {name: batch[name] for name in batch.column_names if name != "text"}
         yield pa.record_batch(others | {"n_tokens": np.diff(bounds), "ids": to_binary(ids, bounds)})

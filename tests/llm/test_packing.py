@@ -1,6 +1,8 @@
 """Packing against a sequential deficit round-robin."""
 
+import zlib
 from collections import Counter, defaultdict, deque
+from heapq import heappop, heappush
 from math import ceil
 
 import numpy as np
@@ -30,6 +32,24 @@ def round_robin(queues, weights, window, packet):
     return stream
 
 
+def inner_round_robin(queues, packet):
+    """Send, one after the other, the packet whose source's credit is the first to cover its share of it."""
+    totals, waiting, stream = {source: len(queue) for source, queue in queues.items()}, [], []
+
+    def wait(source):
+        if left := len(queues[source]):
+            share = zlib.crc32(b"" if source is None else f"+{source}".encode()) / 2**32
+            heappush(waiting, ((totals[source] - left + share * min(packet, left)) / totals[source], source))
+
+    for source in queues:
+        wait(source)
+    while waiting:
+        _, source = heappop(waiting)
+        stream += [queues[source].popleft() for _ in range(min(packet, len(queues[source])))]
+        wait(source)
+    return stream
+
+
 def assert_covered_without_gaps(pieces, ids, window):
     covered = Counter()
     for piece in sorted(pieces, key=lambda piece: piece["start"]):
@@ -65,6 +85,31 @@ def test_sequences_equal_one_sequential_run(spark, encoding, window, packet, par
     assert b"".join(found[number]["ids"] for number in range(len(found))) == as_bytes(stream + padding)
 
 
+def test_a_thousand_sources_all_stay_near_their_targets(spark, encoding):
+    names = [None, "", *(f"site{number}" for number in range(998))]
+    table = [(key, prose(key, 25 + key % 1000 // 20), "en", names[key % 1000]) for key in range(3000)]
+    ids = token_ids({row[0]: row[1] for row in table}, TOKENIZER, 0)
+    queues = defaultdict(deque)
+    for doc_id, _, _, source in table:
+        queues[source].extend((doc_id, at) for at in range(len(ids[doc_id])))
+    shares = np.array([len(queues[name]) for name in names]) / sum(map(len, ids.values()))
+    largest = sorted(names, key=lambda name: (-len(queues[name]), name or ""))[: packing.OWN_QUEUES]
+    outer = {name: queues.pop(name) for name in largest}
+    outer["the rest"] = deque(inner_round_robin(queues, packet=4))
+    stream = round_robin(outer, {name: len(queue) for name, queue in outer.items()}, window=1024, packet=4)
+
+    pieces = packing.pack(documents(spark, table), encoding).orderBy("sequence_id", "offset").toArrow().to_pylist()
+    assert_covered_without_gaps(pieces, ids, 1024)
+    assert all(piece["ids"] == as_bytes(ids_of(piece, ids)) for piece in pieces)
+    assert [(piece["doc_id"], piece["start"] + at) for piece in pieces for at in range(piece["length"])] == stream
+
+    held = np.zeros((pieces[-1]["sequence_id"] + 1, 1000))
+    for piece in pieces:
+        held[piece["sequence_id"], piece["doc_id"] % 1000] += piece["length"]
+    deficits = np.outer(held.sum(axis=1).cumsum(), shares) - held.cumsum(axis=0)
+    assert held.max() <= 8 and (np.abs(deficits) <= 4 + 2 * shares * (1024 + 4 * 1000)).all()
+
+
 def test_query_packs_every_id_once_and_keeps_the_mixture_in_every_window(spark, sample_tables, sample_texts):
     ids = token_ids(sample_texts, TOKENIZER, 0)
     pieces = queries.packed_pieces(spark, sample_tables).toArrow()
