@@ -6,8 +6,9 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from alphaloom.llm import pipeline
 from alphaloom.llm.queries import DOCUMENTS, LANGUAGE_WEIGHTS
-from alphaloom.sources.storage import materialize, open_table
+from alphaloom.sources.storage import materialize, open_table, shared_folder
 from tests.llm.corpus import by_id, token_ids, words
 from tests.llm.test_jaccard_join import all_classes
 from tests.llm.test_packing import TOKENIZER, assert_covered_without_gaps
@@ -15,7 +16,7 @@ from tests.llm.test_packing import TOKENIZER, assert_covered_without_gaps
 
 def stage_results(spark, docs, folder):
     results, columns = [], docs.columns
-    for _, stage in corpus_pipeline.STAGES:
+    for _, stage in pipeline.STAGES:
         assert docs.columns == columns
         docs = materialize(stage(spark, docs, folder))
         results.append(docs)
@@ -46,26 +47,28 @@ def test_awkward_documents_pass_through_every_stage(spark, awkward, sample_table
     assert {row.doc_id for row in pieces.collect()} == by_id(mixed).keys() <= by_id(unlike).keys()
 
 
-def test_an_empty_table_gives_no_pieces(spark, nothing, tmp_path):
+def test_an_empty_table_gives_no_pieces_and_only_the_result_is_left_stored(spark, nothing, tmp_path):
+    before = set(shared_folder(spark).entries())
     nothing.write.parquet(f"{tmp_path}/documents.parquet")
     nothing.selectExpr("doc_id", "1 AS quality", "0 AS toxic").write.parquet(f"{tmp_path}/labels.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+    assert sum("scratch" in entry for entry in set(shared_folder(spark).entries()) - before) == 1
 
 
 def test_a_stopped_run_continues_after_its_last_finished_stage(sample_tables, folder, monkeypatch, capsys):
     def stop(*_):
         raise InterruptedError
 
-    rules, packing = corpus_pipeline.STAGES[0], corpus_pipeline.STAGES[-1]
-    monkeypatch.setattr(corpus_pipeline, "STAGES", [rules, ("packing", stop)])
+    rules, packing = pipeline.STAGES[0], pipeline.STAGES[-1]
+    monkeypatch.setattr(pipeline, "STAGES", [rules, ("packing", stop)])
     with pytest.raises(InterruptedError):
-        corpus_pipeline.prepare_corpus(sample_tables, folder)
+        pipeline.prepare_corpus(sample_tables, folder)
     (folder / "packing").make_folder()
 
-    monkeypatch.setattr(corpus_pipeline, "STAGES", [("quality_rules", stop), packing])
-    corpus_pipeline.main([sample_tables, folder.path])
+    monkeypatch.setattr(pipeline, "STAGES", [("quality_rules", stop), packing])
+    pipeline.main([sample_tables, folder.path])
     n_rows = json.loads(capsys.readouterr().out)
     (n_tokens,) = open_table(folder / "packing").groupBy().sum("length").first()
     assert 0 < n_rows["quality_rules"] < n_rows["documents"] and n_rows["sequences"] == -(-n_tokens // 1024)
     with pytest.raises(ValueError, match="holds a run on"):
-        corpus_pipeline.prepare_corpus(f"{sample_tables}/elsewhere", folder)
+        pipeline.prepare_corpus(f"{sample_tables}/elsewhere", folder)
