@@ -1,105 +1,18 @@
-"""From raw documents to packed training sequences, in five stages that hand over through Parquet.
+"""From raw documents to packed training sequences: quality rules, exact copies, near copies, mixing and packing.
 
-Each stage takes the session, the documents that the stage before it kept, and the folder of the input tables. All
-but the last return documents with the columns that they were given, further ones included. An empty table passes
-through empty, and texts of any length are processed whole. From the second stage on, a row without an id gets one
-from its text, and of rows that share an id the longest counts.
-
-``python corpus_pipeline.py DATA_DIR OUTPUT_DIR`` keeps every stage's result, and continues a run that was stopped.
+``STAGES`` lists those five as ``(name, function)``; they live in ``alphaloom.llm.pipeline``, which is installed with
+the library. ``python corpus_pipeline.py DATA_DIR OUTPUT_DIR`` keeps every stage's result, and continues a stopped run.
 """
 
-import argparse
-import json
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from alphaloom.llm.exact_dedup import DigestIndex, drop_copies
-from alphaloom.llm.jaccard_join import drop_near_copies
-from alphaloom.llm.mixing import resample
-from alphaloom.llm.packing import sequences
-from alphaloom.llm.quality_rules import keep_passing
-from alphaloom.llm.queries import DOCUMENTS, LABELS, language_rates, training_pieces
-from alphaloom.session import start_session
-from alphaloom.sources.storage import Location, is_finished, materialize, new_workspace, open_table, write_table
-
-
-def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that break a quality rule, as NULL and empty texts do."""
-    return keep_passing(docs)
-
-
-def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ only in white space, keep the longest, then the one with the smallest id."""
-    return drop_copies(docs, DigestIndex(new_workspace(spark, "digests")))
-
-
-def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group that five-word shingles link at a similarity of 0.8 or more."""
-    return drop_near_copies(docs)
-
-
-def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin the corpus to the wanted token shares of its languages. No document is repeated, so no copy returns.
 
-    Languages are predicted from the text, so ``lang`` may be NULL. Without any labelled document, all stay.
-    """
-    return resample(docs, language_rates(docs, LABELS.load(spark, sf_dir), max_rate=1))
-
-
-def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return the pieces of the training sequences, with their ids and a checksum of those. NULL is a source too."""
-    return training_pieces(docs).withColumn("ids_crc32", F.crc32("ids"))
-
-
-STAGES = [
-    ("quality_rules", apply_quality_rules),
-    ("exact_dedup", remove_exact_copies),
-    ("jaccard_join", remove_near_copies),
-    ("mixing", mix_to_weights),
-    ("packing", pack_sequences),
-]
+from alphaloom.llm.pipeline import STAGES, apply_stages, main
+from alphaloom.llm.queries import DOCUMENTS
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table, storing each result in the shared folder, and return the last."""
-    docs = DOCUMENTS.load(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
-
-
-def prepare_corpus(data_dir: str, output: Location) -> dict[str, int]:
-    """Store each stage's result and the padded ``sequences`` under ``output``, and return their numbers of rows.
-
-    Called again, it starts from the first table that is not finished. Other input needs another ``output``.
-    """
-    spark, record = output.spark, output / "_input.json"
-    source = Location(spark, data_dir).uri
-    if not record.exists():
-        record.write_json(source)
-    if record.read_json() != source:
-        raise ValueError(f"{output.path} holds a run on {record.read_json()}, not on {source}")
-
-    table, resuming = DOCUMENTS.load(spark, data_dir), True
-    n_rows = {"documents": table.count()}
-    for name, stage in [*STAGES, ("sequences", lambda spark, pieces, data_dir: sequences(pieces))]:
-        resuming = resuming and is_finished(output / name)
-        if not resuming:
-            write_table(stage(spark, table, data_dir), output / name)
-        table = open_table(output / name)
-        n_rows[name] = table.count()
-    return n_rows
-
-
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Prepare the corpus that the command line names, and print how many rows each stage left."""
-    parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
-    parser.add_argument("data_dir", help="folder of documents.parquet and labels.parquet")
-    parser.add_argument("output_dir", help="folder for each stage's table; a stopped run in it is continued")
-    options = parser.parse_args(arguments)
-    print(json.dumps(prepare_corpus(options.data_dir, Location(start_session(), options.output_dir))))
+    """Apply all stages to the ``documents`` table, handing over through Parquet, and return the last one's result."""
+    return apply_stages(DOCUMENTS.load(spark, sf_dir), sf_dir, STAGES)
 
 
 if __name__ == "__main__":
