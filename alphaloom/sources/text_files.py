@@ -38,15 +38,8 @@ class TextFiles:
         if not missing_ok and (absent := sorted(set(files) - present)):
             raise FileNotFoundError(f"{root.path} has no file {', '.join(absent)}")
         lines = materialize(_scan(root, sorted(present)))
-
         counted = lines.groupBy(_SPLIT).agg(F.min("_serial").alias("_first"), F.count("*").alias("_n_lines"))
-        firsts = lines.where("_offset = 0").groupBy(_SPLIT).agg(F.min_by("line", "_serial").alias("first_line"))
-        named = counted.join(firsts, _SPLIT, "left").withColumn("file", F.explode(_own_and_folder_path(root)))
-        so_far = Window.partitionBy("file").orderBy(_SPLIT)
-        lines_before = F.sum("_n_lines").over(so_far) - F.col("_n_lines")
-        shift = (lines_before + 1 - F.col("_first")).alias("_shift")
-        first_line = F.first("first_line").over(so_far).alias("first_line")
-        return cls(lines, materialize(named.select("file", *_SPLIT, shift, first_line)))
+        return cls(lines, materialize(counted.withColumn("file", F.explode(_own_and_folder_path(root)))))
 
     def lines(self, wanted: DataFrame, **per_file: Column) -> DataFrame:
         """Return each row of ``wanted`` with every ``line`` of its ``file``, and the ``line_no`` from 1.
@@ -54,8 +47,15 @@ class TextFiles:
         Any further columns are computed once per file, and may read its ``first_line``. The lines are joined by
         split, so the largest file is no hot key.
         """
-        splits = materialize(self._splits.join(wanted, "file").withColumns(per_file).drop("first_line"))
-        line_no = (F.col("_serial") + F.col("_shift")).alias("line_no")
+        lines_before = F.sum("_n_lines").over(Window.partitionBy("file").orderBy(_SPLIT)) - F.col("_n_lines")
+        splits = self._splits.join(wanted, "file", "left_semi").withColumn("_before", lines_before)
+        if per_file:
+            openings = self._lines.where("_offset = 0").selectExpr("_serial AS _first", "line")
+            openings = openings.join(self._splits, "_first", "left_semi")
+            first_line = F.first("line").over(Window.partitionBy("file").orderBy(_SPLIT))
+            splits = splits.join(openings, "_first", "left").withColumn("first_line", first_line).withColumns(per_file)
+        splits = materialize(splits.drop("line", "first_line").join(wanted, "file"))
+        line_no = F.expr("_before + _serial - _first + 1 AS line_no")
         return self._lines.join(splits, _SPLIT).select(*wanted.columns, *per_file, line_no, "line")
 
 
@@ -78,7 +78,7 @@ def _present(root: Location, files: Collection[str]) -> set[str]:
 
 
 def _scan(root: Location, files: list[str]) -> DataFrame:
-    """Return each ``line`` with its split, and a ``_serial`` number that rises by one from line to line of it."""
+    """Return each ``line`` with its split, and a unique ``_serial`` number that rises by one within it."""
     spark = root.spark
     if not files:
         return spark.createDataFrame([], "_uri string, _offset bigint, _serial bigint, line string")
