@@ -86,21 +86,22 @@ class PositionalIndex:
         n_parts = ceil(n_bytes / PART_BYTES)
         phrases = phrases.withColumn("part", F.pmod(F.hash("phrase_id", "terms"), F.lit(n_parts)))
 
-        def postings_of(wanted: DataFrame, postings: DataFrame) -> DataFrame:
+        def by_term(wanted: DataFrame, rows: DataFrame, spread: str = "segment") -> DataFrame:
+            """Join a table that the phrases bound to ``rows``, of which one term may have any number."""
             if n_bytes <= BROADCAST_BYTES:
-                return postings.join(F.broadcast(wanted), "term")
-            salted = postings.withColumn("salt", F.pmod(F.hash("segment"), F.lit(_SALTS)))
+                return rows.join(F.broadcast(wanted), "term")
+            salted = rows.withColumn("salt", F.pmod(F.hash(spread), F.lit(_SALTS)))
             copies = wanted.withColumn("salt", F.explode(F.lit(list(range(_SALTS)))))
             return salted.join(copies, ["term", "salt"]).drop("salt")
 
         words = phrases.withColumn("term", F.explode("terms"))
-        counts = stored.select("segment", "term", "n_postings")
-        counts = materialize(postings_of(words.select("term").distinct(), counts))
-        led = materialize(_with_rarest_term(words, counts))
-        visits = postings_of(led, counts).select("segment", "part", "phrase_id", "terms")
+        counts = materialize(by_term(words.select("term").distinct(), stored.select("segment", "term", "n_postings")))
+        totals = counts.groupBy("term").agg(F.sum("n_postings").alias("total"))
+        led = materialize(_with_rarest_term(by_term(totals, words, spread="terms")))
+        visits = by_term(led, counts).select("segment", "part", "phrase_id", "terms")
 
         needed = led.select("part", F.explode("terms").alias("term")).distinct()
-        lists = postings_of(needed, stored.select("segment", "term", "gaps"))
+        lists = by_term(needed, stored.select("segment", "term", "gaps"))
         listings = stored.where("doc_ids IS NOT NULL").select("segment", "doc_ids", "doc_words")
         listings = listings.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(n_parts - 1))))
         rows = visits.unionByName(lists, allowMissingColumns=True).unionByName(listings, allowMissingColumns=True)
@@ -112,12 +113,11 @@ class PositionalIndex:
         return spread_by(rows, ["segment", "part"]).groupBy("segment", "part").applyInArrow(intersect, found.schema)
 
 
-def _with_rarest_term(words: DataFrame, counts: DataFrame) -> DataFrame:
+def _with_rarest_term(known_words: DataFrame) -> DataFrame:
     """Return each phrase with its ``term`` that the corpus holds least often, unless one of its terms is absent."""
-    totals = counts.groupBy("term").agg(F.sum("n_postings").alias("total"))
-    rarity = F.struct(F.coalesce("total", F.lit(0)).alias("total"), "term")
-    led = words.join(totals, "term", "left").groupBy("part", "phrase_id", "terms").agg(F.min(rarity).alias("rarest"))
-    return led.where("rarest.total > 0").select("part", "phrase_id", "terms", "rarest.term")
+    rarest, n_known = F.min(F.struct("total", "term")).alias("rarest"), F.count("*").alias("n_known")
+    led = known_words.groupBy("part", "phrase_id", "terms").agg(rarest, n_known)
+    return led.where("n_known = size(terms)").select("part", "phrase_id", "terms", "rarest.term")
 
 
 def _split_terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
