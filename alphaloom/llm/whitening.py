@@ -46,7 +46,8 @@ class Whitening:
 
         A vector counts once however often it occurs, and not at all if it is NULL or has an entry that is NULL or
         not finite. A short or empty one is filled up with zeros. Fewer than two distinct vectors give no component.
-        Of equal eigenvalues the components are some orthogonal basis, the same for all rows.
+        Of equal eigenvalues the components are some orthogonal basis, the same for all rows. Entries whose squares
+        add up to more than 38 digits are an error.
         """
         if scale < 1 or (n_components is not None and n_components < 1):
             raise ValueError("scale and n_components must be at least 1")

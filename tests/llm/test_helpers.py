@@ -11,7 +11,18 @@ from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
-from alphaloom.llm import documents, hashed_classifier, licenses, log_bilinear, packing, tokenizing, wavelet
+from alphaloom.llm import (
+    documents,
+    hard_negatives,
+    hashed_classifier,
+    licenses,
+    log_bilinear,
+    packing,
+    positional_index,
+    tokenizing,
+    wavelet,
+    whitening,
+)
 from alphaloom.llm.groups import connected_components, running_starts, with_group_values
 from alphaloom.llm.tokenizing import Encoder, Encoding, tokenizer_file
 from alphaloom.session import setting
@@ -42,6 +53,7 @@ def test_picking_by_id_broadcasts_only_short_lists(spark, monkeypatch, most_broa
 
 def test_what_tasks_run_loads_where_the_library_is_not_installed(tmp_path):
     shipped = [hashed_classifier.HashedClassifier, log_bilinear.Network, packing.RoundRobin, licenses.Scanner]
+    shipped += [hard_negatives._Tiling, positional_index._occurrences, whitening._square_entries]
     command = [sys.executable, "-I", "-c", "import pickle, sys; pickle.load(sys.stdin.buffer)"]
     subprocess.run(command, input=cloudpickle.dumps([*shipped, Encoder, wavelet.Shard]), cwd=tmp_path, check=True)
 
