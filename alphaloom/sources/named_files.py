@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from alphaloom.functions.text import csv_cells
 from alphaloom.functions.windows import Series
 from alphaloom.operators.cleaning import latest_versions, null_non_finite
-from alphaloom.operators.resample import METHODS, WEEK, spread_over_weeks
+from alphaloom.operators.resample import WEEK, spread_over_weeks
 from alphaloom.operators.series_methods import Methods, apply_methods
 from alphaloom.sources.search_exports import PREAMBLE_LINES, parsed_line
 from alphaloom.sources.series_csv import cell_reading, line_time

@@ -93,7 +93,7 @@ def test_a_file_over_64_mb_is_read_in_splits_and_traced_to_its_lines(spark, fold
         own = pd.DataFrame({"reading": table[column_no], "line_no": table.line_no.where(table[column_no].notna())})
         last = weeks_of(own).last()
         prepared = {"last": last, "mean": last.assign(reading=weeks_of(own).mean().reading), "ffill": own.ffill()}
-        expected += [part.reset_index().assign(source_name=name, column_no=column_no) for name, part in prepared.items()]
+        expected += [prepared[name].reset_index().assign(source_name=name, column_no=column_no) for name in prepared]
 
     with splits_of(spark, 8 << 20):
         assert TextFiles.read(folder, ["large.csv"])._splits.where("file = 'large.csv'").count() >= 8
