@@ -52,7 +52,7 @@ class LanguageModel:
 
         Both scores are the log10 probability of the whole text: ``base_score`` under the add-one unigram model,
         and ``score`` under this one. A NULL or empty text is just the end token. Missing and repeated ids are
-        treated as by ``identified``.
+        treated as by ``identified``. Long texts are scored whole, and other columns are ignored.
         """
         scored = materialize(self._score_common(texts_by_id(docs)), compression="zstd")
         rare = scored.select("doc_id", F.explode("rare_words").alias("word")).join(self.counts, "word")

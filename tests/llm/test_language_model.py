@@ -10,7 +10,7 @@ import pytest
 from alphaloom.llm import queries
 from alphaloom.llm.language_model import train
 from alphaloom.llm.log_bilinear import Network, Settings
-from tests.llm.corpus import by_id, documents, lower, texts_of, words
+from tests.llm.corpus import by_id, documents, lower, prose, texts_of, words
 
 
 def tokens(text):
@@ -38,6 +38,31 @@ def test_query_counts_exactly_and_beats_the_unigram_model_on_held_out_texts(spar
     assert gain / sum(found[doc_id]["n_tokens"] for doc_id in held_out) > 0.1
 
 
+def test_scores_equal_a_token_by_token_softmax(spark):
+    texts = {key: prose(key, 60, "ab") for key in range(30)} | {30: "", 31: "The unseen aaa"}
+    settings = Settings(vocabulary=40, classes=6, context=2, dimensions=4, batch=32, rounds=1)
+    model = train(documents(spark, list(texts.items())[:30]), settings)
+    found = by_id(model.score(documents(spark, list(texts.items()))))
+
+    counts = Counter(token for key in range(30) for token in tokens(texts[key]))
+    ids = {None: 0} | {word: number for number, word in enumerate(model.words.to_pylist(), start=2)}
+    rare_shares = sum(count + 1 for token, count in counts.items() if token not in ids) + 1
+    class_of, unigram = model.network._class_of, model.id_counts + 1
+    sizes = np.cumsum([42, class_of.max() + 1, 42])
+    word_vectors, class_vectors, embeddings, matrices = np.split(model.network.weights.astype(float), sizes)
+    assert word_vectors.any() and class_vectors.any()
+    for doc_id, text in texts.items():
+        score, context = 0, [0, 0]
+        for token in tokens(text):
+            own, prediction = ids.get(token, 1), np.append((embeddings[context].ravel() @ matrices)[:-1], 1)
+            classes = np.bincount(class_of, unigram) * np.exp(class_vectors @ prediction)
+            members = unigram * np.exp(word_vectors @ prediction) * (class_of == class_of[own])
+            score += log10(classes[class_of[own]] / classes.sum() * members[own] / members.sum())
+            score += 0 if token in ids else log10((counts[token] + 1) / rare_shares)
+            context = [own, context[0]]
+        assert found[doc_id]["score"] == pytest.approx(score, rel=1e-5)
+
+
 def test_network_learns_a_cycle_and_its_probabilities_sum_to_one():
     ids = np.tile(np.arange(1, 30, dtype=np.uint16), 1500)
     network = Network(np.bincount(ids), Settings(classes=5, batch=128))
