@@ -4,7 +4,7 @@ from functools import reduce
 from hashlib import sha256
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from alphaloom.llm.documents import WHITE_SPACE, identified, text_or_empty, without_ids
@@ -16,6 +16,8 @@ DIGEST = "text_sha256"
 
 # Lets a merge join rely on the stored order of a bucket that has one file.
 _USE_STORED_ORDER = "spark.sql.legacy.bucketedTableScan.outputOrdering"
+# A small layer is written by fewer tasks than it has buckets: one for this many entries.
+_LEAST_ENTRIES = 5000
 
 
 class DigestIndex:
@@ -46,14 +48,15 @@ class DigestIndex:
 
     def unseen(self, texts: DataFrame) -> DataFrame:
         """Return those of ``texts``, one row per digest, that the index lacks, without adding them."""
-        layers, bucketed = self._meeting(texts)
+        layers, bucketed = self._files_of(self._touched(texts)), texts.repartition(self.buckets, DIGEST)
         return reduce(lambda rest, layer: rest.join(layer, DIGEST, "left_anti"), layers, bucketed)
 
     def known(self, texts: DataFrame) -> DataFrame:
         """Return a stored table of the entries for ``texts``, one row per digest, from one pass over the index."""
-        layers, bucketed = self._meeting(texts.select(DIGEST))
+        touched, bucketed = self._touched(texts), texts.select(DIGEST).repartition(self.buckets, DIGEST)
+        found = reduce(DataFrame.union, (bucketed.join(layer, DIGEST) for layer in self._files_of(touched)))
         with setting(self._spark, _USE_STORED_ORDER, "true", force=True):
-            return materialize(reduce(DataFrame.union, (bucketed.join(layer, DIGEST) for layer in layers)))
+            return materialize(found.coalesce(max(len(touched), 1)))
 
     def superseded_folders(self) -> list[str]:
         """Return the layers that are no longer in use. They are kept, as earlier readers may still need them."""
@@ -87,13 +90,17 @@ class DigestIndex:
         decided = with_group_values(digests, DIGEST, "doc_id", per_text, index_and_look_up)
         return decided.selectExpr("doc_id", "keep_id", "group_size", "doc_id = keep_id AS kept", DIGEST)
 
-    def _meeting(self, texts: DataFrame) -> tuple[list[DataFrame], DataFrame]:
-        """Return the files of each layer that ``texts`` can match, and ``texts`` in one partition per bucket."""
-        touched = texts.agg(F.collect_set(F.pmod(F.hash(DIGEST), F.lit(self.buckets)))).first()[0]
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(DIGEST), F.lit(self.buckets))
+
+    def _touched(self, texts: DataFrame) -> list[int]:
+        return texts.agg(F.collect_set(self._bucket())).first()[0]
+
+    def _files_of(self, buckets: list[int]) -> list[DataFrame]:
+        """Return some buckets of each layer, for a merge join."""
         # Spark names a bucket's file by its number, and applies filters on file names before it opens any.
-        bucket = F.regexp_extract("_metadata.file_name", r"_(\d+)\.", 1).cast("int")
-        layers = [self._spark.table(self._table(name)).where(bucket.isin(touched)) for name in self._layers()]
-        return [layer.hint("merge") for layer in layers], texts.repartition(self.buckets, DIGEST)
+        wanted = F.regexp_extract("_metadata.file_name", r"_(\d+)\.", 1).cast("int").isin(buckets)
+        return [self._spark.table(self._table(name)).where(wanted).hint("merge") for name in self._layers()]
 
     def _append(self, entries: DataFrame) -> None:
         """Write a layer, and then the list of layers that puts it to use. A stop in between changes nothing."""
@@ -106,7 +113,9 @@ class DigestIndex:
             size += older_size
         name, versions = f"digests-{uuid4().hex}", self._folder / "versions"
         rows = reduce(DataFrame.union, map(self._spark.table, merged), entries)
-        rows.repartition(self.buckets, DIGEST).write.insertInto(self._table(name))
+        rows = rows.repartitionById(min(self.buckets, size // _LEAST_ENTRIES + 1), self._bucket())
+        (self._folder / name).make_folder()
+        rows.write.insertInto(self._table(name))
         (versions / f"{len(versions.entries()) + 1:012d}.json").write_json(layers | {name: size})
         for table in merged:
             self._spark.sql(f"DROP TABLE {table}")
