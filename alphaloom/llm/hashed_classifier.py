@@ -48,11 +48,15 @@ class HashedClassifier:
                 yield pa.record_batch({"features": rows, "memberships": batch["memberships"]})
 
         def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            if held := list(filter(len, batches)):
-                features = np.concatenate([from_binary(batch["features"], np.float32)[0] for batch in held])
-                targets = np.concatenate([batch["memberships"].flatten() for batch in held], dtype=np.float32)
-                held.clear()
-                features, targets = features.reshape(-1, FEATURES), targets.reshape(-1, n_classes)
+            # One growing buffer, so that the examples are never held twice.
+            held, memberships = bytearray(), []
+            for batch in filter(len, batches):
+                held += from_binary(batch["features"], np.uint8)[0].data
+                memberships.append(np.array(batch["memberships"].flatten(), np.float32))
+            pa.default_memory_pool().release_unused()
+            if held:
+                features = np.frombuffer(held, np.float32).reshape(-1, FEATURES)
+                targets = np.concatenate(memberships).reshape(-1, n_classes)
                 weights = _minimise(features, targets, penalty, tolerance, max_steps)
                 yield pa.record_batch({"weights": [weights.ravel()]})
 

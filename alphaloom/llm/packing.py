@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from alphaloom.llm.batches import bounds_of, from_binary, ranges, sliced, small_batches, to_binary
 from alphaloom.llm.documents import texts_by_id
 from alphaloom.llm.groups import running_starts, with_group_values
-from alphaloom.llm.tokenizing import BATCH_BYTES, Encoding, tokenize_batches
+from alphaloom.llm.tokenizing import Encoding, tokenize_batches
 from alphaloom.sources.storage import materialize
 
 # Without weights, this many of the largest sources are queues of the outer round-robin, and the rest of the inner.
@@ -112,8 +112,7 @@ def pack(
     if weights is not None and not all(0 <= weight < np.inf for weight in weights.values()):
         raise ValueError("weights must be finite and not negative")
     texts = texts_by_id(docs, F.col("source").cast("string"))
-    with small_batches(docs.sparkSession, BATCH_BYTES):
-        tokens = materialize(texts.mapInArrow(lambda batches: tokenize_batches(batches, encoding), _TOKENS), "zstd")
+    tokens = _tokenized(texts, encoding)
 
     sources = list(weights) if weights is not None else _largest_sources(tokens)
     queued = _queued(tokens, sources)
@@ -155,6 +154,18 @@ def sequences(pieces: DataFrame, window: int = 1024, pad_id: int = 0) -> DataFra
     )
 
 
+def _tokenized(texts: DataFrame, encoding: Encoding) -> DataFrame:
+    """Store the texts' ids. The tokenizer takes much of a worker's memory, so its working arrays are kept small."""
+
+    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in tokenize_batches(batches, encoding):
+            pa.default_memory_pool().release_unused()
+            yield batch
+
+    with small_batches(texts.sparkSession):
+        return materialize(texts.mapInArrow(tokenize, _TOKENS), "zstd")
+
+
 def _largest_sources(tokens: DataFrame) -> list[str | None]:
     sizes = tokens.groupBy("source").agg(F.sum("n_tokens").alias("total"))
     return [row.source for row in sizes.orderBy(F.desc("total"), "source").take(OWN_QUEUES)]
