@@ -37,7 +37,8 @@ class TokenShards:
         """Store the ids of all documents in order of ``doc_id``, replacing any earlier corpus once that is done.
 
         A shard is closed by the document with which it reaches ``shard_tokens``; no document is split. An empty
-        or NULL text is just the end id. Missing and repeated ids are treated as by ``identified``.
+        or NULL text is just the end id. Missing and repeated ids are treated as by ``identified``, and other columns
+        are ignored.
         """
         files = self.folder / "shards"
         files.make_folder()
