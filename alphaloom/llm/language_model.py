@@ -20,13 +20,16 @@ from pyspark.sql import functions as F
 
 from alphaloom.llm.batches import SLICE_BYTES, bounds_of, from_binary, sliced, split_words, to_binary
 from alphaloom.llm.documents import texts_by_id
+from alphaloom.llm.groups import with_group_values
 from alphaloom.llm.log_bilinear import END_ID, Network, Settings
-from alphaloom.sources.storage import materialize
+from alphaloom.sources.storage import materialize, scratch_scope
 
 RARE_ID = 1
 _FIRST_WORD_ID = 2
 # The end token's spelling in the table of counts, which no word can have.
 _END = ""
+# A rare word that is in this many documents of one slice of text could be a hot key, so it is joined salted.
+SHARED_BY = 4
 
 
 @dataclass(frozen=True)
@@ -55,8 +58,8 @@ class LanguageModel:
         treated as by ``identified``. Long texts are scored whole, and other columns are ignored.
         """
         scored = materialize(self._score_common(texts_by_id(docs)), compression="zstd")
-        rare = scored.select("doc_id", F.explode("rare_words").alias("word")).join(self.counts, "word")
-        rare = rare.groupBy("doc_id").agg(F.count("*").alias("n_seen"), F.expr("sum(log10(count + 1)) AS shares"))
+        totals = [F.sum("n_uses").alias("n_seen"), F.expr("sum(n_uses * log10(count + 1)) AS shares")]
+        rare = self._seen_rare_words(scored).groupBy("doc_id").agg(*totals)
 
         shares = F.coalesce("shares", F.lit(0.0))
         rare_distinct = self.n_distinct - len(self.words) - bool(self.id_counts[END_ID])
@@ -70,6 +73,16 @@ class LanguageModel:
             (F.col("network_score") + shares - F.col("n_rare") * rare_shares).alias("score"),
         )
 
+    def _seen_rare_words(self, scored: DataFrame) -> DataFrame:
+        """Return each document's distinct rare words that were seen in training, with ``n_uses`` and ``count``.
+
+        A word that was rare in training may fill the scored texts. It then takes the salted join, and leaves
+        fewer than ``SHARED_BY`` rows per slice to the plain one.
+        """
+        scattered, shared = (scored.select("doc_id", F.inline(name)) for name in ("scattered", "shared"))
+        salted = with_group_values(shared, "word", "doc_id", [], lambda words: words.join(self.counts, "word"))
+        return scattered.join(self.counts, "word").unionByName(salted)
+
     def _score_common(self, texts: DataFrame) -> DataFrame:
         """Sum up per document what the network's own vocabulary can tell, and list the other words."""
         network, vocabulary = self.network, self.words
@@ -88,14 +101,15 @@ class LanguageModel:
                         "n_rare": n_rare,
                         "common_shares": np.add.reduceat(np.log10(counts + 1)[ids], starts),
                         "network_score": np.add.reduceat(network.log_probabilities(ids, bounds), starts) / log(10),
-                        "rare_words": pa.ListArray.from_arrays(bounds_of(n_rare), rare_words),
+                        **_rare_uses(rare_words, n_rare),
                     }
                 )
 
+        uses = "array<struct<word string, n_uses bigint>>"
         return texts.mapInArrow(
             score,
             "doc_id bigint, n_tokens bigint, n_known bigint, n_rare bigint, "
-            "common_shares double, network_score double, rare_words array<string>",
+            f"common_shares double, network_score double, scattered {uses}, shared {uses}",
         )
 
 
@@ -115,10 +129,11 @@ def train(docs: DataFrame, settings: Settings = Settings()) -> LanguageModel:
     id_counts = np.concatenate([[n_ends, n_tokens - n_ends - word_counts.sum()], word_counts])
 
     network = Network(id_counts, settings)
-    encoded = materialize(_encode_documents(texts, words), compression="zstd")
     share = F.pmod(F.xxhash64("doc_id"), F.lit(settings.rounds))
-    for number in range(settings.epochs * settings.rounds):
-        _train_round(network, encoded.where(share == number % settings.rounds).select("ids"), number)
+    with scratch_scope():
+        encoded = materialize(_encode_documents(texts, words), compression="zstd")
+        for number in range(settings.epochs * settings.rounds):
+            _train_round(network, encoded.where(share == number % settings.rounds).select("ids"), number)
     return LanguageModel(network, words, counts, id_counts, n_distinct)
 
 
@@ -149,6 +164,22 @@ def _encode(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarr
     return np.insert(ids, bounds[1:], END_ID), bounds + np.arange(len(bounds)), words.filter(places.is_null())
 
 
+def _rare_uses(words: pa.Array, n_words: np.ndarray) -> dict[str, pa.Array]:
+    """Count each text's run of ``words``, and list those that several texts have apart from the scattered ones."""
+    coded = words.dictionary_encode()
+    width = max(len(coded.dictionary), 1)
+    cells = np.repeat(np.arange(len(n_words)), n_words) * width + coded.indices.to_numpy()
+    cells, n_uses = np.unique(cells, return_counts=True)
+    text, word = np.divmod(cells, width)
+    is_shared = np.bincount(word)[word] >= SHARED_BY
+
+    def per_text(chosen: np.ndarray) -> pa.Array:
+        uses = pa.StructArray.from_arrays([coded.dictionary.take(word[chosen]), n_uses[chosen]], ["word", "n_uses"])
+        return pa.ListArray.from_arrays(bounds_of(np.bincount(text[chosen], minlength=len(n_words))), uses)
+
+    return {"scattered": per_text(~is_shared), "shared": per_text(is_shared)}
+
+
 def _encode_documents(texts: DataFrame, words: pa.Array) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "text"):

@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 
 from alphaloom.llm import queries
-from alphaloom.llm.language_model import train
+from alphaloom.llm.documents import texts_by_id
+from alphaloom.llm.language_model import SHARED_BY, train
 from alphaloom.llm.log_bilinear import Network, Settings
 from tests.llm.corpus import by_id, documents, lower, prose, texts_of, words
 
@@ -81,6 +82,18 @@ def test_rare_and_unseen_words_share_one_distribution(spark):
     assert 10**end + sum(10 ** (row["score"] - end) for row in found.values()) == pytest.approx(1, abs=1e-5)
 
 
+def test_a_word_that_is_rare_only_in_training_is_no_hot_key(spark):
+    texts = {0: "a a a b b b flood drip drip"} | {key: "flood unseen " * key + f"own{key}" for key in range(1, 200)}
+    texts[7] += " drip drip drip"
+    model = train(documents(spark, [(0, texts[0])]), Settings(vocabulary=2, epochs=0))
+    docs = documents(spark, list(texts.items()))
+    assert_base_scores(by_id(model.score(docs)), texts, [0])
+
+    listed = model._score_common(texts_by_id(docs)).collect()
+    scattered, shared = (Counter(use.word for row in listed for use in row[name]) for name in ("scattered", "shared"))
+    assert shared == {"flood": 200, "unseen": 199} and max(scattered.values()) < SHARED_BY
+
+
 def test_awkward_documents(awkward):
     texts = texts_of(awkward)
     assert_base_scores(by_id(train(awkward, Settings(vocabulary=50, rounds=2)).score(awkward)), texts, texts)
