@@ -74,6 +74,19 @@ class PartitionedTable:
         stored = self._current()[1]
         return self._open(chain(*(stored[part] for part in stored if partitions is None or part in partitions)))
 
+    def read_by_age(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Return the rows of the partitions with one layer, of the others' oldest layers, and of all later ones."""
+        held = self._current()[1].values()
+        return (
+            self._open(layers[0] for layers in held if len(layers) == 1),
+            self._open(layers[0] for layers in held if len(layers) > 1),
+            self._open(layer for layers in held for layer in layers[1:]),
+        )
+
+    def version(self) -> int:
+        """Return the number of finished updates."""
+        return self._current()[0]
+
     def partitions(self) -> set[int]:
         """Return the partitions that hold rows."""
         return set(self._current()[1])
