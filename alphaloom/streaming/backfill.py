@@ -1,8 +1,9 @@
 """Building a streaming job's table from stored history, before the job goes live on the same inboxes."""
 
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from alphaloom.session import run_together, shuffle_tasks
@@ -30,11 +31,14 @@ def catch_up(job: StreamJob, partitions: int | None = None) -> None:
 def backfill(job: StreamJob, data_dir: str, ends: Sequence[float] = INSTALMENT_ENDS) -> None:
     """Feed a new ``job`` all its stored input in order of arrival, catching up after each instalment.
 
-    Every partition of state costs a commit per batch, so their number follows the size of the history.
+    Every partition of state costs a commit per batch, so their number follows the size of the history. Tables are
+    sized for all its symbols, also those that list after the first instalment.
     """
     spark = job.folder.spark
-    n_rows = sum(run_together(spark, *[partial(_cut_history, job, table, data_dir, ends) for table in job.inputs]))
-    partitions = max(spark.sparkContext.defaultParallelism, n_rows // ROWS_PER_PARTITION)
+    symbols = reduce(DataFrame.union, [table.load(spark, data_dir).select("symbol") for table in job.inputs])
+    cuts = [partial(_cut_history, job, table, data_dir, ends) for table in job.inputs]
+    _, *n_rows = run_together(spark, partial(job.expect, symbols), *cuts)
+    partitions = max(spark.sparkContext.defaultParallelism, sum(n_rows) // ROWS_PER_PARTITION)
     for number in range(len(ends) + 1):
         for table in job.inputs:
             instalment = _history(job, table) / f"instalment={number}"

@@ -1,16 +1,18 @@
 """The two shapes of streaming job: tables that only grow, and tables that corrections revise."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from alphaloom.operators.cleaning import latest_versions
 from alphaloom.operators.resample import WEEK
 from alphaloom.session import run_together, setting
+from alphaloom.sources.keyed_table import KeyedTable
 from alphaloom.sources.partitioned_table import PartitionedTable, by_hash, by_period, recorded_buckets
 from alphaloom.sources.storage import Location, temporary
 from alphaloom.sources.tables import Table
@@ -31,14 +33,14 @@ def first_deliveries(stream: DataFrame, delivery_id: str) -> DataFrame:
     """Pass each ``delivery_id`` on once. A repeat can come at any time, so the state holds every id.
 
     Streaming deduplication has no partial step, so a row that is delivered endlessly would swamp one task.
-    Each task therefore first drops the repeats among its own rows.
+    Each task therefore first drops the repeats among its own rows, for which only the ids leave the JVM.
     """
 
-    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch[delivery_id].to_numpy(), return_index=True)[1])
+    @F.arrow_udf("boolean")
+    def is_first(ids: pa.Array) -> pa.Array:
+        return pc.equal(pc.index_in(ids, ids), np.arange(len(ids)))
 
-    return stream.mapInArrow(thinned, stream.schema).dropDuplicates([delivery_id])
+    return stream.where(is_first.asNondeterministic()(delivery_id)).dropDuplicates([delivery_id])
 
 
 class StreamJob(ABC):
@@ -47,8 +49,8 @@ class StreamJob(ABC):
     inputs: tuple[Table, ...]
     schema: str
 
-    def __init__(self, folder: Location) -> None:
-        self.folder = folder
+    def __init__(self, folder: Location, buckets: int | None = None) -> None:
+        self.folder, self._buckets = folder, buckets
 
     def start(self, *streams: DataFrame, every: str = "", partitions: int | None = None) -> StreamingQuery:
         """Continue where the job last stopped: at an interval such as ``"1 minute"``, or until it has caught up.
@@ -64,8 +66,11 @@ class StreamJob(ABC):
             return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
     def expect(self, symbols: DataFrame) -> None:
-        """Size a new job's tables for these ``symbols``, such as the asset list, and not by its first batch."""
-        recorded_buckets(self.folder, symbols.select("symbol"))
+        """Size a new job's tables for these ``symbols``, such as the asset list, and not by its first batch.
+
+        A number of buckets that the job was given, or has already recorded, stays.
+        """
+        recorded_buckets(self.folder, symbols.select("symbol"), self._buckets)
 
     @abstractmethod
     def writer(self, *streams: DataFrame) -> DataStreamWriter:
@@ -96,7 +101,8 @@ class RevisingJob(StreamJob):
     A running aggregate cannot take back a week's high. So each batch is appended to a log, which in time keeps only
     the latest delivery of every ``entry``, and each ``scope`` that the batch touches is recomputed from its entries.
     Log and table are partitioned alike, by period and, if the scope has one, by symbol, so a batch opens only the
-    partitions that it touches. Repeating a batch after a stop gives the same rows, whichever of them was written.
+    log partitions that it touches, and writes only its own entries and rows until layers are merged. Repeating a batch
+    after a stop gives the same rows, whichever of log and table was written.
     """
 
     scope: tuple[str, ...]
@@ -104,8 +110,8 @@ class RevisingJob(StreamJob):
     delivery_id: str
 
     def __init__(self, folder: Location, months_per_partition: int = 6, buckets: int | None = None) -> None:
-        super().__init__(folder)
-        self._months, self._buckets = months_per_partition, buckets
+        super().__init__(folder, buckets)
+        self._months = months_per_partition
 
     @abstractmethod
     def entries(self, *streams: DataFrame) -> DataFrame:
@@ -113,13 +119,13 @@ class RevisingJob(StreamJob):
 
     @abstractmethod
     def compute(self, current: DataFrame) -> DataFrame:
-        """Return the table's rows for some scopes, given the latest delivery of each of their entries."""
+        """Return at most one row for each of some scopes, given the latest delivery of each of their entries."""
 
     def writer(self, *streams: DataFrame) -> DataStreamWriter:
         return self.entries(*streams).writeStream.foreachBatch(lambda batch, _: self.apply(batch))
 
     def read(self) -> DataFrame:
-        return PartitionedTable(self.folder / "table", self.schema).read()
+        return KeyedTable(self.folder / "table", self.schema, self.scope).read()
 
     def current_entries(self, batch: DataFrame, logged: DataFrame, touched: DataFrame) -> DataFrame:
         """Return the latest delivery of each entry of the ``touched`` scopes. No others reach the aggregate."""
@@ -133,14 +139,14 @@ class RevisingJob(StreamJob):
                 buckets = recorded_buckets(self.folder, touched.select("symbol"), self._buckets)
                 partition = partition * buckets + by_hash("symbol", buckets)
             log = PartitionedTable(self.folder / "log", batch.schema, partition)
-            table = PartitionedTable(self.folder / "table", self.schema, partition)
+            table = KeyedTable(self.folder / "table", self.schema, self.scope, partition)
 
             if sizes := log.sizes_of(counted, weight="count"):
                 current = self.current_entries(batch, log.read(sizes), touched)
                 run_together(
                     batch.sparkSession,
                     lambda: log.append(batch, sizes, self._latest),
-                    lambda: table.replace(touched, self.compute(current), sizes),
+                    lambda: table.upsert(touched, self.compute(current), sizes),
                 )
 
     def _latest(self, entries: DataFrame) -> DataFrame:

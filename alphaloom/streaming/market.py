@@ -87,10 +87,6 @@ class PriceBoard(StreamJob):
         "last_return double, recent array<struct<price_date date, price_id bigint, adj_close double>>"
     )
 
-    def __init__(self, folder: Location, buckets: int | None = None) -> None:
-        super().__init__(folder)
-        self._buckets = buckets
-
     def writer(self, prices: DataFrame) -> DataStreamWriter:
         return prices.writeStream.foreachBatch(lambda batch, _: self.apply(batch))
 
@@ -161,10 +157,6 @@ class LiveSearchInterest(StreamJob):
     inputs = (SEARCH_EXPORTS,)
     schema = "symbol string, week_end date, interest bigint, export_id bigint"
 
-    def __init__(self, folder: Location, buckets: int | None = None) -> None:
-        super().__init__(folder)
-        self._buckets = buckets
-
     def writer(self, exports: DataFrame) -> DataStreamWriter:
         return newest_exports(exports).writeStream.outputMode("update").foreachBatch(lambda batch, _: self.apply(batch))
 
