@@ -31,15 +31,15 @@ class TextFiles:
         """Read ``files``, given as paths inside ``root``, once and to their ends.
 
         An absent one raises ``FileNotFoundError`` or, if ``missing_ok``, has no lines. A folder of parts, as Spark
-        writes them, counts as the one file that they make in order of name. Splits are as large as
-        ``spark.sql.files.maxPartitionBytes``; compressed files that Spark cannot split are read by one task each.
+        writes them, counts as the one file that they make in order of path, however deep they lie. Splits are as large
+        as ``spark.sql.files.maxPartitionBytes``; compressed files that Spark cannot split are read by one task each.
         """
         present = _present(root, files)
         if not missing_ok and (absent := sorted(set(files) - present)):
             raise FileNotFoundError(f"{root.path} has no file {', '.join(absent)}")
         lines = materialize(_scan(root, sorted(present)))
         counted = lines.groupBy(_SPLIT).agg(F.min("_serial").alias("_first"), F.count("*").alias("_n_lines"))
-        return cls(lines, materialize(counted.withColumn("file", F.explode(_own_and_folder_path(root)))))
+        return cls(lines, materialize(counted.withColumn("file", F.explode(_own_and_folder_paths(root)))))
 
     def lines(self, wanted: DataFrame, **per_file: Column) -> DataFrame:
         """Return each row of ``wanted`` with every ``line`` of its ``file``, and the ``line_no`` from 1.
@@ -95,8 +95,8 @@ def _scan(root: Location, files: list[str]) -> DataFrame:
     )
 
 
-def _own_and_folder_path(root: Location) -> Column:
-    """Return the two paths inside ``root`` under which the file at ``_uri`` may have been asked for."""
+def _own_and_folder_paths(root: Location) -> Column:
+    """Return the paths inside ``root`` under which the file at ``_uri`` may have been asked for."""
     path = F.url_decode(F.replace(F.parse_url("_uri", F.lit("PATH")), F.lit("+"), F.lit("%2B")))
-    inside = F.substr(path, F.lit(len(unquote(urlsplit(root.uri).path).rstrip("/")) + 2))
-    return F.array(inside, F.regexp_replace(inside, r"/?[^/]*\z", ""))
+    steps = F.split(F.substr(path, F.lit(len(unquote(urlsplit(root.uri).path).rstrip("/")) + 2)), "/")
+    return F.transform(steps, lambda _, depth: F.array_join(F.slice(steps, 1, depth + 1), "/"))

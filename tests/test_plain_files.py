@@ -63,6 +63,15 @@ def test_lines_keep_their_numbers_wherever_a_split_falls(spark, folder, tmp_path
     assert rows(found) == [(name, lines[0], *numbered) for name in full for numbered in enumerate(lines, start=1)]
 
 
+def test_parts_in_subfolders_belong_to_every_listed_folder_above_them(spark, folder, tmp_path):
+    for name, text in {"year=2023/part-0": "a\nb\n", "year=2024/h1/part-0": "c\n", "year=2024/part-0": "d"}.items():
+        (tmp_path / "bars" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "bars" / name).write_text(text)
+    listed = {"bars": "abcd", "bars/year=2023/part-0": "ab", "bars/year=2024": "cd"}
+    found = TextFiles.read(folder, listed).lines(spark.createDataFrame(list(listed), "string").toDF("file"))
+    assert rows(found) == [(name, *numbered) for name, own in listed.items() for numbered in enumerate(own, start=1)]
+
+
 def test_split_files_give_what_the_same_texts_give_in_a_table(spark, folder, tmp_path):
     known = [file for file in made_up.SERIES_FILES if file[2] != "median"]
     for _, name, _, text in known:
