@@ -31,6 +31,12 @@ def unquoted(cell: Column) -> Column:
     return F.when(cell.startswith('"') & matches(cell, _QUOTED_CELL), inside).otherwise(cell)
 
 
+def first_cell(line: Column) -> Column:
+    """Return the content of a CSV line's first cell, without splitting the rest."""
+    quoted = unquoted(F.regexp_extract(line, rf"\A({_QUOTED_CELL}(?=,|\z)|[^,]*+)", 1))
+    return F.when(line.startswith('"'), quoted).otherwise(F.substring_index(line, ",", 1))
+
+
 def parse_month(text: Column) -> Column:
     """Return the first day of the month written as ``yyyy-MM``."""
     return F.when(matches(text, _MONTH), text.try_cast("date"))

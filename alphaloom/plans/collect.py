@@ -89,8 +89,9 @@ def _files(run: Run, origin: Mapping[str, NamedFile]) -> DataFrame:
 
     Files of any size are taken whole. Unreadable lines, and the files that give no rows, are saved beside the series.
     """
-    listed = [(name, file.file, file.layout, None) for name, file in origin.items()]
-    wanted = run.spark.createDataFrame(listed, "file_id string, file string, layout string, prep_method string")
+    listed = [(name, file.file, file.layout, file.time_format, None) for name, file in origin.items()]
+    schema = "file_id string, file string, layout string, time_format string, prep_method string"
+    wanted = run.spark.createDataFrame(listed, schema)
     files = ConfiguredFiles.read(Location(run.spark, run.data_dir), wanted)
     readings = materialize(files.readings().drop("prep_method", "line_no"))
     empty = wanted.join(readings.select("file_id").distinct(), "file_id", "left_anti")

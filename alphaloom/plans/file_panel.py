@@ -24,14 +24,14 @@ def save_file_panel(
     """Save and return each asset's readings at the times at which all columns of all its sources have one.
 
     ``sources`` is the configuration: ``symbol``, ``source_name``, ``file`` (under ``root``, of any size) and optionally
-    ``layout`` and ``method``, which is built in or one of ``methods``. No other file is opened. The panel is long:
-    ``symbol``, ``obs_ts``, ``source_name``, ``column_no`` and ``reading``. Unreadable lines are saved beside it, and so
-    are the sources that have an unknown method or give no rows, which leave their asset without a panel.
+    ``layout``, ``time_format`` and ``method``, which is built in or one of ``methods``. No other file is opened. The
+    panel is long: ``symbol``, ``obs_ts``, ``source_name``, ``column_no`` and ``reading``. Unreadable lines are saved
+    beside it, and so are the sources with an unknown method or without rows, which leave their asset without a panel.
     """
     sources, methods, stamp = with_defaults(sources), methods or {}, current_stamp()
     # Each file is prepared once per method, however many assets use it.
-    users = sources.withColumn("file_id", F.to_json(F.array("method", "layout", "file")))
-    wanted = users.selectExpr("file_id", "file", "layout", "method AS prep_method").distinct()
+    users = sources.withColumn("file_id", F.to_json(F.array("method", "layout", "time_format", "file")))
+    wanted = users.selectExpr("file_id", "file", "layout", "time_format", "method AS prep_method").distinct()
     with scratch_scope():
         files = ConfiguredFiles.read(root, wanted, missing_ok=True)
         readings = materialize(files.prepared(methods).select("file_id", "column_no", "obs_ts", "reading"))

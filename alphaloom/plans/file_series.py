@@ -22,27 +22,30 @@ from alphaloom.session import start_session
 from alphaloom.sources.named_files import SERIES, ConfiguredFiles
 from alphaloom.sources.snapshots import Snapshots, current_stamp
 from alphaloom.sources.storage import Location, open_table, scratch_scope
+from alphaloom.sources.time_formats import STRICT
 
 STAGE = "file_series"
 SKIPPED_LINES = "file_series_skipped_lines"
+TIME_FORMATS = "file_series_time_formats"
 
 Files = Mapping[str, str | Mapping[str, str]]
 
 
 def sources_table(spark: SparkSession, files: Files) -> DataFrame:
-    """Return the configuration for ``files``, which maps names to a path, or to ``file``, ``layout`` and ``method``."""
+    """Return the configuration for ``files``, which maps names to a path, or to ``file`` and any further settings."""
 
-    def row(name: str, file: str, layout: str = SERIES, method: str = METHODS[0]) -> tuple[str, ...]:
-        return name, file, layout, method
+    def row(name: str, file: str, layout: str = SERIES, method: str = METHODS[0], time_format: str = STRICT) -> tuple:
+        return name, file, layout, method, time_format
 
     listed = [row(name, own) if isinstance(own, str) else row(name, **own) for name, own in files.items()]
-    return spark.createDataFrame(listed, "source_name string, file string, layout string, method string")
+    schema = "source_name string, file string, layout string, method string, time_format string"
+    return spark.createDataFrame(listed, schema)
 
 
 def with_defaults(sources: DataFrame) -> DataFrame:
-    """Give ``sources`` the layout ``series`` and the method ``last`` where they name none."""
+    """Give ``sources`` the layout ``series``, the method ``last`` and strict times where they name none."""
     require_columns(sources, ["source_name", "file"], "the sources")
-    defaults = {"layout": SERIES, "method": METHODS[0]}
+    defaults = {"layout": SERIES, "method": METHODS[0], "time_format": STRICT}
     absent = {name: F.lit(value) for name, value in defaults.items() if name not in sources.columns}
     return sources.withColumns(absent).fillna(defaults)
 
@@ -50,9 +53,9 @@ def with_defaults(sources: DataFrame) -> DataFrame:
 def preprocess_files(sources: DataFrame, root: Location, methods: Methods | None = None) -> DataFrame:
     """Return the prepared series of all ``sources``, each value with the line of its file that it comes from.
 
-    ``sources`` is the configuration: a unique ``source_name``, its ``file`` under ``root`` and optionally ``layout``
-    and ``method``, which is built in or one of ``methods``. An absent file or unknown method is an error that names
-    it, raised before any file is read. Other files under ``root`` are never opened.
+    ``sources`` is the configuration: a unique ``source_name``, its ``file`` under ``root`` and optionally ``layout``,
+    ``time_format`` and ``method``, which is built in or one of ``methods``. An absent file, unknown method or invalid
+    format is an error that names it, raised before any file is read. Other files under ``root`` are never opened.
 
     Returns ``source_name``, ``column_no``, ``obs_ts``, ``reading`` and ``line_no``, which is NULL without a reading
     and after a supplied method.
@@ -68,11 +71,16 @@ def save_prepared_files(
     output: str = "",
     file_format: str = "parquet",
 ) -> DataFrame:
-    """Save and return ``preprocess_files`` under the name ``output``, or else a stamp, beside the unreadable lines."""
+    """Save and return ``preprocess_files`` under the name ``output``, or else a stamp.
+
+    The unreadable lines are saved beside it, and so is the time format, given or inferred, of each source.
+    """
     supplied, stamp = load_methods(methods or {}), current_stamp()
     with scratch_scope():
         read = _read(sources_table(root.spark, files), root, supplied)
         snapshots.save(read.skipped_lines(), SKIPPED_LINES, output, stamp, file_format)
+        formats = read.wanted.selectExpr("file_id AS source_name", "file", "time_format")
+        snapshots.save(formats, TIME_FORMATS, output, stamp, file_format)
         return open_table(snapshots.save(_prepared(read, supplied), STAGE, output, stamp, file_format))
 
 
@@ -88,7 +96,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _read(sources: DataFrame, root: Location, methods: Methods) -> ConfiguredFiles:
-    wanted = with_defaults(sources).selectExpr("source_name AS file_id", "file", "layout", "method AS prep_method")
+    columns = ["source_name AS file_id", "file", "layout", "time_format", "method AS prep_method"]
+    wanted = with_defaults(sources).selectExpr(*columns)
     if repeated := wanted.groupBy("file_id").count().where("count > 1 OR file_id IS NULL").first():
         raise ValueError(f"each source needs a name of its own, unlike {repeated.file_id!r}")
     require_methods(wanted, methods)

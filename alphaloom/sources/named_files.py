@@ -6,15 +6,16 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from alphaloom.functions.text import csv_cells
+from alphaloom.functions.text import csv_cells, first_cell
 from alphaloom.functions.windows import Series
 from alphaloom.operators.cleaning import latest_versions, null_non_finite
 from alphaloom.operators.resample import WEEK, spread_over_weeks
 from alphaloom.operators.series_methods import Methods, apply_methods
 from alphaloom.sources.search_exports import PREAMBLE_LINES, parsed_line
-from alphaloom.sources.series_csv import cell_reading, line_time
-from alphaloom.sources.storage import Location
+from alphaloom.sources.series_csv import cell_reading
+from alphaloom.sources.storage import Location, materialize
 from alphaloom.sources.text_files import TextFiles, require_plain_path
+from alphaloom.sources.time_formats import INFER, STRICT, formatted_time, infer_formats, require_formats
 
 SERIES = "series"
 MONTHLY_EXPORT = "monthly_export"
@@ -22,14 +23,20 @@ MONTHLY_EXPORT = "monthly_export"
 
 @dataclass(frozen=True)
 class NamedFile:
-    """A path inside the data folder, and whether it holds a headed ``series`` or a ``monthly_export`` of searches."""
+    """A path inside the data folder, and whether it holds a headed ``series`` or a ``monthly_export`` of searches.
+
+    A series may have a ``time_format``; see ``time_formats``.
+    """
 
     file: str
     layout: str = SERIES
+    time_format: str = STRICT
 
     def __post_init__(self) -> None:
         if self.layout not in (SERIES, MONTHLY_EXPORT):
             raise ValueError(f"unknown layout {self.layout!r}; choose from {SERIES}, {MONTHLY_EXPORT}")
+        if self.layout == MONTHLY_EXPORT and self.time_format:
+            raise ValueError(f"{self.file} is a {MONTHLY_EXPORT}, which takes no time format")
         require_plain_path(self.file)
 
 
@@ -38,30 +45,41 @@ class ConfiguredFiles:
     """The text of the files that ``wanted`` lists, as a unique ``file_id``, ``file``, ``layout`` and ``prep_method``.
 
     A file may have any size, and be listed under several ids. It is parsed by the same rules as in ``series_csv`` and
-    ``search_exports``, and has the same line numbers.
+    ``search_exports``, and has the same line numbers. Only its ``time_format``, if any, changes those rules;
+    ``patterns`` are the formats in use.
     """
 
     wanted: DataFrame
     text: TextFiles
+    patterns: frozenset[str]
 
     @classmethod
     def read(cls, root: Location, wanted: DataFrame, missing_ok: bool = False) -> "ConfiguredFiles":
         """Read the ``wanted`` files from ``root``, and no others. Unless ``missing_ok``, an absent one is an error.
 
         The files' names are collected, as Spark's driver has to plan a scan from the list of its files in any case.
+        In the result's ``wanted``, a time format that was to be inferred has been.
         """
-        names = wanted.select("file", "layout").distinct().toArrow().to_pylist()
+        given = F.col("time_format") if "time_format" in wanted.columns else F.lit(None)
+        wanted = wanted.withColumn("time_format", F.coalesce(given, F.lit(STRICT)))
+        names = wanted.select("file", "layout", "time_format").distinct().toArrow().to_pylist()
         files = {NamedFile(**name).file for name in names if name["file"] is not None}
         if not missing_ok and any(name["file"] is None for name in names):
             raise FileNotFoundError("a source names no file")
-        return cls(wanted, TextFiles.read(root, files, missing_ok))
+        formats = {name["time_format"] for name in names}
+        require_formats(root.spark, formats - {STRICT, INFER})
+        text = TextFiles.read(root, files, missing_ok)
+        if INFER in formats:
+            wanted = materialize(_with_inferred_formats(wanted, text))
+            formats = set(wanted.agg(F.collect_set("time_format")).first()[0])
+        return cls(wanted, text, frozenset(formats - {STRICT}))
 
     def readings(self) -> DataFrame:
         """Return ``file_id``, ``prep_method``, ``column_no``, ``obs_ts``, ``reading`` and ``line_no``.
 
         Of lines with the same time the last counts, whole. An export has a reading per Monday, from its latest month.
         """
-        return _series_readings(self._lines).unionByName(_export_readings(self._lines))
+        return _series_readings(self._series_lines(self._lines)).unionByName(_export_readings(self._lines))
 
     def prepared(self, methods: Methods) -> DataFrame:
         """Return the ``readings`` after each file's method, built in or among ``methods``; see ``apply_methods``."""
@@ -69,18 +87,25 @@ class ConfiguredFiles:
 
     def skipped_lines(self) -> DataFrame:
         """Return ``file``, ``line_no`` and ``line`` for each non-empty line that gives no reading."""
-        lines = self.text.lines(self.wanted.select("file", "layout").distinct()).where("line != ''")
-        undated = [_series_lines(lines).where("obs_ts IS NULL"), _export_lines(lines).where("month IS NULL")]
-        return DataFrame.union(*(some.select("file", "line_no", "line") for some in undated))
+        lines = self.text.lines(self.wanted.select("file", "layout", "time_format").distinct()).where("line != ''")
+        undated = [self._series_lines(lines).where("obs_ts IS NULL"), _export_lines(lines).where("month IS NULL")]
+        return DataFrame.union(*(some.select("file", "line_no", "line") for some in undated)).distinct()
 
     @cached_property
     def _lines(self) -> DataFrame:
         return self.text.lines(self.wanted, width=F.size(csv_cells(F.col("first_line"))) - 1)
 
+    def _series_lines(self, lines: DataFrame) -> DataFrame:
+        body = lines.where((F.col("layout") == SERIES) & (F.col("line_no") > 1))
+        return body.withColumn("obs_ts", formatted_time(first_cell(F.col("line")), F.col("time_format"), self.patterns))
+
 
-def _series_lines(lines: DataFrame) -> DataFrame:
-    body = lines.where((F.col("layout") == SERIES) & (F.col("line_no") > 1))
-    return body.withColumn("obs_ts", line_time(F.col("line")))
+def _with_inferred_formats(wanted: DataFrame, text: TextFiles) -> DataFrame:
+    is_open = F.col("time_format") == INFER
+    lines = text.lines(wanted.where(is_open).select("file").distinct()).where("line_no > 1")
+    found = infer_formats(lines.select("file", first_cell(F.col("line")).alias("cell")))
+    inferred = wanted.where(is_open).drop("time_format").join(found, "file", "left").fillna({"time_format": STRICT})
+    return wanted.where(~is_open).unionByName(inferred)
 
 
 def _export_lines(lines: DataFrame) -> DataFrame:
@@ -94,7 +119,7 @@ def _per_column(lines: DataFrame) -> DataFrame:
 
 def _series_readings(lines: DataFrame) -> DataFrame:
     """Repeated times are settled while a line is still one row, so only whole lines are shuffled."""
-    dated = _series_lines(lines).where("obs_ts IS NOT NULL").drop("file", "layout")
+    dated = lines.where("obs_ts IS NOT NULL").drop("file", "layout", "time_format")
     kept = latest_versions(dated, ["file_id", "prep_method", "width", "obs_ts"], "line_no")
     cells = _per_column(kept.withColumn("cells", csv_cells(F.col("line"))))
     reading = cell_reading(F.get("cells", "column_no")).alias("reading")
