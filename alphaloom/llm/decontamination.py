@@ -1,6 +1,6 @@
 """Finding the passages of benchmark items in a training corpus, by searching its positional index."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from alphaloom.llm.documents import identified, without_ids
@@ -29,20 +29,11 @@ def contamination(index: PositionalIndex, items: DataFrame, window: int = 10, sl
     Returns ``doc_id``, ``n_words``, ``n_hit``, the sorted ``item_ids`` that occur, and the ``spans`` of hit words as
     ``start`` and ``end`` (from 0, exclusive), joined where they overlap or touch.
     """
-    matches = index.search(item_windows(items, window), slop)
-    in_order = Window.partitionBy("doc_id").orderBy("start")
-    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opening = matches.withColumn("opens", F.when(reached.isNull() | (F.col("start") > reached), F.col("start")))
-    spans = opening.withColumn("start", F.max("opens").over(in_order)).groupBy("doc_id", "start")
-    spans = spans.agg(F.max("end").alias("end"), F.collect_set("phrase_id").alias("item_ids"))
-    hits = spans.groupBy("doc_id").agg(
-        F.sum(F.col("end") - F.col("start")).alias("n_hit"),
-        F.sort_array(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"),
-        F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"),
-    )
-    lists = [F.coalesce(name, F.array()).alias(name) for name in ("item_ids", "spans")]
-    report = index.documents().join(hits, "doc_id", "left")
-    return report.select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"), *lists)
+    hits = index.coverage(item_windows(items, window), slop).withColumnRenamed("phrase_ids", "item_ids")
+    lists = {name: F.coalesce(name, F.array()) for name in ("item_ids", "spans")}
+    report = index.documents().join(hits, "doc_id", "left").withColumns(lists)
+    n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return report.select("doc_id", "n_words", n_hit.alias("n_hit"), *lists)
 
 
 def drop_contaminated(docs: DataFrame, report: DataFrame, tolerated_share: float = 0.0) -> DataFrame:

@@ -6,7 +6,7 @@ A search sends each phrase only to the segments that hold its rarest word. There
 by their offsets in the phrase, are intersected from the rarest on. No text is read again.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 from math import ceil
@@ -14,7 +14,7 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from alphaloom.llm.batches import bounds_of, from_binary, ranges, sliced, small_batches, to_binary
@@ -78,6 +78,28 @@ class PositionalIndex:
         Occurrences may overlap, but none spans two documents. A phrase without terms occurs nowhere, and repeated
         rows count once.
         """
+        return self._visit(phrases, slop, _Segment.occurrences)
+
+    def coverage(self, phrases: DataFrame, slop: int = 0) -> DataFrame:
+        """Sum up what ``search`` finds, as one row per ``doc_id`` with any occurrence.
+
+        ``phrase_ids`` are sorted, distinct and never NULL. ``spans`` holds the ``start`` and ``end`` of the
+        occurrences, joined where they overlap or touch. Occurrences are reduced in their segment, so terms that many
+        ids share and that a document repeats often cost the sum of both numbers, not their product.
+        """
+        outlines = self._visit(phrases, slop, _Segment.outline)
+        start, in_order = F.col("start"), Window.partitionBy("doc_id").orderBy("start")
+        reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        opening = outlines.withColumn("opens", F.when(reached.isNull() | (start > reached), start))
+        spans = opening.withColumn("start", F.max("opens").over(in_order)).groupBy("doc_id", "start")
+        spans = spans.agg(F.max("end").alias("end"), F.collect_set("phrase_id").alias("phrase_ids"))
+        return spans.groupBy("doc_id").agg(
+            F.sort_array(F.flatten(F.collect_list("phrase_ids"))).alias("phrase_ids"),
+            F.sort_array(F.collect_list(F.when(start.isNotNull(), F.struct("start", "end")))).alias("spans"),
+        )
+
+    def _visit(self, phrases: DataFrame, slop: int, report: Callable) -> DataFrame:
+        """Bring phrases and postings together by segment, and return the rows that ``report`` makes of each."""
         if slop < 0:
             raise ValueError("slop must not be negative")
         stored = open_table(self.folder)
@@ -107,7 +129,9 @@ class PositionalIndex:
         rows = visits.unionByName(lists, allowMissingColumns=True).unionByName(listings, allowMissingColumns=True)
 
         def intersect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield from _occurrences(pa.concat_batches(list(batches)), slop)
+            together = pa.concat_batches(list(batches))
+            if together["terms"].null_count < together.num_rows:
+                yield from report(_Segment.of(together), slop)
 
         found = phrases.selectExpr("phrase_id", *(f"bigint(NULL) AS {name}" for name in ("doc_id", "start", "end")))
         return spread_by(rows, ["segment", "part"]).groupBy("segment", "part").applyInArrow(intersect, found.schema)
@@ -151,29 +175,88 @@ def _segment_rows(docs: pa.RecordBatch) -> pa.RecordBatch:
     return rows.add_column(0, "segment", pa.repeat(pc.min(docs["doc_id"]), len(rows))).combine_chunks().to_batches()[0]
 
 
-def _occurrences(rows: pa.RecordBatch, slop: int) -> Iterator[pa.RecordBatch]:
-    """Search one segment, given as the phrases that visit it, the postings of their terms, and its listing."""
-    phrases, lists, listing = (rows.filter(rows[name].is_valid()) for name in ("terms", "gaps", "doc_ids"))
-    if not phrases.num_rows:
-        return
-    doc_ids, doc_bounds = listing["doc_ids"].flatten(), bounds_of(listing["doc_words"].flatten().to_numpy())
-    postings = _Postings.decode(lists["gaps"])
-    codes = pc.index_in(phrases["terms"].flatten(), lists["term"]).fill_null(-1).to_numpy().astype(np.int64)
-    lengths = phrases["terms"].value_lengths().to_numpy()
-    for length in np.unique(lengths):
-        numbers = np.flatnonzero(lengths == length)
-        terms = codes[bounds_of(lengths)[numbers, None] + np.arange(length)]
-        complete = (terms >= 0).all(axis=1)
-        for found, starts, ends in postings.match(terms[complete], slop):
-            docs = doc_bounds.searchsorted(starts, "right") - 1
-            yield pa.record_batch(
-                {
-                    "phrase_id": phrases["phrase_id"].take(numbers[complete][found]),
-                    "doc_id": doc_ids.take(docs),
-                    "start": starts - doc_bounds[docs],
-                    "end": ends - doc_bounds[docs],
-                }
-            ).filter(ends <= doc_bounds[docs + 1])
+def _portions(sizes: np.ndarray) -> Iterator[np.ndarray]:
+    """Yield the places of ``sizes`` in runs that add up to about as much as a task holds at a time."""
+    shares = bounds_of(sizes)[:-1] // _CANDIDATES_AT_ONCE
+    for first, end in pairwise([*np.flatnonzero(np.diff(shares, prepend=-1)), len(sizes)]):
+        yield np.arange(first, end)
+
+
+@dataclass(frozen=True)
+class _Segment:
+    """A segment's documents, and the phrases that visit it as runs of ``codes``, which number its ``postings``."""
+
+    doc_ids: pa.Array
+    doc_bounds: np.ndarray
+    postings: "_Postings"
+    phrase_ids: pa.Array
+    codes: np.ndarray
+    phrase_bounds: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pa.RecordBatch) -> "_Segment":
+        phrases, lists, listing = (rows.filter(rows[name].is_valid()) for name in ("terms", "gaps", "doc_ids"))
+        return cls(
+            listing["doc_ids"].flatten(),
+            bounds_of(listing["doc_words"].flatten().to_numpy()),
+            _Postings.decode(lists["gaps"]),
+            phrases["phrase_id"],
+            pc.index_in(phrases["terms"].flatten(), lists["term"]).fill_null(-1).to_numpy().astype(np.int64),
+            bounds_of(phrases["terms"].value_lengths().to_numpy()),
+        )
+
+    def occurrences(self, slop: int) -> Iterator[pa.RecordBatch]:
+        """Yield a row for every occurrence of every phrase."""
+        for found, docs, starts, ends in self._matches(np.arange(len(self.phrase_ids)), slop):
+            yield self._rows(docs, self.phrase_ids.take(found), (starts, ends))
+
+    def outline(self, slop: int) -> Iterator[pa.RecordBatch]:
+        """Yield each document's covered stretches without an id, and the ids that occur in it without a place.
+
+        Phrases of equal wording are searched once. Wordings with the same set of ids are then one finding.
+        """
+        wordings = to_binary(self.codes, self.phrase_bounds).dictionary_encode().indices.to_numpy()
+        ids = self.phrase_ids.dictionary_encode(null_encoding="encode")
+        order, bounds = np.lexsort((ids.indices.to_numpy(), wordings)), bounds_of(np.bincount(wordings))
+        id_sets = to_binary(ids.indices.to_numpy()[order], bounds).dictionary_encode()
+        set_of_phrase = id_sets.indices.to_numpy()[wordings]
+
+        reach, findings = np.zeros(self.doc_bounds[-1], np.int64), [np.empty(0, np.int64)]
+        for found, docs, starts, ends in self._matches(order[bounds[:-1]], slop):
+            np.maximum.at(reach, starts, ends)
+            findings.append(np.unique(docs << 32 | set_of_phrase[found]))
+        yield self._stretches(reach)
+
+        members, set_bounds = from_binary(id_sets.dictionary, np.int32)
+        docs, sets = np.divmod(np.unique(np.concatenate(findings)), 1 << 32)
+        sizes = np.diff(set_bounds)[sets]
+        for some in _portions(sizes):
+            listed = ids.dictionary.take(members[ranges(set_bounds[sets[some]], sizes[some])])
+            yield self._rows(np.repeat(docs[some], sizes[some]), listed)
+
+    def _matches(self, phrases: np.ndarray, slop: int) -> Iterator[tuple[np.ndarray, ...]]:
+        """Yield the phrase, document, start and end of the occurrences of the ``phrases`` with these numbers."""
+        lengths = np.diff(self.phrase_bounds)[phrases]
+        for length in np.unique(lengths):
+            numbers = phrases[lengths == length]
+            terms = self.codes[self.phrase_bounds[numbers, None] + np.arange(length)]
+            complete = (terms >= 0).all(axis=1)
+            for found, starts, ends in self.postings.match(terms[complete], slop):
+                docs = self.doc_bounds.searchsorted(starts, "right") - 1
+                inside = ends <= self.doc_bounds[docs + 1]
+                yield numbers[complete][found[inside]], docs[inside], starts[inside], ends[inside]
+
+    def _stretches(self, reach: np.ndarray) -> pa.RecordBatch:
+        """Join occurrences within each document, given for every place the farthest end of those that start there."""
+        starts = np.flatnonzero(reach)
+        docs, ends = self.doc_bounds.searchsorted(starts, "right") - 1, np.maximum.accumulate(reach[starts])
+        opens = (np.diff(docs, prepend=-1) > 0) | (starts > np.roll(ends, 1))
+        no_ids = pa.nulls(opens.sum(), self.phrase_ids.type)
+        return self._rows(docs[opens], no_ids, (starts[opens], ends[np.roll(opens, -1)]))
+
+    def _rows(self, docs: np.ndarray, phrase_ids: pa.Array, span: tuple[np.ndarray, ...] = ()) -> pa.RecordBatch:
+        places = [edge - self.doc_bounds[docs] for edge in span] or [pa.nulls(len(docs), pa.int64())] * 2
+        return pa.record_batch([phrase_ids, self.doc_ids.take(docs), *places], ["phrase_id", "doc_id", "start", "end"])
 
 
 @dataclass(frozen=True)
@@ -198,9 +281,7 @@ class _Postings:
         """Yield the row, start and end of each occurrence of ``phrases``, whose rows hold the numbers of lists."""
         sizes = np.diff(self.bounds)[phrases]
         by_rarity, n_starts = np.argsort(sizes, axis=1), sizes.min(axis=1)
-        shares = bounds_of(n_starts * (slop + 1))[:-1] // _CANDIDATES_AT_ONCE
-        for first, end in pairwise([*np.flatnonzero(np.diff(shares, prepend=-1)), len(phrases)]):
-            some = np.arange(first, end)
+        for some in _portions(n_starts * (slop + 1)):
             places = self.keys[ranges(self.bounds[phrases[some, by_rarity[some, 0]]], n_starts[some])] & 0xFFFFFFFF
             rows = np.repeat(some, n_starts[some])
             starts = (places - by_rarity[rows, 0])[:, None] - np.arange(slop + 1)

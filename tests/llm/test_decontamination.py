@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from alphaloom.llm import positional_index, queries
-from alphaloom.llm.decontamination import contamination, drop_contaminated
+from alphaloom.llm.decontamination import contamination, drop_contaminated, item_windows
 from alphaloom.llm.positional_index import PositionalIndex
 from tests.llm.corpus import LONG_TEXT, by_id, documents, lower, prose, texts_of
 from tests.support import rows
@@ -80,6 +80,35 @@ def test_phrases_of_few_words_in_many_segments_and_parts(spark, folder, monkeypa
     ]
 
 
+@pytest.mark.parametrize("slop", [0, 2])
+def test_coverage_joins_the_occurrences_of_all_parts(spark, folder, monkeypatch, slop):
+    monkeypatch.setattr(positional_index, "PART_BYTES", 2000)
+    chance, expected = random.Random(slop), {}
+    texts = {key: chance.choices("aaabbcdefg", k=chance.randrange(30)) for key in range(120)}
+    phrases = [(chance.choice([None, *"pqrstuvw"]), chance.choices("abc", k=2 + number % 4)) for number in range(90)]
+    for key, words in texts.items():
+        if found := [(name, span) for name, phrase in phrases for span in occurrences(words, phrase, slop)]:
+            hit = {at for _, span in found for at in range(*span)}
+            edges = sorted(hit ^ {at + 1 for at in hit})
+            expected[key] = (sorted({name for name, _ in found} - {None}), list(zip(edges[::2], edges[1::2])))
+
+    index = PositionalIndex.build(documents(spark, [(key, " ".join(own)) for key, own in texts.items()]), folder, 500)
+    covered = index.coverage(spark.createDataFrame(phrases, "phrase_id string, terms array<string>"), slop)
+    assert {key: (names, list(map(tuple, spans))) for key, names, spans in covered.collect()} == expected
+
+
+def test_a_template_of_all_items_does_not_multiply_the_rows_of_a_leaked_copy(spark, folder):
+    # Made-up items that open alike. Document 1 is the whole benchmark, and document 2 has the opening alone.
+    template = " ".join(f"ask{place}" for place in range(20))
+    items = [(key, " ".join([template, *(f"w{key}x{place}" for place in range(5))])) for key in range(300)]
+    texts = {1: " answer ".join(text for _, text in items), 2: f"{template} or else", 3: "ask1 ask2 is clean"}
+    index, table = PositionalIndex.build(documents(spark, list(texts.items())), folder), item_table(spark, items)
+
+    expected = [(key, n_words, len(hit), found) for key, (n_words, hit, found) in sliding_report(texts, items).items()]
+    assert rows(contamination(index, table), "doc_id", "n_words", "n_hit", "item_ids") == expected
+    assert index._visit(item_windows(table, 10), 0, positional_index._Segment.outline).count() <= 5 * len(items)
+
+
 def test_awkward_documents_and_items(spark, awkward, folder):
     items = [(10, LONG_TEXT[-300:].upper()), (9, LONG_TEXT[-400:-200]), (9, prose(8, 90)[:99]), (None, "ONE!")]
     items += [(3, None), (4, " ?! "), (5, "École, 𝒳"), (5, "École, 𝒳"), (6, "école"), (7, "endoftext one")]
