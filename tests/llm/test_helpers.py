@@ -53,7 +53,7 @@ def test_picking_by_id_broadcasts_only_short_lists(spark, monkeypatch, most_broa
 
 def test_what_tasks_run_loads_where_the_library_is_not_installed(tmp_path):
     shipped = [hashed_classifier.HashedClassifier, log_bilinear.Network, packing.RoundRobin, licenses.Scanner]
-    shipped += [hard_negatives._Tiling, positional_index._occurrences, whitening._square_entries]
+    shipped += [hard_negatives._Tiling, positional_index._Segment, whitening._square_entries]
     command = [sys.executable, "-I", "-c", "import pickle, sys; pickle.load(sys.stdin.buffer)"]
     subprocess.run(command, input=cloudpickle.dumps([*shipped, Encoder, wavelet.Shard]), cwd=tmp_path, check=True)
 
