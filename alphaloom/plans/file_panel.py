@@ -8,7 +8,7 @@ from alphaloom.operators.align import linked_series
 from alphaloom.operators.resample import METHODS
 from alphaloom.operators.series_methods import Methods
 from alphaloom.plans.file_series import with_defaults
-from alphaloom.session import run_together
+from alphaloom.session import run_together, spread_by, tasks_for
 from alphaloom.sources.named_files import ConfiguredFiles
 from alphaloom.sources.snapshots import Snapshots, current_stamp
 from alphaloom.sources.storage import Location, materialize, open_table, scratch_scope
@@ -30,12 +30,15 @@ def save_file_panel(
     """
     sources, methods, stamp = with_defaults(sources), methods or {}, current_stamp()
     # Each file is prepared once per method, however many assets use it.
-    users = sources.withColumn("file_id", F.to_json(F.array("method", "layout", "time_format", "file")))
-    wanted = users.selectExpr("file_id", "file", "layout", "time_format", "method AS prep_method").distinct()
+    uses = sources.withColumn("_use", F.to_json(F.array("method", "layout", "time_format", "file")))
+    distinct = uses.selectExpr("_use", "file", "layout", "time_format", "method AS prep_method").distinct()
     with scratch_scope():
-        files = ConfiguredFiles.read(root, wanted, missing_ok=True)
+        # Every reading carries this id through the sorts and aggregates, so it is short however long the path.
+        wanted = materialize(distinct.withColumn("file_id", F.monotonically_increasing_id().cast("string")))
+        users = uses.join(wanted.select("_use", "file_id"), "_use").drop("_use")
+        files = ConfiguredFiles.read(root, wanted.drop("_use"), missing_ok=True)
         readings = materialize(files.prepared(methods).select("file_id", "column_no", "obs_ts", "reading"))
-        widths = readings.groupBy("file_id").agg(F.max("column_no").alias("width"))
+        widths = readings.groupBy("file_id").agg(F.max("column_no").alias("width"), F.count("reading").alias("_cells"))
         sized = materialize(users.join(widths, "file_id", "left"))
         reason = F.when(F.col("method").isin(*METHODS, *methods), "no rows").otherwise("unknown method")
         unused, skipped = sized.where("width IS NULL").withColumn("reason", reason), files.skipped_lines()
@@ -55,6 +58,7 @@ def _complete_times(sources: DataFrame, readings: DataFrame) -> DataFrame:
     link = {"file_id": {"column_no": "column_no", "reading": "reading"}}
     cells = linked_series(users, readings.where("reading IS NOT NULL"), Series(("file_id",), "obs_ts"), link)
 
-    cells = cells.select("symbol.*", "obs_ts", "column_no", "reading")
+    tasks = tasks_for(sources.agg(F.sum("_cells")).first()[0] or 0)
+    cells = spread_by(cells.select("symbol.*", "obs_ts", "column_no", "reading"), ["symbol", "obs_ts"], tasks)
     counted = cells.withColumn("present", F.count("*").over(Window.partitionBy("symbol", "obs_ts")))
     return counted.where("present = needed").select("symbol", "obs_ts", "source_name", "column_no", "reading")

@@ -8,6 +8,7 @@ import re
 from collections import defaultdict
 from collections.abc import Collection
 from dataclasses import dataclass
+from functools import cached_property
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,6 +18,8 @@ from alphaloom.session import setting
 from alphaloom.sources.storage import Location, materialize
 
 _SPLIT = ["_uri", "_offset"]
+# Spark's default of 4 MB would start a task, and store a part, for every 32 small files.
+_OPEN_COST_BYTES = 256 * 1024
 
 
 @dataclass(frozen=True)
@@ -37,15 +40,23 @@ class TextFiles:
         present = _present(root, files)
         if not missing_ok and (absent := sorted(set(files) - present)):
             raise FileNotFoundError(f"{root.path} has no file {', '.join(absent)}")
-        lines = materialize(_scan(root, sorted(present)))
-        counted = lines.groupBy(_SPLIT).agg(F.min("_serial").alias("_first"), F.count("*").alias("_n_lines"))
-        return cls(lines, materialize(counted.withColumn("file", F.explode(_own_and_folder_paths(root)))))
+        scanned = _scan(root, sorted(present)).withColumn("_split", F.xxhash64(*_SPLIT))
+        with setting(root.spark, "spark.sql.files.openCostInBytes", _OPEN_COST_BYTES):
+            lines = materialize(scanned, "zstd")
+        counted = lines.groupBy(*_SPLIT, "_split").agg(F.min("_serial").alias("_first"), F.count("*").alias("_n_lines"))
+        return cls(lines, materialize(counted.withColumn("file", F.explode(_own_and_folder_paths(root))), "zstd"))
+
+    @cached_property
+    def n_lines(self) -> int:
+        """The number of lines in all files."""
+        return self._lines.count()
 
     def lines(self, wanted: DataFrame, **per_file: Column) -> DataFrame:
         """Return each row of ``wanted`` with every ``line`` of its ``file``, and the ``line_no`` from 1.
 
         Any further columns are computed once per file, and may read its ``first_line``. The lines are joined by
-        split, so the largest file is no hot key.
+        split, so the largest file is no hot key. They carry a hash of it, as its address is many times their own size;
+        their serial numbers keep the join exact.
         """
         lines_before = F.sum("_n_lines").over(Window.partitionBy("file").orderBy(_SPLIT)) - F.col("_n_lines")
         splits = self._splits.join(wanted, "file", "left_semi").withColumn("_before", lines_before)
@@ -54,9 +65,9 @@ class TextFiles:
             openings = openings.join(self._splits, "_first", "left_semi")
             first_line = F.first("line").over(Window.partitionBy("file").orderBy(_SPLIT))
             splits = splits.join(openings, "_first", "left").withColumn("first_line", first_line).withColumns(per_file)
-        splits = materialize(splits.drop("line", "first_line").join(wanted, "file"))
-        line_no = F.expr("_before + _serial - _first + 1 AS line_no")
-        return self._lines.join(splits, _SPLIT).select(*wanted.columns, *per_file, line_no, "line")
+        splits = materialize(splits.drop(*_SPLIT, "line", "first_line").join(wanted, "file"), "zstd")
+        placed = self._lines.join(splits, "_split").where("_serial >= _first AND _serial < _first + _n_lines")
+        return placed.select(*wanted.columns, *per_file, F.expr("_before + _serial - _first + 1 AS line_no"), "line")
 
 
 def require_plain_path(file: str) -> None:
