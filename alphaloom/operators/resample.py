@@ -29,11 +29,25 @@ def latest_known(name: str, series: Series) -> Column:
     return _by_time("max_by", quoted(name), series)
 
 
+def by_week(series: Series) -> Series:
+    """Return the layout of rows that carry their ``week_end``, in which each week is a series of its own."""
+    return Series((*series.keys, WEEK), series.time)
+
+
+def across_weeks(series: Series) -> Series:
+    """Return the layout of the whole series, whether or not ``series`` is one ``by_week``."""
+    return Series(tuple(key for key in series.keys if key != WEEK), series.time)
+
+
 def aggregate_weeks(
     df: DataFrame, series: Series, aggregates: Mapping[str, Column], weekday: str = MONDAY
 ) -> DataFrame:
-    """Return ``aggregates`` for each series and week with rows. ``week_end`` is the week's closing ``weekday``."""
-    weeks = df.groupBy(*quoted_all(series.keys), week_end(named(series.time), weekday).alias(WEEK))
+    """Return ``aggregates`` for each series and week with rows. ``week_end`` is the week's closing ``weekday``.
+
+    Series ``by_week`` keep their own ``week_end``, so rows that are partitioned by it are not shuffled again.
+    """
+    label = [] if WEEK in series.keys else [week_end(named(series.time), weekday).alias(WEEK)]
+    weeks = df.groupBy(*quoted_all(series.keys), *label)
     return weeks.agg(*[aggregate.alias(name) for name, aggregate in aggregates.items()])
 
 

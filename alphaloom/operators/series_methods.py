@@ -18,8 +18,9 @@ from alphaloom.functions.columns import require_columns
 from alphaloom.functions.windows import Series, carried
 from alphaloom.operators.align import stack
 from alphaloom.operators.cleaning import null_non_finite
-from alphaloom.operators.resample import METHODS, WEEK, add_empty_weeks, aggregate_weeks, latest_known
+from alphaloom.operators.resample import METHODS, WEEK, across_weeks, add_empty_weeks, aggregate_weeks, latest_known
 from alphaloom.operators.windowed import forward_fill
+from alphaloom.session import spread_by
 
 READINGS = Series(("file_id", "column_no"), "obs_ts")
 
@@ -45,26 +46,31 @@ def require_methods(configured: DataFrame, methods: Methods) -> None:
         raise ValueError(f"unknown method {unknown!r}; choose from {', '.join(known)}")
 
 
-def apply_methods(readings: DataFrame, methods: Methods, sized_by: DataFrame | None = None) -> DataFrame:
+def apply_methods(
+    readings: DataFrame, methods: Methods, sized_by: DataFrame | None = None, min_tasks: int = 0
+) -> DataFrame:
     """Prepare each series of ``readings`` by its ``prep_method``. A series with an unknown one gives no rows.
 
     ``last`` and ``mean`` give a row for every Monday-ending week in a series' span. ``ffill`` keeps the times and
     fills gaps. These three pass on any further columns that describe a series and, if there is a ``line_no``, that of
     the latest line that went into each value. The rows of supplied ``methods`` have NULL there.
 
-    Series are taken to fit in a task, unless ``sized_by`` gives their files' lines to count.
+    Series are taken to fit in a task, unless ``sized_by`` gives their files' lines to count. Readings that are
+    partitioned by week may bring their ``week_end``, and the weeks are then spread over at least ``min_tasks``.
     """
     method, values = F.col("prep_method"), [name for name in ("reading", "line_no") if name in readings.columns]
-    series = Series(tuple(readings.drop(READINGS.time, *values).columns), READINGS.time)
+    given = Series(tuple(readings.drop(READINGS.time, *values).columns), READINGS.time)
+    series = across_weeks(given)
     if "line_no" in values:
         readings = readings.withColumn("line_no", F.when(F.col("reading").isNotNull(), F.col("line_no")))
 
     reduced = {name: latest_known(name, series) for name in values}
     reduced["reading"] = F.when(method == "mean", F.avg("reading")).otherwise(reduced["reading"])
-    weeks = add_empty_weeks(aggregate_weeks(readings.where(method.isin("last", "mean")), series, reduced), series)
+    weeks = aggregate_weeks(readings.where(method.isin("last", "mean")), given, reduced)
+    weeks = add_empty_weeks(spread_by(weeks, ["file_id"], min_tasks) if min_tasks else weeks, series)
     resampled = weeks.select(*series.keys, F.col(WEEK).cast("timestamp_ntz").alias(series.time), *values)
 
-    gappy = readings.where(method == "ffill")
+    gappy = readings.where(method == "ffill").drop(WEEK)
     if sized_by is None:
         filled = gappy.withColumns({name: carried(F.col(name), series) for name in values})
     else:

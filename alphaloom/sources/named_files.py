@@ -6,11 +6,13 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from alphaloom.functions.calendar import week_end
 from alphaloom.functions.text import csv_cells, first_cell
 from alphaloom.functions.windows import Series
 from alphaloom.operators.cleaning import latest_versions, null_non_finite
 from alphaloom.operators.resample import WEEK, spread_over_weeks
 from alphaloom.operators.series_methods import Methods, apply_methods
+from alphaloom.session import spread_by, tasks_for
 from alphaloom.sources.search_exports import PREAMBLE_LINES, parsed_line
 from alphaloom.sources.series_csv import cell_reading
 from alphaloom.sources.storage import Location, materialize
@@ -79,11 +81,11 @@ class ConfiguredFiles:
 
         Of lines with the same time the last counts, whole. An export has a reading per Monday, from its latest month.
         """
-        return _series_readings(self._series_lines(self._lines)).unionByName(_export_readings(self._lines))
+        return self._readings_by_week().drop(WEEK)
 
     def prepared(self, methods: Methods) -> DataFrame:
         """Return the ``readings`` after each file's method, built in or among ``methods``; see ``apply_methods``."""
-        return apply_methods(self.readings(), methods, sized_by=_per_column(self._lines))
+        return apply_methods(self._readings_by_week(), methods, _per_column(self._lines), tasks_for(self.text.n_lines))
 
     def skipped_lines(self) -> DataFrame:
         """Return ``file``, ``line_no`` and ``line`` for each non-empty line that gives no reading."""
@@ -95,6 +97,15 @@ class ConfiguredFiles:
     def _lines(self) -> DataFrame:
         return self.text.lines(self.wanted, width=F.size(csv_cells(F.col("first_line"))) - 1)
 
+    def _readings_by_week(self) -> DataFrame:
+        """Each line is shuffled once, as numbers and by week. That settles repeated times and lets weeks be reduced."""
+        tasks = tasks_for(self.text.n_lines)
+        parsed = _series_values(self._series_lines(self._lines)).unionByName(_export_values(self._lines, tasks))
+        placed = spread_by(parsed.withColumn(WEEK, week_end(F.col("obs_ts"))), ["file_id", WEEK], tasks)
+        cells = _per_column(latest_versions(placed, ["file_id", "obs_ts", WEEK, "prep_method", "width"], "line_no"))
+        reading = F.get("values", F.col("column_no") - 1).alias("reading")
+        return null_non_finite(cells.select("file_id", "prep_method", "column_no", "obs_ts", reading, "line_no", WEEK))
+
     def _series_lines(self, lines: DataFrame) -> DataFrame:
         body = lines.where((F.col("layout") == SERIES) & (F.col("line_no") > 1))
         return body.withColumn("obs_ts", formatted_time(first_cell(F.col("line")), F.col("time_format"), self.patterns))
@@ -117,18 +128,14 @@ def _per_column(lines: DataFrame) -> DataFrame:
     return lines.where("width > 0").withColumn("column_no", F.explode(F.sequence(F.lit(1), "width")))
 
 
-def _series_readings(lines: DataFrame) -> DataFrame:
-    """Repeated times are settled while a line is still one row, so only whole lines are shuffled."""
-    dated = lines.where("obs_ts IS NOT NULL").drop("file", "layout", "time_format")
-    kept = latest_versions(dated, ["file_id", "prep_method", "width", "obs_ts"], "line_no")
-    cells = _per_column(kept.withColumn("cells", csv_cells(F.col("line"))))
-    reading = cell_reading(F.get("cells", "column_no")).alias("reading")
-    return null_non_finite(cells.select("file_id", "prep_method", "column_no", "obs_ts", reading, "line_no"))
+def _series_values(lines: DataFrame) -> DataFrame:
+    values = F.transform(F.slice(csv_cells(F.col("line")), 2, F.col("width")), cell_reading).alias("values")
+    return lines.where("obs_ts IS NOT NULL").select("file_id", "prep_method", "width", "obs_ts", values, "line_no")
 
 
-def _export_readings(lines: DataFrame) -> DataFrame:
+def _export_values(lines: DataFrame, tasks: int) -> DataFrame:
     monthly = Series(("file_id", "prep_method"), "month")
     dated = _export_lines(lines).where("month IS NOT NULL").select(*monthly.columns, "interest", "line_no")
-    weeks = spread_over_weeks(latest_versions(dated, monthly.columns, "line_no"), monthly)
-    values = [f"CAST({WEEK} AS timestamp_ntz) AS obs_ts", "double(interest) AS reading", "line_no"]
-    return weeks.selectExpr(*monthly.keys, "1 AS column_no", *values)
+    months = spread_by(latest_versions(dated, monthly.columns, "line_no"), ["file_id"], tasks)
+    values = [f"CAST({WEEK} AS timestamp_ntz) AS obs_ts", "array(double(interest)) AS `values`", "line_no"]
+    return spread_over_weeks(months, monthly).selectExpr(*monthly.keys, "1 AS width", *values)
