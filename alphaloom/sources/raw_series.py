@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from alphaloom.functions.windows import Series
 from alphaloom.session import setting, spread_by
-from alphaloom.sources.storage import Location, open_table, write_table
+from alphaloom.sources.storage import Location, open_table, write_csv_folders, write_table
 
 _FOLDER = "series"
 
@@ -34,7 +34,7 @@ class RawSource:
             write_table(rows.sortWithinPartitions(self.key, self.time), target, "csv")
             return
         filed = spread_by(rows, [self.key]).withColumn(_FOLDER, _folder_name(F.col(self.key)))
-        write_table(filed.sortWithinPartitions(_FOLDER, self.time), target, "csv", folder_per=_FOLDER)
+        write_csv_folders(filed, target, _FOLDER, [self.time])
 
     def read(self, raw_folder: Location) -> DataFrame:
         """Return the stored rows with the types that they were written with."""
