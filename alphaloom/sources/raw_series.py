@@ -33,7 +33,8 @@ class RawSource:
         if not self.folder_per_series:
             write_table(rows.sortWithinPartitions(self.key, self.time), target, "csv")
             return
-        filed = spread_by(rows, [self.key]).withColumn(_FOLDER, _folder_name(F.col(self.key)))
+        # Spark would skip a shuffle by the key if the rows come from one, even one that it merges into a single task.
+        filed = spread_by(rows.withColumn(_FOLDER, _folder_name(F.col(self.key))), [_FOLDER])
         write_csv_folders(filed, target, _FOLDER, [self.time])
 
     def read(self, raw_folder: Location) -> DataFrame:
