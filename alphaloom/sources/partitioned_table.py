@@ -5,7 +5,7 @@ and a small version file, written last, says which folders hold each partition.
 leaves the table as it was. There must be one writer at a time.
 """
 
-from collections.abc import Callable, Collection, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import chain
 from typing import NamedTuple
@@ -15,9 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from alphaloom.functions.columns import quoted_all
+from alphaloom.operators.cleaning import latest_versions
+from alphaloom.session import spread_by, tasks_for
 from alphaloom.sources.storage import Location, parquet_writer
 
 PART = "part"
+_PIECE = "_piece"
 
 KEYS_PER_BUCKET = 256
 _MAX_BUCKETS = 8192
@@ -103,7 +107,7 @@ class PartitionedTable:
         """Make ``rows`` the whole content of ``partitions``. They may also start new partitions."""
         version, stored = self._current()
         kept = {part: layers for part, layers in stored.items() if part not in partitions}
-        written = {part: [_Layer(folder)] for part, folder in self._write(rows).items()}
+        written = {part: [_Layer(folder)] for part, folder in self._write(self._placed(rows)).items()}
         if kept.keys() & written.keys():
             raise ValueError(f"rows fall in partitions not named for overwriting: {kept.keys() & written.keys()}")
         self._commit(version + 1, kept | written)
@@ -114,6 +118,29 @@ class PartitionedTable:
         Only when a partition has too many layers are its newest rewritten too, up to one that is more than twice
         their size. All that is written passes through ``compact``, which may drop the rows that others supersede.
         """
+        self._append(rows, sizes, lambda added, _: self._placed(compact(added)))
+
+    def append_latest(self, rows: DataFrame, sizes: Mapping[int, int], keys: Sequence[str], version: str) -> None:
+        """Like ``append``, keeping each key's greatest ``version``. The partition must depend on ``keys`` alone.
+
+        One shuffle both gathers the partitions and brings a key's versions together. Large partitions are cut by key.
+        """
+
+        def latest(added: DataFrame, totals: Mapping[int, int]) -> DataFrame:
+            pieces = F.lit(1)
+            if large := {part: tasks_for(size) for part, size in totals.items() if tasks_for(size) > 1}:
+                by_part = F.map_from_arrays(F.lit(list(large)), F.lit(list(large.values())))
+                pieces = F.coalesce(F.try_element_at(by_part, self.partition), pieces)
+            cut = added.withColumns({PART: self.partition, _PIECE: F.pmod(F.xxhash64(*quoted_all(keys)), pieces)})
+            placed = spread_by(cut, [PART, _PIECE], tasks_for(sum(totals.values())))
+            kept = latest_versions(placed, [PART, _PIECE, *keys], version)
+            return kept.drop(_PIECE).sortWithinPartitions(PART, *quoted_all(keys))
+
+        self._append(rows, sizes, latest)
+
+    def _append(
+        self, rows: DataFrame, sizes: Mapping[int, int], place: Callable[[DataFrame, Mapping[int, int]], DataFrame]
+    ) -> None:
         (version, stored), sizes, merged = self._current(), dict(sizes), []
         for part in sizes:
             layers = stored.get(part, [])
@@ -121,7 +148,7 @@ class PartitionedTable:
             while is_full and layers and (len(layers) >= MAX_LAYERS or layers[-1].size <= 2 * sizes[part]):
                 merged.append(layers.pop())
                 sizes[part] += merged[-1].size
-        for part, folder in self._write(compact(self._open(merged).unionByName(rows))).items():
+        for part, folder in self._write(place(self._open(merged).unionByName(rows), sizes)).items():
             stored[part] = [*stored.get(part, []), _Layer(folder, sizes[part])]
         self._commit(version + 1, stored)
 
@@ -149,10 +176,12 @@ class PartitionedTable:
         # A table that is known to be empty drops out of the plans that use it.
         return rows if paths else rows.limit(0)
 
-    def _write(self, rows: DataFrame) -> dict[int, str]:
-        """Store ``rows`` where no version looks yet, and return the folder of each of their partitions."""
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(PART, self.partition).hint("rebalance", PART)
+
+    def _write(self, placed: DataFrame) -> dict[int, str]:
+        """Store the ``placed`` rows where no version looks yet, and return the folder of each of their partitions."""
         fresh = f"data/{uuid4().hex}"
-        placed = rows.withColumn(PART, self.partition).hint("rebalance", PART)
         parquet_writer(placed).partitionBy(PART).save((self.location / fresh).path)
         return {int(entry.partition("=")[2]): f"{fresh}/{entry}" for entry in _partition_entries(self.location / fresh)}
 

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from alphaloom.operators.cleaning import latest_versions
 from alphaloom.operators.resample import WEEK
-from alphaloom.session import run_together, setting
+from alphaloom.session import run_together, setting, spread_by, tasks_for
 from alphaloom.sources.keyed_table import KeyedTable
 from alphaloom.sources.partitioned_table import PartitionedTable, by_hash, by_period, recorded_buckets
 from alphaloom.sources.storage import Location, temporary
@@ -127,9 +127,13 @@ class RevisingJob(StreamJob):
     def read(self) -> DataFrame:
         return KeyedTable(self.folder / "table", self.schema, self.scope).read()
 
-    def current_entries(self, batch: DataFrame, logged: DataFrame, touched: DataFrame) -> DataFrame:
-        """Return the latest delivery of each entry of the ``touched`` scopes. No others reach the aggregate."""
-        return self._latest(batch.unionByName(logged.join(touched, list(self.scope), "left_semi")))
+    def current_entries(self, batch: DataFrame, logged: DataFrame, touched: DataFrame, min_tasks: int = 0) -> DataFrame:
+        """Return the latest delivery of each entry of the ``touched`` scopes. No others reach the aggregate.
+
+        Scopes of one symbol are gathered whole, so that ``compute`` needs no shuffle of its own.
+        """
+        entries = batch.unionByName(logged.join(touched, list(self.scope), "left_semi"))
+        return self._latest(spread_by(entries, self.scope, min_tasks) if "symbol" in self.scope else entries)
 
     def apply(self, batch: DataFrame) -> None:
         """Log one batch of entries and revise the scopes that it touches."""
@@ -142,10 +146,10 @@ class RevisingJob(StreamJob):
             table = KeyedTable(self.folder / "table", self.schema, self.scope, partition)
 
             if sizes := log.sizes_of(counted, weight="count"):
-                current = self.current_entries(batch, log.read(sizes), touched)
+                current = self.current_entries(batch, log.read(sizes), touched, tasks_for(sum(sizes.values())))
                 run_together(
                     batch.sparkSession,
-                    lambda: log.append(batch, sizes, self._latest),
+                    lambda: log.append_latest(batch, sizes, [*self.scope, *self.entry], self.delivery_id),
                     lambda: table.upsert(touched, self.compute(current), sizes),
                 )
 

@@ -8,9 +8,9 @@ from alphaloom.functions.calendar import FRIDAY, week_end
 from alphaloom.functions.numeric import relative_change
 from alphaloom.functions.windows import Series
 from alphaloom.operators.alpha import PRICES
-from alphaloom.operators.bars import weekly_bars
+from alphaloom.operators.bars import BARS, weekly_bars
 from alphaloom.operators.cleaning import drop_incomplete, null_non_finite
-from alphaloom.operators.resample import WEEK, aggregate_weeks, latest_known
+from alphaloom.operators.resample import WEEK, aggregate_weeks, by_week, latest_known
 from alphaloom.plans.alpha_store import AlphaStore
 from alphaloom.session import run_together
 from alphaloom.sources.partitioned_table import PartitionedTable, by_hash, by_period, recorded_buckets
@@ -45,7 +45,7 @@ class WeeklyBars(RevisingJob):
         return null_non_finite(bars).drop("received_at").withColumn(WEEK, week_end(F.col("bar_ts"), FRIDAY))
 
     def compute(self, current: DataFrame) -> DataFrame:
-        return weekly_bars(current)
+        return weekly_bars(current, by_week(BARS))
 
 
 class AlignedSources(RevisingJob):
