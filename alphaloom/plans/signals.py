@@ -14,14 +14,17 @@ from alphaloom.sources.storage import temporary
 SIGNALS = "_signals"
 
 
-def run_signals(run: Run) -> DataFrame:
+def run_signals(run: Run, feature_rows: DataFrame | None = None) -> DataFrame:
     """Save and return one row per asset. Only the newest week is scored; an older one never stands in for it.
 
     ``status`` is the first that applies of ``no_panel``, ``no_model``, ``missing_input`` and ``scored``.
+    Features are computed from the stored panel, unless ``feature_rows`` are given that include each asset's newest.
     """
     config, keys, inputs = run.config, list(PANEL.keys), run.config.model.design.features
-    panel = run.read_input(config.preprocessing, config.features.input_stage, config.features.input)
-    rows = features.add_features(panel, config.features).select(*quoted_all([*PANEL.columns, *inputs]))
+    if feature_rows is None:
+        panel = run.read_input(config.preprocessing, config.features.input_stage, config.features.input)
+        feature_rows = features.add_features(panel, config.features)
+    rows = feature_rows.select(*quoted_all([*PANEL.columns, *inputs]))
     status = (
         F.when(F.col(PANEL.time).isNull(), "no_panel")
         .when(F.col("has_model").isNull(), "no_model")
