@@ -67,7 +67,7 @@ class AlignedSources(RevisingJob):
         return null_non_finite(stacked).withColumn(WEEK, week_end(F.col("time")))
 
     def compute(self, current: DataFrame) -> DataFrame:
-        series = Series(("symbol",), "time")
+        series = by_week(Series(("symbol",), "time"))
         closes = {name: latest_known(name, series) for name in ("adj_close", "close_px")}
         volume = F.coalesce(F.sum("volume"), F.lit(0))
         return drop_incomplete(aggregate_weeks(current, series, closes | {"volume": volume}))
