@@ -11,7 +11,7 @@ from alphaloom.functions.windows import Series
 from alphaloom.operators.cleaning import drop_incomplete
 from alphaloom.operators.crowded import CROWDED_ROWS
 from alphaloom.operators.windowed import forward_fill
-from alphaloom.session import spread_by
+from alphaloom.session import spread_by, tasks_for
 from alphaloom.sources.storage import materialize
 
 ASSET = "symbol"
@@ -45,9 +45,13 @@ def linked_series(
 
     pairs = [F.struct(F.lit(link).alias("_link"), named(link).alias("_series")) for link in links]
     follows = assets.select(F.col(ASSET).alias("_asset"), F.inline(F.array(*pairs))).where("_series IS NOT NULL")
-    copies = _copies_needed(follows, followers_per_copy)
+    most_followed = _most_followed(follows, followers_per_copy)
+    copies = _copies_needed(most_followed, followers_per_copy)
     followers = follows.withColumn("_copy", F.pmod(F.xxhash64("_asset"), copies))
     copied = table.withColumnRenamed(key, "_series").withColumn("_copy", F.explode(F.sequence(F.lit(0), copies - 1)))
+    if most_followed:
+        # If the followers are broadcast, the join itself leaves all copies in the task that read the series.
+        copied = spread_by(copied, ["_series", "_copy"], tasks_for(sum(most_followed.values()), followers_per_copy))
     values = [
         F.when(F.col("_link") == link, named(source)).alias(name)
         for link, columns in links.items()
@@ -114,11 +118,15 @@ def asof_join(
     return left.join(materialize(answers.select(*identity, "_match.*")), series.columns, "left")
 
 
-def _copies_needed(follows: DataFrame, followers_per_copy: int) -> Column:
-    """Count each ``_series``' followers now, and return its number of copies as an expression that needs no join."""
+def _most_followed(follows: DataFrame, followers_per_copy: int) -> dict[str, int]:
+    """Return the number of followers of each ``_series`` that needs more than one copy."""
+    popular = follows.groupBy("_series").count().where(F.col("count") > followers_per_copy)
+    return dict(popular.orderBy(F.desc("count"), "_series").take(_MAX_COPIED_SERIES))
+
+
+def _copies_needed(most_followed: Mapping[str, int], followers_per_copy: int) -> Column:
+    """Return each ``_series``' number of copies as an expression that needs no join."""
     name = F.col("_series")
-    popular = follows.groupBy(name).count().where(F.col("count") > followers_per_copy)
-    most_followed = dict(popular.orderBy(F.desc("count"), name).take(_MAX_COPIED_SERIES))
     if not most_followed:
         return F.lit(1)
     n_followers = F.map_from_arrays(F.lit(list(most_followed)), F.lit(list(most_followed.values())))[name]
