@@ -1,10 +1,10 @@
 """Open-high-low-close-volume bars: coarser bars, liquidity features and validation."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from alphaloom.functions.calendar import FRIDAY, week_start
-from alphaloom.functions.columns import require_columns
+from alphaloom.functions.columns import quoted_all, require_columns
 from alphaloom.functions.numeric import finite
 from alphaloom.functions.windows import Series, rolling_volatility, trailing_return
 from alphaloom.operators.resample import (
@@ -15,8 +15,7 @@ from alphaloom.operators.resample import (
     earliest_known,
     latest_known,
 )
-from alphaloom.session import spread_by
-from alphaloom.sources.storage import materialize
+from alphaloom.session import spread_by, tasks_for
 
 BARS = Series(("symbol",), "bar_ts")
 PRICES = ("open_px", "high_px", "low_px", "close_px")
@@ -66,22 +65,20 @@ def weekly_closes(bars: DataFrame, series: Series = BARS) -> DataFrame:
 def flag_bars(deliveries: DataFrame, series: Series = BARS) -> DataFrame:
     """Return each distinct delivery unchanged, with the first ``reason`` to distrust it, or NULL if it is clean."""
     require_columns(deliveries, ["bar_id", *series.columns, *OHLCV], "bars")
-    # Few bars are ever corrected. Stored, their size is known, and usually spares the join a shuffle and sort.
-    corrected = materialize(
-        deliveries.groupBy(*series.columns)
-        .agg(F.min("bar_id").alias("_first_id"), F.max("bar_id").alias("_last_id"))
-        .where("_first_id < _last_id")
-    )
+    # A bar's repeats and corrections share its time, so one shuffle finds both.
+    placed = spread_by(deliveries, series.columns, tasks_for(deliveries.count()))
+    last_id = F.max("bar_id").over(Window.partitionBy(series.time, *series.keys))
+    is_identified = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in quoted_all(series.columns)))
     open_px, high_px, low_px, close_px, volume = map(F.col, OHLCV)
     n_prices = F.size(F.array_compact(F.array(*map(finite, PRICES))))
     reason = (
-        F.when(F.col("bar_id") < F.col("_last_id"), "superseded")
+        F.when(is_identified & (F.col("bar_id") < F.col("_last_id")), "superseded")
         .when(volume.isNull() | (n_prices < len(PRICES)), "missing_value")
         .when(F.least(*PRICES) <= 0, "bad_price")
         .when(~open_px.between(low_px, high_px) | ~close_px.between(low_px, high_px), "bad_range")
         .when(volume < 0, "bad_volume")
     )
-    flagged = deliveries.distinct().join(corrected, series.columns, "left")
+    flagged = placed.distinct().withColumn("_last_id", last_id)
     return flagged.select(*deliveries.columns, reason.alias("reason"))
 
 
