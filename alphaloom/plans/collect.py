@@ -16,15 +16,18 @@ from alphaloom.operators.macro import weekly_macro
 from alphaloom.operators.resample import by_week
 from alphaloom.operators.splits import find_splits, restate_bars
 from alphaloom.plans.run import Run
-from alphaloom.session import run_together, tasks_for
+from alphaloom.session import run_together, spread_by, tasks_for
 from alphaloom.sources import raw_series, tables
 from alphaloom.sources.named_files import ConfiguredFiles, NamedFile
 from alphaloom.sources.raw_series import RawSource
-from alphaloom.sources.search_exports import newest_exports, weekly_interest
+from alphaloom.sources.search_exports import MONTHLY, newest_exports, weekly_interest
 from alphaloom.sources.storage import Location, materialize, open_table, scratch_scope, write_table
 
 logger = logging.getLogger(__name__)
 
+# An export is one small row until it is parsed, and then hundreds, so its bytes say little about a task's size.
+EXPORTS_PER_TASK = 1000
+
 
 def run_collect(run: Run) -> list[RawSource]:
     """Collect all configured sources side by side, and return them."""
@@ -76,7 +79,8 @@ def _search(run: Run, origin: str) -> DataFrame:
     """An export is taken whole, whatever the configured dates."""
     exports = _load(run, tables.SEARCH_EXPORTS, origin)
     wanted = select_range(exports, Series(("symbol",), "received_at"), run.config.collect.symbols)
-    return weekly_interest(newest_exports(wanted)).drop("export_id")
+    newest = spread_by(newest_exports(wanted), MONTHLY.keys, tasks_for(wanted.count(), EXPORTS_PER_TASK))
+    return weekly_interest(newest).drop("export_id")
 
 
 def _microstructure(run: Run, origin: str) -> DataFrame:
