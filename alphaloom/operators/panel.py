@@ -14,10 +14,12 @@ from alphaloom.operators.cleaning import drop_incomplete
 from alphaloom.operators.diagnostics import missing_columns
 from alphaloom.operators.resample import METHODS, WEEK, aggregate_weeks, latest_known, weekly_last, weekly_mean
 from alphaloom.operators.series_methods import Method, apply_method
-from alphaloom.session import spread_by
+from alphaloom.session import spread_by, tasks_for
 from alphaloom.sources.raw_series import RAW_SOURCES
 
 PANEL = Series((ASSET,), WEEK)
+# A task holds all weeks of its assets at once, while it aligns them and in any windows that follow.
+ASSETS_PER_TASK = 400
 
 _DATED = Series(("_key",), "_date")
 _HAS_ROW = "_has_row"
@@ -114,7 +116,7 @@ def _asset_weeks(assets: DataFrame, collected: Mapping[str, DataFrame], sources:
         for source in group:
             links[source.link] |= _wanted(source)
         parts.append(linked_series(assets, table, _DATED, links))
-    return _weekly(spread_by(stack(parts), PANEL.keys), PANEL, linked)
+    return _weekly(spread_by(stack(parts), PANEL.keys, tasks_for(assets.count(), ASSETS_PER_TASK)), PANEL, linked)
 
 
 def _shared_weeks(collected: Mapping[str, DataFrame], sources: Sequence[PanelSource]) -> DataFrame | None:
