@@ -52,11 +52,17 @@ def _history(job: StreamJob, table: Table) -> Location:
 
 
 def _cut_history(job: StreamJob, table: Table, data_dir: str, ends: Sequence[float]) -> int:
-    """Store ``table``'s rows by instalment and return how many there are."""
+    """Store ``table``'s rows by instalment and return how many there are.
+
+    Each instalment is filtered from a scan of its own, since a partitioned write sorts all that a task reads.
+    """
     rows = table.load(job.folder.spark, data_dir)
     day = F.unix_date(F.col("received_at").cast("date"))
     per_day = rows.groupBy(day.alias("day")).count()
-    n_rows, last_days = per_day.agg(F.sum("count"), F.percentile("day", list(ends), F.col("count"))).first()
+    cuts = F.percentile("day", list(ends), F.col("count"))
+    n_rows, last_days, days = per_day.agg(F.sum("count"), cuts, F.collect_set("day")).first()
     instalment = sum(((day > last).cast("int") for last in last_days or []), F.lit(0))
-    parquet_writer(rows.withColumn("instalment", instalment)).partitionBy("instalment").save(_history(job, table).path)
+    if n_rows:
+        for number in {sum(own > last for last in last_days or []) for own in days} or {0}:
+            parquet_writer(rows.where(instalment == number)).save((_history(job, table) / f"instalment={number}").path)
     return n_rows or 0
