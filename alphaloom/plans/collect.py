@@ -66,7 +66,11 @@ def split_adjusted(bars: DataFrame, prices: DataFrame, report: Location) -> Data
 
 
 def _prices(run: Run, origin: str) -> DataFrame:
-    return _current(run, tables.WEEKLY_PRICES, origin).select("symbol", "price_date", "adj_close")
+    feed = tables.WEEKLY_PRICES
+    deliveries = _selected(run, feed, origin)
+    # Left to shuffle for itself, the aggregate that applies corrections would run in a fixed number of tasks.
+    placed = spread_by(deliveries, feed.series.columns, tasks_for(deliveries.count()))
+    return feed.current(placed).select("symbol", "price_date", "adj_close")
 
 
 def _macro(run: Run, origin: str) -> DataFrame:
@@ -121,7 +125,8 @@ def _current(run: Run, feed: tables.Feed, name: str) -> DataFrame:
 def _selected(run: Run, feed: tables.Feed, name: str) -> DataFrame:
     config = run.config.collect
     symbols = config.symbols if "symbol" in feed.series.keys else None
-    return select_range(_load(run, feed, name), feed.series, symbols, config.start, config.end)
+    deliveries = replace(feed, name=name).load_for_shuffle(run.spark, run.data_dir)
+    return select_range(deliveries, feed.series, symbols, config.start, config.end)
 
 
 _COLLECTORS: dict[RawSource, Callable[[Run, Any], DataFrame]] = {
