@@ -4,9 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from alphaloom.functions.windows import Series, lag
+from alphaloom.session import spread_by, tasks_for
 from alphaloom.sources.storage import materialize
 
 
+def add_betas(forecasts: DataFrame, feature_rows: DataFrame, series: Series) -> DataFrame:
+    """Give each forecast the ``beta_roll`` of the stored feature row that it was made from."""
+    betas, tasks = feature_rows.select(*series.columns, "beta_roll"), tasks_for(feature_rows.count())
+    return spread_by(forecasts, series.columns, tasks).join(spread_by(betas, series.columns, tasks), series.columns)
+
+
 def allocate(forecasts: DataFrame, series: Series) -> DataFrame:
     """Add ``weight``: the prediction over its date's summed absolute predictions, or 0 if that sum is 0."""
     forecasts = materialize(forecasts)
@@ -33,6 +40,7 @@ def weekly_results(holdings: DataFrame, series: Series) -> DataFrame:
     following = F.broadcast(dates.select(series.time, lag(F.col(series.time), timeline, -1).alias("_next")))
     closed = holdings.join(following, series.time).select(*series.keys, "_next", -weight)
     opened_and_closed = holdings.select(*series.columns, weight).union(closed)
-    trades = opened_and_closed.groupBy(*series.columns).agg(F.abs(F.sum(weight)).alias("traded"))
+    placed = spread_by(opened_and_closed, series.columns, tasks_for(2 * holdings.count()))
+    trades = placed.groupBy(*series.columns).agg(F.abs(F.sum(weight)).alias("traded"))
     turnover = trades.groupBy(series.time).agg(F.sum("traded").alias("turnover"))
     return dates.withColumn("total_alpha", F.sum("portfolio_alpha").over(timeline.so_far)).join(turnover, series.time)
