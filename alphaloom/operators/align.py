@@ -41,7 +41,9 @@ def linked_series(
     require_columns(assets, links, "assets")
     if list(links) == [ASSET]:
         own = [f"{quoted(source)} AS {quoted(name)}" for name, source in {ASSET: key, **links[ASSET]}.items()]
-        return table.selectExpr(quoted(series.time), *own).join(assets, ASSET, "left_semi")
+        # Unless the assets are broadcast, the series are shuffled to match them and sorted in as many tasks.
+        listed = spread_by(assets.select(ASSET), [ASSET], tasks_for(assets.count(), followers_per_copy))
+        return table.selectExpr(quoted(series.time), *own).join(listed, ASSET, "left_semi")
 
     pairs = [F.struct(F.lit(link).alias("_link"), named(link).alias("_series")) for link in links]
     follows = assets.select(F.col(ASSET).alias("_asset"), F.inline(F.array(*pairs))).where("_series IS NOT NULL")
